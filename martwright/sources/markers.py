@@ -1,0 +1,22 @@
+"""Empty marker files on any file system that Spark can write to."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+def set_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file and the folders above it."""
+    location, file_system = _resolve(spark, path)
+    file_system.create(location).close()
+
+
+def find_markers(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, sorted."""
+    location, file_system = _resolve(spark, pattern)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location, location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
