@@ -1,3 +1,10 @@
 """Retail sales warehousing on Spark: from CSV deliveries to a star schema and published reports."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The little Python that runs inside tasks travels with them, so executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -8,8 +8,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.measures import total
+from martwright.functions.measures import add_up_measures
 from martwright.operators.frames import listed, union_all, union_labelled
+from martwright.plans.reports.mart import totals_by_each
 from martwright.plans.star.stored import Star
 from martwright.runtime import materialize
 from martwright.schema import (
@@ -75,26 +76,16 @@ def audit_keys(star: Star, candidates: Mapping[str, Sequence[str]] = KEYS_AND_SO
 
 def audit_orphans(star: Star) -> DataFrame:
     """Every key that points at no dimension row, with the sales and revenue that reports lose through it."""
-    keys = [dimension.key for dimension in FACT_DIMENSIONS]
-    lost = [F.count("*").alias("sales_count"), total("sale_total_price").alias("revenue")]
-    by_key = materialize(star.fact.groupingSets([[key] for key in keys], *keys).agg(*lost))
-    used = {
-        dimension: by_key.select(dimension.key, "sales_count", "revenue").dropna(subset=dimension.key)
-        for dimension in FACT_DIMENSIONS
-    }
+    used = totals_by_each(star.fact, FACT_DIMENSIONS)
+    products = star.dimension(PRODUCT, SUPPLIER.key).join(used[PRODUCT], PRODUCT.key, "left")
+    used[SUPPLIER] = products.groupBy(SUPPLIER.key).agg(*add_up_measures())
     orphans = {
-        dimension: rows.join(star.dimension(dimension), dimension.key, "left_anti") for dimension, rows in used.items()
+        dimension.name: totals.join(star.dimension(dimension), dimension.key, "left_anti").selectExpr(
+            f"{dimension.key} AS missing_key", "coalesce(sales, 0) AS sales_count", "revenue"
+        )
+        for dimension, totals in used.items()
     }
-    orphans[SUPPLIER] = (
-        star.dimension(PRODUCT, SUPPLIER.key)
-        .join(star.dimension(SUPPLIER), SUPPLIER.key, "left_anti")
-        .join(used[PRODUCT], PRODUCT.key, "left")
-        .groupBy(SUPPLIER.key)
-        .agg(F.coalesce(F.sum("sales_count"), F.lit(0)).alias("sales_count"), total("revenue").alias("revenue"))
-    )
-    return union_labelled(
-        "link", {dimension.name: rows.withColumnRenamed(dimension.key, "missing_key") for dimension, rows in orphans.items()}
-    )
+    return union_labelled("link", orphans)
 
 
 def _values(star: Star, table: str, columns: Sequence[str], names: list[str]) -> DataFrame:
@@ -102,5 +93,6 @@ def _values(star: Star, table: str, columns: Sequence[str], names: list[str]) ->
     cells = []
     for column in columns:
         value = F.unix_date(column) if STAR_SCHEMAS[table][column].dataType == DAY else F.col(column)
-        cells.append(F.struct(F.lit(names.index(f"{table}.{column}")).alias("candidate"), value.cast("bigint").alias("value")))
+        candidate = F.lit(names.index(f"{table}.{column}"))
+        cells.append(F.struct(candidate.alias("candidate"), value.cast("bigint").alias("value")))
     return star.table(table).select(F.inline(F.array(*cells)))

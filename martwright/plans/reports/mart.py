@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from martwright.functions.measures import MEASURES_SCHEMA, add_up_measures, measure_sales
 from martwright.plans.star.stored import Star
@@ -20,8 +21,6 @@ MART_ATTRIBUTES = {
     DATE: ("sale_date", "year", "month", "quarter"),
 }
 
-_REPORTED = (PRODUCT, CUSTOMER, STORE, DATE)
-
 
 def flat_mart(star: Star) -> DataFrame:
     """One row per linked sale with the attributes of all its members."""
@@ -34,30 +33,35 @@ def flat_mart(star: Star) -> DataFrame:
     return sales.select(FACT_KEY, "sale_quantity", "sale_total_price", *shown)
 
 
+def totals_by_each(sales: DataFrame, dimensions: Sequence[Dimension]) -> dict[Dimension, DataFrame]:
+    """The measures of fact rows per key of each dimension, all from one scan and one shuffle."""
+    keys = [dimension.key for dimension in dimensions]
+    totals = materialize(sales.groupingSets([[key] for key in keys], *keys).agg(*measure_sales()))
+    return {each: totals.select(each.key, *MEASURES_SCHEMA.names).dropna(subset=each.key) for each in dimensions}
+
+
 class SalesTotals:
     """The additive measures of the linked sales per dimension member, from which every report is derived.
 
     Reports never go through the flat mart. The fact is summed by bare key, where map-side aggregation absorbs hot
-    members, and names are joined to the totals one to one.
+    members, and names are joined to the totals one to one. `given` holds totals that are already at hand.
     """
 
-    def __init__(self, star: Star, shared: DataFrame | None = None) -> None:
+    def __init__(self, star: Star, given: Mapping[Dimension, DataFrame] | None = None) -> None:
         self.star = star
-        self._shared = shared
+        self._given = given or {}
 
     @classmethod
     def in_one_pass(cls, star: Star) -> SalesTotals:
         """Sum the fact for products, customers, stores and dates at once, for jobs that build several reports."""
-        keys = [dimension.key for dimension in _REPORTED]
-        totals = star.linked_sales().groupingSets([[key] for key in keys], *keys).agg(*measure_sales())
-        return cls(star, materialize(totals))
+        return cls(star, totals_by_each(star.linked_sales(), (PRODUCT, CUSTOMER, STORE, DATE)))
 
     def by(self, dimension: Dimension) -> DataFrame:
         """The key and measures of every member with sales."""
+        if dimension in self._given:
+            return self._given[dimension]
         if dimension is SUPPLIER:
             return self.rolled_up(PRODUCT, SUPPLIER.key)
-        if self._shared is not None and dimension in _REPORTED:
-            return self._shared.select(dimension.key, *MEASURES_SCHEMA.names).dropna(subset=dimension.key)
         summed = self.star.linked_sales(checked_later=[dimension]).groupBy(dimension.key).agg(*measure_sales())
         return self.star.known(summed, dimension)
 

@@ -250,7 +250,7 @@ TIME_SALES = Report(
         period=TEXT,
     ),
     _time_sales,
-    entity_key="bigint(year) * 100 + month",
+    entity_key="CAST(year AS BIGINT) * 100 + month",
     entity_name="period",
     revenue="monthly_revenue",
     sales_count="orders_count",

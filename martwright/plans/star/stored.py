@@ -58,12 +58,6 @@ class Star:
                 sales = self.known(sales, dimension)
         return sales
 
-    def with_fact(self, fact: DataFrame) -> Star:
-        """The same dimensions around another set of fact rows."""
-        other = Star(self._tables)
-        other._opened = {**self._opened, FACT_TABLE: fact}
-        return other
-
     def key_indexes(self, dimensions: Sequence[Dimension] = DIMENSIONS) -> list[KeyIndex]:
         """Indexes for looking sales up in the dimensions as they are stored."""
         made = map_concurrently(self.spark, lambda each: KeyIndex.of_stored(each, self.dimension(each)), dimensions)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import sys
 import tempfile
 import threading
 import uuid
@@ -10,7 +9,7 @@ from collections.abc import Callable, Hashable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, NamedTuple, TypeVar
 
-from pyspark import cloudpickle, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -113,8 +112,3 @@ def map_concurrently(spark: SparkSession, work: Callable[[Item], Result], items:
 def run_concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """`map_concurrently` for steps that have nothing in common; results come in the order of the steps."""
     return list(map_concurrently(spark, lambda step: step(), steps).values())
-
-
-def ship_with_tasks(module_name: str) -> None:
-    """Send a module's code along with the tasks that use it, so that executors need no installed copy."""
-    cloudpickle.register_pickle_by_value(sys.modules[module_name])

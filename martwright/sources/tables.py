@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martwright.runtime import count_written, scratch_folder
+from martwright.runtime import count_written, map_concurrently, scratch_folder
 from martwright.schema import RAW_TABLE, SCHEMAS
 
 Options = Mapping[str, str]
@@ -87,6 +87,11 @@ class ConnectorTables(Tables):
         return {**self.connection, self.table_option: name}
 
 
+def copy_tables(source: Tables, target: Tables, names: Iterable[str]) -> dict[str, int]:
+    """Replace the named tables of `target` with those of `source`, side by side; the rows written per table."""
+    return map_concurrently(source.spark, lambda name: target.replace(name, source.read(name)), names)
+
+
 def read_raw_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The raw table of a folder of Parquet tables."""
     return TableFolder(spark, folder).read(RAW_TABLE)
