@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType
 
 
 def quoted(name: str) -> str:
@@ -39,23 +39,14 @@ def phone_identity(phone: str) -> Column:
     return F.nullif(F.regexp_replace(phone, "[^0-9]+", ""), F.lit(""))
 
 
-def tuple_text(schema: StructType, names: Sequence[str]) -> Column:
-    """One string per tuple, equal for two tuples exactly when they are equal with null matching null.
+def fingerprint(names: Sequence[str]) -> Column:
+    """16 bytes that stand in for a whole tuple in joins and in streaming state: half the SHA-256 of its JSON.
 
-    Every string is preceded by its length, -1 for null, so no content can pass for a separator.
+    JSON keeps null, '' and the borders between values apart. Among a hundred billion distinct tuples, the chance that
+    any two share a fingerprint is about one in 10**17.
     """
-    parts = []
-    for name in names:
-        if isinstance(schema[name].dataType, StringType):
-            parts += [f"string(coalesce(octet_length({quoted(name)}), -1))", quoted(name)]
-        else:
-            parts.append(f"coalesce(string({quoted(name)}), '')")
-    return F.expr(f"concat_ws('|', {', '.join(parts)})")
-
-
-def fingerprint(schema: StructType, names: Sequence[str]) -> Column:
-    """The SHA-256 of a whole tuple: 32 bytes that stand in for it in joins and in streaming state."""
-    return F.unhex(F.sha2(tuple_text(schema, names), 256))
+    values = ", ".join(f"string({quoted(name)})" for name in names)
+    return F.expr(f"unhex(left(sha2(to_json(array({values})), 256), 32))")
 
 
 def tuple_hash(names: Sequence[str]) -> Column:

@@ -1,10 +1,13 @@
-"""Many-to-one joins that stay balanced when one key holds a large share of the rows."""
+"""Many-to-one joins that stay balanced when one key holds a large share of the rows.
+
+This is the only module that asks for a broadcast, and it does so only for a table whose size it has checked.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.runtime import Sized, shuffle_partitions
@@ -12,13 +15,23 @@ from martwright.runtime import Sized, shuffle_partitions
 BROADCAST_ROWS_SETTING = "spark.martwright.maxBroadcastRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
+Aggregate = Callable[[Column | str], Column]
+
 _SALT = "_salt"
 _SALTS_PER_PARTITION = 4
+_MAX_HOT_KEYS = 1000
+_PROBED_SHARE = 0.01
+
+
+def fits_broadcast(lookup: Sized) -> bool:
+    """Whether a table of a few fixed-width columns has few enough rows to be sent to every executor."""
+    return lookup.size <= int(lookup.rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The most rows of a few fixed-width columns that may be sent to every executor."""
-    return int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+def spark_would_broadcast(rows: DataFrame) -> bool:
+    """Whether the size of the files behind `rows` is within Spark's own broadcast threshold. Asking runs no job."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
 def lookup_side(lookup: Sized) -> DataFrame:
@@ -27,37 +40,58 @@ def lookup_side(lookup: Sized) -> DataFrame:
     Within the limit it is broadcast. Beyond it both sides are shuffled afresh for a sort-merge join, which is the
     shape in which adaptive execution splits the partition of a hot key over many tasks.
     """
-    small = lookup.size <= broadcast_limit(lookup.rows.sparkSession)
-    return lookup.rows.hint("broadcast" if small else "merge")
+    return lookup.rows.hint("broadcast" if fits_broadcast(lookup) else "merge")
+
+
+def find_hot_keys(rows: DataFrame, keys: Mapping[str, Column]) -> dict[str, list[int]]:
+    """For each named key, the hashes of the values that would fill half a shuffle partition or more on their own.
+
+    One pass feeds a frequent-items sketch per key with a share of the rows. The answer only steers how
+    `join_salted` spreads rows over tasks, so no result depends on it.
+    """
+    most = min(2 * shuffle_partitions(rows.sparkSession), _MAX_HOT_KEYS)
+    hashes = rows.sample(_PROBED_SHARE, seed=0).select(*(F.xxhash64(key).alias(name) for name, key in keys.items()))
+    return dict(zip(keys, hashes.stat.freqItems(list(keys), support=1 / most).first()))
+
 
+def join_salted(rows: DataFrame, lookup: DataFrame, key: str, hot: Sequence[int], how: str = "inner") -> DataFrame:
+    """Join two large tables on a `key` that is unique in `lookup`, with each of its `hot` values split over all tasks.
+
+    A hot key's rows are salted with the partition they come from, which separates even identical rows and, unlike a
+    random number, is the same when a task runs again. Only the hot rows of `lookup` are repeated, once per salt.
+    """
+    salts = shuffle_partitions(rows.sparkSession)
+    is_hot = F.xxhash64(key).isin(list(hot))
+    salted = rows.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    return salted.join(repeated, [key, _SALT], how).drop(_SALT)
 
-def keep_known_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """A semi join with one column of unique, non-null integer keys that avoids shuffling `rows` where it can.
+
+def key_filter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A semi join with one column of unique, non-null integer keys that avoids shuffling the rows where it can.
 
     Surrogate keys are numbered consecutively, so even a set far too large to broadcast is usually a range with few
     gaps or none. The range becomes a filter on the scan and only the gaps, whose number is known, are broadcast.
     """
     (key,) = keys.columns
-    spark = rows.sparkSession
-    limit = broadcast_limit(spark)
-    if _estimated_bytes(keys) <= limit:
-        return rows.join(keys, key, "left_semi")
+    if spark_would_broadcast(keys):
+        return lambda rows: rows.join(keys, key, "left_semi")
 
     size, low, high = keys.agg(F.count("*"), F.min(key), F.max(key)).first()
     if size == 0:
-        return rows.limit(0)
-    in_range = rows.where(F.col(key).between(low, high))
+        return lambda rows: rows.where(F.lit(False))
+    in_range = F.col(key).between(low, high)
     gaps = high - low + 1 - size
     if gaps == 0:
-        return in_range
-    if gaps <= min(size, limit):
-        absent = spark.range(low, high).toDF(key).join(keys, key, "left_anti")
-        return in_range.join(lookup_side(Sized(absent, gaps)), key, "left_anti")
-    return in_range.join(lookup_side(Sized(keys, size)), key, "left_semi")
+        return lambda rows: rows.where(in_range)
+    if gaps < size:
+        absent = keys.sparkSession.range(low, high).toDF(key).join(keys, key, "left_anti")
+        return lambda rows: rows.where(in_range).join(lookup_side(Sized(absent, gaps)), key, "left_anti")
+    return lambda rows: rows.where(in_range).join(lookup_side(Sized(keys, size)), key, "left_semi")
 
 
 def with_group_totals(
-    rows: DataFrame, by: Sequence[str], spread_by: str, **totals: tuple[Callable[[Column | str], Column], Column | str]
+    rows: DataFrame, by: Sequence[str], spread_by: str, **totals: tuple[Aggregate, Column | str]
 ) -> DataFrame:
     """Add to every row aggregates of its group, like a window over `by` but without gathering a group in one task.
 
@@ -67,12 +101,7 @@ def with_group_totals(
     """
     salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), F.lit(salts)))
-    partials = salted.groupBy(*by, _SALT).agg(*(combine(value).alias(name) for name, (combine, value) in totals.items()))
-    group = Window.partitionBy(*by)
-    whole = partials.withColumns({name: combine(name).over(group) for name, (combine, _) in totals.items()})
+    per_salt = [combine(value).alias(name) for name, (combine, value) in totals.items()]
+    per_group = {name: combine(name).over(Window.partitionBy(*by)) for name, (combine, _) in totals.items()}
+    whole = salted.groupBy(*by, _SALT).agg(*per_salt).withColumns(per_group)
     return salted.join(whole, [*by, _SALT], "left").drop(_SALT)
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The size estimate by which Spark itself decides on a broadcast; asking for it runs no job."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

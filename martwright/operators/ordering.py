@@ -2,74 +2,72 @@
 
 `Window.orderBy(...)` moves every row into one task. Here the table is cut into consecutive *slices* of its sort
 order, each slice is handled by its own task, and what a slice needs to know about the slices before it is worked out
-from one summary row per slice. The slices are checkpointed first, so the summary and the result see the same cut even
-if executors are lost in between. Every operator returns its rows in the order asked for.
+from one summary row per slice. The slices are written to the shared folder first, so the summary and the result see
+the same cut even if executors are lost in between.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from decimal import MAX_PREC, Decimal, localcontext
+from itertools import pairwise
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
-from martwright.runtime import Sized, materialize_measured, shuffle_partitions
+from martwright.runtime import Keep, Sized, materialize, materialize_measured, shuffle_partitions
 from martwright.schema import BIGINT
 
 POSITION = "position"
 
 Order = Sequence[Column | str]
+Directions = Mapping[str, Callable[[str], Column]]
 
 _SLICE = "_slice"
 _PLACE = "_place"
+_IS_LAST = "_is_last"
 _ORIGIN = "_origin"
 # monotonically_increasing_id keeps a row's place within its partition in the lower 33 bits.
 _PLACE_BITS = (1 << 33) - 1
 
 
-def number_rows(rows: DataFrame, order: Order, name: str, after: int = 0) -> Sized:
-    """Add `name`: the numbers from `after` + 1 on, without gaps, in `order`.
+def number_rows(rows: DataFrame, order: Order, name: str, after: int = 0, keep: Keep = materialize) -> Sized:
+    """Add `name`: the numbers from `after` + 1 on, without gaps, in `order`. Takes one shuffle.
 
     Rows that tie take consecutive numbers. A large group of ties is cut along the input partitions its rows come from,
     which unlike a random salt is the same cut when a task runs again.
     """
-    cut = (
-        rows.withColumn(_ORIGIN, F.spark_partition_id())
-        .repartitionByRange(*order, _ORIGIN)
-        .sortWithinPartitions(*order)
-        .drop(_ORIGIN)
+    cut = rows.withColumn(_ORIGIN, F.spark_partition_id()).repartitionByRange(*order, _ORIGIN).drop(_ORIGIN)
+    placed = cut.sortWithinPartitions(*order).withColumns(
+        {_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id().bitwiseAND(_PLACE_BITS) + 1}
     )
-    place = F.monotonically_increasing_id().bitwiseAND(_PLACE_BITS) + 1
-    slices = _Slices(cut.withColumns({_SLICE: F.spark_partition_id(), _PLACE: place}))
-    return Sized(slices.finish({name: slices.position() + after}), slices.size)
+    placed, seen = materialize_measured(placed, keep, size=F.count("*"), several=F.min(_SLICE) < F.max(_SLICE))
+    sizes = sorted(placed.groupBy(_SLICE).count().collect()) if seen["several"] else []
+    number = F.col(_PLACE) + _sum_of_earlier_slices(sizes, "count", BIGINT) + after
+    return Sized(placed.withColumn(name, number).drop(_SLICE, _PLACE), seen["size"])
 
 
-def rank_rows(rows: DataFrame, by: Mapping[str, Callable[[str], Column]], key: str, name: str) -> DataFrame:
-    """Add `name`, the dense rank from 1, and `position`, the row number with ties broken by `key`.
+def rank_rows(rows: DataFrame, by: Directions, key: str, name: str) -> DataFrame:
+    """Sort the rows and add `name`, the dense rank from 1, and `position`, the row number with ties broken by `key`.
 
     `by` maps each ranking column to its direction, such as `F.desc`. Because `key` takes part in the cut, a group of
     ties of any size is spread over several slices.
     """
     ranking = [direction(column) for column, direction in by.items()]
-    order = [*ranking, key]
-    ranked = _cut(rows, order).withColumn(name, F.dense_rank().over(_within_slice(ranking)))
-    values = F.struct(*by)
-    slices = _Slices(ranked, ranks=F.max(name), first=F.min_by(values, _PLACE), last=F.max_by(values, _PLACE))
-
-    ranks_before, reached, last = {}, 0, None
-    for part in slices.summary:
-        continues_a_tie = part["first"] == last
-        ranks_before[part[_SLICE]] = reached - continues_a_tie
-        reached, last = ranks_before[part[_SLICE]] + part["ranks"], part["last"]
+    ranked = _cut(rows, [*ranking, key]).withColumn(name, F.dense_rank().over(_within_slice(ranking)))
+    slices = _Slices(ranked, name, *by)
+
+    ranks_before, reached, previous = {}, 0, None
+    for first, last in zip(slices.firsts, slices.lasts):
+        continues_a_tie = previous is not None and all(first[column] == previous[column] for column in by)
+        ranks_before[first[_SLICE]] = reached - continues_a_tie
+        reached, previous = ranks_before[first[_SLICE]] + last[name], last
     return slices.finish({name: F.col(name) + _per_slice(ranks_before, BIGINT, 0), POSITION: slices.position()})
 
 
-def top_ranked(
-    rows: DataFrame, by: Mapping[str, Callable[[str], Column]], key: str, name: str, count: int
-) -> DataFrame:
+def top_ranked(rows: DataFrame, by: Directions, key: str, name: str, count: int) -> DataFrame:
     """The first `count` rows of `rank_rows`, without `position`. Only those rows are ever sorted together."""
     ranking = [direction(column) for column, direction in by.items()]
     leaders = rows.orderBy(*ranking, key).limit(count)
@@ -77,22 +75,21 @@ def top_ranked(
 
 
 def running_total(rows: DataFrame, order: Order, amount: str, name: str) -> DataFrame:
-    """Add `position` and `name`, the sum of the non-null column `amount` up to each row. `order` must have no ties."""
+    """Sort the rows, which must not tie, and add `position` and `name`, the sum of the non-null `amount` so far."""
     so_far = _within_slice(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     summed = _cut(rows, order).withColumn(name, F.sum(amount).over(so_far))
-    slices = _Slices(summed, amount=F.sum(amount))
-    before = _per_slice(slices.sum_before("amount"), summed.schema[name].dataType, 0)
+    slices = _Slices(summed, name)
+    before = _sum_of_earlier_slices(slices.lasts, name, summed.schema[name].dataType)
     return slices.finish({name: F.col(name) + before, POSITION: slices.position()})
 
 
 def with_previous(rows: DataFrame, order: Order, names: Mapping[str, str]) -> DataFrame:
-    """For each numeric column in `names`, add the value of the row before under the new name; null in the first row."""
+    """Sort the rows and add, under the new name of each numeric column in `names`, its value in the row before."""
     lags = {new: F.lag(column).over(_within_slice(order)) for column, new in names.items()}
-    slices = _Slices(_cut(rows, order).withColumns(lags), last=F.max_by(F.struct(*names), _PLACE))
-    borders = list(zip(slices.summary, slices.summary[1:]))
+    slices = _Slices(_cut(rows, order).withColumns(lags), *names)
 
     def across_borders(column: str) -> Column:
-        carried = {after[_SLICE]: before["last"][column] for before, after in borders}
+        carried = {after[_SLICE]: before[column] for before, after in pairwise(slices.lasts)}
         from_slice_before = _per_slice(carried, rows.schema[column].dataType, None)
         return F.when(F.col(_PLACE) == 1, from_slice_before).otherwise(F.col(names[column]))
 
@@ -100,29 +97,23 @@ def with_previous(rows: DataFrame, order: Order, names: Mapping[str, str]) -> Da
 
 
 class _Slices:
-    """Checkpointed slices and one summary row for each, in order. A lone slice needs no summary and gets none."""
-
-    def __init__(self, rows: DataFrame, **measures: Column) -> None:
-        self._rows, seen = materialize_measured(rows, size=F.count("*"), several=F.min(_SLICE) < F.max(_SLICE))
-        self.size: int = seen["size"]
-        self.summary: list[Row] = []
-        if seen["several"]:
-            named = [measure.alias(name) for name, measure in {"size": F.count("*"), **measures}.items()]
-            self.summary = sorted(self._rows.groupBy(_SLICE).agg(*named).collect(), key=lambda part: part[_SLICE])
-
-    def sum_before(self, measure: str) -> dict[int, int | Decimal]:
-        before, reached = {}, 0
-        with localcontext(prec=MAX_PREC):
-            for part in self.summary:
-                before[part[_SLICE]] = reached
-                reached += part[measure]
-        return before
+    """A checkpointed `_cut`, with the `noted` columns of each slice's first and last row, taken in the same pass."""
+
+    def __init__(self, cut: DataFrame, *noted: str) -> None:
+        note = F.struct(_SLICE, _PLACE, *noted)
+        self._rows, seen = materialize_measured(
+            cut,
+            firsts=F.collect_list(F.when(F.col(_PLACE) == 1, note)),
+            lasts=F.collect_list(F.when(F.col(_IS_LAST), note)),
+        )
+        self.firsts: list[Row] = sorted(seen["firsts"])
+        self.lasts: list[Row] = sorted(seen["lasts"])
 
     def position(self) -> Column:
-        return F.col(_PLACE) + _per_slice(self.sum_before("size"), BIGINT, 0)
+        return F.col(_PLACE) + _sum_of_earlier_slices(self.lasts, _PLACE, BIGINT)
 
     def finish(self, results: dict[str, Column]) -> DataFrame:
-        return self._rows.withColumns(results).drop(_SLICE, _PLACE)
+        return self._rows.withColumns(results).drop(_SLICE, _PLACE, _IS_LAST)
 
 
 def _within_slice(order: Order) -> WindowSpec:
@@ -131,16 +122,27 @@ def _within_slice(order: Order) -> WindowSpec:
 
 def _cut(rows: DataFrame, order: Order) -> DataFrame:
     """Slice n in partition n, sorted and numbered, ready for further windows without another shuffle."""
+    in_order = _within_slice(order)
     return (
         rows.repartitionByRange(*order)
         .withColumn(_SLICE, F.spark_partition_id())
         .repartitionById(shuffle_partitions(rows.sparkSession), _SLICE)
-        .withColumn(_PLACE, F.row_number().over(_within_slice(order)))
+        .withColumns({_PLACE: F.row_number().over(in_order), _IS_LAST: F.lead(_SLICE).over(in_order).isNull()})
     )
 
 
+def _sum_of_earlier_slices(summary: Sequence[Row], measure: str, data_type: DataType) -> Column:
+    before: dict[int, int | Decimal] = {}
+    reached = 0
+    with localcontext(prec=MAX_PREC):
+        for part in summary:
+            before[part[_SLICE]] = reached
+            reached += part[measure]
+    return _per_slice(before, data_type, 0)
+
+
 def _per_slice(numbers: Mapping[int, Any], data_type: DataType, default: Any) -> Column:
-    """The number that belongs to a row's slice, looked up in a constant array."""
+    """The number that belongs to a row's slice, looked up in a constant array that is sent as a single string."""
     if not numbers:
         return F.lit(default).cast(data_type)
     listed = ",".join(str(numbers.get(index, default)) for index in range(max(numbers) + 1))

@@ -18,7 +18,7 @@ _MERITS = {"r_score": "-recency_days", "f_score": "frequency", "m_score": "monet
 
 def customer_activity(star: Star, *measures: Column) -> Sized:
     """Per customer with dated sales the given aggregates, and `recency_days` from their last sale to the last of all."""
-    sales = star.describe(star.fact, DATE, "sale_date")
+    sales = star.dated_sales()
     customers = sales.groupBy(CUSTOMER.key).agg(F.max(F.unix_date("sale_date")).alias("last_day"), *measures)
     customers, seen = materialize_measured(customers, size=F.count("*"), today=F.zeroifnull(F.max("last_day")))
     recency = (F.lit(seen["today"]) - F.col("last_day")).alias("recency_days")
@@ -53,7 +53,7 @@ def rfm_scores(star: Star) -> DataFrame:
 
 def cohort_retention(star: Star) -> DataFrame:
     """For the customers who first bought in each month, how many of them buy in each later month and for how much."""
-    sales = star.describe(star.fact, DATE, "sale_date")
+    sales = star.dated_sales()
     active = sales.groupBy(CUSTOMER.key, F.trunc("sale_date", "month").alias("month")).agg(
         total("sale_total_price").alias("revenue")
     )

@@ -42,7 +42,7 @@ def sales_cube(star: Star) -> DataFrame:
     """
     products = star.known(star.dimension(PRODUCT, "product_category", SUPPLIER.key), SUPPLIER)
     sales = star.linked_sales(checked_later=[PRODUCT, STORE, DATE]).join(products, PRODUCT.key)
-    sales = star.describe(star.describe(sales, DATE, "year"), STORE, "store_country")
+    sales = star.describe_sales(star.describe_sales(sales, DATE, "year"), STORE, "store_country")
     axes = ("year", "product_category", "store_country")
     cells = sales.groupBy(*axes, CUSTOMER.key).agg(*measure_sales())
     cube = cells.cube(*axes).agg(
@@ -56,7 +56,7 @@ def sales_cube(star: Star) -> DataFrame:
 
 def store_monthly_trend(star: Star) -> DataFrame:
     """Each store's revenue per month with its change, its year-to-date total and its rank among that month's stores."""
-    sales = star.describe(star.linked_sales(checked_later=[DATE]), DATE, "year", "month")
+    sales = star.describe_sales(star.linked_sales(checked_later=[DATE]), DATE, "year", "month")
     months = sales.groupBy(STORE.key, "year", "month").agg(
         total("sale_total_price").alias("revenue"), F.count("*").alias("orders_count")
     )
@@ -81,7 +81,7 @@ def estimate_active_customers(star: Star) -> DataFrame:
 
     Sales are sketched once, by month. The longer periods merge those sketches, so a customer counts once in each.
     """
-    sales = star.describe(star.describe(star.fact, DATE, "year", "month"), STORE, "store_country")
+    sales = star.describe_sales(star.describe_sales(star.fact, DATE, "year", "month"), STORE, "store_country")
     months = sales.groupBy("store_country", "year", "month").agg(
         F.count("*").alias("sales"), F.hll_sketch_agg(CUSTOMER.key, SKETCH_BITS).alias("customers")
     )

@@ -23,7 +23,7 @@ def best_sellers_per_category(star: Star, count: int = 10) -> DataFrame:
 
     Spark applies the cut in every task before the shuffle, so a large category does not gather in one.
     """
-    sales = star.describe(star.linked_sales(checked_later=[PRODUCT, DATE]), DATE, "year")
+    sales = star.describe_sales(star.linked_sales(checked_later=[PRODUCT, DATE]), DATE, "year")
     yearly = sales.groupBy("year", PRODUCT.key).agg(
         F.sum("sale_quantity").alias("total_quantity_sold"), total("sale_total_price").alias("total_revenue")
     )
@@ -46,7 +46,7 @@ def seasonality_profile(star: Star) -> DataFrame:
             "all_days": F.count("*").over(Window.partitionBy("cycle")),
         }
     )
-    sales = star.describe(star.fact, PRODUCT, "product_category")
+    sales = star.describe_sales(star.fact, PRODUCT, "product_category")
     daily = sales.groupBy("product_category", DATE.key).agg(total("sale_total_price").alias("revenue"))
     profile = (
         daily.join(slots, DATE.key)
@@ -60,7 +60,7 @@ def seasonality_profile(star: Star) -> DataFrame:
 
 def moving_demand(star: Star, spans: tuple[int, ...] = (7, 28)) -> DataFrame:
     """Each product's units per day with sales, and over the trailing `spans` calendar days."""
-    sales = star.describe(star.fact, DATE, "sale_date")
+    sales = star.dated_sales()
     daily = sales.groupBy(PRODUCT.key, "sale_date").agg(F.zeroifnull(F.sum("sale_quantity")).alias("units"))
     timeline = Window.partitionBy(PRODUCT.key).orderBy("day")
     trailing = {f"units_{days}d": F.sum("units").over(timeline.rangeBetween(1 - days, 0)) for days in spans}
@@ -99,7 +99,7 @@ def centrality(star: Star, steps: int = 20) -> DataFrame:
     Purchases are sorted across the cluster rather than per customer, so a trade account's are split like any others.
     """
     order = [CUSTOMER.key, "sale_date", FACT_KEY]
-    purchases = star.describe(star.fact.where("sale_quantity > 0"), DATE, "sale_date").select(*order, PRODUCT.key)
+    purchases = star.dated_sales().where("sale_quantity > 0").select(*order, PRODUCT.key)
     sequence = with_previous(purchases, order, {CUSTOMER.key: "earlier_customer", PRODUCT.key: "source"})
     moves = sequence.where("earlier_customer = customer_key AND source != product_key")
     edges = moves.groupBy("source", F.col(PRODUCT.key).alias("target")).agg(F.count("*").alias("weight"))

@@ -28,7 +28,7 @@ HISTORY_SCHEMA = columns(
 
 def write_current_products(star: Star, warehouse: Warehouse) -> None:
     """Start the table over with the values under which each product id was last sold in the star."""
-    sales = star.describe(star.fact, DATE, "sale_date")
+    sales = star.dated_sales()
     last_sold = sales.groupBy(PRODUCT.key).agg(F.max("sale_date").alias("sale_date"))
     latest = _latest_observations(star.describe(last_sold, PRODUCT, "product_id", *_PRODUCT_VALUES))
     warehouse.replace(CURRENT_PRODUCTS_TABLE, _as_table_rows(latest))

@@ -62,7 +62,7 @@ def refresh_time_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the product standings without the latest month, then upsert what that month changed; the changes."""
     star, warehouse = Star.in_folder(spark, data_dir), Warehouse.scratch(spark)
-    sales = star.describe(star.linked_sales(checked_later=[DATE]), DATE, "year", "month")
+    sales = star.describe_sales(star.linked_sales(checked_later=[DATE]), DATE, "year", "month")
     by_month = sales.groupBy(PRODUCT.key, F.expr("year * 100L + month AS month_no")).agg(*measure_sales())
     monthly, seen = materialize_measured(by_month, latest=F.max("month_no"))
 

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.plans.star.dimensions import KeyIndex, conform, index_dimensions, number_members
+from martwright.plans.star.dimensions import conform, index_dimensions, number_members
 from martwright.plans.star.facts import dated, fact_rows, undated
+from martwright.plans.star.lookup import KeyIndex
 from martwright.runtime import run_concurrently
 from martwright.schema import DIMENSIONS, FACT_KEY, FACT_TABLE, REJECTED_TABLE, Dimension
 from martwright.sources.warehouse import Warehouse
@@ -22,11 +23,11 @@ def merge_dimensions(raw: DataFrame, star: Warehouse, dimensions: Sequence[Dimen
     sales = conform(raw)
 
     def merge(dimension: Dimension, parent: KeyIndex | None) -> KeyIndex:
-        known = KeyIndex.of_stored(dimension, star.read(dimension.table))
+        known = KeyIndex.of_stored(dimension, star.read(dimension.table), parent)
         added = number_members(sales, dimension, parent, known)
         if added.size:
             star.append(dimension.table, added.rows)
-        return KeyIndex.of_numbered(dimension, added, known)
+        return added.index
 
     return index_dimensions(star.spark, merge, dimensions)
 

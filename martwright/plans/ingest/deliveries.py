@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import lookup_side
-from martwright.runtime import Sized, materialize, materialize_sized, run_concurrently
+from martwright.runtime import Sized, materialize, materialize_sized, run_concurrently, stage
 from martwright.schema import BIGINT, CSV_RECORDS_SCHEMA, RAW_SCHEMA, RAW_TABLE, TEXT, columns, types_of
 from martwright.sources.csv_files import read_csv_records
-from martwright.sources.csv_records import parse_records
+from martwright.sources.csv_records import explain_faults, parse_records
 from martwright.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -34,7 +34,7 @@ def load_files(folder: str, warehouse: Warehouse) -> DataFrame:
     job again, after a stop or for a further delivery, loads no file twice.
     """
     loaded = materialize_sized(warehouse.read(RAW_TABLE, LOADED_SCHEMA).select("file_name").distinct())
-    parsed = materialize(parse_records(_without_files(read_csv_records(warehouse.spark, folder), loaded)))
+    parsed = stage(parse_records(_without_files(read_csv_records(warehouse.spark, folder), loaded)))
 
     first_fault = F.min(F.struct("record_no", "reason", "bad_column")).alias("first_fault")
     faults = bad_records(parsed).groupBy("file_name").agg(F.count("*").alias("bad_records"), first_fault)
@@ -64,11 +64,11 @@ def load_records(records: DataFrame, warehouse: Warehouse, load_id: str) -> Data
 
 
 def good_records(parsed: DataFrame) -> DataFrame:
-    return parsed.where("reason IS NULL").selectExpr(*LOADED_SCHEMA.names)
+    return parsed.where("is_good").selectExpr(*LOADED_SCHEMA.names)
 
 
 def bad_records(parsed: DataFrame) -> DataFrame:
-    return parsed.where("reason IS NOT NULL").selectExpr(*QUARANTINE_SCHEMA.names)
+    return explain_faults(parsed.where("NOT is_good").select(*CSV_RECORDS_SCHEMA.names))
 
 
 def _without_files(rows: DataFrame, files: Sized) -> DataFrame:

@@ -28,7 +28,7 @@ def forecast_revenue(star: Star) -> DataFrame:
     All categories are fitted on the same months, those in which anything was sold. A month in which a category sold
     nothing counts as 0 and adds nothing to the sums, so it needs no row.
     """
-    sales = star.describe(star.describe(star.fact, DATE, "sale_date"), PRODUCT, "product_category")
+    sales = star.describe_sales(star.dated_sales(), PRODUCT, "product_category")
     monthly = materialize(
         sales.groupBy("product_category", F.expr("12 * year(sale_date) + month(sale_date) - 1 AS t")).agg(
             F.zeroifnull(F.sum("sale_total_price")).cast("double").alias("revenue")

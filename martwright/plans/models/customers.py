@@ -45,7 +45,7 @@ def predict_repeat_purchases(star: Star, horizon_days: int = 180) -> DataFrame:
     The last `horizon_days` of sales give the labels and only earlier ones the features. The model is a logistic
     regression on the customers who are not `held_out`.
     """
-    sales = star.describe(star.fact, DATE, "sale_date")
+    sales = star.dated_sales()
     visits, seen = materialize_measured(
         sales.select(CUSTOMER.key, F.unix_date("sale_date").alias("day")).distinct(), last=F.zeroifnull(F.max("day"))
     )

@@ -94,7 +94,7 @@ def published_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def republish_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the customer report over all years, then over the latest year in its place; what the target holds."""
     star = Star.in_folder(spark, data_dir)
-    sales = star.describe(star.linked_sales(checked_later=[DATE]), DATE, "year")
+    sales = star.describe_sales(star.linked_sales(checked_later=[DATE]), DATE, "year")
     yearly, seen = materialize_measured(sales.groupBy(CUSTOMER.key, "year").agg(*measure_sales()), last=F.max("year"))
     all_years = yearly.groupBy(CUSTOMER.key).agg(*add_up_measures())
     latest_year = yearly.where(F.col("year") == seen["last"]).drop("year")

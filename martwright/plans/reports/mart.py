@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from martwright.functions.measures import MEASURES_SCHEMA, add_up_measures, measure_sales
+from martwright.operators.joins import spark_would_broadcast
 from martwright.plans.star.stored import Star
 from martwright.runtime import materialize
 from martwright.schema import CUSTOMER, DATE, FACT_KEY, PRODUCT, SELLER, STORE, SUPPLIER, Dimension
@@ -23,12 +24,20 @@ MART_ATTRIBUTES = {
 
 
 def flat_mart(star: Star) -> DataFrame:
-    """One row per linked sale with the attributes of all its members."""
+    """One row per linked sale with the attributes of all its members.
+
+    Customers, the most numerous, are joined first, so that sales are still narrow if that takes a shuffle.
+    """
+    sales = star.known(star.fact, SELLER)
+    for dimension in (CUSTOMER, STORE):
+        sales = star.describe_sales(sales, dimension, *MART_ATTRIBUTES[dimension])
     products = star.dimension(PRODUCT, *MART_ATTRIBUTES[PRODUCT], SUPPLIER.key)
-    supplied = star.describe(products, SUPPLIER, *MART_ATTRIBUTES[SUPPLIER])
-    sales = star.known(star.fact, SELLER).join(supplied, PRODUCT.key)
-    for dimension in (CUSTOMER, STORE, DATE):
-        sales = star.describe(sales, dimension, *MART_ATTRIBUTES[dimension])
+    suppliers = star.dimension(SUPPLIER, *MART_ATTRIBUTES[SUPPLIER])
+    if spark_would_broadcast(suppliers):
+        sales = star.join_sales(sales, PRODUCT, products).join(suppliers, SUPPLIER.key)
+    else:
+        sales = star.join_sales(sales, PRODUCT, products.join(suppliers, SUPPLIER.key))
+    sales = star.describe_sales(sales, DATE, *MART_ATTRIBUTES[DATE])
     shown = [name for dimension, attributes in MART_ATTRIBUTES.items() for name in (dimension.key, *attributes)]
     return sales.select(FACT_KEY, "sale_quantity", "sale_total_price", *shown)
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 
 from martwright.operators.frames import row_counts
 from martwright.plans.quality.keys import SURROGATE_KEYS, audit_keys
-from martwright.plans.star.dimensions import KeyIndex, conform, index_dimensions, number_members
+from martwright.plans.star.dimensions import conform, index_dimensions, number_members
 from martwright.plans.star.facts import dated, fact_rows, undated
+from martwright.plans.star.lookup import KeyIndex
 from martwright.plans.star.stored import Star
 from martwright.runtime import run_concurrently
 from martwright.schema import FACT_TABLE, RAW_TABLE, REJECTED_TABLE, STAR_SCHEMAS, Dimension
@@ -34,7 +35,7 @@ def build_dimensions(raw: DataFrame, target: Tables | None = None) -> list[KeyIn
         members = number_members(sales, dimension, parent)
         if target:
             target.replace(dimension.table, members.rows)
-        return KeyIndex.of_numbered(dimension, members)
+        return members.index
 
     return index_dimensions(raw.sparkSession, build)
 

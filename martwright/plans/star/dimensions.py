@@ -1,23 +1,30 @@
-"""Finding a dimension's members in sales, numbering them, and looking their keys up again."""
+"""Finding a dimension's members in sales and numbering them."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.text import fingerprint, trim_strings
+from martwright.functions.text import trim_strings
 from martwright.operators.joins import lookup_side
 from martwright.operators.ordering import number_rows
-from martwright.runtime import Sized, map_concurrently, materialize_measured
+from martwright.plans.star.lookup import MEMBER, KeyIndex, look_up_keys, member_of
+from martwright.runtime import Sized, map_concurrently
 from martwright.schema import DATE, DIMENSIONS, STAR_NAMES, Dimension
 
 # English day names from Monday on, whatever the session's locale.
 WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 
-_MEMBER = "_member"
+
+class NewMembers(NamedTuple):
+    """Newly keyed dimension rows, their number, and an index of them together with the members known before."""
+
+    rows: DataFrame
+    size: int
+    index: KeyIndex
 
 
 def conform(raw: DataFrame) -> DataFrame:
@@ -25,76 +32,33 @@ def conform(raw: DataFrame) -> DataFrame:
     return trim_strings(raw).withColumnsRenamed(STAR_NAMES)
 
 
-@dataclass(frozen=True)
-class KeyIndex:
-    """A dimension cut down to what a lookup needs: each member's fingerprint and key.
-
-    A row is 40 bytes however long the member's text, so the row count bounds what is broadcast, and when the index is
-    too large for that, sales are shuffled with fingerprints in place of their attributes.
-    """
-
-    dimension: Dimension
-    entries: Sized
-    last_key: int
-
-    @classmethod
-    def of_stored(cls, dimension: Dimension, stored: DataFrame) -> KeyIndex:
-        """Index a stored dimension. A tuple that is stored twice resolves to its lowest key, so no sale is doubled."""
-        key = dimension.key
-        entries = stored.groupBy(member_identity(dimension).alias(_MEMBER)).agg(
-            F.min(key).alias(key), F.max(key).alias("highest")
-        )
-        entries, seen = materialize_measured(entries, size=F.count("*"), last_key=F.max("highest"))
-        return cls(dimension, Sized(entries.drop("highest"), seen["size"]), seen["last_key"] or 0)
-
-    @classmethod
-    def of_numbered(cls, dimension: Dimension, members: Sized, known: KeyIndex | None = None) -> KeyIndex:
-        """Index the result of `number_members`, together with the members that were known before."""
-        entries = members.rows.select(member_identity(dimension).alias(_MEMBER), dimension.key)
-        if known is None:
-            return cls(dimension, Sized(entries, members.size), members.size)
-        both = Sized(known.entries.rows.unionByName(entries), known.entries.size + members.size)
-        return cls(dimension, both, known.last_key + members.size)
-
-
-def member_identity(dimension: Dimension) -> Column:
-    """A fixed-width value that two rows share exactly when they are the same member. A null date matches nothing."""
-    return _with_parent(dimension, _own_identity(dimension))
-
-
-def look_up_keys(sales: DataFrame, indexes: Sequence[KeyIndex], keep: Sequence[str]) -> DataFrame:
-    """The columns `keep` of every sale plus its key in each index, null where the member is unknown.
-
-    A product is found only under its supplier's key, so the supplier's index must come first.
-    """
-    identities = [_own_identity(index.dimension).alias(f"_{index.dimension.name}") for index in indexes]
-    keyed = sales.select(*keep, *identities)
-    for index in indexes:
-        own = f"_{index.dimension.name}"
-        keyed = keyed.withColumn(_MEMBER, _with_parent(index.dimension, F.col(own)))
-        keyed = keyed.join(lookup_side(index.entries), _MEMBER, "left").drop(_MEMBER, own)
-    return keyed
-
-
 def number_members(
     sales: DataFrame, dimension: Dimension, parent: KeyIndex | None = None, known: KeyIndex | None = None
-) -> Sized:
-    """The dimension rows for the members of conformed `sales` that are not `known` yet.
+) -> NewMembers:
+    """Give keys to the members of conformed `sales` that are not `known` yet.
 
     Keys count on from the last known key in ascending order of the whole tuple, nulls last, so they depend on neither
     the order nor the repetition of the sales.
     """
-    members = sales.select(*dimension.source_columns).distinct()
+    members = sales.select(*dimension.source_columns).distinct().withColumn(MEMBER, member_of(dimension))
     if dimension is DATE:
         members = _with_calendar(members.dropna())
-    if dimension.parent:
-        members = look_up_keys(members, [parent], keep=dimension.attributes)
     if known:
-        members = members.withColumn(_MEMBER, member_identity(dimension))
-        members = members.join(lookup_side(known.entries), _MEMBER, "left_anti").drop(_MEMBER)
+        members = members.join(lookup_side(known.entries), MEMBER, "left_anti")
+    if dimension.parent:
+        members = look_up_keys(members, [parent], keep=(MEMBER, *dimension.attributes))
+
     order = [F.asc_nulls_last(name) for name in dimension.identity]
-    numbered = number_rows(members, order, dimension.key, after=known.last_key if known else 0)
-    return Sized(numbered.rows.select(*dimension.schema.names), numbered.size)
+    numbered, size = number_rows(members, order, dimension.key, after=known.last_key if known else 0)
+    entries = Sized(numbered.select(MEMBER, dimension.key), size)
+    index = known.extended(entries) if known else KeyIndex(dimension, entries, last_key=size)
+    return NewMembers(numbered.select(*dimension.schema.names), size, index)
+
+
+def build_dimension(sales: DataFrame, dimension: Dimension) -> NewMembers:
+    """One dimension of conformed `sales`, numbered from 1."""
+    parent = build_dimension(sales, dimension.parent).index if dimension.parent else None
+    return number_members(sales, dimension, parent)
 
 
 def index_dimensions(
@@ -113,22 +77,6 @@ def index_dimensions(
     return [index for made in map_concurrently(spark, lineage, leaves).values() for index in made.values()]
 
 
-def build_dimension(sales: DataFrame, dimension: Dimension) -> Sized:
-    """One dimension of conformed `sales`, numbered from 1."""
-    parent = dimension.parent and KeyIndex.of_numbered(dimension.parent, build_dimension(sales, dimension.parent))
-    return number_members(sales, dimension, parent)
-
-
-def _own_identity(dimension: Dimension) -> Column:
-    return F.col("sale_date") if dimension is DATE else fingerprint(dimension.schema, dimension.attributes)
-
-
-def _with_parent(dimension: Dimension, own: Column) -> Column:
-    if dimension.parent is None:
-        return own
-    return F.concat(own, F.unhex(F.lpad(F.hex(dimension.parent.key), 16, "0")))
-
-
 def _with_calendar(dates: DataFrame) -> DataFrame:
     return dates.withColumns(
         {

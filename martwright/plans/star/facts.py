@@ -2,27 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.operators.frames import union_all
 from martwright.operators.ordering import number_rows
-from martwright.plans.star.dimensions import KeyIndex, look_up_keys
-from martwright.runtime import materialize_measured
-from martwright.schema import DIMENSIONS, FACT_DIMENSIONS, FACT_KEY, FACT_SCHEMA
+from martwright.plans.star.lookup import MEMBER, KeyIndex, look_up_keys
+from martwright.runtime import Sized, materialize_measured, stage
+from martwright.schema import DIMENSIONS, FACT_DIMENSIONS, FACT_KEY, FACT_SCHEMA, Dimension
 
 _CARRIED = ("original_id", "sale_quantity", "sale_total_price")
 _KEY_ORDER = ("original_id", *(dimension.key for dimension in FACT_DIMENSIONS), "sale_quantity", "sale_total_price")
 
 
 class MissingKeysError(RuntimeError):
-    """Some sales have no row in some dimension. `counts` says how many, per dimension and in all."""
+    """`missing` sales have no row in some dimension. `by_dimension` says how many lack each key."""
 
-    def __init__(self, counts: dict[str, int]) -> None:
-        details = ", ".join(f"{dimension.name} {counts[f'missing_{dimension.name}']}" for dimension in DIMENSIONS)
-        super().__init__(f"{counts['missing_any']} of {counts['total_rows']} sales lack a key ({details})")
-        self.counts = counts
+    def __init__(self, missing: int, total: int, by_dimension: Mapping[str, int]) -> None:
+        details = ", ".join(f"{name} {count}" for name, count in by_dimension.items() if count)
+        super().__init__(f"{missing} of {total} sales lack a key ({details})")
+        self.missing, self.by_dimension = missing, by_dimension
 
 
 def dated(sales: DataFrame) -> DataFrame:
@@ -35,26 +36,47 @@ def undated(sales: DataFrame) -> DataFrame:
     return sales.where(F.col("sale_date").isNull())
 
 
-def count_missing_keys(sales: DataFrame, indexes: Sequence[KeyIndex]) -> DataFrame:
-    """The gate as a one-row report: how many conformed sales lack each key, and whether a load would have `passed`."""
-    counts = [count.alias(name) for name, count in _missing_key_counts().items()]
-    return look_up_keys(sales, indexes, keep=()).agg(*counts).withColumn("passed", F.col("missing_any") == 0)
-
-
 def fact_rows(sales: DataFrame, indexes: Sequence[KeyIndex], after: int = 0) -> DataFrame:
     """One fact row per conformed sale, with keys that count on from `after`.
 
     This is the gate in its strict form: if any sale lacks a key it raises `MissingKeysError`, before there is anything
-    to write. An undated sale lacks its date key, so callers that tolerate those pass `dated(sales)`.
+    to write. An undated sale lacks its date key, so callers that tolerate those pass `dated(sales)`. Suppliers need no
+    lookup of their own, since a product is found only together with its supplier.
     """
-    keyed, counts = materialize_measured(look_up_keys(sales, indexes, keep=_CARRIED), **_missing_key_counts())
-    if counts["missing_any"]:
-        raise MissingKeysError(counts)
+    keyed = look_up_keys(sales, [index for index in indexes if index.dimension in FACT_DIMENSIONS], keep=_CARRIED)
+    lacks = {dimension.name: F.isnull(dimension.key) for dimension in FACT_DIMENSIONS}
+    keyed, counts = materialize_measured(
+        keyed,
+        stage,
+        total=F.count("*"),
+        missing=F.count_if(F.greatest(*lacks.values())),
+        **{name: F.count_if(lacks_key) for name, lacks_key in lacks.items()},
+    )
+    if counts["missing"]:
+        raise MissingKeysError(counts["missing"], counts["total"], {name: counts[name] for name in lacks})
     order = [F.asc_nulls_last(name) for name in _KEY_ORDER]
-    return number_rows(keyed.select(*_KEY_ORDER), order, FACT_KEY, after).rows.select(*FACT_SCHEMA.names)
+    return number_rows(keyed, order, FACT_KEY, after, stage).rows.select(*FACT_SCHEMA.names)
 
 
-def _missing_key_counts() -> dict[str, Column]:
-    missing = {f"missing_{dimension.name}": F.isnull(dimension.key) for dimension in DIMENSIONS}
-    missing["missing_any"] = F.greatest(*missing.values())
-    return {"total_rows": F.count("*"), **{name: F.count_if(lacks_key) for name, lacks_key in missing.items()}}
+def count_missing_keys(sales: DataFrame, candidates: Mapping[str, Sequence[KeyIndex]]) -> DataFrame:
+    """The gate as a report: per named set of `dimensions`, the sales that lack each key and whether they `passed`.
+
+    The conformed sales are read and joined once, however many sets are tried.
+    """
+    found = look_up_keys(sales, [_holders(dimension, list(candidates.values())) for dimension in DIMENSIONS], keep=())
+    verdicts = []
+    for place, name in enumerate(candidates):
+        lacks = {f"missing_{each.name}": F.getbit(F.zeroifnull(each.key), F.lit(place)) == 0 for each in DIMENSIONS}
+        lacks["missing_any"] = F.greatest(*lacks.values())
+        counts = [F.count_if(lacks_key).alias(column) for column, lacks_key in lacks.items()]
+        verdicts.append(F.struct(F.lit(name).alias("dimensions"), F.count("*").alias("total_rows"), *counts))
+    report = found.agg(F.array(*verdicts).alias("verdicts")).select(F.inline("verdicts"))
+    return report.withColumn("passed", F.col("missing_any") == 0)
+
+
+def _holders(dimension: Dimension, candidates: Sequence[Sequence[KeyIndex]]) -> KeyIndex:
+    """One index for several versions of a dimension. In place of a key it has a bit for each that holds the member."""
+    versions = [index.entries for indexes in candidates for index in indexes if index.dimension is dimension]
+    bits = union_all(rows.select(MEMBER, F.lit(1 << place).alias("bit")) for place, (rows, _) in enumerate(versions))
+    holders = bits.groupBy(MEMBER).agg(F.bit_or("bit").alias(dimension.key))
+    return KeyIndex(dimension, Sized(holders, sum(size for _, size in versions)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.functions.text import trim_strings
-from martwright.operators.frames import row_counts, union_labelled
+from martwright.operators.frames import row_counts
 from martwright.plans.star.build import build_dimensions, build_star, write_fact
 from martwright.plans.star.dimensions import build_dimension, conform
 from martwright.plans.star.facts import count_missing_keys
@@ -64,12 +64,9 @@ def star_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_keys_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw sales would lack each key, in dimensions rebuilt from them and in the stored ones."""
-    raw = read_raw_sales(spark, data_dir)
-    rebuilt, stored = run_concurrently(spark, lambda: build_dimensions(raw), Star.in_folder(spark, data_dir).key_indexes)
-    sales = conform(raw)
-    return union_labelled(
-        "dimensions", {"rebuilt": count_missing_keys(sales, rebuilt), "stored": count_missing_keys(sales, stored)}
-    )
+    raw, star = read_raw_sales(spark, data_dir), Star.in_folder(spark, data_dir)
+    rebuilt, stored = run_concurrently(spark, lambda: build_dimensions(raw), star.key_indexes)
+    return count_missing_keys(conform(raw), {"rebuilt": rebuilt, "stored": stored})
 
 
 def star_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from martwright.operators.joins import keep_known_keys
-from martwright.plans.star.dimensions import KeyIndex
+from martwright.operators.joins import find_hot_keys, join_salted, key_filter, spark_would_broadcast
+from martwright.plans.star.dimensions import index_dimensions
+from martwright.plans.star.lookup import KeyIndex
 from martwright.runtime import map_concurrently
-from martwright.schema import DIMENSIONS, FACT_DIMENSIONS, FACT_TABLE, Dimension
+from martwright.schema import DATE, DIMENSIONS, FACT_DIMENSIONS, FACT_TABLE, Dimension
 from martwright.sources.tables import TableFolder, Tables
 
 
@@ -20,6 +23,7 @@ class Star:
         self.spark = tables.spark
         self._tables = tables
         self._opened: dict[str, DataFrame] = {}
+        self._key_filters: dict[Dimension, Callable[[DataFrame], DataFrame]] = {}
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> Star:
@@ -39,26 +43,52 @@ class Star:
         members = self.table(dimension.table)
         return members.select(dimension.key, *attributes) if attributes else members
 
-    def describe(self, rows: DataFrame, dimension: Dimension, *attributes: str) -> DataFrame:
-        """Add attributes to rows that carry the dimension's key, dropping those whose key it lacks."""
-        return rows.join(self.dimension(dimension, *attributes), dimension.key)
+    def describe(self, totals: DataFrame, dimension: Dimension, *attributes: str) -> DataFrame:
+        """Add attributes to rows that are already summed per key of the dimension, dropping keys that it lacks."""
+        return totals.join(self.dimension(dimension, *attributes), dimension.key)
+
+    def describe_sales(self, sales: DataFrame, dimension: Dimension, *attributes: str) -> DataFrame:
+        """`describe` for single fact rows, any number of which may carry one key."""
+        return self.join_sales(sales, dimension, self.dimension(dimension, *attributes))
+
+    def join_sales(self, sales: DataFrame, dimension: Dimension, members: DataFrame) -> DataFrame:
+        """Join fact rows to one row per key of the dimension: during the scan if those are few, else salted."""
+        if spark_would_broadcast(members):
+            return sales.join(members, dimension.key)
+        return join_salted(sales, members, dimension.key, self._hot_keys[dimension.key])
 
     def known(self, rows: DataFrame, dimension: Dimension) -> DataFrame:
         """The rows whose key exists in the dimension; a product counts only if its supplier exists too."""
-        members = self.dimension(dimension)
-        if dimension.parent:
-            members = self.known(members, dimension.parent)
-        return keep_known_keys(rows, members.select(dimension.key))
+        return self._key_filter(dimension)(rows)
 
     def linked_sales(self, checked_later: Sequence[Dimension] = ()) -> DataFrame:
         """The fact rows that reports count: those `known` in every dimension but the ones the caller checks itself."""
+        checked = [dimension for dimension in FACT_DIMENSIONS if dimension not in checked_later]
         sales = self.fact
-        for dimension in FACT_DIMENSIONS:
-            if dimension not in checked_later:
-                sales = self.known(sales, dimension)
+        for keep_known in map_concurrently(self.spark, self._key_filter, checked).values():
+            sales = keep_known(sales)
         return sales
 
+    def dated_sales(self) -> DataFrame:
+        """The fact rows whose date is in the calendar, with their `sale_date`. Other keys are not checked."""
+        return self.describe_sales(self.fact, DATE, "sale_date")
+
     def key_indexes(self, dimensions: Sequence[Dimension] = DIMENSIONS) -> list[KeyIndex]:
         """Indexes for looking sales up in the dimensions as they are stored."""
-        made = map_concurrently(self.spark, lambda each: KeyIndex.of_stored(each, self.dimension(each)), dimensions)
-        return list(made.values())
+
+        def index(dimension: Dimension, parent: KeyIndex | None) -> KeyIndex:
+            return KeyIndex.of_stored(dimension, self.dimension(dimension), parent)
+
+        return index_dimensions(self.spark, index, dimensions)
+
+    def _key_filter(self, dimension: Dimension) -> Callable[[DataFrame], DataFrame]:
+        if dimension not in self._key_filters:
+            members = self.dimension(dimension)
+            if dimension.parent:
+                members = self.known(members, dimension.parent)
+            self._key_filters[dimension] = key_filter(members.select(dimension.key))
+        return self._key_filters[dimension]
+
+    @cached_property
+    def _hot_keys(self) -> dict[str, list[int]]:
+        return find_hot_keys(self.fact, {dimension.key: F.col(dimension.key) for dimension in FACT_DIMENSIONS})

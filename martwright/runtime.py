@@ -1,4 +1,4 @@
-"""What jobs need from the cluster: a session, the shared folder, reliable checkpoints and concurrent actions."""
+"""What jobs need from the cluster: a session, the shared folder, durable intermediate results and concurrent actions."""
 
 from __future__ import annotations
 
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 Item = TypeVar("Item", bound=Hashable)
 Result = TypeVar("Result")
+Keep = Callable[[DataFrame], DataFrame]
 
 # No result depends on these settings; they are what the jobs run best with.
 RECOMMENDED_SETTINGS = {
@@ -25,13 +26,20 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # HotSpot never compiles a longer method, and a stage over all 50 raw columns can exceed it.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A job runs many short queries. These three spare each of them remote class lookups, recompiling and call tracing.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _checkpoint_setup = threading.Lock()
 
 
 class Sized(NamedTuple):
-    """Rows that are cheap to read again, with their exact number."""
+    """Rows that are cheap to read again, with their number or a bound on it."""
 
     rows: DataFrame
     size: int
@@ -73,22 +81,32 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, where they outlive any executor."""
+    """Compute `rows` once into a checkpoint in the shared folder, where they outlive any executor and keep their order."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """`materialize`, with whole-table aggregates taken during the same pass."""
+def stage(rows: DataFrame) -> DataFrame:
+    """`materialize` as a Parquet table, for results with a row per sale: later passes read only what they need."""
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "staged")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_measured(
+    rows: DataFrame, keep: Keep = materialize, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """`materialize` or `stage` the rows, with whole-table aggregates taken during the same pass."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
-    return stored, observation.get
+    kept = keep(rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
+    return kept, observation.get
 
 
-def materialize_sized(rows: DataFrame) -> Sized:
-    """`materialize`, with the rows counted during the same pass."""
-    stored, measured = materialize_measured(rows, size=F.count("*"))
-    return Sized(stored, measured["size"])
+def materialize_sized(rows: DataFrame, keep: Keep = materialize) -> Sized:
+    """`materialize` or `stage` the rows, counting them during the same pass."""
+    kept, measured = materialize_measured(rows, keep, size=F.count("*"))
+    return Sized(kept, measured["size"])
 
 
 def count_written(rows: DataFrame, write: Callable[[DataFrame], None]) -> int:

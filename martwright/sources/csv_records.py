@@ -9,64 +9,87 @@ this grammar instead:
   from zero. Both must fit their type.
 - Dates are real days of the years 0001 to 9999, as M/D/YYYY or YYYY-MM-DD.
 - Numbers and dates may be quoted and may have outer spaces. Text is kept exactly.
+
+One pattern for the whole record tells good from bad. Only the bad ones are then gone through field by field.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DateType, DecimalType, IntegralType, StructField, StructType
+from pyspark.sql.types import DateType, DecimalType, StringType, StructField, StructType
 
 from martwright.schema import RAW_SCHEMA
 
 MAX_TEXT_LENGTH = 255
 UNLIMITED_TEXT = ("product_description",)
 
-# Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
-_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_INTEGER = r"\A[+-]?[0-9]++\z"
-_DECIMAL = r"\A[+-]?[0-9]++(?:\.[0-9]++)?\z"
-_ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-_US_DATE = r"\A([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})\z"
+# Possessive quantifiers and atomic groups keep matching linear and off the stack, however long a field is.
+_ANY_FIELD = r'"(?:[^"]++|"")*+"|[^",\r\n]*+'
+_UP_TO_LIMIT = f"{{0,{MAX_TEXT_LENGTH}}}+"
+_SHORT_TEXT = rf'[^",\r\n]{_UP_TO_LIMIT}|"[^"]{_UP_TO_LIMIT}"|"(?:[^"]|""){_UP_TO_LIMIT}"'
+_INTEGER = r"[+-]?[0-9]++"
+_DECIMAL = rf"{_INTEGER}(?:\.[0-9]++)?"
+_YEAR = r"(?!0000)[0-9]{4}"
+_DATE = rf"(?:{_YEAR}-[0-9]{{2}}-[0-9]{{2}}|[0-9]{{1,2}}/[0-9]{{1,2}}/{_YEAR})"
 
+# With a comma after the last field, every field ends alike.
+_TERMINATED = "record_text || ','"
+_FIELDS = f"regexp_extract_all({_TERMINATED}, r'({_ANY_FIELD}),')"
 
-def parse_records(
-    records: DataFrame, schema: StructType = RAW_SCHEMA, unlimited_text: Collection[str] = UNLIMITED_TEXT
-) -> DataFrame:
-    """Type the `record_text` of each row by position; other columns pass through.
 
-    Adds the columns of `schema`, `reason` and `bad_column`. `reason` is null for a good record, else the first of
-    'quoting', 'field_count' and 'bad_value' that applies; for the last, `bad_column` names the leftmost bad field.
-    `record_text` is kept for bad records only. Materialize the result before filtering it, or Spark pushes a copy of
-    the parsing into the filter.
+def parse_records(records: DataFrame, schema: StructType = RAW_SCHEMA) -> DataFrame:
+    """Type the `record_text` of each row by position, adding the columns of `schema` and `is_good`.
+
+    `record_text` is kept for bad records only; other columns pass through. Materialize the result before filtering it,
+    or Spark pushes a copy of the parsing into the filter.
     """
     others = [name for name in records.columns if name != "record_text"]
-    unquoted = """CASE WHEN startswith(f, '"') THEN replace(substr(f, 2, length(f) - 2), '""', '"') WHEN f != '' THEN f END"""
-    fields = rf"transform(regexp_extract_all(record_text || ',', r'({_FIELD}),'), f -> {unquoted})"
-    split = records.selectExpr("*", f"CASE WHEN record_text RLIKE r'{_RECORD}' THEN {fields} END AS _fields")
-
-    texts = {field.name: f"get(_fields, {place})" for place, field in enumerate(schema)}
-    values = [f"{_value(texts[field.name], field, unlimited_text)} AS {field.name}" for field in schema]
-    faults = " ".join(f"WHEN {name} IS NULL AND {text} IS NOT NULL THEN '{name}'" for name, text in texts.items())
-    typed = split.selectExpr("*", *values)
-    checked = typed.selectExpr("*", f"CASE WHEN array_size(_fields) != {len(schema)} THEN NULL {faults} END AS bad_column")
-    reason = f"""CASE WHEN _fields IS NULL THEN 'quoting'
-                      WHEN array_size(_fields) != {len(schema)} THEN 'field_count'
-                      WHEN bad_column IS NOT NULL THEN 'bad_value' END"""
-    kept_text = f"CASE WHEN {reason} IS NOT NULL THEN record_text END AS record_text"
-    return checked.selectExpr(*others, *schema.names, kept_text, f"{reason} AS reason", "bad_column")
-
-
-def _value(text: str, field: StructField, unlimited_text: Collection[str]) -> str:
-    """SQL for a field's typed value; null if its text is null or unacceptable."""
-    kind, bare = field.dataType, f"trim({text})"
-    if isinstance(kind, DateType):
-        return f"""try_cast(CASE WHEN {bare} RLIKE r'{_ISO_DATE}' THEN {bare}
-                                 WHEN {bare} RLIKE r'{_US_DATE}' THEN regexp_replace({bare}, r'{_US_DATE}', '$3-$1-$2')
-                            END AS date)"""
-    if isinstance(kind, IntegralType | DecimalType):
-        pattern = _DECIMAL if isinstance(kind, DecimalType) else _INTEGER
-        return f"CASE WHEN {bare} RLIKE r'{pattern}' THEN try_cast({bare} AS {kind.simpleString()}) END"
-    return text if field.name in unlimited_text else f"CASE WHEN length({text}) <= {MAX_TEXT_LENGTH} THEN {text} END"
+    good_shape = "".join(f"(?>(?:{_shape(field)}),)" for field in schema)
+    unquote = """CASE WHEN startswith(f, '"') THEN replace(substr(f, 2, length(f) - 2), '""', '"') WHEN f != '' THEN f END"""
+    split = records.selectExpr(
+        "*", rf"CASE WHEN {_TERMINATED} RLIKE r'\A{good_shape}\z' THEN transform({_FIELDS}, f -> {unquote}) END AS _texts"
+    )
+
+    texts = {field.name: f"get(_texts, {place})" for place, field in enumerate(schema)}
+    converted = [field for field in schema if not isinstance(field.dataType, StringType)]
+    typed = split.selectExpr("*", *(f"{_value(texts[field.name], field)} AS {field.name}" for field in converted))
+    all_fit = " AND ".join(f"isnull({field.name}) = isnull({texts[field.name]})" for field in converted)
+    judged = typed.selectExpr("*", f"_texts IS NOT NULL AND {all_fit or 'true'} AS is_good")
+
+    values = [field.name if field in converted else f"{texts[field.name]} AS {field.name}" for field in schema]
+    return judged.selectExpr(*others, *values, "is_good", "if(is_good, NULL, record_text) AS record_text")
+
+
+def explain_faults(bad: DataFrame, schema: StructType = RAW_SCHEMA) -> DataFrame:
+    """Add to records that are not good the `reason`, the first of 'quoting', 'field_count' and 'bad_value' to apply.
+
+    For the last, `bad_column` names the leftmost bad field.
+    """
+    checks = []
+    for place, field in enumerate(schema):
+        check = rf"f RLIKE r'\A(?:{_shape(field)})\z'"
+        if not isinstance(field.dataType, StringType):
+            check += f""" AND (f = '' OR {_value('''replace(f, '"')''', field)} IS NOT NULL)"""
+        checks.append(f"WHEN {place} THEN if({check}, NULL, '{field.name}')")
+    bad_columns = f"array_compact(transform({_FIELDS}, (f, place) -> CASE place {' '.join(checks)} END))"
+    reason = rf"""CASE WHEN ({_TERMINATED} RLIKE r'\A(?:(?:{_ANY_FIELD}),)*+\z') IS NOT TRUE THEN 'quoting'
+                       WHEN array_size({_FIELDS}) != {len(schema)} THEN 'field_count'
+                       ELSE 'bad_value' END"""
+    explained = bad.selectExpr("*", f"{reason} AS reason")
+    return explained.selectExpr("*", f"CASE WHEN reason = 'bad_value' THEN get({bad_columns}, 0) END AS bad_column")
+
+
+def _shape(field: StructField) -> str:
+    """The pattern for the field as it may stand in a record."""
+    kind = field.dataType
+    if isinstance(kind, StringType):
+        return _ANY_FIELD if field.name in UNLIMITED_TEXT else _SHORT_TEXT
+    value = _DATE if isinstance(kind, DateType) else _DECIMAL if isinstance(kind, DecimalType) else _INTEGER
+    return f' *+{value} *+|" *+{value} *+"|'
+
+
+def _value(text: str, field: StructField) -> str:
+    """SQL for the value of an unquoted number or date of the right shape; null if it is too large or no real day."""
+    if isinstance(field.dataType, DateType):
+        text = f"regexp_replace({text}, '([0-9]++)/([0-9]++)/([0-9]++)', '$3-$1-$2')"
+    return f"try_cast({text} AS {field.dataType.simpleString()})"

@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martwright.operators.frames import union_all
 from martwright.operators.ordering import number_rows
-from martwright.plans.star.dimensions import KeyIndex, conform, look_up_keys
+from martwright.plans.star.dimensions import conform
+from martwright.plans.star.lookup import KeyIndex, look_up_keys
 from martwright.plans.star.stored import Star
 from martwright.runtime import materialize, run_concurrently
 from martwright.schema import (
@@ -84,7 +85,7 @@ def grow_customer_dimension(sales: Feed, warehouse: Warehouse) -> StreamingQuery
 
     def write_batch(touched: DataFrame, load_id: str) -> None:
         known = KeyIndex.of_stored(CUSTOMER, warehouse.read(LIVE_CUSTOMERS_TABLE, CUSTOMER.schema))
-        keyed = materialize(look_up_keys(touched, [known], keep=["*"]))
+        keyed = materialize(look_up_keys(materialize(touched), [known], keep=["*"]))
         is_new = F.isnull(CUSTOMER.key)
         added = number_rows(keyed.where(is_new), CUSTOMER.attributes, CUSTOMER.key, after=known.last_key)
         warehouse.upsert(LIVE_CUSTOMERS_TABLE, union_all([keyed.where(~is_new), added.rows]), load_id)

@@ -31,10 +31,10 @@ def ingest_csv_records(records: Feed, warehouse: Warehouse) -> StreamingQuery:
     def write_batch(batch: DataFrame, load_id: str) -> None:
         judged = load_records(batch, warehouse, load_id).selectExpr(
             "file_name",
-            "int(reason IS NULL) AS good_records",
-            "int(reason IS NOT NULL) AS bad_records",
-            "if(reason IS NULL, sale_total_price, NULL) AS revenue",
-            "if(reason IS NULL, sale_date, NULL) AS last_sale_date",
+            "int(is_good) AS good_records",
+            "int(NOT is_good) AS bad_records",
+            "if(is_good, sale_total_price, NULL) AS revenue",
+            "if(is_good, sale_date, NULL) AS last_sale_date",
         )
         headers = batch.where("record_no = 1").selectExpr("file_name", "0 AS good_records", "0 AS bad_records")
         warehouse.append(TALLY_TABLE, _add_up_tallies(union_all([judged, headers])), load_id)
@@ -50,9 +50,9 @@ def read_file_tallies(warehouse: Warehouse) -> DataFrame:
 def deduplicate_sales(sales: Feed, warehouse: Warehouse) -> StreamingQuery:
     """Append each distinct trimmed sale to `distinct_sales` once, however long after the first its copies come.
 
-    That takes a lasting memory of every sale, so the state holds only a 32-byte fingerprint of each.
+    That takes a lasting memory of every sale, so the state holds only a 16-byte fingerprint of each.
     """
-    marked = trim_strings(sales.rows).withColumn(_FINGERPRINT, fingerprint(RAW_SCHEMA, RAW_SCHEMA.names))
+    marked = trim_strings(sales.rows).withColumn(_FINGERPRINT, fingerprint(RAW_SCHEMA.names))
     firsts = marked.mapInArrow(_drop_nearby_copies, marked.schema).dropDuplicates([_FINGERPRINT]).drop(_FINGERPRINT)
     return sales.start(firsts, lambda batch, load_id: _append_consuming(warehouse, batch, load_id))
 
