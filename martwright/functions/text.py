@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+FINGERPRINT_BYTES = 16
+
 
 def quoted(name: str) -> str:
     """A column name as it is written in a SQL expression."""
@@ -46,7 +48,7 @@ def fingerprint(names: Sequence[str]) -> Column:
     any two share a fingerprint is about one in 10**17.
     """
     values = ", ".join(f"string({quoted(name)})" for name in names)
-    return F.expr(f"unhex(left(sha2(to_json(array({values})), 256), 32))")
+    return F.expr(f"unhex(left(sha2(to_json(array({values})), 256), {2 * FINGERPRINT_BYTES}))")
 
 
 def tuple_hash(names: Sequence[str]) -> Column:

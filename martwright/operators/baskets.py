@@ -1,4 +1,13 @@
-"""Exact counts of the pairs of items that share several baskets, however large a basket is."""
+"""Exact counts of the pairs of items that share several baskets, however large a basket is.
+
+Items that are in too few baskets go first. What is left of a small basket fits in one row, where its pairs are formed.
+A large basket never comes together anywhere:
+
+- It is hashed into tiles, and each of its items meets each tile in a row of its own, anywhere in the cluster.
+- An item may skip up to `min_baskets` - 1 of its baskets, because it must meet every frequent partner in one of the
+  others as well. The skipped baskets are then only probed for the partners found (the DivideSkip idea of Li, Lu and
+  Lu, 2008). So a giant basket costs in proportion to its size and not to its square.
+"""
 
 from __future__ import annotations
 
@@ -8,40 +17,42 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.operators.frames import union_all
-from martwright.operators.joins import lookup_side, with_group_totals
-from martwright.runtime import Sized, materialize, materialize_sized, run_concurrently, shuffle_partitions
+from martwright.operators.joins import Lookup, join_lookup
+from martwright.runtime import materialize, materialize_measured, run_concurrently, shuffle_partitions
 
 TILE_ITEMS = 64
+# Probing a basket for one partner costs about as much as going through this many of its items.
+_PROBE_COST = 4
 
 
 def frequent_pairs(
     rows: DataFrame, basket: Sequence[str], item: str, min_baskets: int, tile_items: int = TILE_ITEMS
 ) -> DataFrame:
-    """Every pair of items `a` < `b` in at least `min_baskets` baskets: `pair_baskets`, `baskets_a`, `baskets_b`, `lift`.
+    """Each pair of items `a` < `b` in at least `min_baskets` baskets: `pair_baskets`, `baskets_a`, `baskets_b`, `lift`.
 
-    Pairs are formed only within tiles of about `tile_items` items, and a small basket is one tile. Large baskets first
-    go through a prefix filter: each item sets its `min_baskets` - 1 largest ones aside, because a frequent pair must
-    also meet in a basket that neither item set aside. Those baskets are then only probed for the pairs found elsewhere,
-    so a giant basket costs in proportion to its size and not to its square.
+    The columns `basket` identify a basket, and an item counts once in it. None of them may be null.
     """
-    basket = list(basket)
     items = materialize(rows.select(*basket, F.col(item).alias("item")).distinct())
     sizes = items.groupBy(*basket).agg(F.count("*").alias("size"))
     support = items.groupBy("item").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_baskets)
-    sizes, frequent = run_concurrently(
-        rows.sparkSession, lambda: materialize_sized(sizes), lambda: materialize_sized(support)
+    (sizes, seen), frequent = run_concurrently(
+        rows.sparkSession,
+        lambda: materialize_measured(sizes, baskets=F.count("*"), large=F.count_if(F.col("size") > tile_items)),
+        lambda: Lookup.measured(support),
     )
-    items = items.join(lookup_side(frequent), "item", "left_semi")
-    large = materialize_sized(sizes.rows.where(F.col("size") > tile_items))
+    items = join_lookup(items, frequent, ["item"], "left_semi")
 
-    if large.size:
-        counts = _count_with_large_baskets(items, basket, large, min_baskets - 1, tile_items)
+    if seen["large"]:
+        large = Lookup(sizes.where(F.col("size") > tile_items), seen["large"])
+        sized = materialize(join_lookup(items, large, basket, "left"))
+        counts = _count_with_large_baskets(sized, basket, min_baskets, tile_items)
     else:
         counts = _count(_pairs_of_small_baskets(items, basket))
-    pairs = counts.where(F.col("pair_baskets") >= min_baskets)
+
+    pairs = materialize(counts.where(F.col("pair_baskets") >= min_baskets))
     for end in ("a", "b"):
-        pairs = pairs.join(lookup_side(frequent).toDF(end, f"baskets_{end}"), end)
-    lift = F.col("pair_baskets") * float(sizes.size) / (F.col("baskets_a").cast("double") * F.col("baskets_b"))
+        pairs = join_lookup(pairs, frequent.renamed(end, f"baskets_{end}"), [end])
+    lift = F.col("pair_baskets") * float(seen["baskets"]) / (F.col("baskets_a").cast("double") * F.col("baskets_b"))
     return pairs.select("a", "b", "pair_baskets", "baskets_a", "baskets_b", lift.alias("lift"))
 
 
@@ -49,48 +60,49 @@ def _count(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("a", "b").agg(F.count("*").alias("pair_baskets"))
 
 
-def _pairs_of_small_baskets(items: DataFrame, basket: list[str]) -> DataFrame:
-    tiles = items.groupBy(*basket).agg(F.collect_list("item").alias("items"))
-    return tiles.selectExpr("explode(items) AS a", "items").selectExpr("a", "explode(items) AS b").where("a < b")
-
-
-def _pairs_of_large_baskets(items: DataFrame, basket: list[str], tile_items: int) -> DataFrame:
-    """Each basket is hashed into tiles, and every two tiles meet in a row of their own, anywhere in the cluster."""
-    sized = with_group_totals(items, basket, "item", size=(F.sum, F.lit(1)))
-    tiled = sized.withColumn("tiles", F.ceil(F.col("size") / tile_items))
-    tiles = tiled.groupBy(*basket, "tiles", F.pmod(F.xxhash64("item"), "tiles").alias("tile"))
-    tiles = materialize(tiles.agg(F.collect_list("item").alias("items")))
-    meeting = [*basket, "low", "high"]
-    partitions = shuffle_partitions(items.sparkSession)
-    lower = tiles.selectExpr(*basket, "tile AS low", "explode(sequence(tile, tiles - 1)) AS high", "items AS xs")
-    higher = tiles.selectExpr(*basket, "explode(sequence(0L, tile)) AS low", "tile AS high", "items AS ys")
-    met = lower.repartition(partitions, *meeting).join(higher.repartition(partitions, *meeting).hint("merge"), meeting)
-    return (
-        met.selectExpr("low != high AS apart", "explode(xs) AS x", "ys")
-        .selectExpr("apart", "x", "explode(ys) AS y")
-        .where("apart OR x < y")
-        .selectExpr("least(x, y) AS a", "greatest(x, y) AS b")
-    )
+def _pairs_of_small_baskets(items: DataFrame, basket: Sequence[str]) -> DataFrame:
+    whole = items.groupBy(*basket).agg(F.collect_list("item").alias("partners"))
+    return _pair_up(whole.selectExpr("explode(partners) AS item", "partners"))
 
 
-def _count_with_large_baskets(
-    items: DataFrame, basket: list[str], large: Sized, spare: int, tile_items: int
-) -> DataFrame:
-    in_small = items.join(lookup_side(large), basket, "left_anti")
-    in_large = materialize(items.join(lookup_side(large), basket))
-    place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), *basket))
-    aside = in_large.withColumn("place", place).where(F.col("place") <= spare)
-    aside = materialize_sized(aside.select(*basket, "item"))
-    kept = materialize(in_large.drop("size").join(lookup_side(aside), [*basket, "item"], "left_anti"))
+def _pairs_of_large_baskets(seekers: DataFrame, items: DataFrame, basket: Sequence[str], tile_items: int) -> DataFrame:
+    """Pair each of the `seekers` with the `items` of its basket, tile by tile."""
+    tile_count, place = F.ceil(F.col("size") / tile_items), [*basket, "tile"]
+    tiled = items.withColumn("tile", F.pmod(F.xxhash64("item"), tile_count))
+    tiles = tiled.groupBy(*place).agg(F.collect_list("item").alias("partners"))
+    visits = seekers.select(*basket, "item", F.explode(F.sequence(F.lit(0), tile_count - 1)).alias("tile"))
+    # The join multiplies its input, so its partitions must not be merged on account of how little goes in.
+    visits = visits.repartition(shuffle_partitions(items.sparkSession), *place)
+    return _pair_up(visits.join(tiles.hint("merge"), place))
 
-    met = union_all([_pairs_of_small_baskets(in_small, basket), _pairs_of_large_baskets(kept, basket, tile_items)])
-    found = materialize(_count(met))
 
-    def probe(owner: str, partner: str, holdings: DataFrame) -> DataFrame:
-        """One row for each basket that `owner` set aside and in which `holdings` has the partner."""
-        asked = found.select("a", "b").join(lookup_side(aside).withColumnRenamed("item", owner), owner)
-        shared = asked.join(holdings.withColumnRenamed("item", partner).hint("merge"), [*basket, partner], "left_semi")
-        return shared.select("a", "b", F.lit(1).alias("pair_baskets"))
+def _pair_up(meetings: DataFrame) -> DataFrame:
+    return meetings.selectExpr("item AS a", "explode(partners) AS b").where("a < b")
 
-    counts = union_all([found, probe("a", "b", in_large), probe("b", "a", kept)])
+
+def _count_with_large_baskets(items: DataFrame, basket: Sequence[str], min_baskets: int, tile_items: int) -> DataFrame:
+    """`pair_baskets` of at least all frequent pairs. In `items`, a small basket's `size` is null."""
+    in_small, in_large = items.where("size IS NULL"), items.where("size IS NOT NULL")
+    skipped = Lookup.measured(_worth_skipping(in_large, basket, min_baskets))
+    seekers = in_large.join(skipped.side, [*basket, "item"], "left_anti")
+    met = [_pairs_of_small_baskets(in_small, basket), _pairs_of_large_baskets(seekers, in_large, basket, tile_items)]
+    found = _count(union_all(met))
+    if not skipped.size:
+        return found
+
+    skips = skipped.rows.groupBy(F.col("item").alias("a")).agg(F.collect_list(F.struct(*basket)).alias("skips"))
+    found = join_lookup(materialize(found), Lookup.measured(skips), ["a"], "left")
+    hopeful = materialize(found.where(F.col("pair_baskets") + F.zeroifnull(F.array_size("skips")) >= min_baskets))
+    probes = hopeful.select("a", "b", F.inline("skips"))
+    hits = probes.join(in_large.withColumnRenamed("item", "b").hint("merge"), [*basket, "b"], "left_semi")
+    counts = union_all([hopeful.drop("skips"), hits.select("a", "b", F.lit(1).alias("pair_baskets"))])
     return counts.groupBy("a", "b").agg(F.sum("pair_baskets").alias("pair_baskets"))
+
+
+def _worth_skipping(in_large: DataFrame, basket: Sequence[str], min_baskets: int) -> DataFrame:
+    """Of each item's `min_baskets` - 1 largest baskets, those that dwarf the largest one it cannot skip."""
+    place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), *basket))
+    largest = in_large.withColumn("place", place).where(F.col("place") <= min_baskets)
+    unavoidable = F.max(F.when(F.col("place") == min_baskets, F.col("size"))).over(Window.partitionBy("item"))
+    compared = largest.withColumn("unavoidable", F.zeroifnull(unavoidable))
+    return compared.where(F.col("size") > _PROBE_COST * F.col("unavoidable")).select(*basket, "item")

@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.joins import lookup_side, with_group_totals
-from martwright.runtime import Sized, materialize, materialize_sized
+from martwright.operators.joins import Lookup, join_lookup, with_group_totals
+from martwright.runtime import Sized, materialize_sized
 
 # Once contraction leaves this few edges, one task joins them up faster than more passes would.
 REMAINDER_EDGES = 200_000
@@ -21,17 +21,21 @@ def linked_groups(members: DataFrame, links: DataFrame, key: str) -> DataFrame:
 
     Two members are linked if `links` has a row for each of them with all other columns equal and not null. Members that
     share a value are each tied to the least of them, so a value shared by n members gives n edges and not n squared.
+    `links` is read more than once.
     """
-    values = [name for name in links.columns if name != key]
-    tied = with_group_totals(links.dropna(), by=values, spread_by=key, least=(F.min, key))
-    labels = connected_components(tied.select(key, "least"))
-    labelled = members.join(lookup_side(labels).toDF(key, "_label"), key, "left")
-    labelled = materialize(labelled.withColumn("_label", F.coalesce("_label", key)))
-    grouped = with_group_totals(labelled, ["_label"], key, group_key=(F.min, key), group_size=(F.sum, F.lit(1)))
-    return grouped.drop("_label")
+    links, values = links.dropna(), [name for name in links.columns if name != key]
+    holders = links.groupBy(*values).agg(F.min(key).alias("least"), F.max(key).alias("greatest"))
+    shared = Lookup.measured(holders.where("least < greatest").drop("greatest"))
+    labels = connected_components(join_lookup(links, shared, values).select(key, "least"))
 
+    groups = with_group_totals(labels.rows, ["label"], group_key=F.min("node"), group_size=F.count("*"))
+    groups = Lookup(groups.select(F.col("node").alias(key), "group_key", "group_size"), labels.size)
+    return members.join(groups.side, key, "left").withColumns(
+        {"group_key": F.coalesce("group_key", key), "group_size": F.coalesce("group_size", F.lit(1))}
+    )
 
-def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> Sized:
+
+def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> Lookup:
     """`node` and `label` for every node with an edge to another; two nodes share a label if a path joins them.
 
     `edges` has two bigint columns. This is randomised contraction (Bögeholz, Brand and Todor, 2020): each pass merges
@@ -39,37 +43,36 @@ def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGE
     so a chain of n nodes takes about log n passes. Hubs are absorbed by map-side aggregation.
     """
     remaining = materialize_sized(edges.toDF("a", "b").where("a != b"))
-    merges: list[Sized] = []
+    merges: list[Lookup] = []
     while not merges or remaining.size > remainder_edges:
         merges.append(_choose_leaders(remaining.rows, seed=len(merges)))
         remaining = _contract(remaining.rows, merges[-1])
     if remaining.size:
         joined_up = remaining.rows.coalesce(1).mapInArrow(_label_remainder, "node bigint, label bigint")
-        merges.append(Sized(joined_up, 2 * remaining.size))
+        merges.append(Lookup(joined_up, 2 * remaining.size))
 
     labels = merges.pop()
     for earlier in reversed(merges):
-        followed = earlier.rows.join(lookup_side(labels).toDF("label", "later"), "label", "left")
-        labels = Sized(followed.select("node", F.coalesce("later", "label").alias("label")), earlier.size)
+        followed = join_lookup(earlier.rows, labels.renamed("label", "later"), ["label"], "left")
+        labels = Lookup.measured(followed.select("node", F.coalesce("later", "label").alias("label")))
     return labels
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> Sized:
-    def first_by_hash(one: str, other: str) -> str:
-        return f"if(xxhash64({seed}, {one}) < xxhash64({seed}, {other}), {one}, {other})"
-
-    offers = edges.selectExpr("explode(array(a, b)) AS node", f"{first_by_hash('a', 'b')} AS offer")
-    return materialize_sized(offers.groupBy("node").agg(F.expr(f"min_by(offer, xxhash64({seed}, offer)) AS label")))
+def _choose_leaders(edges: DataFrame, seed: int) -> Lookup:
+    first_by_hash = f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)"
+    offers = edges.selectExpr("explode(array(a, b)) AS node", f"{first_by_hash} AS offer")
+    return Lookup.measured(offers.groupBy("node").agg(F.expr(f"min_by(offer, xxhash64({seed}, offer)) AS label")))
 
 
-def _contract(edges: DataFrame, leaders: Sized) -> Sized:
+def _contract(edges: DataFrame, leaders: Lookup) -> Sized:
     for end in ("a", "b"):
-        edges = edges.join(lookup_side(leaders).toDF(end, f"new_{end}"), end)
+        edges = join_lookup(edges, leaders.renamed(end, f"new_{end}"), [end])
     between = edges.where("new_a != new_b").selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
     return materialize_sized(between.distinct())
 
 
 def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Union-find on arrays: hook the greater root of every edge under the lesser, flatten the trees, and repeat."""
     edges = pa.Table.from_batches(batches)
     nodes, places = np.unique(np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()]), return_inverse=True)
     ends = places.reshape(2, -1)

@@ -7,6 +7,15 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from martwright.functions.text import quoted
+
+
+def cast_to(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Exactly the columns of `schema`, in its order and with its types."""
+    types = {quoted(field.name): field.dataType.simpleString() for field in schema}
+    return rows.selectExpr(*(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in types.items()))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -1,77 +1,125 @@
 """Many-to-one joins that stay balanced when one key holds a large share of the rows.
 
-This is the only module that asks for a broadcast, and it does so only for a table whose size it has checked.
+This is the only module that asks for a broadcast, and it does so only for a table whose size it has checked. Beyond
+that size both sides are shuffled and the rows of hot keys are salted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType
 
-from martwright.runtime import Sized, shuffle_partitions
+from martwright.runtime import materialize_measured, shuffle_partitions
 
-BROADCAST_ROWS_SETTING = "spark.martwright.maxBroadcastRows"
-DEFAULT_BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES_SETTING = "spark.martwright.maxBroadcastBytes"
+DEFAULT_BROADCAST_BYTES = 32 << 20
 
-Aggregate = Callable[[Column | str], Column]
+# Gives the hashes of a key's hot values, as `find_hot_keys` does. It is called only if a join has to shuffle.
+HotKeys = Callable[[], Sequence[int]]
 
 _SALT = "_salt"
-_SALTS_PER_PARTITION = 4
+_CELL_BYTES = 8
 _MAX_HOT_KEYS = 1000
 _PROBED_SHARE = 0.01
 
 
-def fits_broadcast(lookup: Sized) -> bool:
-    """Whether a table of a few fixed-width columns has few enough rows to be sent to every executor."""
-    return lookup.size <= int(lookup.rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+@dataclass(frozen=True)
+class Lookup:
+    """The unique side of a join, with bounds on its number of rows and on the bytes in its cells of varying width."""
+
+    rows: DataFrame
+    size: int
+    varying_bytes: int = 0
+
+    @classmethod
+    def measured(cls, rows: DataFrame) -> Lookup:
+        """Checkpoint the rows and take their size during the same pass."""
+        lengths = [
+            F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
+            for field in rows.schema
+            if not isinstance(field.dataType, NumericType | DateType | BooleanType)
+        ]
+        varying_bytes = F.zeroifnull(F.sum(sum(lengths, start=F.lit(0))))
+        rows, seen = materialize_measured(rows, size=F.count("*"), varying_bytes=varying_bytes)
+        return cls(rows, **seen)
+
+    def renamed(self, *names: str) -> Lookup:
+        return replace(self, rows=self.rows.toDF(*names))
+
+    @property
+    def fits_broadcast(self) -> bool:
+        """Whether the rows are within the broadcast limit. Turning Spark's own broadcasts off turns these off too."""
+        spark = self.rows.sparkSession
+        limit = int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+        fixed_bytes = self.size * _CELL_BYTES * (len(self.rows.columns) + 1)
+        return fixed_bytes + self.varying_bytes <= limit and _broadcast_threshold(spark) >= 0
+
+    @property
+    def side(self) -> DataFrame:
+        """The rows for a join without hot keys: broadcast if they fit, shuffled otherwise."""
+        return self.rows.hint("broadcast" if self.fits_broadcast else "merge")
+
+
+def join_lookup(
+    rows: DataFrame, lookup: Lookup, on: Sequence[str], how: str = "inner", hot: HotKeys | None = None
+) -> DataFrame:
+    """Join rows, any number of which may share a key, to at most one row of `lookup` each.
 
+    If `lookup` is too large to broadcast and `hot` is not given, `rows` is read once more to find its hot keys.
+    """
+    if lookup.fits_broadcast:
+        return rows.join(lookup.side, list(on), how)
+    hashes = hot() if hot else find_hot_keys(rows, {"key": on})["key"]
+    return join_salted(rows, lookup.side, on, hashes, how)
 
-def spark_would_broadcast(rows: DataFrame) -> bool:
-    """Whether the size of the files behind `rows` is within Spark's own broadcast threshold. Asking runs no job."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
+def join_stored(rows: DataFrame, table: DataFrame, key: str, hot: HotKeys) -> DataFrame:
+    """An inner `join_lookup` with columns of a stored table, whose size Spark knows from its files."""
+    return rows.join(table, key) if spark_would_broadcast(table) else join_salted(rows, table, [key], hot())
 
-def lookup_side(lookup: Sized) -> DataFrame:
-    """A narrow table of counted rows, marked for the join that suits its size.
 
-    Within the limit it is broadcast. Beyond it both sides are shuffled afresh for a sort-merge join, which is the
-    shape in which adaptive execution splits the partition of a hot key over many tasks.
-    """
-    return lookup.rows.hint("broadcast" if fits_broadcast(lookup) else "merge")
+def spark_would_broadcast(table: DataFrame) -> bool:
+    """Whether the files behind `table` are within Spark's own broadcast threshold. Asking runs no job."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= _broadcast_threshold(table.sparkSession)
 
 
-def find_hot_keys(rows: DataFrame, keys: Mapping[str, Column]) -> dict[str, list[int]]:
+def find_hot_keys(rows: DataFrame, keys: Mapping[str, Sequence[Column | str]]) -> dict[str, list[int]]:
     """For each named key, the hashes of the values that would fill half a shuffle partition or more on their own.
 
-    One pass feeds a frequent-items sketch per key with a share of the rows. The answer only steers how
-    `join_salted` spreads rows over tasks, so no result depends on it.
+    One pass feeds a frequent-items sketch per key with a share of the rows. The answer only steers how `join_salted`
+    spreads rows over tasks, so no result depends on it.
     """
     most = min(2 * shuffle_partitions(rows.sparkSession), _MAX_HOT_KEYS)
-    hashes = rows.sample(_PROBED_SHARE, seed=0).select(*(F.xxhash64(key).alias(name) for name, key in keys.items()))
+    hashes = rows.sample(_PROBED_SHARE, seed=0).select(*(F.xxhash64(*key).alias(name) for name, key in keys.items()))
     return dict(zip(keys, hashes.stat.freqItems(list(keys), support=1 / most).first()))
 
 
-def join_salted(rows: DataFrame, lookup: DataFrame, key: str, hot: Sequence[int], how: str = "inner") -> DataFrame:
-    """Join two large tables on a `key` that is unique in `lookup`, with each of its `hot` values split over all tasks.
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], hot: Sequence[int], how: str = "inner"
+) -> DataFrame:
+    """Join two large tables on a key that is unique in `lookup`, with each of its `hot` values split over all tasks.
 
-    A hot key's rows are salted with the partition they come from, which separates even identical rows and, unlike a
-    random number, is the same when a task runs again. Only the hot rows of `lookup` are repeated, once per salt.
+    A hot row's salt is a hash of its content and of the partition it comes from. That separates even identical rows
+    and, unlike a random number, is the same when a task runs again. Only the hot rows of `lookup` are repeated.
     """
     salts = shuffle_partitions(rows.sparkSession)
-    is_hot = F.xxhash64(key).isin(list(hot))
-    salted = rows.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    is_hot = F.xxhash64(*on).isin(list(hot))
+    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
+    salted = rows.withColumn(_SALT, F.when(is_hot, salt).otherwise(0))
     repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return salted.join(repeated, [key, _SALT], how).drop(_SALT)
+    return salted.join(repeated, [*on, _SALT], how).drop(_SALT)
 
 
-def key_filter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+def key_filter(keys: DataFrame, hot: HotKeys | None = None) -> Callable[[DataFrame], DataFrame]:
     """A semi join with one column of unique, non-null integer keys that avoids shuffling the rows where it can.
 
     Surrogate keys are numbered consecutively, so even a set far too large to broadcast is usually a range with few
-    gaps or none. The range becomes a filter on the scan and only the gaps, whose number is known, are broadcast.
+    gaps or none. The range becomes a filter on the scan, and only the gaps, whose number is known, are joined.
     """
     (key,) = keys.columns
     if spark_would_broadcast(keys):
@@ -86,22 +134,18 @@ def key_filter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
         return lambda rows: rows.where(in_range)
     if gaps < size:
         absent = keys.sparkSession.range(low, high).toDF(key).join(keys, key, "left_anti")
-        return lambda rows: rows.where(in_range).join(lookup_side(Sized(absent, gaps)), key, "left_anti")
-    return lambda rows: rows.where(in_range).join(lookup_side(Sized(keys, size)), key, "left_semi")
+        return lambda rows: join_lookup(rows.where(in_range), Lookup(absent, gaps), [key], "left_anti", hot)
+    return lambda rows: join_lookup(rows.where(in_range), Lookup(keys, size), [key], "left_semi", hot)
 
 
-def with_group_totals(
-    rows: DataFrame, by: Sequence[str], spread_by: str, **totals: tuple[Aggregate, Column | str]
-) -> DataFrame:
+def with_group_totals(rows: DataFrame, by: Sequence[str], **totals: Column) -> DataFrame:
     """Add to every row aggregates of its group, like a window over `by` but without gathering a group in one task.
 
-    Each total is a pair of `F.sum`, `F.min` or `F.max` and its input. A group is salted by the column `spread_by`,
-    and only one partial result per salt meets in one place. Rows with a null in `by` get null totals. `rows` is read
-    twice, so it should be a table or a checkpoint.
+    Rows with a null in `by` get null totals. `rows` is read more than once, so it should be a table or a checkpoint.
     """
-    salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), F.lit(salts)))
-    per_salt = [combine(value).alias(name) for name, (combine, value) in totals.items()]
-    per_group = {name: combine(name).over(Window.partitionBy(*by)) for name, (combine, _) in totals.items()}
-    whole = salted.groupBy(*by, _SALT).agg(*per_salt).withColumns(per_group)
-    return salted.join(whole, [*by, _SALT], "left").drop(_SALT)
+    groups = rows.groupBy(*by).agg(*(total.alias(name) for name, total in totals.items()))
+    return join_lookup(rows, Lookup.measured(groups), by, "left")
+
+
+def _broadcast_threshold(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

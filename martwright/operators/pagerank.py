@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.frames import union_all
-from martwright.operators.joins import lookup_side
-from martwright.runtime import Sized, materialize, materialize_measured, shuffle_partitions
+from martwright.operators.joins import Lookup, join_lookup
+from martwright.runtime import materialize, materialize_measured, shuffle_partitions
 
 _STEPS_PER_CHECKPOINT = 5
 
@@ -40,7 +40,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, steps: int, damping: float = 0
     # Fewer sources than partitions can exceed a partition's share, and none has more edges than there are nodes.
     heavy = [row.node for row in nodes.where(F.col("degree") > fair_share).select("node").collect()]
     shards = math.ceil(size / fair_share)
-    links = materialize(_links(Sized(nodes, size), edges, heavy, shards))
+    links = materialize(_links(Lookup(nodes, size), edges, heavy, shards))
     links = links.repartition(partitions, "source", "shard").sortWithinPartitions("source", "shard").persist()
 
     node = F.col("node")
@@ -54,8 +54,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, steps: int, damping: float = 0
     try:
         scores = _with_pool(nodes).select("node", start.alias("score"))
         for step in range(1, steps + 1):
-            senders = lookup_side(Sized(scores.select(*sending), size + shards * (len(heavy) + 1)))
-            scores = links.join(senders, ["source", "shard"]).groupBy("node").agg(new_score)
+            senders = Lookup(scores.select(*sending), size + shards * (len(heavy) + 1))
+            scores = links.join(senders.side, ["source", "shard"]).groupBy("node").agg(new_score)
             if step % _STEPS_PER_CHECKPOINT == 0 or step == steps:
                 scores = materialize(scores)
     finally:
@@ -63,11 +63,11 @@ def page_rank(nodes: DataFrame, edges: DataFrame, steps: int, damping: float = 0
     return scores.where(node.isNotNull())
 
 
-def _links(nodes: Sized, edges: DataFrame, heavy: list[int], shards: int) -> DataFrame:
+def _links(nodes: Lookup, edges: DataFrame, heavy: list[int], shards: int) -> DataFrame:
     """The `share` of a source's score that goes to each `node`. The pool sends as source 0 from negative shards."""
-    shard: Column = F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int")
-    weights = lookup_side(nodes).selectExpr("node AS source", "out_weight")
-    along_edges = edges.withColumnRenamed("target", "node").join(weights, "source").select(
+    shard = F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int")
+    sources = nodes.renamed("source", "out_weight", "degree")
+    along_edges = join_lookup(edges.withColumnRenamed("target", "node"), sources, ["source"]).select(
         "source",
         F.when(F.col("source").isin(heavy), shard).otherwise(0).alias("shard"),
         "node",
@@ -79,7 +79,7 @@ def _links(nodes: Sized, edges: DataFrame, heavy: list[int], shards: int) -> Dat
         "node",
         F.when(F.isnull("node"), 0.0).otherwise(1 / nodes.size).alias("share"),
     )
-    links = union_all([along_edges, from_pool]).join(lookup_side(nodes), "node", "left")
+    links = join_lookup(union_all([along_edges, from_pool]), nodes, ["node"], "left")
     receivers = F.expr("if(node IS NOT NULL AND degree IS NULL, array(node, NULL), array(node))")
     return links.select("source", "shard", F.explode(receivers).alias("node"), "share")
 

@@ -9,7 +9,7 @@ from martwright.functions.measures import total
 from martwright.operators.ordering import running_total
 from martwright.plans.star.stored import Star
 from martwright.runtime import Sized, materialize_measured
-from martwright.schema import CUSTOMER, DATE, TOTAL
+from martwright.schema import CUSTOMER, TOTAL
 
 GRADES = 5
 # What each score measures, signed so that more is better.
@@ -17,7 +17,7 @@ _MERITS = {"r_score": "-recency_days", "f_score": "frequency", "m_score": "monet
 
 
 def customer_activity(star: Star, *measures: Column) -> Sized:
-    """Per customer with dated sales the given aggregates, and `recency_days` from their last sale to the last of all."""
+    """The given aggregates per customer, and `recency_days` from their last dated sale to the last of all."""
     sales = star.dated_sales()
     customers = sales.groupBy(CUSTOMER.key).agg(F.max(F.unix_date("sale_date")).alias("last_day"), *measures)
     customers, seen = materialize_measured(customers, size=F.count("*"), today=F.zeroifnull(F.max("last_day")))
@@ -58,8 +58,8 @@ def cohort_retention(star: Star) -> DataFrame:
         total("sale_total_price").alias("revenue")
     )
     active = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy(CUSTOMER.key)))
-    months_since = F.expr("12 * (year(month) - year(cohort_month)) + month(month) - month(cohort_month) AS months_since")
-    cells = active.groupBy("cohort_month", months_since).agg(
+    months_since = F.expr("12 * (year(month) - year(cohort_month)) + month(month) - month(cohort_month)")
+    cells = active.groupBy("cohort_month", months_since.alias("months_since")).agg(
         F.count("*").alias("active_customers"), total("revenue").alias("revenue")
     )
     # All of a cohort is active in its first month.

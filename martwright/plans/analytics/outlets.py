@@ -9,12 +9,15 @@ from martwright.functions.measures import add_up_measures, difference, measure_s
 from martwright.functions.statistics import SKETCH_BITS
 from martwright.operators.joins import with_group_totals
 from martwright.operators.ordering import rank_rows
-from martwright.plans.reports.standard import BY_REVENUE, Ranking, trade_figures
+from martwright.plans.reports.figures import BY_REVENUE, Ranking, trade_figures
 from martwright.plans.star.stored import Star
-from martwright.schema import CUSTOMER, DATE, PRODUCT, SELLER, STORE, SUPPLIER, TOTAL
+from martwright.schema import CUSTOMER, DATE, PRODUCT, SELLER, STORE, TOTAL
 
 SELLER_RANK = Ranking("seller_revenue_rank", SELLER, BY_REVENUE)
 
+# The axes of the cube, with what each adds to the `level` of a row that leaves it out.
+CUBE_AXES = {"year": 4, "product_category": 2, "store_country": 1}
+
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 1000
@@ -23,8 +26,9 @@ QUANTILE_ACCURACY = 1000
 def seller_report(star: Star) -> DataFrame:
     """Revenue, mean check, reach and rank of every seller with sales."""
     names = ("seller_id", "seller_first_name", "seller_last_name", "seller_country")
+    sales = star.linked_sales(checked_later=[SELLER])
     # Summing first lets the two distinct counts expand one row per seller, customer and store instead of per sale.
-    served = star.linked_sales(checked_later=[SELLER]).groupBy(SELLER.key, CUSTOMER.key, STORE.key).agg(*measure_sales())
+    served = sales.groupBy(SELLER.key, CUSTOMER.key, STORE.key).agg(*measure_sales())
     sellers = served.groupBy(SELLER.key).agg(
         *add_up_measures(),
         F.count_distinct(CUSTOMER.key).alias("customer_count"),
@@ -38,20 +42,21 @@ def seller_report(star: Star) -> DataFrame:
 def sales_cube(star: Star) -> DataFrame:
     """Revenue, sales and exact distinct customers for every subset of year, category and store country.
 
-    `level` adds 4, 2 and 1 for these three when they are left out, which tells a subtotal from a real null.
+    `level` tells a subtotal from a real null. Spark's own `cube` would shuffle every customer's cells eight times over
+    to count distinct customers. Here the cells are brought together by customer once, and each customer is then
+    reduced to one row per subtotal in place. Even the busiest customer has no more cells than the result has rows.
     """
-    products = star.known(star.dimension(PRODUCT, "product_category", SUPPLIER.key), SUPPLIER)
-    sales = star.linked_sales(checked_later=[PRODUCT, STORE, DATE]).join(products, PRODUCT.key)
+    sales = star.linked_sales(checked_later=[PRODUCT, STORE, DATE])
+    sales = star.join_members(sales, PRODUCT, star.linked_members(PRODUCT, "product_category"))
     sales = star.describe_sales(star.describe_sales(sales, DATE, "year"), STORE, "store_country")
-    axes = ("year", "product_category", "store_country")
-    cells = sales.groupBy(*axes, CUSTOMER.key).agg(*measure_sales())
-    cube = cells.cube(*axes).agg(
-        F.grouping_id().cast("int").alias("level"),
-        total("revenue").alias("revenue"),
-        F.sum("sales").alias("sales_count"),
-        F.count_distinct(CUSTOMER.key).alias("customer_count"),
+    cells = sales.groupBy(*CUBE_AXES, CUSTOMER.key).agg(*measure_sales()).repartition(CUSTOMER.key)
+
+    levels = cells.withColumn("level", F.explode(F.lit(list(range(2 ** len(CUBE_AXES))))))
+    axes = [F.when(F.col("level").bitwiseAND(bit) == 0, F.col(axis)).alias(axis) for axis, bit in CUBE_AXES.items()]
+    customers = levels.groupBy("level", *axes, CUSTOMER.key).agg(*add_up_measures())
+    return customers.groupBy("level", *CUBE_AXES).agg(
+        total("revenue").alias("revenue"), F.sum("sales").alias("sales_count"), F.count("*").alias("customer_count")
     )
-    return cube.select("level", *axes, "revenue", "sales_count", "customer_count")
 
 
 def store_monthly_trend(star: Star) -> DataFrame:
@@ -64,7 +69,7 @@ def store_monthly_trend(star: Star) -> DataFrame:
     # and each is then shifted to start at 1.
     order = {"year": F.asc, "month": F.asc, "revenue": F.desc, "orders_count": F.desc}
     ranked = rank_rows(months, order, STORE.key, "overall_rank")
-    ranked = with_group_totals(ranked, ["year", "month"], STORE.key, first_rank=(F.min, "overall_rank"))
+    ranked = with_group_totals(ranked, ["year", "month"], first_rank=F.min("overall_rank"))
 
     timeline = Window.partitionBy(STORE.key).orderBy("year", "month")
     this_year = Window.partitionBy(STORE.key, "year").orderBy("month")

@@ -12,7 +12,7 @@ from martwright.operators.pagerank import page_rank
 from martwright.plans.reports.mart import SalesTotals
 from martwright.plans.star.stored import Star
 from martwright.runtime import materialize
-from martwright.schema import CUSTOMER, DATE, FACT_KEY, PRODUCT, STORE, SUPPLIER, TOTAL
+from martwright.schema import CUSTOMER, DATE, FACT_KEY, PRODUCT, STORE, TOTAL
 
 # A product is in a class while the revenue of all products ahead of it is below this percentage of the total.
 ABC_PERCENTAGES = {"A": 80, "B": 95}
@@ -27,7 +27,7 @@ def best_sellers_per_category(star: Star, count: int = 10) -> DataFrame:
     yearly = sales.groupBy("year", PRODUCT.key).agg(
         F.sum("sale_quantity").alias("total_quantity_sold"), total("sale_total_price").alias("total_revenue")
     )
-    products = star.known(star.dimension(PRODUCT, "product_category", "product_name", SUPPLIER.key), SUPPLIER)
+    products = star.linked_members(PRODUCT, "product_category", "product_name")
     shelf = Window.partitionBy("year", "product_category").orderBy(
         F.desc("total_quantity_sold"), F.desc("total_revenue"), PRODUCT.key
     )
@@ -38,7 +38,7 @@ def best_sellers_per_category(star: Star, count: int = 10) -> DataFrame:
 
 
 def seasonality_profile(star: Star) -> DataFrame:
-    """Per category, the daily revenue in each calendar month and on each weekday relative to its usual daily revenue."""
+    """A category's daily revenue in each calendar month and on each weekday, relative to its usual daily revenue."""
     slots = star.dimension(DATE).selectExpr(DATE.key, "string(month) AS month", "day_of_week AS weekday")
     slots = slots.unpivot(DATE.key, None, "cycle", "slot").withColumns(
         {

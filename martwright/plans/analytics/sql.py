@@ -25,12 +25,14 @@ STORE_MONTHLY_TREND = f"""
            {total("revenue", "OVER (PARTITION BY store_key, year ORDER BY month)")} AS year_to_date_revenue,
            {dense_rank("revenue", "orders_count", "PARTITION BY year, month")} AS month_rank
     FROM (
-        SELECT store_key, year, month, {_REVENUE} AS revenue, count(*) AS orders_count FROM ({SALES_MART}) GROUP BY ALL)"""
+        SELECT store_key, year, month, {_REVENUE} AS revenue, count(*) AS orders_count
+        FROM ({SALES_MART}) GROUP BY ALL)"""
 
 TOP_PRODUCTS_PER_CATEGORY = f"""
     SELECT *, (row_number() OVER (
                PARTITION BY year, product_category
-               ORDER BY total_quantity_sold DESC NULLS LAST, total_revenue DESC NULLS LAST, product_key))::INT AS position
+               ORDER BY total_quantity_sold DESC NULLS LAST, total_revenue DESC NULLS LAST, product_key))::INT
+           AS position
     FROM (
         SELECT year, product_category, product_key, product_name, sum(sale_quantity)::BIGINT AS total_quantity_sold,
                {_REVENUE} AS total_revenue

@@ -9,20 +9,22 @@ from martwright.functions.measures import total
 from martwright.functions.text import email_identity, phone_identity
 from martwright.operators.components import linked_groups
 from martwright.operators.ordering import POSITION, rank_rows
+from martwright.plans.reports.figures import BY_REVENUE
 from martwright.plans.reports.mart import SalesTotals
-from martwright.plans.reports.standard import BY_REVENUE
 from martwright.runtime import materialize, run_concurrently
 from martwright.schema import CUSTOMER, SUPPLIER
 
 
 def customer_groups(customers: DataFrame) -> DataFrame:
     """The group of every customer key: all keys that a chain of shared ids or e-mails connects it with."""
-    return _groups(customers, CUSTOMER.key, id=F.col("customer_id").cast("string"), email=email_identity("customer_email"))
+    source_id, email = F.col("customer_id").cast("string"), email_identity("customer_email")
+    return _groups(customers, CUSTOMER.key, id=source_id, email=email)
 
 
 def supplier_firms(suppliers: DataFrame) -> DataFrame:
     """The firm of every supplier key: all keys that a chain of shared e-mails or phones connects it with."""
-    return _groups(suppliers, SUPPLIER.key, email=email_identity("supplier_email"), phone=phone_identity("supplier_phone"))
+    email, phone = email_identity("supplier_email"), phone_identity("supplier_phone")
+    return _groups(suppliers, SUPPLIER.key, email=email, phone=phone)
 
 
 def firm_revenue(totals: SalesTotals) -> DataFrame:

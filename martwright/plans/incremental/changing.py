@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from martwright.plans.star.dimensions import conform
 from martwright.plans.star.stored import Star
 from martwright.runtime import materialize
-from martwright.schema import BIGINT, DATE, DAY, INT, PRODUCT, RAW_SCHEMA, TEXT, columns
+from martwright.schema import BIGINT, DAY, INT, PRODUCT, RAW_SCHEMA, TEXT, columns
 from martwright.sources.tables import Tables
 from martwright.sources.warehouse import Warehouse
 
@@ -46,7 +46,8 @@ def upsert_current_products(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
     )
     compared = _latest_observations(conform(raw)).join(stored, "product_id", "left")
     outcome = materialize(compared.withColumn("action", action))
-    warehouse.upsert(CURRENT_PRODUCTS_TABLE, _as_table_rows(outcome.where("action != 'kept' AND NOT latest <=> stored")))
+    changed = outcome.where("action != 'kept' AND NOT latest <=> stored")
+    warehouse.append(CURRENT_PRODUCTS_TABLE, _as_table_rows(changed))
     return outcome.select("product_id", "action")
 
 
@@ -79,7 +80,8 @@ def write_customer_history(raw: DataFrame, target: Tables) -> DataFrame:
 def _latest_observations(sales: DataFrame) -> DataFrame:
     """Per product id the `latest` date and values; on one date the greater values win, nulls lowest."""
     observation = F.struct(F.col("sale_date").alias("as_of"), *_PRODUCT_VALUES)
-    return sales.dropna(subset=["product_id", "sale_date"]).groupBy("product_id").agg(F.max(observation).alias("latest"))
+    observed = sales.dropna(subset=["product_id", "sale_date"])
+    return observed.groupBy("product_id").agg(F.max(observation).alias("latest"))
 
 
 def _as_table_rows(observations: DataFrame) -> DataFrame:

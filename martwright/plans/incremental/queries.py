@@ -69,10 +69,9 @@ def report_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     def standings(months: DataFrame) -> DataFrame:
         return reports.product_standings(months.groupBy(PRODUCT.key).agg(*add_up_measures()))
 
+    earlier = monthly.where(F.col("month_no") != seen["latest"])
     _, current = run_concurrently(
-        spark,
-        lambda: warehouse.replace(reports.STANDINGS_TABLE, standings(monthly.where(F.col("month_no") != seen["latest"]))),
-        lambda: standings(monthly),
+        spark, lambda: warehouse.replace(reports.STANDINGS_TABLE, standings(earlier)), lambda: standings(monthly)
     )
     return reports.upsert_standings(current, warehouse)
 

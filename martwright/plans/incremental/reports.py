@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.measures import add_up_measures, measure_sales
-from martwright.operators.frames import union_all
+from martwright.operators.frames import cast_to, union_all
+from martwright.plans.reports.figures import SALES_RANK, monthly_figures, trade_figures
 from martwright.plans.reports.mart import SalesTotals
-from martwright.plans.reports.standard import SALES_RANK, TIME_SALES, monthly_figures, trade_figures
+from martwright.plans.reports.standard import TIME_SALES
 from martwright.plans.star.facts import dated
 from martwright.runtime import materialize
 from martwright.schema import BIGINT, DATE, PRODUCT, TOTAL, columns, types_of
-from martwright.sources.tables import cast_to
 from martwright.sources.warehouse import Warehouse
 
 # Beside the report's own columns the table keeps what a mean needs to take in more sales, and what the last load added.
@@ -61,7 +61,7 @@ def upsert_standings(standings: DataFrame, warehouse: Warehouse) -> DataFrame:
     new = standings.select(PRODUCT.key, F.struct(*figures).alias("new"))
     old = read_standings(warehouse).select(PRODUCT.key, F.struct(*figures).alias("old"))
     changed = materialize(new.join(old, PRODUCT.key, "left").where("NOT new <=> old"))
-    warehouse.upsert(STANDINGS_TABLE, changed.select(PRODUCT.key, "new.*"))
+    warehouse.append(STANDINGS_TABLE, changed.select(PRODUCT.key, "new.*"))
     return changed.selectExpr(
         PRODUCT.key,
         "if(old IS NULL, 'insert', 'update') AS change",

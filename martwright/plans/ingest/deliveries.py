@@ -7,8 +7,8 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.joins import lookup_side
-from martwright.runtime import Sized, materialize, materialize_sized, run_concurrently, stage
+from martwright.operators.joins import Lookup, join_lookup
+from martwright.runtime import materialize, run_concurrently, stage
 from martwright.schema import BIGINT, CSV_RECORDS_SCHEMA, RAW_SCHEMA, RAW_TABLE, TEXT, columns, types_of
 from martwright.sources.csv_files import read_csv_records
 from martwright.sources.csv_records import explain_faults, parse_records
@@ -33,7 +33,7 @@ def load_files(folder: str, warehouse: Warehouse) -> DataFrame:
     the next run. Files are known by name, and those that the raw table already holds are passed over, so running the
     job again, after a stop or for a further delivery, loads no file twice.
     """
-    loaded = materialize_sized(warehouse.read(RAW_TABLE, LOADED_SCHEMA).select("file_name").distinct())
+    loaded = Lookup.measured(warehouse.read(RAW_TABLE, LOADED_SCHEMA).select("file_name").distinct())
     parsed = stage(parse_records(_without_files(read_csv_records(warehouse.spark, folder), loaded)))
 
     first_fault = F.min(F.struct("record_no", "reason", "bad_column")).alias("first_fault")
@@ -41,7 +41,7 @@ def load_files(folder: str, warehouse: Warehouse) -> DataFrame:
     refusals = warehouse.replace(REFUSED_TABLE, faults.select("file_name", "bad_records", "first_fault.*"))
     refused = warehouse.read(REFUSED_TABLE, REFUSED_SCHEMA)
 
-    accepted = _without_files(parsed, Sized(refused.select("file_name"), refusals))
+    accepted = _without_files(parsed, Lookup.measured(refused.select("file_name")))
     appended = warehouse.append(RAW_TABLE, good_records(accepted))
     log.info("loaded %d sales", appended)
     if refusals:
@@ -71,5 +71,5 @@ def bad_records(parsed: DataFrame) -> DataFrame:
     return explain_faults(parsed.where("NOT is_good").select(*CSV_RECORDS_SCHEMA.names))
 
 
-def _without_files(rows: DataFrame, files: Sized) -> DataFrame:
-    return rows.join(lookup_side(files), "file_name", "left_anti") if files.size else rows
+def _without_files(rows: DataFrame, files: Lookup) -> DataFrame:
+    return join_lookup(rows, files, ["file_name"], "left_anti") if files.size else rows

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from martwright.plans.star.stored import Star
 from martwright.runtime import materialize
-from martwright.schema import DATE, PRODUCT
+from martwright.schema import PRODUCT
 
 MIN_PRODUCTS = 10
 # Predictors are taken as linearly dependent when the determinant of their correlations is below this.
@@ -51,7 +51,8 @@ def forecast_revenue(star: Star) -> DataFrame:
             F.expr(f"{_per_season('sum(if(season = {}, revenue / times, 0))')} AS means"),
         )
     )
-    calendar = observed.selectExpr(f"struct(max(t) AS last, {_per_season('max(if(season = {}, middle, NULL))')} AS middles)")
+    middles = _per_season("max(if(season = {}, middle, NULL))")
+    calendar = observed.selectExpr(f"struct(max(t) AS last, {middles} AS middles)")
     ahead = fits.withColumn("calendar", calendar.scalar()).selectExpr("*", "explode(sequence(1, 12)) AS lead")
     return ahead.withColumn("t", F.expr("calendar.last + lead")).selectExpr(
         "product_category",
@@ -84,8 +85,8 @@ def fit_rating_demand(star: Star) -> DataFrame:
     whole = _determinant([0, 1, 2])
     unique = f"product_count >= {MIN_PRODUCTS} AND all_vary AND {whole} > {MIN_DETERMINANT} * c00 * c11 * c22"
     effects = [
-        f"CASE WHEN {unique} THEN try_divide({_determinant([3 if j == i else j for j in range(3)])}, {whole}) END AS {name}"
-        for i, name in enumerate(_PREDICTORS)
+        f"CASE WHEN {unique} THEN try_divide({_determinant(with_response)}, {whole}) END AS {name}"
+        for name, with_response in zip(_PREDICTORS, ([3, 1, 2], [0, 3, 2], [0, 1, 3]))
     ]
     return moments.selectExpr("*", *effects).selectExpr(
         "product_category",

@@ -14,7 +14,7 @@ from martwright.functions.measures import total
 from martwright.plans.analytics.customers import customer_activity
 from martwright.plans.star.stored import Star
 from martwright.runtime import materialize_measured
-from martwright.schema import CUSTOMER, DATE
+from martwright.schema import CUSTOMER
 
 SEGMENT_AXES = {"x": "log1p(recency_days)", "y": "log1p(sales_count)", "z": "log1p(greatest(spend, 0))"}
 
@@ -30,7 +30,7 @@ REPEAT_FEATURES = (
 
 
 def segment_customers(star: Star, segments: int = 5, seed: int = 1) -> DataFrame:
-    """Each customer's recency, number of sales and spend, with their k-means `cluster` on the standardised logarithms."""
+    """Each customer's recency, number of sales and spend, with a k-means `cluster` of the standardised logarithms."""
     customers, _ = customer_activity(
         star, F.count("*").alias("sales_count"), F.zeroifnull(total("sale_total_price")).alias("spend")
     )
@@ -70,8 +70,8 @@ def predict_repeat_purchases(star: Star, horizon_days: int = 180) -> DataFrame:
         features = array_to_vector(F.expr(f"array({', '.join(REPEAT_FEATURES)})")).alias("features")
         training = customers.where("NOT held_out").select(features, F.col("bought_again").cast("double").alias("label"))
         model = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-3).fit(training)
-        terms = "".join(f" + {weight!r}D * {name}" for weight, name in zip(model.coefficients.tolist(), REPEAT_FEATURES))
-        probability = F.expr(f"1 / (1 + exp(-({model.intercept!r}D{terms})))")
+        terms = (weight * F.expr(feature) for weight, feature in zip(model.coefficients.tolist(), REPEAT_FEATURES))
+        probability = 1 / (1 + F.exp(-sum(terms, start=F.lit(model.intercept))))
     return customers.select(CUSTOMER.key, "held_out", "bought_again", probability.alias("probability"))
 
 
@@ -92,7 +92,8 @@ def _centres(points: DataFrame, count: int, seed: int) -> list[tuple[float, ...]
         return [(0.0,) * len(points.columns)]
     vectors = points.select(array_to_vector(F.array(*points.columns)).alias("features"))
     model = KMeans(k=count, seed=seed, maxIter=200, tol=5e-3).fit(vectors)
-    centres = [tuple(centre.tolist()) for centre, size in zip(model.clusterCenters(), model.summary.clusterSizes) if size]
+    sizes = model.summary.clusterSizes
+    centres = [tuple(centre.tolist()) for centre, size in zip(model.clusterCenters(), sizes) if size]
     # A cluster that came out empty starts again from the point that is served worst.
     while len(centres) < count:
         distance, *point = points.agg(F.max(F.struct(_nearest(centres)["distance"], *points.columns))).first()[0]

@@ -16,54 +16,54 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.operators.frames import union_all
-from martwright.operators.joins import lookup_side
+from martwright.operators.joins import Lookup, join_lookup
 from martwright.operators.ordering import POSITION, number_rows
 from martwright.plans.star.stored import Star
-from martwright.runtime import Sized, materialize_sized
-from martwright.schema import CUSTOMER, DATE, PRODUCT
+from martwright.runtime import materialize, materialize_measured, shuffle_partitions
+from martwright.schema import CUSTOMER, PRODUCT
 
 TASTE_ATTRIBUTES = ("pet_category", "product_category", "product_brand")
 # Loyalty is kept inside these bounds, so that neither a customer's own history nor everyone's is ever ignored.
 _MIN_LOYALTY, _MAX_LOYALTY = 0.001, 0.95
 # Groups get odd shelf numbers.
 _WHOLE_RANGE = 0
+# The most slots that one task lists for one customer at a time.
+_STRETCH = 1000
 
 
 def purchase_history(star: Star, held_out_days: int = 0) -> DataFrame:
     """The distinct pairs of customer and product bought at least `held_out_days` before the last purchase of all."""
-    purchases = star.fact.where("sale_quantity > 0").join(star.dimension(PRODUCT), PRODUCT.key, "left_semi")
-    purchases = star.describe(purchases, DATE, "sale_date")
-    cutoff = F.date_sub(purchases.agg(F.max("sale_date")).scalar(), held_out_days)
-    return purchases.where(F.col("sale_date") <= cutoff).select(CUSTOMER.key, PRODUCT.key).distinct()
+    purchases = star.describe_sales(star.dated_sales().where("sale_quantity > 0"), PRODUCT)
+    pairs = purchases.groupBy(CUSTOMER.key, PRODUCT.key).agg(
+        F.min(F.unix_date("sale_date")).alias("first_day"), F.max(F.unix_date("sale_date")).alias("last_day")
+    )
+    pairs, seen = materialize_measured(pairs, last_day=F.zeroifnull(F.max("last_day")))
+    return pairs.where(F.col("first_day") <= seen["last_day"] - held_out_days).select(CUSTOMER.key, PRODUCT.key)
 
 
 def recommend(
     history: DataFrame, products: DataFrame, count: int = 10, attributes: Sequence[str] = TASTE_ATTRIBUTES
 ) -> DataFrame:
-    """For each customer of `history`, the `count` best products that others bought and they did not, with a score."""
-    history, purchases = materialize_sized(history)
+    """For each customer, the `count` best products that others bought and they did not, with a score.
+
+    `history` holds distinct pairs of customer and product, and is read more than once.
+    """
     shelves = [F.xxhash64(attribute).bitwiseOR(1).alias(attribute) for attribute in attributes]
     buyers = history.groupBy(PRODUCT.key).agg(F.count("*").alias("buyers"))
-    catalogue = materialize_sized(buyers.join(products.select(PRODUCT.key, *shelves), PRODUCT.key))
-    owned = history.join(lookup_side(catalogue), PRODUCT.key)
-    attribute, prior = _learn_taste(owned, catalogue.rows, attributes)
+    catalogue, seen = materialize_measured(
+        buyers.join(products.select(PRODUCT.key, *shelves), PRODUCT.key), size=F.count("*"), purchases=F.sum("buyers")
+    )
+    owned = join_lookup(history, Lookup(catalogue, seen["size"]), [PRODUCT.key])
+    attribute, prior = _learn_taste(owned, catalogue, attributes)
 
     # Each product stands on its group's shelf and on that of the whole range, most popular first.
     on_shelf = F.explode(F.array(attribute, F.lit(_WHOLE_RANGE))).alias("shelf")
-    slots = number_rows(
-        catalogue.rows.select(PRODUCT.key, "buyers", on_shelf), ["shelf", F.desc("buyers"), PRODUCT.key], "slot"
-    )
-    extents = slots.rows.groupBy("shelf").agg(
-        F.min("slot").alias("first_slot"), F.max("slot").alias("last_slot"), F.sum("buyers").alias("shelf_buyers")
-    )
+    shelved = catalogue.select(PRODUCT.key, "buyers", on_shelf)
+    slots = Lookup(*number_rows(shelved, ["shelf", F.desc("buyers"), PRODUCT.key], "slot"))
     tastes = owned.select(CUSTOMER.key, on_shelf).groupBy(CUSTOMER.key, "shelf").agg(F.count("*").alias("own"))
-    reached = tastes.join(lookup_side(Sized(extents, slots.size)), "shelf").selectExpr(
-        CUSTOMER.key,
-        f"if(shelf = {_WHOLE_RANGE}, 0, own / shelf_buyers) AS liking",
-        f"explode(sequence(first_slot, least(last_slot, first_slot + own + {count} - 1))) AS slot",
-    )
-    score = F.col("buyers") * (F.col("liking") + prior / max(purchases, 1))
-    candidates = reached.join(lookup_side(slots), "slot").select(CUSTOMER.key, PRODUCT.key, score.alias("score"))
+    reached = join_lookup(_leading_slots(materialize(tastes), slots, count), slots, ["slot"])
+    score = F.col("buyers") * (F.col("liking") + prior / (seen["purchases"] or 1))
+    candidates = reached.select(CUSTOMER.key, PRODUCT.key, score.alias("score"))
 
     # A row of the history has no score, and so vetoes its product.
     new = (
@@ -76,6 +76,28 @@ def recommend(
     return new.select(CUSTOMER.key, position.alias(POSITION), PRODUCT.key, "score").where(F.col(POSITION) <= count)
 
 
+def _leading_slots(tastes: DataFrame, slots: Lookup, count: int) -> DataFrame:
+    """On each of a customer's shelves, enough slots to hold `count` products besides their `own`, with their `liking`.
+
+    A customer who bought much of the range reaches far, so the slots are listed in stretches spread over all tasks.
+    """
+    extents = slots.rows.groupBy("shelf").agg(
+        F.min("slot").alias("first_slot"), F.max("slot").alias("last_slot"), F.sum("buyers").alias("shelf_buyers")
+    )
+    reaches = join_lookup(tastes, Lookup.measured(extents), ["shelf"]).withColumn(
+        "last_slot", F.least("last_slot", F.col("first_slot") + F.col("own") + count - 1)
+    )
+    stretches = reaches.selectExpr(
+        CUSTOMER.key,
+        f"if(shelf = {_WHOLE_RANGE}, 0, own / shelf_buyers) AS liking",
+        "last_slot",
+        f"explode(sequence(first_slot, last_slot, {_STRETCH})) AS start",
+    ).repartition(shuffle_partitions(tastes.sparkSession), CUSTOMER.key, "start")
+    return stretches.selectExpr(
+        CUSTOMER.key, "liking", f"explode(sequence(start, least(last_slot, start + {_STRETCH - 1}))) AS slot"
+    )
+
+
 def _learn_taste(owned: DataFrame, catalogue: DataFrame, attributes: Sequence[str]) -> tuple[str, float]:
     """The attribute that customers are most loyal to, and the prior's weight in purchases, by the method of moments.
 

@@ -17,7 +17,8 @@ CATEGORY_REVENUE_FORECAST = """
         SELECT *, avg(t) OVER same_season AS mean_t, avg(value) OVER same_season AS mean_value
         FROM series WINDOW same_season AS (PARTITION BY product_category, season)),
     ahead AS (
-        SELECT product_category, coalesce(sum((t - mean_t) * (value - mean_value)) / nullif(sum((t - mean_t) ^ 2), 0), 0)
+        SELECT product_category,
+               coalesce(sum((t - mean_t) * (value - mean_value)) / nullif(sum((t - mean_t) ^ 2), 0), 0)
                    AS monthly_trend,
                ((SELECT max(first_day) FROM sold) + to_months(unnest(range(1, 13))::INT))::DATE AS forecast_month
         FROM centred GROUP BY product_category)

@@ -8,9 +8,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.errors import CountMismatchError
 from martwright.operators.frames import row_counts, union_all, union_labelled
-from martwright.plans.publish.targets import KeyValueTarget, Target
-from martwright.plans.reports.mart import SalesTotals
+from martwright.plans.publish.targets import Target
 from martwright.plans.reports.standard import Report, build_reports
 from martwright.plans.star.stored import Star
 from martwright.runtime import map_concurrently, materialize
@@ -18,20 +18,16 @@ from martwright.runtime import map_concurrently, materialize
 log = logging.getLogger(__name__)
 
 
-class PublicationError(RuntimeError):
-    """A target does not hold as many records as its report has rows."""
-
-
 def publish_reports(star: Star, target: Target) -> dict[str, int]:
     """Publish the star's six reports to one target and return the rows written per report."""
-    written = target.publish(build_reports(SalesTotals.in_one_pass(star)))
+    written = target.publish(build_reports(star))
     log.info("published to %s: %s", type(target).__name__, written)
     return written
 
 
 def publish_and_verify(star: Star, targets: Mapping[str, Target]) -> DataFrame:
     """Publish the same six reports to all named targets side by side, then `verify_counts`."""
-    reports = build_reports(SalesTotals.in_one_pass(star))
+    reports = build_reports(star)
     written = map_concurrently(star.spark, lambda name: targets[name].publish(reports), targets)
     log.info("published: %s", written)
     return verify_counts(reports, targets)
@@ -40,7 +36,7 @@ def publish_and_verify(star: Star, targets: Mapping[str, Target]) -> DataFrame:
 def verify_counts(reports: Mapping[Report, DataFrame], targets: Mapping[str, Target]) -> DataFrame:
     """Per target and report the records read back, the report's rows, and the count that the target declares, if any.
 
-    Raises `PublicationError` unless they all agree.
+    Raises `CountMismatchError` unless they all agree.
     """
     sizes = row_counts("report", {report.name: rows for report, rows in reports.items()})
     expected = sizes.select(
@@ -60,7 +56,7 @@ def verify_counts(reports: Mapping[Report, DataFrame], targets: Mapping[str, Tar
         )
     )
     for count in counts.collect():
-        declared = count.declared_count if isinstance(targets[count.target], KeyValueTarget) else count.row_count
+        declared = count.declared_count if targets[count.target].declares_counts else count.row_count
         if not count.row_count == declared == count.expected_count:
-            raise PublicationError(f"counts differ: {count.asDict()}")
+            raise CountMismatchError(f"counts differ: {count.asDict()}")
     return counts

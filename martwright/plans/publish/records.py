@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.frames import union_labelled
 from martwright.operators.ordering import POSITION
 from martwright.plans.reports.standard import REPORTS, Report
-from martwright.schema import columns, types_of
+from martwright.schema import columns
 
 
 def fill_nulls(rows: DataFrame) -> DataFrame:
@@ -23,20 +22,15 @@ def payload(names: Sequence[str]) -> Column:
     return F.to_json(F.struct(*sorted(names)), {"ignoreNullFields": "false"})
 
 
-def payload_records(reports: Mapping[Report, DataFrame]) -> DataFrame:
-    """`report`, `id` and `payload` of every row of numbered reports. The id is the row's position, as text."""
-    records = {
-        report.name: fill_nulls(rows).select(
-            F.col(POSITION).cast("string").alias("id"), payload(report.schema.names).alias("payload")
-        )
-        for report, rows in reports.items()
-    }
-    return union_labelled("report", records)
+def payload_records(report: Report, rows: DataFrame) -> DataFrame:
+    """The `id` and `payload` of every row of a numbered report. The id is the row's position, as text."""
+    position = F.col(POSITION).cast("string")
+    return fill_nulls(rows).select(position.alias("id"), payload(report.schema.names).alias("payload"))
 
 
 def with_key_and_revenue(records: DataFrame, report_name: str, json_text: str) -> DataFrame:
     """Add the `entity_key` and `revenue` found in each record's JSON; null in a record that is no report row."""
-    fields = columns(**{name: kind for report in REPORTS for name, kind in types_of(report.schema).items()})
+    fields = columns(**{name: each.schema[name].dataType for each in REPORTS for name in (*each.grain, each.revenue)})
     parsed = records.withColumn("_row", F.from_json(json_text, fields)).select("*", "_row.*")
 
     def by_report(role: str) -> str:

@@ -10,16 +10,16 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from martwright.operators.frames import listed, union_labelled
+from martwright.operators.frames import listed, union_all, union_labelled
 from martwright.operators.ordering import POSITION
 from martwright.plans.publish.records import fill_nulls, payload_records
 from martwright.plans.reports.standard import REPORTS, Report
 from martwright.runtime import map_concurrently
 from martwright.schema import BIGINT, columns, types_of
-from martwright.sinks.store import CONTAINER, RecordStore
+from martwright.sinks.store import RecordStore
 from martwright.sources.tables import Options, Tables
 
 # The label that all report nodes share, and the one container of a key-value store.
@@ -30,6 +30,9 @@ KEY_SPACE = "entries"
 class Target(ABC):
     """Somewhere that reports are published."""
 
+    # Whether the target keeps each report's number of rows beside the rows themselves.
+    declares_counts = False
+
     @abstractmethod
     def publish(self, reports: Mapping[Report, DataFrame]) -> dict[str, int]:
         """Replace the published content with these numbered reports; the rows written per report."""
@@ -52,13 +55,14 @@ class TableTarget(Target):
 
     def publish(self, reports: Mapping[Report, DataFrame]) -> dict[str, int]:
         def write(report: Report) -> int:
-            rows = reports[report]
-            rows = rows.withColumnRenamed(POSITION, self.position_column) if self.position_column else rows.drop(POSITION)
+            position = [F.col(POSITION).alias(self.position_column)] if self.position_column else []
+            rows = reports[report].select(*report.schema.names, *position)
             return self.tables.replace(report.name, fill_nulls(rows), self.options)
 
         return {report.name: size for report, size in map_concurrently(self.tables.spark, write, reports).items()}
 
     def read(self, report: Report) -> DataFrame:
+        """The report's table as it was published."""
         position = {self.position_column: BIGINT} if self.position_column else {}
         return self.tables.read(report.name, columns(**types_of(report.schema), **position))
 
@@ -67,45 +71,63 @@ class TableTarget(Target):
 
 
 @dataclass(frozen=True)
-class WideRowTarget(Target):
-    """One table of text `id` and JSON `payload` per report."""
+class _ContainerPerReport(Target):
+    """A record store in which each report has a container to itself. No other container is ever emptied."""
 
     store: RecordStore
 
-    def publish(self, reports: Mapping[Report, DataFrame]) -> dict[str, int]:
-        rows = payload_records(reports).withColumn(CONTAINER, F.col("report"))
-        return _replace_records(self.store, [report.name for report in reports], rows, reports)
+    @abstractmethod
+    def container(self, report: Report) -> str:
+        """The name of the report's container."""
 
+    @abstractmethod
     def read(self, reports: Sequence[Report] = REPORTS) -> DataFrame:
-        return self.store.read([report.name for report in reports]).withColumnRenamed(CONTAINER, "report")
+        """The records of the reports, each with the name of its `report`."""
+
+    @abstractmethod
+    def _records(self, report: Report, rows: DataFrame) -> DataFrame: ...
+
+    def publish(self, reports: Mapping[Report, DataFrame]) -> dict[str, int]:
+        def write(report: Report) -> int:
+            return self.store.write(self.container(report), self._records(report, reports[report]))
+
+        for report in reports:
+            self.store.reset(self.container(report))
+        return {report.name: size for report, size in map_concurrently(self.store.spark, write, reports).items()}
+
+    def fetch(self, report: Report, positions: Sequence[int]) -> DataFrame:
+        """The records at these places of a report, counted from 1."""
+        return self.store.fetch(self.container(report), [str(position) for position in positions])
 
     def inventory(self, reports: Sequence[Report] = REPORTS) -> DataFrame:
         return self.read(reports).select("report")
 
 
-@dataclass(frozen=True)
-class GraphTarget(Target):
-    """One node per report row, without edges. Only nodes with a published report's own label are ever deleted."""
+class WideRowTarget(_ContainerPerReport):
+    """One table of text `id` and JSON `payload` per report."""
 
-    store: RecordStore
+    def container(self, report: Report) -> str:
+        return report.name
 
-    @staticmethod
-    def label(report: Report) -> str:
-        return report.name.title().replace("_", "")
+    def read(self, reports: Sequence[Report] = REPORTS) -> DataFrame:
+        return union_labelled("report", {report.name: self.store.read(report.name) for report in reports})
+
+    def _records(self, report: Report, rows: DataFrame) -> DataFrame:
+        return payload_records(report, rows)
 
-    def publish(self, reports: Mapping[Report, DataFrame]) -> dict[str, int]:
-        labels = {report.name: self.label(report) for report in reports}
-        label = _constant_map(labels)[F.col("report")]
-        nodes = payload_records(reports).withColumns(
-            {CONTAINER: label, "labels": F.array(F.lit(NODE_LABEL), label), "record_id": F.col("id")}
-        )
-        return _replace_records(self.store, list(labels.values()), nodes, reports)
+
+class GraphTarget(_ContainerPerReport):
+    """One node per report row, without edges, labelled with the report's name in upper camel case."""
+
+    def container(self, report: Report) -> str:
+        return report.name.title().replace("_", "")
 
     def read(self, reports: Sequence[Report] = REPORTS) -> DataFrame:
-        return self.store.read([self.label(report) for report in reports]).drop(CONTAINER)
+        return union_all(self.store.read(self.container(report)) for report in reports)
 
-    def inventory(self, reports: Sequence[Report] = REPORTS) -> DataFrame:
-        return self.read(reports).select("report")
+    def _records(self, report: Report, rows: DataFrame) -> DataFrame:
+        nodes = payload_records(report, rows).withColumnRenamed("id", "record_id")
+        return nodes.withColumns({"labels": F.lit([NODE_LABEL, self.container(report)]), "report": F.lit(report.name)})
 
 
 @dataclass(frozen=True)
@@ -116,18 +138,23 @@ class KeyValueTarget(Target):
     """
 
     store: RecordStore
+    declares_counts = True
 
     def publish(self, reports: Mapping[Report, DataFrame]) -> dict[str, int]:
-        written = _replace_records(self.store, [KEY_SPACE], self._entries(payload_records(reports)), reports)
-        counts = listed(self.store.spark, "report", list(written)).withColumns(
-            {"id": F.lit("count"), "payload": _constant_map(written)[F.col("report")].cast("string")}
-        )
-        self.store.write(self._entries(counts), [KEY_SPACE])
-        return written
+        records = {report.name: payload_records(report, rows) for report, rows in reports.items()}
+        sent = Observation()
+        per_report = [F.count_if(F.col("report") == name).alias(name) for name in records]
+        self.store.reset(KEY_SPACE)
+        self._write(union_labelled("report", records).observe(sent, *per_report))
+
+        sizes = F.map_from_arrays(F.lit(list(records)), F.lit([str(sent.get[name]) for name in records]))
+        counts = listed(self.store.spark, "report", list(records))
+        self._write(counts.withColumns({"id": F.lit("count"), "payload": sizes[F.col("report")]}))
+        return sent.get
 
     def read(self) -> DataFrame:
         """Every entry, with its `report` and, for a count entry, its `row_count`."""
-        return self._described(self.store.read([KEY_SPACE]))
+        return self._described(self.store.read(KEY_SPACE))
 
     def look_up(self, keys: Sequence[str]) -> DataFrame:
         """`read` for just these keys, with a row for each that says whether it was `found`."""
@@ -139,28 +166,12 @@ class KeyValueTarget(Target):
         entries = self.read().where(F.col("report").isin([report.name for report in reports]))
         return entries.select("report", F.col("row_count").alias("declared_count"))
 
-    @staticmethod
-    def _entries(records: DataFrame) -> DataFrame:
+    def _write(self, records: DataFrame) -> None:
         key = F.concat_ws(":", F.lit("report"), "report", "id")
-        return records.withColumns({CONTAINER: F.lit(KEY_SPACE), "key": key, "value": F.col("payload")})
+        self.store.write(KEY_SPACE, records.select(key.alias("key"), F.col("payload").alias("value")))
 
     @staticmethod
     def _described(entries: DataFrame) -> DataFrame:
         row_count = F.when(F.col("key").endswith(":count"), F.col("value").try_cast("bigint"))
         report = F.regexp_extract("key", "^report:([^:]+):", 1)
         return entries.select("key", "value", report.alias("report"), row_count.alias("row_count"))
-
-
-def _replace_records(
-    store: RecordStore, containers: Sequence[str], records: DataFrame, reports: Mapping[Report, DataFrame]
-) -> dict[str, int]:
-    """Empty the containers and write the records, counting them per report on the way."""
-    sent = Observation()
-    counts = [F.count_if(F.col("report") == report.name).alias(report.name) for report in reports]
-    store.reset(containers)
-    store.write(records.observe(sent, *counts), containers)
-    return sent.get
-
-
-def _constant_map(values: Mapping[str, str | int]) -> Column:
-    return F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))

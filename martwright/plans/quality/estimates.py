@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.statistics import SKETCH_BITS
 from martwright.functions.text import tuple_hash
+from martwright.operators.frames import listed, union_all
 from martwright.plans.star.dimensions import conform
 from martwright.runtime import materialize_measured
 from martwright.schema import DATE, DIMENSIONS, Dimension
@@ -17,13 +18,15 @@ SOURCE_ID_COLUMNS = ("sale_customer_id", "sale_seller_id", "sale_product_id")
 def estimate_dimension_sizes(raw: DataFrame) -> DataFrame:
     """About how many members each dimension of `raw` would have, from one HyperLogLog sketch per dimension."""
 
-    def members(dimension: Dimension) -> Column:
-        member = F.unix_date("sale_date") if dimension is DATE else tuple_hash(dimension.source_columns)
-        return F.hll_sketch_estimate(F.hll_sketch_agg(member, SKETCH_BITS)).alias(dimension.table)
+    def member(dimension: Dimension) -> Column:
+        return F.unix_date("sale_date") if dimension is DATE else tuple_hash(dimension.source_columns)
 
-    sizes = conform(raw).agg(F.count("*").alias("source_rows"), *map(members, DIMENSIONS))
-    per_table = sizes.unpivot("source_rows", None, "table_name", "estimated_members")
-    return per_table.select("table_name", "source_rows", "estimated_members")
+    hashes = conform(raw).select(*(member(dimension).alias(dimension.table) for dimension in DIMENSIONS))
+    members = hashes.unpivot([], None, "table_name", "member").withColumn("rows", F.lit(1))
+    # A weightless row for each dimension gives an empty extract its estimates too.
+    members = union_all([members, listed(raw.sparkSession, "table_name", hashes.columns)])
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("member", SKETCH_BITS))
+    return members.groupBy("table_name").agg(F.count("rows").alias("source_rows"), estimate.alias("estimated_members"))
 
 
 def frequent_ids(raw: DataFrame, names: tuple[str, ...] = SOURCE_ID_COLUMNS, one_in: int = 200) -> DataFrame:

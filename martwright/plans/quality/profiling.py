@@ -80,9 +80,8 @@ def spelling_variants(raw: DataFrame, names: tuple[str, ...] = GROUPING_COLUMNS)
     compared = with_group_totals(
         materialize(spellings).where("folded != ''"),
         by=["column_name", "folded"],
-        spread_by="spelling",
-        spellings=(F.sum, F.lit(1)),
-        usual=(F.min, F.struct(-F.col("row_count"), "spelling")),
+        spellings=F.count("*"),
+        usual=F.min(F.struct(-F.col("row_count"), "spelling")),
     )
     return compared.where("spellings > 1").select(
         "column_name", "spelling", "folded", "row_count", F.col("usual.spelling").alias("usual_spelling")

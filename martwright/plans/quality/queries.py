@@ -8,7 +8,6 @@ from martwright.plans.quality import profiling
 from martwright.plans.quality.estimates import estimate_dimension_sizes, frequent_ids
 from martwright.plans.quality.keys import audit_keys, audit_orphans
 from martwright.plans.quality.reconciliation import reconcile
-from martwright.plans.reports.mart import SalesTotals
 from martwright.plans.reports.standard import build_reports
 from martwright.plans.star.stored import Star
 from martwright.sources.tables import TableFolder, read_raw_sales
@@ -27,7 +26,7 @@ def star_orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales and revenue of the fact, the mart and the six reports side by side; fails if a report disagrees."""
     star = Star.in_folder(spark, data_dir)
-    return reconcile(star, build_reports(SalesTotals.in_one_pass(star)))
+    return reconcile(star, build_reports(star))
 
 
 def profile_raw_columns(spark: SparkSession, data_dir: str) -> DataFrame:

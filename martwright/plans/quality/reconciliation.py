@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.errors import ReconciliationError
 from martwright.functions.measures import total
 from martwright.operators.frames import union_labelled
 from martwright.plans.reports.standard import Report
@@ -17,10 +18,6 @@ from martwright.schema import BIGINT, DIFFERENCE, FACT_TABLE
 MART = "sales_mart"
 
 
-class ReconciliationError(RuntimeError):
-    """A report's sales or revenue differ from the mart's."""
-
-
 def reconcile(star: Star, reports: Mapping[Report, DataFrame]) -> DataFrame:
     """Rows, sales and revenue of the fact, the mart and each report, with the revenue that each lacks of the fact's.
 

@@ -26,7 +26,8 @@ MART_ATTRIBUTES = {
 def flat_mart(star: Star) -> DataFrame:
     """One row per linked sale with the attributes of all its members.
 
-    Customers, the most numerous, are joined first, so that sales are still narrow if that takes a shuffle.
+    Customers, the most numerous, are joined first, so that sales are still narrow if that takes a shuffle. Suppliers
+    that are too many to broadcast are joined to the products, which spares the sales one more.
     """
     sales = star.known(star.fact, SELLER)
     for dimension in (CUSTOMER, STORE):
@@ -34,9 +35,9 @@ def flat_mart(star: Star) -> DataFrame:
     products = star.dimension(PRODUCT, *MART_ATTRIBUTES[PRODUCT], SUPPLIER.key)
     suppliers = star.dimension(SUPPLIER, *MART_ATTRIBUTES[SUPPLIER])
     if spark_would_broadcast(suppliers):
-        sales = star.join_sales(sales, PRODUCT, products).join(suppliers, SUPPLIER.key)
+        sales = star.join_members(sales, PRODUCT, products).join(suppliers, SUPPLIER.key)
     else:
-        sales = star.join_sales(sales, PRODUCT, products.join(suppliers, SUPPLIER.key))
+        sales = star.join_members(sales, PRODUCT, star.join_members(products, SUPPLIER, suppliers))
     sales = star.describe_sales(sales, DATE, *MART_ATTRIBUTES[DATE])
     shown = [name for dimension, attributes in MART_ATTRIBUTES.items() for name in (dimension.key, *attributes)]
     return sales.select(FACT_KEY, "sale_quantity", "sale_total_price", *shown)
@@ -65,19 +66,17 @@ class SalesTotals:
         """Sum the fact for products, customers, stores and dates at once, for jobs that build several reports."""
         return cls(star, totals_by_each(star.linked_sales(), (PRODUCT, CUSTOMER, STORE, DATE)))
 
-    def by(self, dimension: Dimension) -> DataFrame:
-        """The key and measures of every member with sales."""
+    def by(self, dimension: Dimension, *attributes: str) -> DataFrame:
+        """The key, measures and given attributes of every member with sales."""
         if dimension in self._given:
-            return self._given[dimension]
-        if dimension is SUPPLIER:
-            return self.rolled_up(PRODUCT, SUPPLIER.key)
-        summed = self.star.linked_sales(checked_later=[dimension]).groupBy(dimension.key).agg(*measure_sales())
-        return self.star.known(summed, dimension)
-
-    def described(self, dimension: Dimension, *attributes: str) -> DataFrame:
-        """`by`, with attributes of the member."""
-        return self.star.describe(self.by(dimension), dimension, *attributes)
+            totals = self._given[dimension]
+        elif dimension is SUPPLIER:
+            totals = self.rolled_up(PRODUCT, SUPPLIER.key)
+        else:
+            summed = self.star.linked_sales(checked_later=[dimension]).groupBy(dimension.key).agg(*measure_sales())
+            return summed.join(self.star.linked_members(dimension, *attributes), dimension.key)
+        return self.star.describe(totals, dimension, *attributes) if attributes else totals
 
     def rolled_up(self, dimension: Dimension, *attributes: str) -> DataFrame:
         """The measures per combination of a dimension's attributes."""
-        return self.described(dimension, *attributes).groupBy(*attributes).agg(*add_up_measures())
+        return self.by(dimension, *attributes).groupBy(*attributes).agg(*add_up_measures())

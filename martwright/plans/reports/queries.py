@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.operators.frames import row_counts
-from martwright.plans.reports import questions, standard
+from martwright.plans.reports import figures, questions, standard
 from martwright.plans.reports.mart import SalesTotals, flat_mart
 from martwright.plans.star.stored import Star
 from martwright.schema import CUSTOMER
@@ -48,7 +48,7 @@ def product_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each of the six reports, all built from one pass over the fact."""
-    reports = standard.build_reports(SalesTotals.in_one_pass(Star.in_folder(spark, data_dir)))
+    reports = standard.build_reports(Star.in_folder(spark, data_dir))
     return row_counts("report", {report.name: rows for report, rows in reports.items()})
 
 
@@ -74,17 +74,17 @@ def top_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_rated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products with the highest rating."""
-    return questions.top_products(_totals(spark, data_dir), ranking=standard.BEST_RATING_RANK)
+    return questions.top_products(_totals(spark, data_dir), ranking=figures.BEST_RATING_RANK)
 
 
 def worst_rated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products with the lowest rating, unrated ones first."""
-    return questions.top_products(_totals(spark, data_dir), ranking=standard.WORST_RATING_RANK)
+    return questions.top_products(_totals(spark, data_dir), ranking=figures.WORST_RATING_RANK)
 
 
 def most_reviewed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products with the most reviews."""
-    return questions.top_products(_totals(spark, data_dir), ranking=standard.REVIEWS_RANK)
+    return questions.top_products(_totals(spark, data_dir), ranking=figures.REVIEWS_RANK)
 
 
 def product_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from martwright.functions.measures import difference, mean_check, total
 from martwright.operators.frames import union_labelled
-from martwright.operators.joins import lookup_side
-from martwright.plans.reports import standard
-from martwright.plans.reports.mart import MART_ATTRIBUTES, SalesTotals
-from martwright.plans.reports.standard import (
+from martwright.operators.joins import Lookup
+from martwright.plans.reports.figures import (
+    PURCHASE_RANK,
+    SALES_RANK,
+    STORE_RANK,
+    SUPPLIER_RANK,
     Ranking,
     customer_figures,
     product_figures,
@@ -18,31 +20,32 @@ from martwright.plans.reports.standard import (
     supplier_figures,
     trade_figures,
 )
-from martwright.runtime import Sized, materialize
+from martwright.plans.reports.mart import MART_ATTRIBUTES, SalesTotals
+from martwright.runtime import materialize
 from martwright.schema import CUSTOMER, DATE, PRODUCT, STORE, SUPPLIER
 
 _CUSTOMER_NAMES = ("customer_id", "customer_first_name", "customer_last_name")
 
 
-def top_products(totals: SalesTotals, count: int = 10, ranking: Ranking = standard.SALES_RANK) -> DataFrame:
+def top_products(totals: SalesTotals, count: int = 10, ranking: Ranking = SALES_RANK) -> DataFrame:
     """The first products of a ranking: by units sold, by rating from either end, or by reviews."""
     return _leaders(totals, ranking, product_figures(totals), count, ("product_name",))
 
 
 def top_customers(totals: SalesTotals, count: int = 10) -> DataFrame:
     """The customers who spent most."""
-    return _leaders(totals, standard.PURCHASE_RANK, customer_figures(totals), count, _CUSTOMER_NAMES)
+    return _leaders(totals, PURCHASE_RANK, customer_figures(totals), count, _CUSTOMER_NAMES)
 
 
 def top_stores(totals: SalesTotals, count: int = 5) -> DataFrame:
     """The stores with the greatest revenue."""
-    return _leaders(totals, standard.STORE_RANK, trade_figures(totals.by(STORE)), count, MART_ATTRIBUTES[STORE])
+    return _leaders(totals, STORE_RANK, trade_figures(totals.by(STORE)), count, MART_ATTRIBUTES[STORE])
 
 
 def top_suppliers(totals: SalesTotals, count: int = 5) -> DataFrame:
     """The suppliers whose products earned most."""
     suppliers = trade_figures(totals.by(SUPPLIER))
-    return _leaders(totals, standard.SUPPLIER_RANK, suppliers, count, MART_ATTRIBUTES[SUPPLIER])
+    return _leaders(totals, SUPPLIER_RANK, suppliers, count, MART_ATTRIBUTES[SUPPLIER])
 
 
 def product_ratings(totals: SalesTotals) -> DataFrame:
@@ -52,13 +55,13 @@ def product_ratings(totals: SalesTotals) -> DataFrame:
 
 def customer_avg_check(totals: SalesTotals) -> DataFrame:
     """The mean check of every customer with sales."""
-    customers = trade_figures(totals.described(CUSTOMER, *_CUSTOMER_NAMES))
+    customers = trade_figures(totals.by(CUSTOMER, *_CUSTOMER_NAMES))
     return customers.select(CUSTOMER.key, *_CUSTOMER_NAMES, "orders_count", "avg_check")
 
 
 def store_avg_check(totals: SalesTotals) -> DataFrame:
     """The mean check of every store with sales."""
-    stores = trade_figures(totals.described(STORE, "store_name"))
+    stores = trade_figures(totals.by(STORE, "store_name"))
     return stores.select(STORE.key, "store_name", "orders_count", "avg_check")
 
 
@@ -116,7 +119,7 @@ def yearly_trend(totals: SalesTotals) -> DataFrame:
 def period_comparison(totals: SalesTotals) -> DataFrame:
     """The revenue of each month and quarter against the nearest earlier one and against the same one a year before."""
     periods = (
-        totals.described(DATE, "year", "month", "quarter")
+        totals.by(DATE, "year", "month", "quarter")
         .unpivot(["year", "revenue"], ["month", "quarter"], "period", "period_no")
         .groupBy("period", "year", "period_no")
         .agg(total("revenue").alias("revenue"))
@@ -145,6 +148,6 @@ def _leaders(
 ) -> DataFrame:
     """The first `count` members by rank, then key. They are named after the cut, so the dimension is not shuffled."""
     key = ranking.dimension.key
-    leaders = lookup_side(Sized(ranking.top(figures.select(key, *ranking.by), count), count))
-    named = totals.star.dimension(ranking.dimension, *attributes).join(leaders, key)
+    leaders = Lookup(ranking.top(figures.select(key, *ranking.by), count), count)
+    named = totals.star.dimension(ranking.dimension, *attributes).join(leaders.side, key)
     return named.orderBy(ranking.name, key).limit(count)

@@ -2,18 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, DoubleType, StructType
+from pyspark.sql.types import DoubleType, StructType
 
-from martwright.functions.measures import add_up_measures, difference, mean, mean_check
-from martwright.functions.statistics import exact_correlation
+from martwright.operators.frames import cast_to
 from martwright.operators.joins import with_group_totals
-from martwright.operators.ordering import POSITION, rank_rows, top_ranked
+from martwright.operators.ordering import POSITION
+from martwright.plans.reports.figures import (
+    BEST_RATING_RANK,
+    MEAN_PRICE,
+    MEAN_RATING,
+    PURCHASE_RANK,
+    REVIEWS_RANK,
+    SALES_RANK,
+    STORE_RANK,
+    SUPPLIER_RANK,
+    WORST_RATING_RANK,
+    customer_figures,
+    monthly_figures,
+    product_figures,
+    rating_correlation,
+    supplier_figures,
+    trade_figures,
+)
 from martwright.plans.reports.mart import MART_ATTRIBUTES, SalesTotals
+from martwright.plans.star.stored import Star
 from martwright.runtime import map_concurrently, materialize
 from martwright.schema import (
     BIGINT,
@@ -27,101 +44,9 @@ from martwright.schema import (
     SUPPLIER,
     TEXT,
     TOTAL,
-    Dimension,
     columns,
     types_of,
 )
-from martwright.sources.tables import cast_to
-
-MEAN_RATING = DecimalType(4, 2)
-MEAN_PRICE = DecimalType(11, 2)
-
-
-@dataclass(frozen=True, eq=False)
-class Ranking:
-    """A dense rank of a dimension's members. Nulls come last when descending and first when ascending."""
-
-    name: str
-    dimension: Dimension
-    by: Mapping[str, Callable[[str], Column]]
-
-    def apply(self, rows: DataFrame) -> DataFrame:
-        return rank_rows(rows, self.by, self.dimension.key, self.name)
-
-    def top(self, rows: DataFrame, count: int) -> DataFrame:
-        return top_ranked(rows, self.by, self.dimension.key, self.name, count)
-
-
-BY_REVENUE = {"total_revenue": F.desc, "orders_count": F.desc}
-
-SALES_RANK = Ranking("sales_rank", PRODUCT, {"total_quantity_sold": F.desc, "total_revenue": F.desc})
-PURCHASE_RANK = Ranking("purchase_rank", CUSTOMER, {"total_purchase_amount": F.desc, "orders_count": F.desc})
-STORE_RANK = Ranking("store_revenue_rank", STORE, BY_REVENUE)
-SUPPLIER_RANK = Ranking("supplier_revenue_rank", SUPPLIER, BY_REVENUE)
-BEST_RATING_RANK = Ranking("best_rating_rank", PRODUCT, {"avg_rating": F.desc, "total_reviews": F.desc})
-WORST_RATING_RANK = Ranking("worst_rating_rank", PRODUCT, {"avg_rating": F.asc, "total_reviews": F.desc})
-REVIEWS_RANK = Ranking("reviews_rank", PRODUCT, {"total_reviews": F.desc, "total_quantity_sold": F.desc})
-
-
-def trade_figures(totals: DataFrame) -> DataFrame:
-    """The measures under the names that reports give them, with the mean check."""
-    return totals.withColumn("avg_check", mean_check()).withColumnsRenamed(
-        {"revenue": "total_revenue", "quantity": "total_quantity_sold", "sales": "orders_count"}
-    )
-
-
-def product_figures(totals: SalesTotals) -> DataFrame:
-    """Sales per product. Rating and reviews are taken per sale: the mean is the product's own, the sum a multiple."""
-    products = trade_figures(totals.described(PRODUCT, *MART_ATTRIBUTES[PRODUCT]))
-    return products.withColumnRenamed("orders_count", "sales_count").withColumns(
-        {
-            "avg_rating": F.col("product_rating").cast(MEAN_RATING),
-            "total_reviews": F.col("product_reviews") * F.col("sales_count"),
-        }
-    )
-
-
-def customer_figures(totals: SalesTotals) -> DataFrame:
-    """Purchases per customer key."""
-    return trade_figures(totals.by(CUSTOMER)).withColumnRenamed("total_revenue", "total_purchase_amount")
-
-
-def supplier_figures(totals: SalesTotals) -> DataFrame:
-    """Sales per supplier key, with the mean list price over its sales rather than over its products."""
-    price, sales = F.col("product_price"), F.col("sales")
-    suppliers = (
-        totals.described(PRODUCT, SUPPLIER.key, "product_price")
-        .groupBy(SUPPLIER.key)
-        .agg(
-            *add_up_measures(),
-            F.sum(price * sales).alias("list_value"),
-            F.sum(F.when(price.isNotNull(), sales)).alias("listed_sales"),
-        )
-    )
-    return trade_figures(suppliers).withColumn("avg_product_price", mean("list_value", "listed_sales", MEAN_PRICE))
-
-
-def monthly_figures(months: DataFrame) -> DataFrame:
-    """Compare each month's measures with those of the nearest earlier month. The calendar bounds the one window."""
-    timeline = Window.orderBy("year", "month")
-    return months.select(
-        "year",
-        "month",
-        F.col("revenue").alias("monthly_revenue"),
-        F.col("quantity").alias("monthly_quantity_sold"),
-        F.col("sales").alias("orders_count"),
-        mean_check().alias("avg_order_amount"),
-        F.lag("revenue").over(timeline).alias("previous_month_revenue"),
-        F.lit("month").alias("period"),
-        F.row_number().over(timeline).alias(POSITION),
-        *(name for name in months.columns if name not in ("year", "month", "revenue", "quantity", "sales")),
-    ).withColumn("revenue_delta", difference("monthly_revenue", "previous_month_revenue"))
-
-
-def rating_correlation() -> Column:
-    """The aggregate correlation of rating and units sold over rows of `product_figures`."""
-    correlation = exact_correlation(F.col("avg_rating") * 100, F.col("total_quantity_sold"))
-    return correlation.alias("rating_sales_quantity_correlation")
 
 
 def _product_sales(totals: SalesTotals) -> DataFrame:
@@ -130,12 +55,8 @@ def _product_sales(totals: SalesTotals) -> DataFrame:
 
 def _customer_sales(totals: SalesTotals) -> DataFrame:
     """The count per country is of registered customers, with or without sales."""
-    customers = with_group_totals(
-        totals.star.dimension(CUSTOMER, *MART_ATTRIBUTES[CUSTOMER]),
-        by=["customer_country"],
-        spread_by=CUSTOMER.key,
-        country_customer_count=(F.sum, F.lit(1)),
-    )
+    customers = totals.star.dimension(CUSTOMER, *MART_ATTRIBUTES[CUSTOMER])
+    customers = with_group_totals(customers, ["customer_country"], country_customer_count=F.count("*"))
     return PURCHASE_RANK.apply(customer_figures(totals).drop("total_quantity_sold").join(customers, CUSTOMER.key))
 
 
@@ -145,11 +66,10 @@ def _time_sales(totals: SalesTotals) -> DataFrame:
 
 def _store_sales(totals: SalesTotals) -> DataFrame:
     stores = with_group_totals(
-        materialize(trade_figures(totals.described(STORE, *MART_ATTRIBUTES[STORE]))),
+        materialize(trade_figures(totals.by(STORE, *MART_ATTRIBUTES[STORE]))),
         by=["store_city", "store_country"],
-        spread_by=STORE.key,
-        city_country_sales_count=(F.sum, "orders_count"),
-        city_country_revenue=(F.sum, "total_revenue"),
+        city_country_sales_count=F.sum("orders_count"),
+        city_country_revenue=F.sum("total_revenue"),
     )
     return STORE_RANK.apply(stores)
 
@@ -158,18 +78,32 @@ def _supplier_sales(totals: SalesTotals) -> DataFrame:
     suppliers = with_group_totals(
         materialize(totals.star.describe(supplier_figures(totals), SUPPLIER, *MART_ATTRIBUTES[SUPPLIER])),
         by=["supplier_country"],
-        spread_by=SUPPLIER.key,
-        supplier_country_sales_count=(F.sum, "orders_count"),
-        supplier_country_revenue=(F.sum, "total_revenue"),
+        supplier_country_sales_count=F.sum("orders_count"),
+        supplier_country_revenue=F.sum("total_revenue"),
     )
     return SUPPLIER_RANK.apply(suppliers)
 
 
 def _product_quality(totals: SalesTotals) -> DataFrame:
     shown = [name for name in PRODUCT_QUALITY.schema.names if name in PRODUCT_SALES.schema.names]
-    products = REVIEWS_RANK.apply(product_figures(totals).select(*shown))
-    ranked = BEST_RATING_RANK.apply(WORST_RATING_RANK.apply(products))
-    return ranked.withColumn("rating_sales_quantity_correlation", products.agg(rating_correlation()).scalar())
+    ranked = BEST_RATING_RANK.apply(REVIEWS_RANK.apply(product_figures(totals).select(*shown)))
+    correlation = ranked.agg(rating_correlation()).scalar()
+    return _with_worst_rating_rank(ranked).withColumn("rating_sales_quantity_correlation", correlation)
+
+
+def _with_worst_rating_rank(ranked: DataFrame) -> DataFrame:
+    """Derive the worst rank from the best without sorting again.
+
+    Both order the products of one rating alike, and only the ratings come in reverse. So each rating's run of ranks
+    moves as a whole, to start after the ranks that followed it. A rating's type allows for at most 2,000 runs.
+    """
+    best = F.col(BEST_RATING_RANK.name)
+    rating = F.coalesce(F.col("avg_rating").cast("string"), F.lit("unrated"))
+    runs = ranked.groupBy(rating.alias("rating")).agg(F.min(best).alias("first"), F.max(best).alias("last"))
+    following = F.max("last").over(Window.partitionBy()) - F.col("last")
+    shifts = runs.select(F.struct("rating", following - F.col("first") + 1).alias("shift"))
+    shift_by_rating = shifts.agg(F.map_from_entries(F.collect_list("shift"))).scalar()
+    return ranked.withColumn(WORST_RATING_RANK.name, best + F.element_at(shift_by_rating, rating))
 
 
 @dataclass(frozen=True, eq=False)
@@ -179,12 +113,17 @@ class Report:
     name: str
     schema: StructType
     compute: Callable[[SalesTotals], DataFrame]
-    entity_key: str
+    grain: tuple[str, ...]
     entity_name: str
     revenue: str
     sales_count: str | None
     rank: str | None
 
+    @property
+    def entity_key(self) -> str:
+        """SQL for one number that identifies a row: the member's key, or year * 100 + month."""
+        return " * 100 + ".join(f"CAST({name} AS BIGINT)" for name in self.grain)
+
     def numbered(self, totals: SalesTotals) -> DataFrame:
         """The report's columns and `position`."""
         return cast_to(self.compute(totals), columns(**types_of(self.schema), **{POSITION: BIGINT}))
@@ -209,7 +148,7 @@ PRODUCT_SALES = Report(
         sales_rank=BIGINT,
     ),
     _product_sales,
-    entity_key=PRODUCT.key,
+    grain=(PRODUCT.key,),
     entity_name="product_name",
     revenue="total_revenue",
     sales_count="sales_count",
@@ -230,7 +169,7 @@ CUSTOMER_SALES = Report(
         purchase_rank=BIGINT,
     ),
     _customer_sales,
-    entity_key=CUSTOMER.key,
+    grain=(CUSTOMER.key,),
     entity_name="customer_last_name",
     revenue="total_purchase_amount",
     sales_count="orders_count",
@@ -250,7 +189,7 @@ TIME_SALES = Report(
         period=TEXT,
     ),
     _time_sales,
-    entity_key="CAST(year AS BIGINT) * 100 + month",
+    grain=("year", "month"),
     entity_name="period",
     revenue="monthly_revenue",
     sales_count="orders_count",
@@ -272,7 +211,7 @@ STORE_SALES = Report(
         store_revenue_rank=BIGINT,
     ),
     _store_sales,
-    entity_key=STORE.key,
+    grain=(STORE.key,),
     entity_name="store_name",
     revenue="total_revenue",
     sales_count="orders_count",
@@ -295,7 +234,7 @@ SUPPLIER_SALES = Report(
         supplier_revenue_rank=BIGINT,
     ),
     _supplier_sales,
-    entity_key=SUPPLIER.key,
+    grain=(SUPPLIER.key,),
     entity_name="supplier_name",
     revenue="total_revenue",
     sales_count="orders_count",
@@ -318,7 +257,7 @@ PRODUCT_QUALITY = Report(
         reviews_rank=BIGINT,
     ),
     _product_quality,
-    entity_key=PRODUCT.key,
+    grain=(PRODUCT.key,),
     entity_name="product_name",
     revenue="total_revenue",
     sales_count=None,
@@ -328,6 +267,7 @@ PRODUCT_QUALITY = Report(
 REPORTS = (PRODUCT_SALES, CUSTOMER_SALES, TIME_SALES, STORE_SALES, SUPPLIER_SALES, PRODUCT_QUALITY)
 
 
-def build_reports(totals: SalesTotals) -> dict[Report, DataFrame]:
-    """All six reports, `numbered`, ranked side by side. Pass `SalesTotals.in_one_pass` to read the fact only once."""
-    return map_concurrently(totals.star.spark, lambda report: report.numbered(totals), REPORTS)
+def build_reports(star: Star) -> dict[Report, DataFrame]:
+    """All six reports, `numbered`. The fact is read once, and the reports are then ranked side by side."""
+    totals = SalesTotals.in_one_pass(star)
+    return map_concurrently(star.spark, lambda report: report.numbered(totals), REPORTS)

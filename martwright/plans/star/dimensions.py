@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.text import trim_strings
-from martwright.operators.joins import lookup_side
 from martwright.operators.ordering import number_rows
 from martwright.plans.star.lookup import MEMBER, KeyIndex, look_up_keys, member_of
-from martwright.runtime import Sized, map_concurrently
+from martwright.runtime import map_concurrently
 from martwright.schema import DATE, DIMENSIONS, STAR_NAMES, Dimension
 
 # English day names from Monday on, whatever the session's locale.
@@ -44,14 +43,14 @@ def number_members(
     if dimension is DATE:
         members = _with_calendar(members.dropna())
     if known:
-        members = members.join(lookup_side(known.entries), MEMBER, "left_anti")
+        members = members.join(known.lookup.side, MEMBER, "left_anti")
     if dimension.parent:
         members = look_up_keys(members, [parent], keep=(MEMBER, *dimension.attributes))
 
     order = [F.asc_nulls_last(name) for name in dimension.identity]
     numbered, size = number_rows(members, order, dimension.key, after=known.last_key if known else 0)
-    entries = Sized(numbered.select(MEMBER, dimension.key), size)
-    index = known.extended(entries) if known else KeyIndex(dimension, entries, last_key=size)
+    entries = numbered.select(MEMBER, dimension.key)
+    index = known.extended(entries, size) if known else KeyIndex(dimension, entries, size, last_key=size)
     return NewMembers(numbered.select(*dimension.schema.names), size, index)
 
 

@@ -7,25 +7,17 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.errors import MissingKeysError
 from martwright.operators.frames import union_all
 from martwright.operators.ordering import number_rows
 from martwright.plans.star.lookup import MEMBER, KeyIndex, look_up_keys
-from martwright.runtime import Sized, materialize_measured, stage
+from martwright.runtime import materialize_measured, stage
 from martwright.schema import DIMENSIONS, FACT_DIMENSIONS, FACT_KEY, FACT_SCHEMA, Dimension
 
 _CARRIED = ("original_id", "sale_quantity", "sale_total_price")
 _KEY_ORDER = ("original_id", *(dimension.key for dimension in FACT_DIMENSIONS), "sale_quantity", "sale_total_price")
 
 
-class MissingKeysError(RuntimeError):
-    """`missing` sales have no row in some dimension. `by_dimension` says how many lack each key."""
-
-    def __init__(self, missing: int, total: int, by_dimension: Mapping[str, int]) -> None:
-        details = ", ".join(f"{name} {count}" for name, count in by_dimension.items() if count)
-        super().__init__(f"{missing} of {total} sales lack a key ({details})")
-        self.missing, self.by_dimension = missing, by_dimension
-
-
 def dated(sales: DataFrame) -> DataFrame:
     """The sales that can become fact rows."""
     return sales.where(F.col("sale_date").isNotNull())
@@ -76,7 +68,7 @@ def count_missing_keys(sales: DataFrame, candidates: Mapping[str, Sequence[KeyIn
 
 def _holders(dimension: Dimension, candidates: Sequence[Sequence[KeyIndex]]) -> KeyIndex:
     """One index for several versions of a dimension. In place of a key it has a bit for each that holds the member."""
-    versions = [index.entries for indexes in candidates for index in indexes if index.dimension is dimension]
-    bits = union_all(rows.select(MEMBER, F.lit(1 << place).alias("bit")) for place, (rows, _) in enumerate(versions))
-    holders = bits.groupBy(MEMBER).agg(F.bit_or("bit").alias(dimension.key))
-    return KeyIndex(dimension, Sized(holders, sum(size for _, size in versions)))
+    versions = [index for indexes in candidates for index in indexes if index.dimension is dimension]
+    bits = [index.entries.select(MEMBER, F.lit(1 << place).alias("bit")) for place, index in enumerate(versions)]
+    holders = union_all(bits).groupBy(MEMBER).agg(F.bit_or("bit").alias(dimension.key))
+    return KeyIndex(dimension, holders, sum(index.size for index in versions))

@@ -12,9 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.text import fingerprint
-from martwright.operators.joins import find_hot_keys, fits_broadcast, join_salted, lookup_side
-from martwright.runtime import Sized, materialize_measured
+from martwright.functions.text import FINGERPRINT_BYTES, fingerprint
+from martwright.operators.joins import Lookup, find_hot_keys, join_lookup, join_salted
+from martwright.runtime import materialize_measured
 from martwright.schema import DATE, Dimension
 
 MEMBER = "_member"
@@ -33,13 +33,11 @@ def member_of(dimension: Dimension) -> Column:
 
 @dataclass(frozen=True)
 class KeyIndex:
-    """A dimension cut down to what a lookup needs: each member's fingerprint and key.
-
-    An entry is at most 40 bytes however long the member's text, so their number bounds what is broadcast.
-    """
+    """A dimension cut down to what a lookup needs: `size` entries of fingerprint and key, and the last key given."""
 
     dimension: Dimension
-    entries: Sized
+    entries: DataFrame
+    size: int
     last_key: int = 0
 
     @classmethod
@@ -47,16 +45,21 @@ class KeyIndex:
         """Index a stored dimension. A tuple that is stored twice resolves to its lowest key, so no sale is doubled."""
         key, member = dimension.key, member_of(dimension)
         if dimension.parent:
-            stored = stored.join(lookup_side(parent.entries), dimension.parent.key, "left")
-            member = F.concat(fingerprint(dimension.attributes), MEMBER)
+            stored = stored.select(key, dimension.parent.key, fingerprint(dimension.attributes).alias("own"))
+            stored, member = join_lookup(stored, parent.lookup, [dimension.parent.key], "left"), F.concat("own", MEMBER)
         entries = stored.groupBy(member.alias(MEMBER)).agg(F.min(key).alias(key), F.max(key).alias("highest"))
         entries, seen = materialize_measured(entries, size=F.count("*"), last_key=F.zeroifnull(F.max("highest")))
-        return cls(dimension, Sized(entries.drop("highest"), seen["size"]), seen["last_key"])
+        return cls(dimension, entries.drop("highest"), **seen)
+
+    @property
+    def lookup(self) -> Lookup:
+        """The entries with a bound on their bytes, which does not depend on how long the members' text is."""
+        fingerprints = 2 if self.dimension.parent else 1
+        return Lookup(self.entries, self.size, self.size * fingerprints * FINGERPRINT_BYTES)
 
-    def extended(self, added: Sized) -> KeyIndex:
-        """This index with further entries, whose keys count on from its last one."""
-        entries = Sized(self.entries.rows.unionByName(added.rows), self.entries.size + added.size)
-        return KeyIndex(self.dimension, entries, self.last_key + added.size)
+    def extended(self, entries: DataFrame, size: int) -> KeyIndex:
+        """This index with `size` further entries, whose keys count on from its last one."""
+        return KeyIndex(self.dimension, self.entries.unionByName(entries), self.size + size, self.last_key + size)
 
 
 def look_up_keys(sales: DataFrame, indexes: Sequence[KeyIndex], keep: Sequence[str]) -> DataFrame:
@@ -66,14 +69,14 @@ def look_up_keys(sales: DataFrame, indexes: Sequence[KeyIndex], keep: Sequence[s
     sales, in which hot members are salted.
     """
     members = {f"_{index.dimension.name}": member_of(index.dimension) for index in indexes}
-    entries = {name: index.entries for name, index in zip(members, indexes)}
-    large = {name: member for name, member in members.items() if not fits_broadcast(entries[name])}
+    lookups = {name: index.lookup.renamed(name, index.dimension.key) for name, index in zip(members, indexes)}
+    large = {name: [members[name]] for name, lookup in lookups.items() if not lookup.fits_broadcast}
 
     keyed = sales.select(*keep, *(member.alias(name) for name, member in members.items()))
-    for name in members:
+    for name, lookup in lookups.items():
         if name not in large:
-            keyed = keyed.join(lookup_side(entries[name]).withColumnRenamed(MEMBER, name), name, "left").drop(name)
+            keyed = keyed.join(lookup.side, name, "left").drop(name)
     if large:
         for name, hot in find_hot_keys(sales, large).items():
-            keyed = join_salted(keyed, entries[name].rows.withColumnRenamed(MEMBER, name), name, hot, "left").drop(name)
+            keyed = join_salted(keyed, lookups[name].side, [name], hot, "left").drop(name)
     return keyed

@@ -3,30 +3,34 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import cached_property
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from martwright.operators.joins import find_hot_keys, join_salted, key_filter, spark_would_broadcast
+from martwright.operators.joins import find_hot_keys, join_stored, key_filter
 from martwright.plans.star.dimensions import index_dimensions
 from martwright.plans.star.lookup import KeyIndex
 from martwright.runtime import map_concurrently
-from martwright.schema import DATE, DIMENSIONS, FACT_DIMENSIONS, FACT_TABLE, Dimension
+from martwright.schema import DATE, DIMENSIONS, FACT_DIMENSIONS, FACT_TABLE, PRODUCT, SUPPLIER, Dimension
 from martwright.sources.tables import TableFolder, Tables
 
 
 class Star:
-    """The fact and its dimensions, each opened on first use. No foreign key is taken on trust."""
+    """The fact and its dimensions, each opened on first use.
+
+    A dimension's own key must be unique and never null. No foreign key is taken on trust.
+    """
 
     def __init__(self, tables: Tables) -> None:
         self.spark = tables.spark
         self._tables = tables
         self._opened: dict[str, DataFrame] = {}
         self._key_filters: dict[Dimension, Callable[[DataFrame], DataFrame]] = {}
+        self._hot: dict[str, list[int]] = {}
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> Star:
+        """The star in a folder of Parquet tables."""
         return cls(TableFolder(spark, folder))
 
     def table(self, name: str) -> DataFrame:
@@ -43,22 +47,15 @@ class Star:
         members = self.table(dimension.table)
         return members.select(dimension.key, *attributes) if attributes else members
 
-    def describe(self, totals: DataFrame, dimension: Dimension, *attributes: str) -> DataFrame:
-        """Add attributes to rows that are already summed per key of the dimension, dropping keys that it lacks."""
-        return totals.join(self.dimension(dimension, *attributes), dimension.key)
-
-    def describe_sales(self, sales: DataFrame, dimension: Dimension, *attributes: str) -> DataFrame:
-        """`describe` for single fact rows, any number of which may carry one key."""
-        return self.join_sales(sales, dimension, self.dimension(dimension, *attributes))
-
-    def join_sales(self, sales: DataFrame, dimension: Dimension, members: DataFrame) -> DataFrame:
-        """Join fact rows to one row per key of the dimension: during the scan if those are few, else salted."""
-        if spark_would_broadcast(members):
-            return sales.join(members, dimension.key)
-        return join_salted(sales, members, dimension.key, self._hot_keys[dimension.key])
+    def linked_members(self, dimension: Dimension, *attributes: str) -> DataFrame:
+        """The key and attributes of the members that reports count: a product counts only if its supplier exists."""
+        members = self.dimension(dimension)
+        if dimension.parent:
+            members = self.known(members, dimension.parent)
+        return members.select(dimension.key, *attributes)
 
     def known(self, rows: DataFrame, dimension: Dimension) -> DataFrame:
-        """The rows whose key exists in the dimension; a product counts only if its supplier exists too."""
+        """The rows whose key is that of one of the dimension's `linked_members`."""
         return self._key_filter(dimension)(rows)
 
     def linked_sales(self, checked_later: Sequence[Dimension] = ()) -> DataFrame:
@@ -73,6 +70,18 @@ class Star:
         """The fact rows whose date is in the calendar, with their `sale_date`. Other keys are not checked."""
         return self.describe_sales(self.fact, DATE, "sale_date")
 
+    def describe(self, totals: DataFrame, dimension: Dimension, *attributes: str) -> DataFrame:
+        """Add attributes to rows that are already summed per key of the dimension, dropping keys that it lacks."""
+        return totals.join(self.dimension(dimension, *attributes), dimension.key)
+
+    def describe_sales(self, sales: DataFrame, dimension: Dimension, *attributes: str) -> DataFrame:
+        """`describe` for single fact rows, any number of which may carry one key."""
+        return self.join_members(sales, dimension, self.table(dimension.table).select(dimension.key, *attributes))
+
+    def join_members(self, rows: DataFrame, dimension: Dimension, members: DataFrame) -> DataFrame:
+        """Join rows to one row per key of the dimension: during the scan if those are few, else salted."""
+        return join_stored(rows, members, dimension.key, partial(self._hot_keys, dimension))
+
     def key_indexes(self, dimensions: Sequence[Dimension] = DIMENSIONS) -> list[KeyIndex]:
         """Indexes for looking sales up in the dimensions as they are stored."""
 
@@ -83,12 +92,13 @@ class Star:
 
     def _key_filter(self, dimension: Dimension) -> Callable[[DataFrame], DataFrame]:
         if dimension not in self._key_filters:
-            members = self.dimension(dimension)
-            if dimension.parent:
-                members = self.known(members, dimension.parent)
-            self._key_filters[dimension] = key_filter(members.select(dimension.key))
+            keys, hot = self.linked_members(dimension), partial(self._hot_keys, dimension)
+            self._key_filters[dimension] = key_filter(keys, hot)
         return self._key_filters[dimension]
 
-    @cached_property
-    def _hot_keys(self) -> dict[str, list[int]]:
-        return find_hot_keys(self.fact, {dimension.key: F.col(dimension.key) for dimension in FACT_DIMENSIONS})
+    def _hot_keys(self, dimension: Dimension) -> list[int]:
+        """The hot values of a key in the table that refers to it. One pass over the fact serves all of its keys."""
+        if dimension.key not in self._hot:
+            table, referred = (PRODUCT.table, [SUPPLIER]) if dimension is SUPPLIER else (FACT_TABLE, FACT_DIMENSIONS)
+            self._hot.update(find_hot_keys(self.table(table), {each.key: [each.key] for each in referred}))
+        return self._hot[dimension.key]

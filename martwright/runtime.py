@@ -1,4 +1,4 @@
-"""What jobs need from the cluster: a session, the shared folder, durable intermediate results and concurrent actions."""
+"""What jobs need from the cluster: a session, the shared folder, durable interim results and concurrent actions."""
 
 from __future__ import annotations
 
@@ -81,7 +81,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a checkpoint in the shared folder, where they outlive any executor and keep their order."""
+    """Compute `rows` once into a checkpoint in the shared folder, which keeps their order and outlives executors."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 

@@ -1 +1 @@
-"""Stores that take records in batches over a connection: wide-row, graph and key-value."""
+"""Stores that take keyed records in batches: wide-row, graph and key-value, on a server or in a folder."""

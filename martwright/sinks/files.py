@@ -2,117 +2,36 @@
 
 from __future__ import annotations
 
-import os
-import re
-import uuid
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from martwright.runtime import scratch_folder
-from martwright.schema import BIGINT
-from martwright.sinks.store import CONTAINER, Connect, Put, RecordLayout, RecordStore
-
-_WRITE_NO, _PLACE = "write_no", "place"
-_FILE_BYTES = 64 << 20
+from martwright.sinks.store import RecordLayout, RecordStore
+from martwright.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
 class FileStore(RecordStore):
-    """Batches collected in Parquet files under `root/CONTAINER/GENERATION`; the last write of a key wins on reading.
-
-    Emptying a container starts its next generation and deletes nothing.
-    """
+    """One warehouse table per container, in which each batch of records is one Parquet row group."""
 
-    spark: SparkSession
-    root: str
+    warehouse: Warehouse
     layout: RecordLayout
 
     @classmethod
     def scratch(cls, spark: SparkSession, layout: RecordLayout) -> FileStore:
         """A new, empty store under the cluster's shared checkpoint folder."""
-        return cls(spark, scratch_folder(spark, "records"), layout)
-
-    def reset(self, containers: Sequence[str]) -> None:
-        for container in containers:
-            file_system, path = _locate(self._folder(container, self._generation(container) + 1))
-            file_system.create_dir(path)
-
-    def read(self, containers: Sequence[str]) -> DataFrame:
-        generations = {container: self._generation(container) for container in containers}
-        folders = [self._folder(container, generation) for container, generation in generations.items() if generation]
-        schema = self.layout.stored_schema
-        written = self.spark.read.schema(schema.add(_WRITE_NO, BIGINT).add(_PLACE, BIGINT)).parquet(*folders)
-        content = [name for name in self.layout.schema.names if name != self.layout.key]
-        last = F.max_by(F.struct(*content), F.struct(_WRITE_NO, _PLACE)).alias("last")
-        records = written.groupBy(CONTAINER, self.layout.key).agg(last).select(CONTAINER, self.layout.key, "last.*")
-        return records.select(*self.layout.stored_schema.names)
-
-    def connector(self, containers: Sequence[str]) -> Connect:
-        self.reset([container for container in containers if not self._generation(container)])
-        folders = {container: self._folder(container, self._generation(container)) for container in containers}
-        # Files are only ever added, so their count is greater for every later write.
-        return partial(_connect, {container: (folder, len(_names_in(folder))) for container, folder in folders.items()})
-
-    def _generation(self, container: str) -> int:
-        return max((int(name) for name in _names_in(f"{self.root}/{container}") if name.isdigit()), default=0)
-
-    def _folder(self, container: str, generation: int) -> str:
-        return f"{self.root}/{container}/{generation:06d}"
-
-
-class _Spool:
-    """One task's batches for one container. A file appears under its final name only once it is complete."""
-
-    def __init__(self, container: str, folder: str, write_no: int) -> None:
-        self._container, self._folder, self._write_no = container, folder, write_no
-        self._batches: list[pa.RecordBatch] = []
-        self._bytes = self._records = 0
-
-    def add(self, batch: pa.RecordBatch) -> None:
-        self._batches.append(batch)
-        self._bytes += batch.nbytes
-        if self._bytes >= _FILE_BYTES:
-            self.flush()
-
-    def flush(self) -> None:
-        if not self._batches:
-            return
-        table = pa.Table.from_batches(self._batches).combine_chunks()
-        size = table.num_rows
-        table = table.append_column(CONTAINER, pa.repeat(self._container, size))
-        table = table.append_column(_WRITE_NO, pa.repeat(self._write_no, size))
-        table = table.append_column(_PLACE, pa.array(np.arange(self._records, self._records + size)))
-        file_system, folder = _locate(self._folder)
-        name = f"{uuid.uuid4().hex}.parquet"
-        pq.write_table(table, f"{folder}/_{name}", filesystem=file_system)
-        file_system.move(f"{folder}/_{name}", f"{folder}/{name}")
-        self._batches, self._bytes, self._records = [], 0, self._records + size
-
-
-@contextmanager
-def _connect(destinations: Mapping[str, tuple[str, int]]) -> Iterator[Put]:
-    spools = {container: _Spool(container, *destination) for container, destination in destinations.items()}
-    yield lambda container, batch: spools[container].add(batch)
-    for spool in spools.values():
-        spool.flush()
+        return cls(Warehouse.scratch(spark), layout)
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.warehouse.spark
 
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system for a path as Spark spells it."""
-    if "://" not in path or path.startswith("file:"):
-        return fs.LocalFileSystem(), os.path.abspath(re.sub(r"^file:/*", "/", path))
-    return fs.FileSystem.from_uri(re.sub(r"^s3a:", "s3:", path))
+    def reset(self, container: str) -> None:
+        self.warehouse.clear(container)
 
+    def write(self, container: str, records: DataFrame) -> int:
+        options = {"parquet.block.row.count.limit": str(self.layout.batch_size), "parquet.enable.dictionary": "false"}
+        return self.warehouse.append(container, records.select(*self.layout.schema.names), options=options)
 
-def _names_in(folder: str) -> list[str]:
-    file_system, path = _locate(folder)
-    return [entry.base_name for entry in file_system.get_file_info(fs.FileSelector(path, allow_not_found=True))]
+    def read(self, container: str) -> DataFrame:
+        return self.warehouse.read_latest(container, self.layout.schema, [self.layout.key])

@@ -1,217 +1,103 @@
-"""Record stores on Cassandra, Neo4j and Valkey, reached through their vendors' Python packages.
+"""Record stores on Cassandra, Neo4j and Valkey, to which every task opens its own connection.
 
-Those packages are optional and are imported only on connecting, so they must be installed where the tasks run.
+The vendors' Python packages are optional and are imported only on connecting. They must be installed where tasks run.
 """
 
 from __future__ import annotations
 
-import re
-from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager, closing, contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import partial
 from itertools import batched
 from typing import Any
 from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from martwright.operators.frames import listed
-from martwright.sinks.store import CONTAINER, ENTRIES, NODES, WIDE_ROWS, Connect, Put, RecordLayout, RecordStore
+from martwright.sinks.dialects import Cassandra, Dialect, Neo4j, Record, Valkey
+from martwright.sinks.store import RecordLayout, RecordStore
 
-Record = dict[str, Any]
-OpenSession = Callable[[], AbstractContextManager[Any]]
-
-
-class Dialect(ABC):
-    """The requests that one kind of server understands. `session` is the vendor's connection object."""
-
-    layout: RecordLayout
-    shards: int
-
-    @abstractmethod
-    def reset(self, session: Any, container: str) -> None: ...
-
-    @abstractmethod
-    def put(self, session: Any, container: str, records: list[Record]) -> None: ...
-
-    @abstractmethod
-    def scan(self, session: Any, container: str, shard: int) -> Iterator[Record]:
-        """One of `shards` disjoint parts of a container."""
-
-    @abstractmethod
-    def get(self, session: Any, container: str, keys: list[str]) -> Iterator[Record]: ...
+# The URL schemes that `ServerStore.from_url` takes, each also with its vendor's suffix for TLS.
+SERVER_SCHEMES = ("cassandra", "neo4j", "bolt", "valkey", "redis")
 
 
 @dataclass(frozen=True)
 class ServerStore(RecordStore):
-    """A record store on a server. `open_session` is called in every task and must be picklable."""
+    """A record store on a server. `open_session` is called in every task and must be picklable.
+
+    `connections` is the most tasks that write to one container at a time.
+    """
 
     spark: SparkSession
     dialect: Dialect
-    open_session: OpenSession
+    open_session: Callable[[], AbstractContextManager[Any]] = field(repr=False)
+    connections: int = 64
 
     @classmethod
     def from_url(cls, spark: SparkSession, url: str) -> ServerStore:
-        """A store at `cassandra://HOST/KEYSPACE`, `neo4j://HOST` or `valkey://HOST/DB`, with optional login and port."""
+        """A store at `cassandra://HOST/KEYSPACE`, `neo4j://HOST` or `valkey://HOST/DB`; login and port are optional."""
         address = urlsplit(url)
         if address.scheme == "cassandra":
-            return cls(spark, Cassandra(address.path.strip("/") or "reports"), lambda: _cassandra_session(url))
+            return cls(spark, Cassandra(address.path.strip("/") or "reports"), partial(_cassandra_session, url))
         if address.scheme.startswith(("neo4j", "bolt")):
-            return cls(spark, Neo4j(), lambda: _neo4j_session(url))
+            return cls(spark, Neo4j(), partial(_neo4j_session, url))
         if address.scheme.startswith(("valkey", "redis")):
-            return cls(spark, Valkey(), lambda: _valkey_session(url))
+            return cls(spark, Valkey(), partial(_valkey_session, url))
         raise ValueError(f"no record store is known by the scheme {address.scheme!r}")
 
     @property
     def layout(self) -> RecordLayout:
         return self.dialect.layout
 
-    def reset(self, containers: Sequence[str]) -> None:
+    def reset(self, container: str) -> None:
         with self.open_session() as session:
-            for container in containers:
-                self.dialect.reset(session, container)
+            self.dialect.reset(session, container)
 
-    def connector(self, containers: Sequence[str]) -> Connect:
-        dialect, open_session = self.dialect, self.open_session
+    def write(self, container: str, records: DataFrame) -> int:
+        dialect, open_session, batch_size = self.dialect, self.open_session, self.layout.batch_size
 
-        @contextmanager
-        def connect() -> Iterator[Put]:
+        def send(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             with open_session() as session:
-                yield lambda container, batch: dialect.put(session, container, batch.to_pylist())
+                for chunk in chunks:
+                    for batch in batched(chunk.to_pylist(), batch_size):
+                        dialect.put(session, container, list(batch))
+                    yield pa.record_batch({"sent": [chunk.num_rows]})
 
-        return connect
+        outgoing = records.select(*self.layout.schema.names).coalesce(self.connections)
+        return outgoing.mapInArrow(send, "sent bigint").agg(F.zeroifnull(F.sum("sent"))).first()[0]
 
-    def read(self, containers: Sequence[str]) -> DataFrame:
+    def read(self, container: str) -> DataFrame:
         dialect = self.dialect
 
-        def scan(session: Any, container: str, shards: list[int]) -> Iterator[Record]:
+        def scan(session: Any, shards: list[int]) -> Iterator[Record]:
             for shard in shards:
                 yield from dialect.scan(session, container, shard)
 
         # A cursor may yield a record twice while the server rearranges its data.
-        return self._ask(self.spark.range(dialect.shards, numPartitions=dialect.shards), containers, scan).distinct()
+        return self._ask(self.spark.range(dialect.shards, numPartitions=dialect.shards), scan).distinct()
 
     def fetch(self, container: str, keys: Sequence[str]) -> DataFrame:
-        return self._ask(listed(self.spark, "key", sorted(set(keys))), [container], self.dialect.get)
+        dialect, wanted = self.dialect, listed(self.spark, "key", sorted(set(keys)))
+        return self._ask(wanted, lambda session, some: dialect.get(session, container, some))
 
-    def _ask(
-        self, requests: DataFrame, containers: Sequence[str], answer: Callable[[Any, str, list], Iterator[Record]]
-    ) -> DataFrame:
+    def _ask(self, requests: DataFrame, answer: Callable[[Any, list], Iterator[Record]]) -> DataFrame:
         """Let each task put its values of the one-column `requests` to the server and stream the records back."""
-        open_session, layout = self.open_session, self.layout
-        arrow_schema = to_arrow_schema(layout.stored_schema)
+        open_session, batch_size = self.open_session, self.layout.batch_size
+        arrow_schema = to_arrow_schema(self.layout.schema)
 
         def ask(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            values = [value for chunk in chunks for value in chunk.column(0).to_pylist()]
+            values = (value for chunk in chunks for value in chunk.column(0).to_pylist())
             with open_session() as session:
-                for container in containers:
-                    for some in batched(values, layout.batch_size):
-                        for records in batched(answer(session, container, list(some)), 10_000):
-                            rows = [{CONTAINER: container, **record} for record in records]
-                            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
-
-        return requests.mapInArrow(ask, layout.stored_schema)
-
-
-@dataclass(frozen=True)
-class Cassandra(Dialect):
-    """One table of `id` and `payload` per container, scanned by token range."""
-
-    keyspace: str
-    replication_factor: int = 1
-    shards: int = 64
-    layout = WIDE_ROWS
-
-    def reset(self, session: Any, container: str) -> None:
-        replication = {"class": "SimpleStrategy", "replication_factor": self.replication_factor}
-        session.execute(f"CREATE KEYSPACE IF NOT EXISTS {_identifier(self.keyspace)} WITH replication = {replication}")
-        session.execute(f"CREATE TABLE IF NOT EXISTS {self._table(container)} (id text PRIMARY KEY, payload text)")
-        session.execute(f"TRUNCATE {self._table(container)}")
-
-    def put(self, session: Any, container: str, records: list[Record]) -> None:
-        updates = f"UPDATE {self._table(container)} SET payload = %s WHERE id = %s; " * len(records)
-        values = [record[name] for record in records for name in ("payload", "id")]
-        session.execute(f"BEGIN UNLOGGED BATCH {updates}APPLY BATCH", values)
-
-    def scan(self, session: Any, container: str, shard: int) -> Iterator[Record]:
-        low, beyond = (-(1 << 63) + (part << 64) // self.shards for part in (shard, shard + 1))
-        return self._select(session, container, "token(id) >= %s AND token(id) <= %s", [low, beyond - 1])
-
-    def get(self, session: Any, container: str, keys: list[str]) -> Iterator[Record]:
-        return self._select(session, container, f"id IN ({', '.join(['%s'] * len(keys))})", keys)
-
-    def _select(self, session: Any, container: str, condition: str, values: list) -> Iterator[Record]:
-        rows = session.execute(f"SELECT id, payload FROM {self._table(container)} WHERE {condition}", values)
-        return ({"id": id_, "payload": payload} for id_, payload in rows)
-
-    def _table(self, container: str) -> str:
-        return f"{_identifier(self.keyspace)}.{_identifier(container)}"
-
-
-class Neo4j(Dialect):
-    """One label per container. Nodes are merged on their `record_id`, and scanned by its last digit."""
-
-    layout = NODES
-    shards = 10
-
-    def reset(self, session: Any, container: str) -> None:
-        label = _identifier(container)
-        session.run(f"MATCH (n:{label}) CALL {{ WITH n DETACH DELETE n }} IN TRANSACTIONS").consume()
-        session.run(f"CREATE CONSTRAINT IF NOT EXISTS FOR (n:{label}) REQUIRE n.record_id IS UNIQUE").consume()
-
-    def put(self, session: Any, container: str, records: list[Record]) -> None:
-        labels = ":".join(map(_identifier, records[0]["labels"]))
-        session.run(
-            f"UNWIND $nodes AS node MERGE (n:{_identifier(container)} {{record_id: node.record_id}}) "
-            f"SET n:{labels}, n.report = node.report, n.payload = node.payload",
-            nodes=records,
-        ).consume()
-
-    def scan(self, session: Any, container: str, shard: int) -> Iterator[Record]:
-        return self._match(session, container, "ENDS WITH", str(shard))
-
-    def get(self, session: Any, container: str, keys: list[str]) -> Iterator[Record]:
-        return self._match(session, container, "IN", keys)
-
-    def _match(self, session: Any, container: str, comparison: str, wanted: Any) -> Iterator[Record]:
-        nodes = session.run(
-            f"MATCH (n:{_identifier(container)}) WHERE n.record_id {comparison} $wanted "
-            "RETURN labels(n) AS labels, n.report AS report, n.record_id AS record_id, n.payload AS payload",
-            wanted=wanted,
-        )
-        return map(dict, nodes)
-
-
-class Valkey(Dialect):
-    """A whole database as the only container, scanned by the last character of its keys. Redis serves as well."""
-
-    layout = ENTRIES
-    endings = (*"0123456789", "[^0-9]")
-    shards = len(endings)
-
-    def reset(self, session: Any, container: str) -> None:
-        session.flushdb()
-
-    def put(self, session: Any, container: str, records: list[Record]) -> None:
-        session.mset({record["key"]: record["value"] for record in records})
-
-    def scan(self, session: Any, container: str, shard: int) -> Iterator[Record]:
-        size = self.layout.batch_size
-        for keys in batched(session.scan_iter(match=f"*{self.endings[shard]}", count=size), size):
-            yield from self.get(session, container, list(keys))
-
-    def get(self, session: Any, container: str, keys: list[str]) -> Iterator[Record]:
-        return ({"key": key, "value": value} for key, value in zip(keys, session.mget(keys)) if value is not None)
-
+                for some in batched(values, batch_size):
+                    for records in batched(answer(session, list(some)), batch_size):
+                        yield pa.RecordBatch.from_pylist(list(records), arrow_schema)
 
-def _identifier(name: str) -> str:
-    """Table names and labels cannot be bound as parameters, so only plain ones are let into a statement."""
-    if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name):
-        raise ValueError(f"not a plain identifier: {name!r}")
-    return name
+        return requests.mapInArrow(ask, self.layout.schema)
 
 
 def _login(url: str) -> tuple[str, str] | None:

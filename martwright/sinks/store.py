@@ -1,39 +1,26 @@
-"""What all record stores have in common: every task opens its own connection and sends its records in batches."""
+"""What all record stores have in common: named containers of keyed records, which tasks write in batches."""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from martwright.schema import TEXT, columns, types_of
-
-# The table, node label or key space that a record belongs to.
-CONTAINER = "container"
-
-Put = Callable[[str, pa.RecordBatch], None]
-Connect = Callable[[], AbstractContextManager[Put]]
+from martwright.schema import TEXT, columns
 
 
 @dataclass(frozen=True)
 class RecordLayout:
-    """A kind of store's record, the field that identifies it in its container, and the most records per request."""
+    """A kind of store's record, the field that identifies it in its container, and the most records in a batch."""
 
     schema: StructType
     key: str
     batch_size: int
 
-    @property
-    def stored_schema(self) -> StructType:
-        return columns(**{CONTAINER: TEXT}, **types_of(self.schema))
-
 
 WIDE_ROWS = RecordLayout(columns(id=TEXT, payload=TEXT), key="id", batch_size=50)
 NODES = RecordLayout(
@@ -43,39 +30,26 @@ ENTRIES = RecordLayout(columns(key=TEXT, value=TEXT), key="key", batch_size=1000
 
 
 class RecordStore(ABC):
-    """A store in which writing a key again replaces its record, so that a task that runs twice does no harm."""
+    """A store in which writing a key again replaces its record, so that a task that runs twice does no harm.
+
+    A container is a table, a node label or a key space, depending on the kind of store.
+    """
 
     spark: SparkSession
     layout: RecordLayout
 
     @abstractmethod
-    def reset(self, containers: Sequence[str]) -> None:
-        """Create the containers that are missing and empty those that exist."""
+    def reset(self, container: str) -> None:
+        """Create the container if it is missing, and empty it if it exists."""
 
     @abstractmethod
-    def read(self, containers: Sequence[str]) -> DataFrame:
-        """Every record of the containers, with the column `container`."""
+    def write(self, container: str, records: DataFrame) -> int:
+        """Upsert records with distinct keys, in batches, and return their number. Fails if a batch is refused."""
 
     @abstractmethod
-    def connector(self, containers: Sequence[str]) -> Connect:
-        """A function that tasks call to connect. It must be picklable, and its `put` must raise on a refusal."""
+    def read(self, container: str) -> DataFrame:
+        """Every record of the container."""
 
     def fetch(self, container: str, keys: Sequence[str]) -> DataFrame:
         """The records with exactly these keys."""
-        return self.read([container]).where(F.col(self.layout.key).isin(list(keys)))
-
-    def write(self, records: DataFrame, containers: Sequence[str]) -> None:
-        """Upsert records, each into the one of `containers` that its `container` names. Fails on a refused batch."""
-        connect, batch_size = self.connector(containers), self.layout.batch_size
-
-        def send(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            with connect() as put:
-                for chunk in chunks:
-                    for container in pc.unique(chunk[CONTAINER]):
-                        own = chunk.filter(pc.equal(chunk[CONTAINER], container)).drop_columns(CONTAINER)
-                        for start in range(0, own.num_rows, batch_size):
-                            put(container.as_py(), own.slice(start, batch_size))
-            yield from ()
-
-        outgoing = records.select(*self.layout.stored_schema.names)
-        outgoing.mapInArrow(send, "nothing int").write.format("noop").mode("append").save()
+        return self.read(container).where(F.col(self.layout.key).isin(list(keys)))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+import math
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -12,11 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
-from martwright.runtime import is_local, materialize_sized
-from martwright.sources.tables import Options, Tables, cast_to
+from martwright.errors import CountMismatchError
+from martwright.operators.frames import cast_to
+from martwright.runtime import is_local
+from martwright.sources.tables import Options, Tables
+
+log = logging.getLogger(__name__)
 
 SETTINGS_PREFIX = "spark.martwright.jdbc."
 
+_ROWS_PER_REQUEST = 10_000
+# A further connection is worth opening for this many rows.
+_ROWS_PER_CONNECTION = 100_000
+_WRITE_ATTEMPTS = 3
 # The SQL state with which Derby confirms that a database was dropped.
 _DERBY_DROPPED = "08006"
 
@@ -48,35 +58,42 @@ class JdbcDatabase(Tables):
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
         """Read in ranges of the first integer column; the first range also takes the rows where it is null."""
-        reader = self.spark.read.format("jdbc").options(**self.connection, url=self.url, dbtable=name)
-        if "fetchsize" not in self.connection:
-            reader = reader.option("fetchsize", 10_000)
-        stored = reader.load()
+        settings = {"fetchsize": _ROWS_PER_REQUEST, **self.connection, "url": self.url, "dbtable": name}
         column = next((column.name for column in schema if isinstance(column.dataType, IntegralType)), None)
-        if column and self.connections > 1:
-            low, high = self._bounds(name, column)
-            if low is not None:
-                ranges = {"partitionColumn": column, "lowerBound": low, "upperBound": high}
-                stored = reader.options(**ranges, numPartitions=self.connections).load()
-        return cast_to(stored, schema)
+        ranges = self._ranges(name, column) if column else {}
+        return cast_to(self.spark.read.load(format="jdbc", **settings, **ranges), schema)
 
     def replace(self, name: str, rows: DataFrame, options: Options | None = None) -> int:
-        """Recreate the table, and fail if it then holds other than the rows sent.
+        """Recreate the table from `rows`, which are read twice, and make sure that it holds each of them once.
 
-        A task that commits and is lost before it reports back runs again and inserts its rows twice. The count catches
-        that, and running the job again repairs it.
+        A task that commits and is lost before it reports back runs again and inserts its rows twice. The table's count
+        gives that away, and the table is then written afresh.
         """
-        sent = materialize_sized(rows)
-        settings = {"batchsize": 10_000, **self.connection, **(options or {}), "numPartitions": self.connections}
-        sent.rows.write.format("jdbc").options(**settings, url=self.url, dbtable=name).mode("overwrite").save()
-        (stored,) = self._ask(f"SELECT COUNT(*) AS stored_rows FROM {name}")
-        if stored != sent.size:
-            raise RuntimeError(f"{name} holds {stored} rows after {sent.size} were written")
-        return sent.size
-
-    def _bounds(self, name: str, column: str) -> tuple[int | None, int | None]:
-        identifier = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(column)
-        return self._ask(f"SELECT MIN({identifier}) AS low_value, MAX({identifier}) AS high_value FROM {name}")
+        size = rows.count()
+        settings = {"batchsize": _ROWS_PER_REQUEST, "numPartitions": self.connections, **self.connection}
+        settings.update(options or {}, url=self.url, dbtable=name)
+        for _ in range(_WRITE_ATTEMPTS):
+            rows.write.save(format="jdbc", mode="overwrite", **settings)
+            stored = self.count(name)
+            if stored == size:
+                return size
+            log.warning("%s holds %d rows after %d were written", name, stored, size)
+        raise CountMismatchError(f"{name} does not hold its {size} rows after {_WRITE_ATTEMPTS} attempts")
+
+    def count(self, name: str) -> int:
+        """A table's rows as the database counts them."""
+        return self._ask(f"SELECT COUNT(*) AS stored_rows FROM {name}")[0]
+
+    def _ranges(self, name: str, column: str) -> dict[str, str | int]:
+        """The reader's options for splitting a table over as many connections as its size warrants."""
+        quoted = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(column)
+        size, low, high = self._ask(
+            f"SELECT COUNT(*) AS stored_rows, MIN({quoted}) AS low_value, MAX({quoted}) AS high_value FROM {name}"
+        )
+        if low is None:
+            return {}
+        partitions = min(self.connections, math.ceil(size / _ROWS_PER_CONNECTION))
+        return {"partitionColumn": column, "lowerBound": low, "upperBound": high, "numPartitions": partitions}
 
     def _ask(self, query: str) -> tuple:
         """The one row of whole numbers that the database itself computes for `query`."""

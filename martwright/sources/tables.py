@@ -7,9 +7,9 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from martwright.operators.frames import cast_to
 from martwright.runtime import count_written, map_concurrently, scratch_folder
 from martwright.schema import RAW_TABLE, SCHEMAS
 
@@ -81,7 +81,7 @@ class ConnectorTables(Tables):
 
     def replace(self, name: str, rows: DataFrame, options: Options | None = None) -> int:
         settings = {**(options or {}), **self._settings(name)}
-        return count_written(rows, lambda counted: counted.write.save(format=self.connector, mode="overwrite", **settings))
+        return count_written(rows, lambda counted: counted.write.save(None, self.connector, "overwrite", **settings))
 
     def _settings(self, name: str) -> dict[str, str]:
         return {**self.connection, self.table_option: name}
@@ -95,8 +95,3 @@ def copy_tables(source: Tables, target: Tables, names: Iterable[str]) -> dict[st
 def read_raw_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The raw table of a folder of Parquet tables."""
     return TableFolder(spark, folder).read(RAW_TABLE)
-
-
-def cast_to(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Exactly the columns of `schema`, in its order and with its types."""
-    return rows.select(*(F.col(column.name).cast(column.dataType).alias(column.name) for column in schema))

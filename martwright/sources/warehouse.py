@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -12,13 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martwright.runtime import count_written, scratch_folder
-from martwright.schema import BIGINT, SCHEMAS, columns, types_of
+from martwright.schema import SCHEMAS
 from martwright.sources.markers import find_markers, set_marker
 from martwright.sources.tables import Options, Tables
 
 _COMMITTED = "_COMMITTED"
-_LOAD_NO = "_load_no"
 _LOAD_ID = re.compile(r"[A-Za-z0-9_.-]+")
+_FULL, _PART, _CLEARED = "full", "part", "cleared"
 
 
 class _Load(NamedTuple):
@@ -30,11 +31,11 @@ class _Load(NamedTuple):
 
 @dataclass(frozen=True)
 class Warehouse(Tables):
-    """Tables kept as numbered Parquet folders, `TABLE/NUMBER-KIND-LOAD_ID`, each marked once it is complete.
+    """Tables kept as numbered Parquet folders, `TABLE/NUMBER-KIND-ATTEMPT-LOAD_ID`, each marked once it is complete.
 
     A table is its last `full` load plus the `part` loads after it. Unmarked folders are ignored, so a write takes
-    effect whole or not at all, and a load id that a table has seen is not applied again. Committed loads are never
-    changed or deleted, which lets a job read the table that it is writing. A table has one writer at a time.
+    effect whole or not at all, and a load id that a table has seen is not applied again. No folder is ever changed or
+    deleted, which lets a job read the table that it is writing. A table has one writer at a time.
     """
 
     spark: SparkSession
@@ -45,76 +46,85 @@ class Warehouse(Tables):
         """A new, empty warehouse under the cluster's shared checkpoint folder."""
         return cls(spark, scratch_folder(spark, "warehouse"))
 
-    def has_load(self, name: str, load_id: str) -> bool:
-        return any(load.load_id == load_id for load in self._loads(name))
-
     def _read(self, name: str, schema: StructType) -> DataFrame:
         return self._scan(self._current_loads(name), schema)
 
+    def has_load(self, name: str, load_id: str) -> bool:
+        """Whether the table has taken this load."""
+        return any(load.load_id == load_id for load in self._loads(name))
+
     def read_load(self, name: str, load_id: str, schema: StructType | None = None) -> DataFrame:
         """The rows that one load brought."""
         return self._scan([load for load in self._loads(name) if load.load_id == load_id], schema or SCHEMAS[name])
 
     def read_latest(self, name: str, schema: StructType, key: Sequence[str]) -> DataFrame:
-        """A table that takes upserts: the most recently written row of every key."""
+        """A table that takes upserts: the most recently written row of every key.
+
+        The oldest load, usually by far the largest, is only filtered by the keys of the later ones.
+        """
         loads = self._current_loads(name)
+        oldest = self._scan(loads[:1], schema)
         if len(loads) <= 1:
-            return self._scan(loads, schema)
-        versions = self._scan(loads, columns(**types_of(schema), **{_LOAD_NO: BIGINT}))
-        latest = F.max_by(F.struct(*schema.names), F.coalesce(_LOAD_NO, F.lit(0)))
-        return versions.groupBy(*key).agg(latest.alias("latest")).select("latest.*")
+            return oldest
+        changes = self._scan(loads[1:], schema)
+        unchanged = oldest.join(changes.select(*key), list(key), "left_anti").select(*schema.names)
+        if len(loads) > 2:
+            # Folder names begin with the load's number, so a later load has the greater path.
+            latest = F.max_by(F.struct(*schema.names), "_metadata.file_path")
+            changes = changes.groupBy(*key).agg(latest.alias("latest")).select("latest.*")
+        return unchanged.unionByName(changes)
 
     def replace(self, name: str, rows: DataFrame, options: Options | None = None, load_id: str | None = None) -> int:
         """Make `rows` the table's whole content; with a `load_id`, only if the table has not seen that load."""
-        return self._commit(name, rows, "full", load_id, options)
+        return self._commit(name, rows, _FULL, load_id, options)
+
+    def append(self, name: str, rows: DataFrame, load_id: str | None = None, options: Options | None = None) -> int:
+        """Add rows and return their number; with a `load_id`, only if the table has not seen that load.
+
+        To upsert, append the changed rows, one per non-null key, and read the table with `read_latest`.
+        """
+        return self._commit(name, rows, _PART, load_id, options)
 
-    def append(self, name: str, rows: DataFrame, load_id: str | None = None) -> int:
-        """Add rows and return their number; with a `load_id`, only if the table has not seen that load."""
-        return self._commit(name, rows, "part", load_id)
+    def clear(self, name: str) -> None:
+        """Make the table empty."""
+        set_marker(self.spark, f"{self._next_folder(name, self._loads(name), _CLEARED)}/{_COMMITTED}")
 
-    def upsert(self, name: str, rows: DataFrame, load_id: str | None = None) -> int:
-        """Write changed rows only, one per key. `read_latest` lets them override earlier rows of their keys."""
-        return self._commit(name, rows, "part", load_id, versioned=True)
+    def compact(self, name: str, schema: StructType, key: Sequence[str] = ()) -> int:
+        """Rewrite a table of many loads as one. Give the `key` of a table that takes upserts."""
+        return self.replace(name, self.read_latest(name, schema, key) if key else self.read(name, schema))
 
     def superseded_folders(self, name: str) -> list[str]:
-        """Folders that a later full load made redundant, for a retention job. Their markers record the load ids."""
+        """Folders whose Parquet files a retention job may remove. Their markers must stay: they record the load ids."""
         current = self._current_loads(name)
         return [load.path for load in self._loads(name) if load not in current]
 
-    def _commit(
-        self,
-        name: str,
-        rows: DataFrame,
-        kind: str,
-        load_id: str | None,
-        options: Options | None = None,
-        versioned: bool = False,
-    ) -> int:
+    def _commit(self, name: str, rows: DataFrame, kind: str, load_id: str | None, options: Options | None) -> int:
         if load_id is not None and not _LOAD_ID.fullmatch(load_id):
             raise ValueError(f"a load id may hold only letters, digits, '_', '.' and '-': {load_id!r}")
         loads = self._loads(name)
         if any(load.load_id == load_id for load in loads):
             return 0
-        number = loads[-1].number + 1 if loads else 1
-        path = f"{self.root}/{name}/{number:010d}-{kind}-{load_id or ''}"
-        if versioned:
-            rows = rows.withColumn(_LOAD_NO, F.lit(number).cast(BIGINT))
-        written = count_written(rows, lambda counted: counted.write.save(path, "parquet", "overwrite", **(options or {})))
-        set_marker(self.spark, f"{path}/{_COMMITTED}")
+        folder = self._next_folder(name, loads, kind, load_id or "")
+        written = count_written(rows, lambda counted: counted.write.options(**(options or {})).parquet(folder))
+        set_marker(self.spark, f"{folder}/{_COMMITTED}")
         return written
 
+    def _next_folder(self, name: str, loads: Sequence[_Load], kind: str, load_id: str = "") -> str:
+        number = loads[-1].number + 1 if loads else 1
+        return f"{self.root}/{name}/{number:010d}-{kind}-{uuid.uuid4().hex[:8]}-{load_id}"
+
     def _loads(self, name: str) -> list[_Load]:
         loads = []
         for marker in find_markers(self.spark, f"{self.root}/{name}/*/{_COMMITTED}"):
             path = marker.removesuffix(f"/{_COMMITTED}")
-            number, kind, load_id = path.rpartition("/")[2].split("-", 2)
+            number, kind, _, load_id = path.rpartition("/")[2].split("-", 3)
             loads.append(_Load(int(number), kind, load_id, path))
         return loads
 
     def _current_loads(self, name: str) -> list[_Load]:
         loads = self._loads(name)
-        since = max((load.number for load in loads if load.kind == "full"), default=0)
-        return [load for load in loads if load.number >= since]
+        since = max((load.number for load in loads if load.kind != _PART), default=0)
+        return [load for load in loads if load.number >= since and load.kind != _CLEARED]
 
-    def _scan(self, loads: list[_Load], schema: StructType) -> DataFrame:
+    def _scan(self, loads: Sequence[_Load], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(load.path for load in loads))

@@ -38,7 +38,9 @@ PENDING_TABLE = "pending_sales"
 PENDING_SCHEMA = columns(**types_of(CONFORMED_SCHEMA), **_KEYS)
 
 LIVE_CUSTOMERS_TABLE = "live_customers"
-LIVE_CUSTOMERS_SCHEMA = columns(**types_of(CUSTOMER.schema), sales_count=BIGINT, first_sale_date=DAY, last_sale_date=DAY)
+LIVE_CUSTOMERS_SCHEMA = columns(
+    **types_of(CUSTOMER.schema), sales_count=BIGINT, first_sale_date=DAY, last_sale_date=DAY
+)
 
 
 def key_sales(sales: Feed, star: Star, warehouse: Warehouse) -> StreamingQuery:
@@ -88,7 +90,7 @@ def grow_customer_dimension(sales: Feed, warehouse: Warehouse) -> StreamingQuery
         keyed = materialize(look_up_keys(materialize(touched), [known], keep=["*"]))
         is_new = F.isnull(CUSTOMER.key)
         added = number_rows(keyed.where(is_new), CUSTOMER.attributes, CUSTOMER.key, after=known.last_key)
-        warehouse.upsert(LIVE_CUSTOMERS_TABLE, union_all([keyed.where(~is_new), added.rows]), load_id)
+        warehouse.append(LIVE_CUSTOMERS_TABLE, union_all([keyed.where(~is_new), added.rows]), load_id)
 
     return sales.start(members, write_batch, "update")
 

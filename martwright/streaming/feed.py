@@ -9,6 +9,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from martwright.sources.tables import TableFolder
+
+# A backlog is taken in batches of about this much input per core.
+_BATCH_BYTES_PER_CORE = 256 << 20
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -22,6 +27,12 @@ class Feed:
     checkpoint: str
     interval: str | None = None
 
+    @classmethod
+    def of_table(cls, folder: TableFolder, name: str, checkpoint: str, interval: str | None = None) -> Feed:
+        """A feed of the files that a table has and of those that are added to it."""
+        batch_bytes = _BATCH_BYTES_PER_CORE * folder.spark.sparkContext.defaultParallelism
+        return cls(folder.read_stream(name, {"maxBytesPerTrigger": str(batch_bytes)}), checkpoint, interval)
+
     def start(
         self, result: DataFrame, write_batch: Callable[[DataFrame, str], None], output_mode: str = "append"
     ) -> StreamingQuery:

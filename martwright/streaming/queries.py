@@ -12,7 +12,7 @@ from martwright.plans.quality.profiling import DISTINCT_SALES_TABLE
 from martwright.plans.reports.standard import TIME_SALES
 from martwright.plans.star.stored import Star
 from martwright.runtime import scratch_folder
-from martwright.schema import CSV_RECORDS_TABLE, FACT_TABLE, RAW_SCHEMA, RAW_TABLE, STORE
+from martwright.schema import CSV_RECORDS_TABLE, FACT_TABLE, RAW_SCHEMA, RAW_TABLE
 from martwright.sinks.files import FileStore
 from martwright.sinks.store import ENTRIES
 from martwright.sources.tables import TableFolder
@@ -20,9 +20,6 @@ from martwright.sources.warehouse import Warehouse
 from martwright.streaming import dimensions, ingest, reports
 from martwright.streaming.feed import Feed
 
-# A backlog is taken in batches of about this much input per core.
-_BATCH_BYTES_PER_CORE = 256 << 20
-
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest CSV records continuously, quarantining bad ones; the tally per file."""
@@ -61,11 +58,10 @@ def stream_time_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_store_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve store totals from a key-value target while fact rows arrive; its entries."""
-    target, stores = FileStore.scratch(spark, ENTRIES), Star.in_folder(spark, data_dir).dimension(STORE)
-    reports.serve_store_totals(_feed(spark, data_dir, FACT_TABLE), stores, target).awaitTermination()
+    target, star = FileStore.scratch(spark, ENTRIES), Star.in_folder(spark, data_dir)
+    reports.serve_store_totals(_feed(spark, data_dir, FACT_TABLE), star, target).awaitTermination()
     return reports.read_store_totals(target)
 
 
 def _feed(spark: SparkSession, data_dir: str, table: str) -> Feed:
-    limit = {"maxBytesPerTrigger": str(_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)}
-    return Feed(TableFolder(spark, data_dir).read_stream(table, limit), scratch_folder(spark, "stream"))
+    return Feed.of_table(TableFolder(spark, data_dir), table, scratch_folder(spark, "stream"))

@@ -10,11 +10,12 @@ from martwright.functions.measures import measure_sales
 from martwright.plans.incremental.reports import fold_into_monthly_report
 from martwright.plans.publish.records import fill_nulls, payload
 from martwright.plans.publish.targets import KEY_SPACE
-from martwright.plans.reports.standard import trade_figures
+from martwright.plans.reports.figures import trade_figures
 from martwright.plans.star.facts import undated
+from martwright.plans.star.stored import Star
 from martwright.runtime import materialize, run_concurrently
 from martwright.schema import BIGINT, MEAN_AMOUNT, REJECTED_TABLE, STORE, TEXT, TOTAL, columns
-from martwright.sinks.store import CONTAINER, RecordStore
+from martwright.sinks.store import RecordStore
 from martwright.sources.warehouse import Warehouse
 from martwright.streaming.feed import Feed
 
@@ -45,25 +46,24 @@ def maintain_monthly_report(sales: Feed, warehouse: Warehouse) -> StreamingQuery
     return sales.start(sales.rows, write_batch)
 
 
-def serve_store_totals(fact: Feed, stores: DataFrame, target: RecordStore) -> StreamingQuery:
+def serve_store_totals(fact: Feed, star: Star, target: RecordStore) -> StreamingQuery:
     """Keep an entry `store:KEY` with the running totals of every known store in a key-value target.
 
     Each batch upserts the whole totals of the stores that it changed, so a replayed batch writes the same values again.
     """
 
     def write_batch(changed: DataFrame, _load_id: str) -> None:
-        named = trade_figures(materialize(changed)).join(stores.select(STORE.key, "store_name"), STORE.key)
+        named = star.describe(trade_figures(materialize(changed)), STORE, "store_name")
         entries = fill_nulls(named).select(
-            F.lit(KEY_SPACE).alias(CONTAINER),
             F.concat(F.lit(STORE_PREFIX), STORE.key).alias("key"),
             payload(STORE_TOTALS_SCHEMA.names).alias("value"),
         )
-        target.write(entries, [KEY_SPACE])
+        target.write(KEY_SPACE, entries)
 
     return fact.start(fact.rows.groupBy(STORE.key).agg(*measure_sales()), write_batch, "update")
 
 
 def read_store_totals(target: RecordStore) -> DataFrame:
     """The store entries of a key-value target, with their values unpacked."""
-    entries = target.read([KEY_SPACE]).where(F.col("key").startswith(STORE_PREFIX))
+    entries = target.read(KEY_SPACE).where(F.col("key").startswith(STORE_PREFIX))
     return entries.select("key", F.from_json("value", STORE_TOTALS_SCHEMA).alias("totals")).select("key", "totals.*")

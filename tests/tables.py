@@ -159,7 +159,8 @@ def odd_tables(seed: int = 7) -> dict[str, Rows]:
             f"{name}_key": 777 if rng.random() < 0.01 else skewed(tables[f"dim_{name}"])[f"{name}_key"]
             for name in ("customer", "seller", "store", "product", "date")
         }
-        tables["fact_sales"].append({"sales_key": number, **keys, **measures(), "original_id": rng.choice([None, 1, 2])})
+        sale = {"sales_key": number, **keys, **measures(), "original_id": rng.choice([None, 1, 2])}
+        tables["fact_sales"].append(sale)
 
     raw_names = {star_name: raw_name for raw_name, star_name in STAR_NAMES.items()}
     sales = []
