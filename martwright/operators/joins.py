@@ -6,6 +6,7 @@ that size both sides are shuffled and the rows of hot keys are salted.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -13,18 +14,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType
 
+from martwright.functions.text import quoted
 from martwright.runtime import materialize_measured, shuffle_partitions
 
 BROADCAST_BYTES_SETTING = "spark.martwright.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 << 20
 
-# Gives the hashes of a key's hot values, as `find_hot_keys` does. It is called only if a join has to shuffle.
-HotKeys = Callable[[], Sequence[int]]
+# The hash of each hot value of a key, with the number of salts to split it by.
+Salts = Mapping[int, int]
+# Finds a key's `Salts`. It is called only if a join has to shuffle.
+HotKeys = Callable[[], Salts]
 
 _SALT = "_salt"
 _CELL_BYTES = 8
 _MAX_HOT_KEYS = 1000
 _PROBED_SHARE = 0.01
+# Salted pieces fall into partitions at random, so they must be small for the partitions to come out even.
+_PIECES_PER_PARTITION = 32
 
 
 @dataclass(frozen=True)
@@ -73,8 +79,8 @@ def join_lookup(
     """
     if lookup.fits_broadcast:
         return rows.join(lookup.side, list(on), how)
-    hashes = hot() if hot else find_hot_keys(rows, {"key": on})["key"]
-    return join_salted(rows, lookup.side, on, hashes, how)
+    salts = hot() if hot else find_hot_keys(rows, {"key": on})["key"]
+    return join_salted(rows, lookup.side, on, salts, how)
 
 
 def join_stored(rows: DataFrame, table: DataFrame, key: str, hot: HotKeys) -> DataFrame:
@@ -88,30 +94,39 @@ def spark_would_broadcast(table: DataFrame) -> bool:
     return int(str(size)) <= _broadcast_threshold(table.sparkSession)
 
 
-def find_hot_keys(rows: DataFrame, keys: Mapping[str, Sequence[Column | str]]) -> dict[str, list[int]]:
-    """For each named key, the hashes of the values that would fill half a shuffle partition or more on their own.
+def find_hot_keys(rows: DataFrame, keys: Mapping[str, Sequence[Column | str]]) -> dict[str, Salts]:
+    """For each named key, salts for the values that would fill half a shuffle partition or more on their own.
 
-    One pass feeds a frequent-items sketch per key with a share of the rows. The answer only steers how `join_salted`
-    spreads rows over tasks, so no result depends on it.
+    One pass counts the values in a share of the rows, and a value gets salts in proportion to its count. The answer
+    only steers how `join_salted` spreads rows over tasks, so no result depends on it.
     """
-    most = min(2 * shuffle_partitions(rows.sparkSession), _MAX_HOT_KEYS)
     hashes = rows.sample(_PROBED_SHARE, seed=0).select(*(F.xxhash64(*key).alias(name) for name, key in keys.items()))
-    return dict(zip(keys, hashes.stat.freqItems(list(keys), support=1 / most).first()))
+    counts = hashes.unpivot([], None, "name", "hash").groupingSets([["name"], ["name", "hash"]], "name", "hash").count()
+    commonest = counts.orderBy(F.desc("count")).limit(len(keys) + _MAX_HOT_KEYS).collect()
 
+    partitions, salts = shuffle_partitions(rows.sparkSession), {name: {} for name in keys}
+    for name, hashed, count in commonest:
+        # The greatest count is a total of all probed rows.
+        filled = partitions * count / commonest[0]["count"]
+        if hashed is not None and filled >= 0.5:
+            salts[name][hashed] = math.ceil(filled * _PIECES_PER_PARTITION)
+    return salts
 
-def join_salted(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], hot: Sequence[int], how: str = "inner"
-) -> DataFrame:
-    """Join two large tables on a key that is unique in `lookup`, with each of its `hot` values split over all tasks.
+
+def join_salted(rows: DataFrame, lookup: DataFrame, on: Sequence[str], salts: Salts, how: str = "inner") -> DataFrame:
+    """Join two large tables on a key that is unique in `lookup`, with each hot value split over many tasks.
 
     A hot row's salt is a hash of its content and of the partition it comes from. That separates even identical rows
     and, unlike a random number, is the same when a task runs again. Only the hot rows of `lookup` are repeated.
     """
-    salts = shuffle_partitions(rows.sparkSession)
-    is_hot = F.xxhash64(*on).isin(list(hot))
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
+    if not salts:
+        return rows.join(lookup, list(on), how)
+    hashed = f"xxhash64({', '.join(map(quoted, on))})"
+    is_hot = F.expr(f"{hashed} IN ({', '.join(map(str, salts))})")
+    pieces = F.expr(f"map({', '.join(f'{value}, {count}' for value, count in salts.items())})[{hashed}]")
+    salt = F.pmod(F.hash(F.spark_partition_id(), *map(quoted, rows.columns)), pieces)
     salted = rows.withColumn(_SALT, F.when(is_hot, salt).otherwise(0))
-    repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, pieces - 1).otherwise(0))))
     return salted.join(repeated, [*on, _SALT], how).drop(_SALT)
 
 

@@ -77,6 +77,6 @@ def look_up_keys(sales: DataFrame, indexes: Sequence[KeyIndex], keep: Sequence[s
         if name not in large:
             keyed = keyed.join(lookup.side, name, "left").drop(name)
     if large:
-        for name, hot in find_hot_keys(sales, large).items():
-            keyed = join_salted(keyed, lookups[name].side, [name], hot, "left").drop(name)
+        for name, salts in find_hot_keys(sales, large).items():
+            keyed = join_salted(keyed, lookups[name].side, [name], salts, "left").drop(name)
     return keyed

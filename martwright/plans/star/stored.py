@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.operators.joins import find_hot_keys, join_stored, key_filter
+from martwright.operators.joins import Salts, find_hot_keys, join_stored, key_filter
 from martwright.plans.star.dimensions import index_dimensions
 from martwright.plans.star.lookup import KeyIndex
 from martwright.runtime import map_concurrently
@@ -26,7 +26,7 @@ class Star:
         self._tables = tables
         self._opened: dict[str, DataFrame] = {}
         self._key_filters: dict[Dimension, Callable[[DataFrame], DataFrame]] = {}
-        self._hot: dict[str, list[int]] = {}
+        self._hot: dict[str, Salts] = {}
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> Star:

@@ -35,6 +35,7 @@ _DATE = rf"(?:{_YEAR}-[0-9]{{2}}-[0-9]{{2}}|[0-9]{{1,2}}/[0-9]{{1,2}}/{_YEAR})"
 # With a comma after the last field, every field ends alike.
 _TERMINATED = "record_text || ','"
 _FIELDS = f"regexp_extract_all({_TERMINATED}, r'({_ANY_FIELD}),')"
+_UNQUOTE = """f -> if(startswith(f, '"'), replace(substr(f, 2, length(f) - 2), '""', '"'), if(f = '', NULL, f))"""
 
 
 def parse_records(records: DataFrame, schema: StructType = RAW_SCHEMA) -> DataFrame:
@@ -45,10 +46,8 @@ def parse_records(records: DataFrame, schema: StructType = RAW_SCHEMA) -> DataFr
     """
     others = [name for name in records.columns if name != "record_text"]
     good_shape = "".join(f"(?>(?:{_shape(field)}),)" for field in schema)
-    unquote = """CASE WHEN startswith(f, '"') THEN replace(substr(f, 2, length(f) - 2), '""', '"') WHEN f != '' THEN f END"""
-    split = records.selectExpr(
-        "*", rf"CASE WHEN {_TERMINATED} RLIKE r'\A{good_shape}\z' THEN transform({_FIELDS}, f -> {unquote}) END AS _texts"
-    )
+    is_well_formed = rf"{_TERMINATED} RLIKE r'\A{good_shape}\z'"
+    split = records.selectExpr("*", f"if({is_well_formed}, transform({_FIELDS}, {_UNQUOTE}), NULL) AS _texts")
 
     texts = {field.name: f"get(_texts, {place})" for place, field in enumerate(schema)}
     converted = [field for field in schema if not isinstance(field.dataType, StringType)]

@@ -76,12 +76,15 @@ class ConnectorTables(Tables):
     connection: Options = field(default_factory=dict, repr=False)
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
-        stored = self.spark.read.load(format=self.connector, schema=schema, **self._settings(name))
+        stored = self.spark.read.format(self.connector).schema(schema).options(**self._settings(name)).load()
         return cast_to(stored, schema)
 
     def replace(self, name: str, rows: DataFrame, options: Options | None = None) -> int:
-        settings = {**(options or {}), **self._settings(name)}
-        return count_written(rows, lambda counted: counted.write.save(None, self.connector, "overwrite", **settings))
+        def write(counted: DataFrame) -> None:
+            writer = counted.write.format(self.connector).options(**(options or {})).options(**self._settings(name))
+            writer.mode("overwrite").save()
+
+        return count_written(rows, write)
 
     def _settings(self, name: str) -> dict[str, str]:
         return {**self.connection, self.table_option: name}

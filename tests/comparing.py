@@ -1,30 +1,26 @@
-"""Comparing Spark results with DuckDB SQL over the same folder of tables."""
+"""Comparing Spark results with DuckDB SQL over the same folder of tables, and looking at plans."""
 
 from __future__ import annotations
 
+import io
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from martwright.schema import SCHEMAS
 
+_SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int"}
 
-def run_sql(data_dir: str, sql: str, names: list[str] | None = None) -> list[tuple]:
-    """The rows of `sql` over the folder's tables, or just the columns `names` of them."""
-    with duckdb.connect() as database:
-        for table in SCHEMAS:
-            path = Path(data_dir, f"{table}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
-        result = database.sql(sql)
-        rows = result.fetchall()
-        if names is None:
-            return rows
-        places = [result.columns.index(name) for name in names]
-        return [tuple(row[place] for place in places) for row in rows]
+
+def run_sql(data_dir: str, sql: str) -> list[tuple]:
+    """The rows of `sql` over the folder's tables."""
+    with _database(data_dir) as database:
+        return database.sql(sql).fetchall()
 
 
 def rows_of(frame: DataFrame) -> list[tuple]:
@@ -41,10 +37,40 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple], ordered: bool =
 
 
 def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str, ordered: bool = False) -> None:
-    assert_same_rows(rows_of(frame), run_sql(data_dir, sql, frame.columns), ordered)
+    """The same columns, in any order, with the same types and rows."""
+    with _database(data_dir) as database:
+        result = database.sql(sql)
+        types = {name: str(kind).lower() for name, kind in zip(result.columns, result.types)}
+        assert dict(frame.dtypes) == {name: _SPARK_TYPE_NAMES.get(kind, kind) for name, kind in types.items()}
+        places = [result.columns.index(name) for name in frame.columns]
+        expected = [tuple(row[place] for place in places) for row in result.fetchall()]
+    assert_same_rows(rows_of(frame), expected, ordered)
+
+
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+def largest_share(frame: DataFrame) -> float:
+    """The share of the rows that the fullest partition holds."""
+    sizes = [size for _, size in frame.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+@contextmanager
+def _database(data_dir: str) -> Iterator[duckdb.DuckDBPyConnection]:
+    with duckdb.connect() as database:
+        for table in SCHEMAS:
+            path = Path(data_dir, f"{table}.parquet")
+            if path.exists():
+                files = path / "*.parquet" if path.is_dir() else path
+                database.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
+        yield database
 
 
-def _same(got, wanted) -> bool:
+def _same(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-7, abs_tol=1e-9)
     return type(got) is type(wanted) and got == wanted

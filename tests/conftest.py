@@ -6,8 +6,10 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from martwright.operators.joins import BROADCAST_ROWS_SETTING
 from martwright.runtime import build_session
+from martwright.sources.markers import set_marker
+from martwright.sources.warehouse import Warehouse
+from tests.fakes import Stopped
 from tests.tables import odd_tables, write_tables
 
 pytest.register_assert_rewrite("tests.comparing")
@@ -16,8 +18,11 @@ pytest.register_assert_rewrite("tests.comparing")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
-        "spark.driver.memory": "4g",
-        "spark.sql.shuffle.partitions": "4",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.driver.memory": "6g",
+        # Thousands of tiny queries end sooner without the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
     }
@@ -28,44 +33,28 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
-@pytest.fixture
-def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
-    """Changes session settings for the length of one test."""
-    before: dict[str, str | None] = {}
-
-    def change(settings: dict[str, str]) -> None:
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+@pytest.fixture(scope="session")
+def spark_at_scale(spark: SparkSession) -> SparkSession:
+    """A session in which small tables take the paths of large ones: no broadcasts, and no merging of partitions."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
 
 
-@pytest.fixture
-def as_if_large(configure: Callable[[dict[str, str]], None]) -> None:
-    """Makes small tables take the paths of large ones: nothing is broadcast and no partitions are merged."""
-    configure(
-        {
-            BROADCAST_ROWS_SETTING: "0",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+@pytest.fixture(params=["spark", "spark_at_scale"])
+def either_spark(request: pytest.FixtureRequest) -> SparkSession:
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture(scope="session")
-def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def sample_dir() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def larger_dir() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -76,3 +65,24 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def warehouse(spark: SparkSession) -> Warehouse:
+    return Warehouse.scratch(spark)
+
+
+@pytest.fixture
+def stop_before_commit(monkeypatch: pytest.MonkeyPatch) -> Callable[[str], None]:
+    """Makes the next write to the named warehouse table stop once its files are there but before they count."""
+
+    def arm(table: str) -> None:
+        def stop_once(spark: SparkSession, path: str) -> None:
+            if f"/{table}/" in path:
+                monkeypatch.setattr("martwright.sources.warehouse.set_marker", set_marker)
+                raise Stopped(table)
+            set_marker(spark, path)
+
+        monkeypatch.setattr("martwright.sources.warehouse.set_marker", stop_once)
+
+    return arm
