@@ -65,7 +65,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def load(spark: SparkSession, args: Namespace) -> None:
     """Append a folder of CSV files to the raw table, each whole or not at all, and list the refused ones."""
-    _show(load_files(args.delivery, open_warehouse(spark, args.warehouse)))
+    _show(load_files(args.delivery, open_warehouse(spark, args.warehouse), args.crlf))
 
 
 def star(spark: SparkSession, args: Namespace) -> None:
@@ -85,7 +85,7 @@ def run(spark: SparkSession, args: Namespace) -> None:
     """Load, build the star and publish, resuming at the first unfinished stage."""
     target = open_target(spark, args.target, dict(args.option))
     landing = open_warehouse(spark, args.warehouse)
-    Workflow(args.delivery, landing, open_tables(spark, args.star), target).run(args.stage)
+    Workflow(args.delivery, landing, open_tables(spark, args.star), target, args.crlf).run(args.stage)
 
 
 def append(spark: SparkSession, args: Namespace) -> None:
@@ -157,7 +157,8 @@ def _parser() -> ArgumentParser:
     delivery, warehouse = "folder of CSV files", "path of a warehouse"
     raw, tables = "address of the tables that include raw_sales", "address of the star's tables"
     option = "an option for the writer of report tables, such as createTableOptions"
-    command(load, delivery=delivery, warehouse=warehouse)
+    crlf = {"action": "store_true", "help": "accept lines that end in CR LF"}
+    command(load, delivery=delivery, warehouse=warehouse).add_argument("--crlf", **crlf)
 
     sub = command(star, source=raw, star=tables)
     sub.add_argument("--strict", action="store_true", help="fail on undated sales instead of setting them aside")
@@ -168,6 +169,7 @@ def _parser() -> ArgumentParser:
 
     sub = command(run, delivery=delivery, warehouse=warehouse, star=tables, target="address of the target")
     sub.add_argument("--stage", choices=STAGES, help="run only this stage")
+    sub.add_argument("--crlf", **crlf)
     sub.add_argument("--option", help=option, **pairs)
 
     command(append, source=raw, warehouse=warehouse, extract_id="a name that no other extract has")

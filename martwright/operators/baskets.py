@@ -47,7 +47,7 @@ def frequent_pairs(
         sized = materialize(join_lookup(items, large, basket, "left"))
         counts = _count_with_large_baskets(sized, basket, min_baskets, tile_items)
     else:
-        counts = _count(_pairs_of_small_baskets(items, basket))
+        counts = _count_pairs(_meet_in_one_row(items.withColumn("skips", F.lit(0)), basket))
 
     pairs = materialize(counts.where(F.col("pair_baskets") >= min_baskets))
     for end in ("a", "b"):
@@ -56,53 +56,53 @@ def frequent_pairs(
     return pairs.select("a", "b", "pair_baskets", "baskets_a", "baskets_b", lift.alias("lift"))
 
 
-def _count(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("a", "b").agg(F.count("*").alias("pair_baskets"))
+def _meet_in_one_row(items: DataFrame, basket: Sequence[str]) -> DataFrame:
+    """Each `item` of a small basket, with the whole basket as its `partners`."""
+    whole = items.groupBy(*basket).agg(F.collect_list(F.struct("item", "skips")).alias("members"))
+    return whole.selectExpr("members", "members.item AS partners").select(F.inline("members"), "partners")
 
 
-def _pairs_of_small_baskets(items: DataFrame, basket: Sequence[str]) -> DataFrame:
-    whole = items.groupBy(*basket).agg(F.collect_list("item").alias("partners"))
-    return _pair_up(whole.selectExpr("explode(partners) AS item", "partners"))
-
-
-def _pairs_of_large_baskets(seekers: DataFrame, items: DataFrame, basket: Sequence[str], tile_items: int) -> DataFrame:
-    """Pair each of the `seekers` with the `items` of its basket, tile by tile."""
+def _meet_tile_by_tile(seekers: DataFrame, items: DataFrame, basket: Sequence[str], tile_items: int) -> DataFrame:
+    """Each `item` of `seekers` once for every tile of its basket's `items`, with that tile as its `partners`."""
     tile_count, place = F.ceil(F.col("size") / tile_items), [*basket, "tile"]
     tiled = items.withColumn("tile", F.pmod(F.xxhash64("item"), tile_count))
     tiles = tiled.groupBy(*place).agg(F.collect_list("item").alias("partners"))
-    visits = seekers.select(*basket, "item", F.explode(F.sequence(F.lit(0), tile_count - 1)).alias("tile"))
+    visits = seekers.select(*basket, "item", "skips", F.explode(F.sequence(F.lit(0), tile_count - 1)).alias("tile"))
     # The join multiplies its input, so its partitions must not be merged on account of how little goes in.
     visits = visits.repartition(shuffle_partitions(items.sparkSession), *place)
-    return _pair_up(visits.join(tiles.hint("merge"), place))
+    return visits.join(tiles.hint("merge"), place).select("item", "skips", "partners")
 
 
-def _pair_up(meetings: DataFrame) -> DataFrame:
-    return meetings.selectExpr("item AS a", "explode(partners) AS b").where("a < b")
+def _count_pairs(meetings: DataFrame) -> DataFrame:
+    """How often each item `a` met each greater item `b`, beside the number of baskets that `a` `skips`."""
+    pairs = meetings.selectExpr("item AS a", "explode(partners) AS b", "skips").where("a < b")
+    return pairs.groupBy("a", "b", "skips").agg(F.count("*").alias("pair_baskets"))
 
 
 def _count_with_large_baskets(items: DataFrame, basket: Sequence[str], min_baskets: int, tile_items: int) -> DataFrame:
     """`pair_baskets` of at least all frequent pairs. In `items`, a small basket's `size` is null."""
-    in_small, in_large = items.where("size IS NULL"), items.where("size IS NOT NULL")
+    is_large = F.isnotnull("size")
+    in_large = items.where(is_large)
     skipped = Lookup.measured(_worth_skipping(in_large, basket, min_baskets))
-    seekers = in_large.join(skipped.side, [*basket, "item"], "left_anti")
-    met = [_pairs_of_small_baskets(in_small, basket), _pairs_of_large_baskets(seekers, in_large, basket, tile_items)]
-    found = _count(union_all(met))
-    if not skipped.size:
-        return found
-
-    skips = skipped.rows.groupBy(F.col("item").alias("a")).agg(F.collect_list(F.struct(*basket)).alias("skips"))
-    found = join_lookup(materialize(found), Lookup.measured(skips), ["a"], "left")
-    hopeful = materialize(found.where(F.col("pair_baskets") + F.zeroifnull(F.array_size("skips")) >= min_baskets))
-    probes = hopeful.select("a", "b", F.inline("skips"))
+    seekers = join_lookup(items, skipped, ["item"], "left").withColumn("skips", F.zeroifnull(F.array_size("skipped")))
+    seekers = seekers.where(F.isnull("skipped") | ~F.array_contains("skipped", F.struct(*basket)))
+    meetings = [
+        _meet_in_one_row(seekers.where(~is_large), basket),
+        _meet_tile_by_tile(seekers.where(is_large), in_large, basket, tile_items),
+    ]
+    hopeful = materialize(_count_pairs(union_all(meetings)).where(F.expr("pair_baskets + skips") >= min_baskets))
+
+    probes = join_lookup(hopeful, skipped.renamed("a", "skipped"), ["a"]).select("a", "b", F.inline("skipped"))
     hits = probes.join(in_large.withColumnRenamed("item", "b").hint("merge"), [*basket, "b"], "left_semi")
-    counts = union_all([hopeful.drop("skips"), hits.select("a", "b", F.lit(1).alias("pair_baskets"))])
+    counts = union_all([hopeful, hits.select("a", "b", F.lit(1).alias("pair_baskets"))])
     return counts.groupBy("a", "b").agg(F.sum("pair_baskets").alias("pair_baskets"))
 
 
 def _worth_skipping(in_large: DataFrame, basket: Sequence[str], min_baskets: int) -> DataFrame:
-    """Of each item's `min_baskets` - 1 largest baskets, those that dwarf the largest one it cannot skip."""
+    """Per item the baskets `skipped`: those of its `min_baskets` - 1 largest that dwarf all the rest."""
     place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), *basket))
     largest = in_large.withColumn("place", place).where(F.col("place") <= min_baskets)
     unavoidable = F.max(F.when(F.col("place") == min_baskets, F.col("size"))).over(Window.partitionBy("item"))
     compared = largest.withColumn("unavoidable", F.zeroifnull(unavoidable))
-    return compared.where(F.col("size") > _PROBE_COST * F.col("unavoidable")).select(*basket, "item")
+    dwarfing = compared.where(F.col("size") > _PROBE_COST * F.col("unavoidable"))
+    return dwarfing.groupBy("item").agg(F.collect_list(F.struct(*basket)).alias("skipped"))

@@ -130,29 +130,6 @@ def join_salted(rows: DataFrame, lookup: DataFrame, on: Sequence[str], salts: Sa
     return salted.join(repeated, [*on, _SALT], how).drop(_SALT)
 
 
-def key_filter(keys: DataFrame, hot: HotKeys | None = None) -> Callable[[DataFrame], DataFrame]:
-    """A semi join with one column of unique, non-null integer keys that avoids shuffling the rows where it can.
-
-    Surrogate keys are numbered consecutively, so even a set far too large to broadcast is usually a range with few
-    gaps or none. The range becomes a filter on the scan, and only the gaps, whose number is known, are joined.
-    """
-    (key,) = keys.columns
-    if spark_would_broadcast(keys):
-        return lambda rows: rows.join(keys, key, "left_semi")
-
-    size, low, high = keys.agg(F.count("*"), F.min(key), F.max(key)).first()
-    if size == 0:
-        return lambda rows: rows.where(F.lit(False))
-    in_range = F.col(key).between(low, high)
-    gaps = high - low + 1 - size
-    if gaps == 0:
-        return lambda rows: rows.where(in_range)
-    if gaps < size:
-        absent = keys.sparkSession.range(low, high).toDF(key).join(keys, key, "left_anti")
-        return lambda rows: join_lookup(rows.where(in_range), Lookup(absent, gaps), [key], "left_anti", hot)
-    return lambda rows: join_lookup(rows.where(in_range), Lookup(keys, size), [key], "left_semi", hot)
-
-
 def with_group_totals(rows: DataFrame, by: Sequence[str], **totals: Column) -> DataFrame:
     """Add to every row aggregates of its group, like a window over `by` but without gathering a group in one task.
 

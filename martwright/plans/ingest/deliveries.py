@@ -26,15 +26,19 @@ QUARANTINE_TABLE = "quarantined_records"
 QUARANTINE_SCHEMA = columns(**types_of(CSV_RECORDS_SCHEMA), reason=TEXT, bad_column=TEXT)
 
 
-def load_files(folder: str, warehouse: Warehouse) -> DataFrame:
+def load_files(folder: str, warehouse: Warehouse, crlf: bool = False) -> DataFrame:
     """Append the folder's CSV files to the raw table, each whole or not at all, and return the refused ones.
 
     One bad record refuses its file. `refused_files` lists each such file with its first fault; once mended it loads on
-    the next run. Files are known by name, and those that the raw table already holds are passed over, so running the
-    job again, after a stop or for a further delivery, loads no file twice.
+    the next run. Files are known by their path within the folder, and those that the raw table already holds are passed
+    over, so running the job again, after a stop or for a further delivery, loads no file twice. With `crlf`, a record
+    may end in a carriage return.
     """
     loaded = Lookup.measured(warehouse.read(RAW_TABLE, LOADED_SCHEMA).select("file_name").distinct())
-    parsed = stage(parse_records(_without_files(read_csv_records(warehouse.spark, folder), loaded)))
+    records = _without_files(read_csv_records(warehouse.spark, folder), loaded)
+    if crlf:
+        records = records.withColumn("record_text", F.regexp_replace("record_text", r"\r\z", ""))
+    parsed = stage(parse_records(records))
 
     first_fault = F.min(F.struct("record_no", "reason", "bad_column")).alias("first_fault")
     faults = bad_records(parsed).groupBy("file_name").agg(F.count("*").alias("bad_records"), first_fault)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from martwright.functions.text import trim_strings
 from martwright.operators.ordering import number_rows
 from martwright.plans.star.lookup import MEMBER, KeyIndex, look_up_keys, member_of
-from martwright.runtime import map_concurrently
+from martwright.runtime import map_concurrently, materialize
 from martwright.schema import DATE, DIMENSIONS, STAR_NAMES, Dimension
 
 # English day names from Monday on, whatever the session's locale.
@@ -45,6 +45,8 @@ def number_members(
     if known:
         members = members.join(known.lookup.side, MEMBER, "left_anti")
     if dimension.parent:
+        # A lookup that is not broadcast reads its rows twice.
+        members = members if parent.lookup.fits_broadcast else materialize(members)
         members = look_up_keys(members, [parent], keep=(MEMBER, *dimension.attributes))
 
     order = [F.asc_nulls_last(name) for name in dimension.identity]

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Sequence
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.operators.joins import Salts, find_hot_keys, join_stored, key_filter
+from martwright.operators.joins import Salts, find_hot_keys, join_stored
+from martwright.operators.key_sets import KeySet, measure_keys
 from martwright.plans.star.dimensions import index_dimensions
 from martwright.plans.star.lookup import KeyIndex
-from martwright.runtime import map_concurrently
 from martwright.schema import DATE, DIMENSIONS, FACT_DIMENSIONS, FACT_TABLE, PRODUCT, SUPPLIER, Dimension
 from martwright.sources.tables import TableFolder, Tables
 
@@ -25,7 +25,6 @@ class Star:
         self.spark = tables.spark
         self._tables = tables
         self._opened: dict[str, DataFrame] = {}
-        self._key_filters: dict[Dimension, Callable[[DataFrame], DataFrame]] = {}
         self._hot: dict[str, Salts] = {}
 
     @classmethod
@@ -56,14 +55,15 @@ class Star:
 
     def known(self, rows: DataFrame, dimension: Dimension) -> DataFrame:
         """The rows whose key is that of one of the dimension's `linked_members`."""
-        return self._key_filter(dimension)(rows)
+        keys = self._linked_product_keys if dimension is PRODUCT else self._stored_keys[dimension]
+        return keys.keep(rows, partial(self._hot_keys, dimension))
 
     def linked_sales(self, checked_later: Sequence[Dimension] = ()) -> DataFrame:
         """The fact rows that reports count: those `known` in every dimension but the ones the caller checks itself."""
-        checked = [dimension for dimension in FACT_DIMENSIONS if dimension not in checked_later]
         sales = self.fact
-        for keep_known in map_concurrently(self.spark, self._key_filter, checked).values():
-            sales = keep_known(sales)
+        for dimension in FACT_DIMENSIONS:
+            if dimension not in checked_later:
+                sales = self.known(sales, dimension)
         return sales
 
     def dated_sales(self) -> DataFrame:
@@ -90,13 +90,15 @@ class Star:
 
         return index_dimensions(self.spark, index, dimensions)
 
-    def _key_filter(self, dimension: Dimension) -> Callable[[DataFrame], DataFrame]:
-        if dimension not in self._key_filters:
-            keys, hot = self.linked_members(dimension), partial(self._hot_keys, dimension)
-            self._key_filters[dimension] = key_filter(keys, hot)
-        return self._key_filters[dimension]
+    @cached_property
+    def _stored_keys(self) -> dict[Dimension, KeySet]:
+        return dict(zip(DIMENSIONS, measure_keys([self.dimension(each).select(each.key) for each in DIMENSIONS])))
 
-    def _hot_keys(self, dimension: Dimension) -> list[int]:
+    @cached_property
+    def _linked_product_keys(self) -> KeySet:
+        return self._stored_keys[PRODUCT].subset(self.linked_members(PRODUCT))
+
+    def _hot_keys(self, dimension: Dimension) -> Salts:
         """The hot values of a key in the table that refers to it. One pass over the fact serves all of its keys."""
         if dimension.key not in self._hot:
             table, referred = (PRODUCT.table, [SUPPLIER]) if dimension is SUPPLIER else (FACT_TABLE, FACT_DIMENSIONS)

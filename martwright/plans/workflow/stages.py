@@ -32,6 +32,7 @@ class Workflow:
     landing: Warehouse
     star_tables: Tables
     target: Target
+    crlf: bool = False
 
     def run(self, stage: str | None = None) -> list[str]:
         """Run one named stage, or all from the first unfinished one on, and return their names.
@@ -49,7 +50,7 @@ class Workflow:
             due = (stage,)
 
         steps = {
-            "load": lambda: load_files(self.delivery, self.landing),
+            "load": lambda: load_files(self.delivery, self.landing, self.crlf),
             "star": lambda: build_star(self.landing.read(RAW_TABLE), self.star_tables),
             "reports": lambda: publish_reports(Star(self.star_tables), self.target),
         }

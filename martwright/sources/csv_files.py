@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.runtime import shuffle_partitions
+from martwright.sources.markers import path_depth
 
 WHOLE_FILE_BYTES = 16 << 20
 # Beyond this a record cannot be held in a row. It comes of a quote that is never closed.
@@ -25,15 +26,18 @@ _FIRST_LINE = r"\A[^\n]*+\n?"
 def read_csv_records(spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
     """`file_name`, `record_no` and `record_text` of every data record in the folder. The header is record 1.
 
-    Files up to `whole_file_bytes` are cut where they are read, without a shuffle. Larger ones are read in splits.
+    A file's name is its path within the folder. Files up to `whole_file_bytes` are cut where they are read, without a
+    shuffle. Larger ones are read in splits.
     """
+    origin = _origin(path_depth(spark, folder))
 
-    def scan(**options: str | bool) -> DataFrame:
-        return spark.read.text(folder, recursiveFileLookup=True, **options).select("value", "_metadata")
+    def scan(wanted: Column, **options: str | bool) -> DataFrame:
+        files = spark.read.text(folder, recursiveFileLookup=True, **options).select("value", "_metadata")
+        return files.where(wanted).select(*origin, "*")
 
     is_small = F.col("_metadata.file_size") <= whole_file_bytes
-    records = _cut_whole_files(scan(wholetext=True).where(is_small))
-    lines = scan(lineSep="\n").where(~is_small)
+    records = _cut_whole_files(scan(is_small, wholetext=True))
+    lines = scan(~is_small, lineSep="\n")
     return records if lines.isEmpty() else records.unionByName(_join_lines(lines))
 
 
@@ -56,10 +60,11 @@ def write_csv_files(records: DataFrame, folder: str) -> None:
     pieces.select("piece", "content").write.partitionBy("piece").text(folder)
 
 
-def _origin() -> list[Column]:
+def _origin(folder_depth: int) -> list[Column]:
     """The `file_name` that scanned text belongs to and the number of the first record of its physical file."""
     first, safe_name = (F.regexp_extract("_metadata.file_path", _PIECE_FOLDER, group) for group in (1, 2))
-    own_name = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
+    within = F.regexp_replace("_metadata.file_path", f"^[^/]*(//[^/]*)?(/[^/]+){{0,{folder_depth}}}/", "")
+    own_name = F.replace(within, F.lit("+"), F.lit("%2B"))
     name = F.when(first != "", F.translate(safe_name, "~!", "%*")).otherwise(own_name)
     return [F.url_decode(name).alias("file_name"), F.coalesce(first.try_cast("bigint"), F.lit(1)).alias("first_no")]
 
@@ -70,7 +75,6 @@ def _in_order(text: str, *order: str) -> Column:
 
 
 def _cut_whole_files(files: DataFrame) -> DataFrame:
-    files = files.select(*_origin(), "value")
     has_header = F.col("first_no") == 1
     body = F.when(has_header, F.regexp_replace("value", _FIRST_LINE, "")).otherwise(F.col("value"))
     records = files.select(
@@ -89,7 +93,8 @@ def _join_lines(scanned: DataFrame) -> DataFrame:
     """
     file, split = ["path", "file_name", "first_no"], ["path", "split_start"]
     lines = scanned.select(
-        *_origin(),
+        "file_name",
+        "first_no",
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("read_order"),

@@ -1,7 +1,8 @@
-"""Empty marker files on any file system that Spark can write to."""
+"""Empty marker files and path arithmetic on any file system that Spark can write to."""
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -17,6 +18,12 @@ def find_markers(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
-def _resolve(spark: SparkSession, path: str):
+def path_depth(spark: SparkSession, path: str) -> int:
+    """How many names lead to the path from the root of its file system."""
+    location, file_system = _resolve(spark, path)
+    return file_system.makeQualified(location).depth()
+
+
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location, location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())

@@ -141,3 +141,19 @@ def test_files_load_whole_and_once(warehouse, tmp_path, stop_before_commit):
     deliver(tmp_path, "b.csv", csv_record(id="2"))
     assert load_files(str(tmp_path), warehouse).isEmpty()
     assert loaded_ids(warehouse) == [("a.csv", 2, 1), ("a.csv", 3, 1), ("b.csv", 2, 2)]
+
+
+def test_a_file_is_not_mistaken_for_its_namesake_in_another_folder(warehouse, tmp_path):
+    for number, month in enumerate(("may 24", "june")):
+        (tmp_path / month).mkdir()
+        deliver(tmp_path / month, "sales.csv", csv_record(id=str(number)))
+        load_files(str(tmp_path), warehouse)
+    assert loaded_ids(warehouse) == [("june/sales.csv", 2, 1), ("may 24/sales.csv", 2, 0)]
+
+
+def test_carriage_returns_end_lines_only_on_request(warehouse, tmp_path):
+    deliver(tmp_path, "a.csv", csv_record(supplier_country='"Pe\r\nru"') + "\r")
+    assert load_files(str(tmp_path / "a.csv"), warehouse).first().reason == "quoting"
+    assert load_files(str(tmp_path / "a.csv"), warehouse, crlf=True).isEmpty()
+    sale = warehouse.read(RAW_TABLE, LOADED_SCHEMA).first()
+    assert (sale.file_name, sale.supplier_country) == ("a.csv", "Pe\r\nru")

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.operators.joins import BROADCAST_BYTES_SETTING, Lookup, join_lookup, key_filter, with_group_totals
+from martwright.operators.joins import BROADCAST_BYTES_SETTING, Lookup, join_lookup, with_group_totals
+from martwright.operators.key_sets import measure_keys
 from tests.comparing import assert_same_rows, largest_share, plan_of, rows_of
 from tests.tables import frame
 
@@ -49,14 +50,18 @@ def test_long_text_counts_against_the_broadcast_limit(spark):
     [[], [5], list(range(3, 40)), [key for key in range(40) if key % 9], [-(1 << 63), 5, 77, (1 << 63) - 1]],
     ids=["none", "one", "range", "gaps", "sparse"],
 )
-def test_key_filter_is_a_semi_join(spark_at_scale, keys):
-    rows = skewed(spark_at_scale, 300)
-    keep_known = key_filter(frame(spark_at_scale, [(key,) for key in keys], "key bigint"))
-    assert_same_rows(rows_of(keep_known(rows)), [row for row in rows_of(rows) if row[0] in keys])
+def test_a_key_set_keeps_what_a_semi_join_would(either_spark, keys):
+    rows, column = skewed(either_spark, 300), frame(either_spark, [(key,) for key in keys], "key bigint")
+    (known,) = measure_keys([column])
+    expected = [row for row in rows_of(rows) if row[0] in keys]
+    assert_same_rows(rows_of(known.keep(rows)), expected)
+    fewer = known.subset(column.where("key != 5"))
+    assert_same_rows(rows_of(fewer.keep(rows)), [row for row in expected if row[0] != 5])
 
 
 def test_consecutive_keys_need_no_join(spark_at_scale):
-    plan = plan_of(key_filter(names(spark_at_scale).select("key"))(skewed(spark_at_scale, 10)))
+    (known,) = measure_keys([names(spark_at_scale).select("key")])
+    plan = plan_of(known.keep(skewed(spark_at_scale, 10)))
     assert "Join" not in plan and "Exchange" not in plan
 
 
