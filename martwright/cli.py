@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from martwright.catalog import QUERIES
 from martwright.errors import CheckFailedError
 from martwright.locations import ADDRESSES, open_tables, open_target, open_warehouse
 from martwright.plans.incremental.star import append_extract
-from martwright.plans.ingest.deliveries import load_files
+from martwright.plans.ingest.deliveries import QUARANTINE_SCHEMA, QUARANTINE_TABLE, load_files, load_records
 from martwright.plans.publish.job import publish_and_verify
 from martwright.plans.publish.targets import KeyValueTarget
 from martwright.plans.quality.keys import audit_keys, audit_orphans
@@ -24,6 +25,7 @@ from martwright.plans.star.stored import Star
 from martwright.plans.workflow.stages import STAGES, Workflow
 from martwright.runtime import build_session
 from martwright.schema import CSV_RECORDS_TABLE, FACT_TABLE, RAW_TABLE, SCHEMAS, STAR_SCHEMAS
+from martwright.sources.csv_files import read_csv_records
 from martwright.sources.tables import TableFolder, copy_tables
 from martwright.streaming.dimensions import grow_customer_dimension, key_sales
 from martwright.streaming.feed import Feed
@@ -54,12 +56,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("martwright").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(f"martwright {args.command}", args.master, dict(args.conf))
-    try:
-        args.job(spark, args)
-    except CheckFailedError as failure:
-        log.error("%s", failure)
-        return 1
+    running, name = SparkSession.getActiveSession(), f"martwright {args.command}"
+    with nullcontext(running) if running else build_session(name, args.master, dict(args.conf)) as spark:
+        try:
+            args.job(spark, args)
+        except CheckFailedError as failure:
+            log.error("%s", failure)
+            return 1
     return 0
 
 
@@ -68,6 +71,14 @@ def load(spark: SparkSession, args: Namespace) -> None:
     _show(load_files(args.delivery, open_warehouse(spark, args.warehouse), args.crlf))
 
 
+def salvage(spark: SparkSession, args: Namespace) -> None:
+    """Append every good record of a folder of CSV files to the raw table and quarantine the rest, once per load id."""
+    warehouse = open_warehouse(spark, args.warehouse)
+    load_records(read_csv_records(spark, args.delivery, args.crlf), warehouse, args.load_id)
+    quarantined = warehouse.read_load(QUARANTINE_TABLE, args.load_id, QUARANTINE_SCHEMA)
+    _show(quarantined.groupBy("reason", "bad_column").count().orderBy(F.desc("count")))
+
+
 def star(spark: SparkSession, args: Namespace) -> None:
     """Build the six dimensions and the fact from the raw table, replacing earlier ones."""
     _show(build_star(open_tables(spark, args.source).read(RAW_TABLE), open_tables(spark, args.star), args.strict))
@@ -160,6 +171,9 @@ def _parser() -> ArgumentParser:
     crlf = {"action": "store_true", "help": "accept lines that end in CR LF"}
     command(load, delivery=delivery, warehouse=warehouse).add_argument("--crlf", **crlf)
 
+    sub = command(salvage, delivery=delivery, warehouse=warehouse, load_id="a name that no other load has")
+    sub.add_argument("--crlf", **crlf)
+
     sub = command(star, source=raw, star=tables)
     sub.add_argument("--strict", action="store_true", help="fail on undated sales instead of setting them aside")
 

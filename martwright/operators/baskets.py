@@ -44,8 +44,7 @@ def frequent_pairs(
 
     if seen["large"]:
         large = Lookup(sizes.where(F.col("size") > tile_items), seen["large"])
-        sized = materialize(join_lookup(items, large, basket, "left"))
-        counts = _count_with_large_baskets(sized, basket, min_baskets, tile_items)
+        counts = _count_with_large_baskets(join_lookup(items, large, basket, "left"), basket, min_baskets, tile_items)
     else:
         counts = _count_pairs(_meet_in_one_row(items.withColumn("skips", F.lit(0)), basket))
 
@@ -82,6 +81,7 @@ def _count_pairs(meetings: DataFrame) -> DataFrame:
 def _count_with_large_baskets(items: DataFrame, basket: Sequence[str], min_baskets: int, tile_items: int) -> DataFrame:
     """`pair_baskets` of at least all frequent pairs. In `items`, a small basket's `size` is null."""
     is_large = F.isnotnull("size")
+    items, seen = materialize_measured(items, in_large=F.count("size"))
     in_large = items.where(is_large)
     skipped = Lookup.measured(_worth_skipping(in_large, basket, min_baskets))
     seekers = join_lookup(items, skipped, ["item"], "left").withColumn("skips", F.zeroifnull(F.array_size("skipped")))
@@ -93,7 +93,8 @@ def _count_with_large_baskets(items: DataFrame, basket: Sequence[str], min_baske
     hopeful = materialize(_count_pairs(union_all(meetings)).where(F.expr("pair_baskets + skips") >= min_baskets))
 
     probes = join_lookup(hopeful, skipped.renamed("a", "skipped"), ["a"]).select("a", "b", F.inline("skipped"))
-    hits = probes.join(in_large.withColumnRenamed("item", "b").hint("merge"), [*basket, "b"], "left_semi")
+    holdings = Lookup(in_large.select(*basket, F.col("item").alias("b")), seen["in_large"])
+    hits = join_lookup(probes, holdings, [*basket, "b"], "left_semi")
     counts = union_all([hopeful, hits.select("a", "b", F.lit(1).alias("pair_baskets"))])
     return counts.groupBy("a", "b").agg(F.sum("pair_baskets").alias("pair_baskets"))
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,6 +34,11 @@ def listed(spark: SparkSession, name: str, values: Sequence[str]) -> DataFrame:
     return spark.range(0, 1, 1, 1).select(F.explode(F.lit(list(values)).cast("array<string>")).alias(name))
 
 
+def numbers_by_name(numbers: Mapping[str, int]) -> Column:
+    """A short mapping as a constant map column."""
+    return F.from_json(F.lit(json.dumps(dict(numbers))), "map<string, bigint>")
+
+
 def row_counts(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     """One row per frame with its `row_count`, 0 for an empty one."""
     return union_labelled(label, {name: frame.agg(F.count("*").alias("row_count")) for name, frame in frames.items()})

@@ -3,86 +3,75 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.frames import union_all
 from martwright.operators.joins import Lookup, join_lookup
 from martwright.runtime import materialize, materialize_measured, shuffle_partitions
 
-_STEPS_PER_CHECKPOINT = 5
+_MIN_LINKS_PER_PARTITION = 50_000
+_SHARDS_PER_PARTITION = 4
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, steps: int, damping: float = 0.85) -> DataFrame:
     """`node` and `score` after exactly `steps` steps from equal scores. A node without edges gives to all nodes evenly.
 
     `nodes` has the distinct bigint `node`. `edges` has one `weight` per `source` and `target` among them, and is read
-    twice. The nodes without edges are mirrored by one pool node, null, that holds the sum of their scores and has an
-    edge to every node. That makes each step one join and one sum with no total to fetch in between. The links are
-    partitioned once, and those of a source too heavy for one partition are split into shards.
+    more than once. The edges are partitioned once and only scores move after that. If the scores can be broadcast, the
+    edges lie with their target and a step needs no shuffle. Otherwise they lie with their source, and those of a hub
+    are split into shards that each get a copy of its score.
     """
     outgoing = edges.groupBy(F.col("source").alias("node")).agg(
         F.sum("weight").alias("out_weight"), F.count("*").alias("degree")
     )
+    is_dead_end = F.isnull("degree")
     nodes, graph = materialize_measured(
         nodes.join(outgoing, "node", "left"),
         size=F.count("*"),
-        pooled=F.count_if(F.isnull("degree")),
+        dead_ends=F.count_if(is_dead_end),
         edges=F.zeroifnull(F.sum("degree")),
     )
-    size = graph["size"]
+    size, link_count = graph["size"], graph["size"] + graph["edges"]
     if size == 0:
         return nodes.select("node", F.lit(0.0).alias("score"))
 
-    partitions = shuffle_partitions(nodes.sparkSession)
-    fair_share = math.ceil((graph["edges"] + size) / partitions)
-    # Fewer sources than partitions can exceed a partition's share, and none has more edges than there are nodes.
-    heavy = [row.node for row in nodes.where(F.col("degree") > fair_share).select("node").collect()]
-    shards = math.ceil(size / fair_share)
-    links = materialize(_links(Lookup(nodes, size), edges, heavy, shards))
-    links = links.repartition(partitions, "source", "shard").sortWithinPartitions("source", "shard").persist()
+    partitions = min(shuffle_partitions(nodes.sparkSession), math.ceil(link_count / _MIN_LINKS_PER_PARTITION))
+    extra_shards = _SHARDS_PER_PARTITION * partitions
+    shards = F.ceil(F.coalesce("degree", F.lit(1)) / math.ceil(link_count / extra_shards))
+    sent = [F.col("node").alias("source"), F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard"), "score"]
+    scores, stranded = nodes.withColumn("score", F.lit(1 / size)), graph["dead_ends"] / size
+    senders = Lookup(scores.select(*sent), size + extra_shards)
 
-    node = F.col("node")
-    start = F.when(node.isNull(), graph["pooled"] / size).otherwise(1 / size)
-    own_shards = F.sequence(
-        F.when(node.isNull(), -shards).otherwise(0),
-        F.when(node.isNull(), -1).when(node.isin(heavy), shards - 1).otherwise(0),
-    )
-    sending = [F.coalesce(node, F.lit(0)).alias("source"), F.explode(own_shards).alias("shard"), "score"]
-    new_score = ((1 - damping) * start + damping * F.sum(F.col("share") * F.col("score"))).alias("score")
+    layout = ["node"] if senders.fits_broadcast else ["source", "shard"]
+    links = materialize(_links(Lookup(nodes, size), edges, shards))
+    links = links.repartition(partitions, *layout).sortWithinPartitions(*layout).persist()
+    per_node = [F.expr("sum(share * score) AS received"), F.max("degree").alias("degree")]
+    by_dead_ends = F.zeroifnull(F.sum(F.when(is_dead_end, F.col("received"))))
     try:
-        scores = _with_pool(nodes).select("node", start.alias("score"))
-        for step in range(1, steps + 1):
-            senders = Lookup(scores.select(*sending), size + shards * (len(heavy) + 1))
-            scores = links.join(senders.side, ["source", "shard"]).groupBy("node").agg(new_score)
-            if step % _STEPS_PER_CHECKPOINT == 0 or step == steps:
-                scores = materialize(scores)
+        for _ in range(steps):
+            carried = links.join(replace(senders, rows=scores.select(*sent)).side, ["source", "shard"])
+            received, seen = materialize_measured(carried.groupBy("node").agg(*per_node), by_dead_ends=by_dead_ends)
+            for_everyone = (1 - damping + damping * stranded) / size
+            scores = received.withColumn("score", for_everyone + damping * F.col("received"))
+            stranded = graph["dead_ends"] * for_everyone + damping * seen["by_dead_ends"]
     finally:
         links.unpersist()
-    return scores.where(node.isNotNull())
+    return scores.select("node", "score")
+
 
+def _links(nodes: Lookup, edges: DataFrame, shards: Column) -> DataFrame:
+    """The `share` of a source's score that goes to each `node`.
 
-def _links(nodes: Lookup, edges: DataFrame, heavy: list[int], shards: int) -> DataFrame:
-    """The `share` of a source's score that goes to each `node`. The pool sends as source 0 from negative shards."""
-    shard = F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int")
-    sources = nodes.renamed("source", "out_weight", "degree")
-    along_edges = join_lookup(edges.withColumnRenamed("target", "node"), sources, ["source"]).select(
+    Every node also has a link of no share to itself, which keeps it in the result and carries its `degree` along.
+    """
+    along_edges = join_lookup(edges, nodes.renamed("source", "out_weight", "degree"), ["source"]).select(
         "source",
-        F.when(F.col("source").isin(heavy), shard).otherwise(0).alias("shard"),
-        "node",
+        F.pmod(F.xxhash64("target"), shards).alias("shard"),
+        F.col("target").alias("node"),
         (F.col("weight") / F.col("out_weight")).alias("share"),
     )
-    from_pool = _with_pool(nodes.rows).select(
-        F.lit(0).cast("bigint").alias("source"),
-        (-1 - shard).alias("shard"),
-        "node",
-        F.when(F.isnull("node"), 0.0).otherwise(1 / nodes.size).alias("share"),
-    )
-    links = join_lookup(union_all([along_edges, from_pool]), nodes, ["node"], "left")
-    receivers = F.expr("if(node IS NOT NULL AND degree IS NULL, array(node, NULL), array(node))")
-    return links.select("source", "shard", F.explode(receivers).alias("node"), "share")
-
-
-def _with_pool(nodes: DataFrame) -> DataFrame:
-    return nodes.select("node").union(nodes.sparkSession.sql("SELECT bigint(NULL) AS node"))
+    to_itself = nodes.rows.selectExpr("node AS source", "0L AS shard", "node", "0D AS share", "degree")
+    return union_all([along_edges, to_itself])

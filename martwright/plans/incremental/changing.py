@@ -47,7 +47,7 @@ def upsert_current_products(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
     compared = _latest_observations(conform(raw)).join(stored, "product_id", "left")
     outcome = materialize(compared.withColumn("action", action))
     changed = outcome.where("action != 'kept' AND NOT latest <=> stored")
-    warehouse.append(CURRENT_PRODUCTS_TABLE, _as_table_rows(changed))
+    warehouse.upsert(CURRENT_PRODUCTS_TABLE, _as_table_rows(changed), ["product_id"])
     return outcome.select("product_id", "action")
 
 

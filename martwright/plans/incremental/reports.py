@@ -46,6 +46,7 @@ def fold_into_monthly_report(raw: DataFrame, warehouse: Warehouse, load_id: str)
 
 
 def read_monthly_report(warehouse: Warehouse) -> DataFrame:
+    """The stored monthly report; empty if none was written yet."""
     return warehouse.read(TIME_SALES.name, MONTHLY_SCHEMA)
 
 
@@ -61,7 +62,7 @@ def upsert_standings(standings: DataFrame, warehouse: Warehouse) -> DataFrame:
     new = standings.select(PRODUCT.key, F.struct(*figures).alias("new"))
     old = read_standings(warehouse).select(PRODUCT.key, F.struct(*figures).alias("old"))
     changed = materialize(new.join(old, PRODUCT.key, "left").where("NOT new <=> old"))
-    warehouse.append(STANDINGS_TABLE, changed.select(PRODUCT.key, "new.*"))
+    warehouse.upsert(STANDINGS_TABLE, changed.select(PRODUCT.key, "new.*"), [PRODUCT.key])
     return changed.selectExpr(
         PRODUCT.key,
         "if(old IS NULL, 'insert', 'update') AS change",
@@ -70,4 +71,5 @@ def upsert_standings(standings: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def read_standings(warehouse: Warehouse) -> DataFrame:
+    """The stored standings after all upserts so far."""
     return warehouse.read_latest(STANDINGS_TABLE, STANDINGS_SCHEMA, [PRODUCT.key])

@@ -31,14 +31,10 @@ def load_files(folder: str, warehouse: Warehouse, crlf: bool = False) -> DataFra
 
     One bad record refuses its file. `refused_files` lists each such file with its first fault; once mended it loads on
     the next run. Files are known by their path within the folder, and those that the raw table already holds are passed
-    over, so running the job again, after a stop or for a further delivery, loads no file twice. With `crlf`, a record
-    may end in a carriage return.
+    over, so running the job again, after a stop or for a further delivery, loads no file twice.
     """
     loaded = Lookup.measured(warehouse.read(RAW_TABLE, LOADED_SCHEMA).select("file_name").distinct())
-    records = _without_files(read_csv_records(warehouse.spark, folder), loaded)
-    if crlf:
-        records = records.withColumn("record_text", F.regexp_replace("record_text", r"\r\z", ""))
-    parsed = stage(parse_records(records))
+    parsed = stage(parse_records(_without_files(read_csv_records(warehouse.spark, folder, crlf), loaded)))
 
     first_fault = F.min(F.struct("record_no", "reason", "bad_column")).alias("first_fault")
     faults = bad_records(parsed).groupBy("file_name").agg(F.count("*").alias("bad_records"), first_fault)
@@ -68,10 +64,12 @@ def load_records(records: DataFrame, warehouse: Warehouse, load_id: str) -> Data
 
 
 def good_records(parsed: DataFrame) -> DataFrame:
+    """The parsed records that are good, as rows of the raw table."""
     return parsed.where("is_good").selectExpr(*LOADED_SCHEMA.names)
 
 
 def bad_records(parsed: DataFrame) -> DataFrame:
+    """The parsed records that are bad, as rows of the quarantine."""
     return explain_faults(parsed.where("NOT is_good").select(*CSV_RECORDS_SCHEMA.names))
 
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from martwright.operators.frames import listed, union_all, union_labelled
+from martwright.operators.frames import listed, numbers_by_name, union_all, union_labelled
 from martwright.operators.ordering import POSITION
 from martwright.plans.publish.records import fill_nulls, payload_records
 from martwright.plans.reports.standard import REPORTS, Report
@@ -147,9 +147,9 @@ class KeyValueTarget(Target):
         self.store.reset(KEY_SPACE)
         self._write(union_labelled("report", records).observe(sent, *per_report))
 
-        sizes = F.map_from_arrays(F.lit(list(records)), F.lit([str(sent.get[name]) for name in records]))
+        size = numbers_by_name(sent.get)[F.col("report")]
         counts = listed(self.store.spark, "report", list(records))
-        self._write(counts.withColumns({"id": F.lit("count"), "payload": sizes[F.col("report")]}))
+        self._write(counts.withColumns({"id": F.lit("count"), "payload": size.cast("string")}))
         return sent.get
 
     def read(self) -> DataFrame:

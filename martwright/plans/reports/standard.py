@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
-from martwright.operators.frames import cast_to
+from martwright.operators.frames import cast_to, numbers_by_name
 from martwright.operators.joins import with_group_totals
 from martwright.operators.ordering import POSITION
 from martwright.plans.reports.figures import (
@@ -85,25 +85,26 @@ def _supplier_sales(totals: SalesTotals) -> DataFrame:
 
 
 def _product_quality(totals: SalesTotals) -> DataFrame:
-    shown = [name for name in PRODUCT_QUALITY.schema.names if name in PRODUCT_SALES.schema.names]
-    ranked = BEST_RATING_RANK.apply(REVIEWS_RANK.apply(product_figures(totals).select(*shown)))
-    correlation = ranked.agg(rating_correlation()).scalar()
-    return _with_worst_rating_rank(ranked).withColumn("rating_sales_quantity_correlation", correlation)
-
-
-def _with_worst_rating_rank(ranked: DataFrame) -> DataFrame:
-    """Derive the worst rank from the best without sorting again.
+    """The worst rank is derived from the best, without a third sort.
 
     Both order the products of one rating alike, and only the ratings come in reverse. So each rating's run of ranks
     moves as a whole, to start after the ranks that followed it. A rating's type allows for at most 2,000 runs.
     """
+    shown = [name for name in PRODUCT_QUALITY.schema.names if name in PRODUCT_SALES.schema.names]
+    ranked = BEST_RATING_RANK.apply(REVIEWS_RANK.apply(product_figures(totals).select(*shown)))
+    ranked = ranked.withColumn("rating", F.coalesce(F.col("avg_rating").cast("string"), F.lit("unrated")))
+
     best = F.col(BEST_RATING_RANK.name)
-    rating = F.coalesce(F.col("avg_rating").cast("string"), F.lit("unrated"))
-    runs = ranked.groupBy(rating.alias("rating")).agg(F.min(best).alias("first"), F.max(best).alias("last"))
-    following = F.max("last").over(Window.partitionBy()) - F.col("last")
-    shifts = runs.select(F.struct("rating", following - F.col("first") + 1).alias("shift"))
-    shift_by_rating = shifts.agg(F.map_from_entries(F.collect_list("shift"))).scalar()
-    return ranked.withColumn(WORST_RATING_RANK.name, best + F.element_at(shift_by_rating, rating))
+    summary = ranked.rollup("rating").agg(F.min(best), F.max(best), rating_correlation()).collect()
+    runs = {rating: figures for rating, *figures in summary}
+    _, all_ranks, correlation = runs.pop(None, (0, 0, None))
+    shifts = {rating: all_ranks - last - (first - 1) for rating, (first, last, _) in runs.items()}
+    return ranked.withColumns(
+        {
+            WORST_RATING_RANK.name: best + numbers_by_name(shifts)[F.col("rating")],
+            "rating_sales_quantity_correlation": F.lit(correlation),
+        }
+    )
 
 
 @dataclass(frozen=True, eq=False)

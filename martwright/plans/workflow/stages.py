@@ -11,7 +11,7 @@ from martwright.plans.publish.targets import Target
 from martwright.plans.star.build import build_star
 from martwright.plans.star.stored import Star
 from martwright.schema import RAW_TABLE
-from martwright.sources.markers import find_markers, set_marker
+from martwright.sources.file_system import list_markers, set_marker
 from martwright.sources.tables import Tables
 from martwright.sources.warehouse import Warehouse
 
@@ -73,4 +73,4 @@ class Workflow:
         set_marker(self.landing.spark, f"{self.landing.root}/_stages/{len(self._events()):010d}-{stage}-{event}")
 
     def _events(self) -> list[str]:
-        return find_markers(self.landing.spark, f"{self.landing.root}/_stages/*")
+        return list_markers(self.landing.spark, f"{self.landing.root}/_stages")

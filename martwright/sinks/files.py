@@ -31,7 +31,8 @@ class FileStore(RecordStore):
 
     def write(self, container: str, records: DataFrame) -> int:
         options = {"parquet.block.row.count.limit": str(self.layout.batch_size), "parquet.enable.dictionary": "false"}
-        return self.warehouse.append(container, records.select(*self.layout.schema.names), options=options)
+        records = records.select(*self.layout.schema.names)
+        return self.warehouse.upsert(container, records, [self.layout.key], options=options)
 
     def read(self, container: str) -> DataFrame:
         return self.warehouse.read_latest(container, self.layout.schema, [self.layout.key])

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.runtime import shuffle_partitions
-from martwright.sources.markers import path_depth
+from martwright.sources.file_system import path_depth
 
 WHOLE_FILE_BYTES = 16 << 20
 # Beyond this a record cannot be held in a row. It comes of a quote that is never closed.
@@ -21,13 +21,16 @@ PIECE_RECORDS = 10_000
 _PIECE_FOLDER = r"/piece=(-?[0-9]+)-([^/]*)/[^/]+$"
 _RECORD = r'(?!\z)((?:[^"\n]++|"[^"]*+"?)*+)\n?'
 _FIRST_LINE = r"\A[^\n]*+\n?"
+_SPLIT = ["path", "split_start"]
 
 
-def read_csv_records(spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+def read_csv_records(
+    spark: SparkSession, folder: str, crlf: bool = False, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
     """`file_name`, `record_no` and `record_text` of every data record in the folder. The header is record 1.
 
     A file's name is its path within the folder. Files up to `whole_file_bytes` are cut where they are read, without a
-    shuffle. Larger ones are read in splits.
+    shuffle. Larger ones are read in splits. With `crlf`, a carriage return at a record's end is part of the line end.
     """
     origin = _origin(path_depth(spark, folder))
 
@@ -38,7 +41,9 @@ def read_csv_records(spark: SparkSession, folder: str, whole_file_bytes: int = W
     is_small = F.col("_metadata.file_size") <= whole_file_bytes
     records = _cut_whole_files(scan(is_small, wholetext=True))
     lines = scan(~is_small, lineSep="\n")
-    return records if lines.isEmpty() else records.unionByName(_join_lines(lines))
+    if not lines.isEmpty():
+        records = records.unionByName(_join_lines(lines))
+    return records.withColumn("record_text", F.regexp_replace("record_text", r"\r\z", "")) if crlf else records
 
 
 def write_csv_files(records: DataFrame, folder: str) -> None:
@@ -46,7 +51,7 @@ def write_csv_files(records: DataFrame, folder: str) -> None:
     text = F.col("record_text")
     stretches = records.withColumns(
         {
-            "stretch": F.expr(f"(record_no - 1) div {PIECE_RECORDS}"),
+            "stretch": F.expr(f"floor((record_no - 1) / {PIECE_RECORDS})"),
             "record_text": F.when(F.col("record_no") == 1, F.translate(text, "\n", " ")).otherwise(text),
         }
     ).repartition(shuffle_partitions(records.sparkSession), "file_name", "stretch")
@@ -90,8 +95,18 @@ def _join_lines(scanned: DataFrame) -> DataFrame:
 
     A split cannot know whether it begins inside quotes. So each line gets its quote parity since the start of its
     split, and one summary row per split then settles which parity ends a record there and how many ended before.
+    A record too long for a row gets a null text, which is bad quoting and refuses its file.
     """
-    file, split = ["path", "file_name", "first_no"], ["path", "split_start"]
+    lines = _with_quote_parity(scanned)
+    placed = lines.join(_settle_splits(lines), _SPLIT).where("NOT runaway OR place = 1")
+    record_no = F.expr("first_no + ended_before + if(starts_quoted, odd_before, place - 1 - odd_before)")
+    text = F.when(~F.bool_or("runaway"), _in_order("value", "split_start", "place"))
+    records = placed.groupBy("path", "file_name", record_no.alias("record_no")).agg(text.alias("record_text"))
+    return records.where("record_no != 1").drop("path")
+
+
+def _with_quote_parity(scanned: DataFrame) -> DataFrame:
+    """Each line's `place` in its split, the `parity` of the quotes up to its end, and the odd lines before it."""
     lines = scanned.select(
         "file_name",
         "first_no",
@@ -100,16 +115,19 @@ def _join_lines(scanned: DataFrame) -> DataFrame:
         F.monotonically_increasing_id().alias("read_order"),
         "value",
     )
-    in_split = Window.partitionBy(*split).orderBy("read_order")
+    in_split = Window.partitionBy(*_SPLIT).orderBy("read_order")
     is_header = F.expr("first_no = 1 AND split_start = 0 AND place = 1")
     quotes = F.expr("""octet_length(value) - octet_length(replace(value, '"'))""")
-    lines = (
+    return (
         lines.withColumn("place", F.row_number().over(in_split))
         .withColumn("parity", F.sum(F.when(is_header, 0).otherwise(quotes)).over(in_split) % 2)
         .withColumn("odd_before", F.sum("parity").over(in_split) - F.col("parity"))
     )
 
-    splits = lines.groupBy(*split).agg(
+
+def _settle_splits(lines: DataFrame) -> DataFrame:
+    """Per split, whether it `starts_quoted`, the records that `ended_before` it, and whether it lies in a `runaway`."""
+    splits = lines.groupBy(*_SPLIT).agg(
         F.count("*").alias("lines"),
         F.sum("parity").alias("odd_lines"),
         F.max_by("parity", "place").alias("last_parity"),
@@ -117,15 +135,9 @@ def _join_lines(scanned: DataFrame) -> DataFrame:
     )
     earlier = Window.partitionBy("path").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
     unended_bytes = F.sum(F.when(F.col("ended") == 0, F.col("bytes"))).over(Window.partitionBy("path", "ended_before"))
-    splits = (
+    return (
         splits.withColumn("starts_quoted", F.zeroifnull(F.sum("last_parity").over(earlier)) % 2 == 1)
         .withColumn("ended", F.expr("if(starts_quoted, odd_lines, lines - odd_lines)"))
         .withColumn("ended_before", F.zeroifnull(F.sum("ended").over(earlier)))
         .withColumn("runaway", (F.col("ended") == 0) & (unended_bytes > MAX_RECORD_BYTES))
     )
-
-    record_no = F.expr("first_no + ended_before + if(starts_quoted, odd_before, place - 1 - odd_before)")
-    numbered = lines.join(splits, split).where("NOT runaway OR place = 1").withColumn("record_no", record_no)
-    text = F.when(~F.bool_or("runaway"), _in_order("value", "split_start", "place"))
-    records = numbered.groupBy(*file, "record_no").agg(text.alias("record_text"))
-    return records.where("first_no != 1 OR record_no != 1").select("file_name", "record_no", "record_text")

@@ -12,10 +12,12 @@ def set_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location).close()
 
 
-def find_markers(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, sorted."""
-    location, file_system = _resolve(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
+def list_markers(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder, sorted; none if it does not exist."""
+    location, file_system = _resolve(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
 def path_depth(spark: SparkSession, path: str) -> int:

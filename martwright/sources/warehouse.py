@@ -14,10 +14,13 @@ from pyspark.sql.types import StructType
 
 from martwright.runtime import count_written, scratch_folder
 from martwright.schema import SCHEMAS
-from martwright.sources.markers import find_markers, set_marker
+from martwright.sources.file_system import list_markers, set_marker
 from martwright.sources.tables import Options, Tables
 
-_COMMITTED = "_COMMITTED"
+# A table that takes upserts is rewritten as one load when it has more than this many.
+MAX_UPSERT_LOADS = 32
+
+_MARKERS = "_loads"
 _LOAD_ID = re.compile(r"[A-Za-z0-9_.-]+")
 _FULL, _PART, _CLEARED = "full", "part", "cleared"
 
@@ -31,11 +34,12 @@ class _Load(NamedTuple):
 
 @dataclass(frozen=True)
 class Warehouse(Tables):
-    """Tables kept as numbered Parquet folders, `TABLE/NUMBER-KIND-ATTEMPT-LOAD_ID`, each marked once it is complete.
+    """Tables kept as numbered Parquet folders, `TABLE/NUMBER-KIND-ATTEMPT-LOAD_ID`.
 
-    A table is its last `full` load plus the `part` loads after it. Unmarked folders are ignored, so a write takes
-    effect whole or not at all, and a load id that a table has seen is not applied again. No folder is ever changed or
-    deleted, which lets a job read the table that it is writing. A table has one writer at a time.
+    A table is its last `full` load plus the `part` loads after it. A folder counts only once `TABLE/_loads` has a
+    marker of its name, so a write takes effect whole or not at all, and a load id that a table has seen is not applied
+    again. No folder is ever changed or deleted, which lets a job read the table that it is writing. A table has one
+    writer at a time.
     """
 
     spark: SparkSession
@@ -78,25 +82,27 @@ class Warehouse(Tables):
         """Make `rows` the table's whole content; with a `load_id`, only if the table has not seen that load."""
         return self._commit(name, rows, _FULL, load_id, options)
 
-    def append(self, name: str, rows: DataFrame, load_id: str | None = None, options: Options | None = None) -> int:
-        """Add rows and return their number; with a `load_id`, only if the table has not seen that load.
-
-        To upsert, append the changed rows, one per non-null key, and read the table with `read_latest`.
-        """
-        return self._commit(name, rows, _PART, load_id, options)
+    def append(self, name: str, rows: DataFrame, load_id: str | None = None) -> int:
+        """Add rows and return their number; with a `load_id`, only if the table has not seen that load."""
+        return self._commit(name, rows, _PART, load_id, None)
+
+    def upsert(
+        self, name: str, rows: DataFrame, key: Sequence[str], load_id: str | None = None, options: Options | None = None
+    ) -> int:
+        """`append` changed rows, one per non-null `key`. `read_latest` lets them override the earlier ones."""
+        written = self._commit(name, rows, _PART, load_id, options)
+        if len(self._current_loads(name)) > MAX_UPSERT_LOADS:
+            self.replace(name, self.read_latest(name, rows.schema, key), options)
+        return written
 
     def clear(self, name: str) -> None:
         """Make the table empty."""
-        set_marker(self.spark, f"{self._next_folder(name, self._loads(name), _CLEARED)}/{_COMMITTED}")
-
-    def compact(self, name: str, schema: StructType, key: Sequence[str] = ()) -> int:
-        """Rewrite a table of many loads as one. Give the `key` of a table that takes upserts."""
-        return self.replace(name, self.read_latest(name, schema, key) if key else self.read(name, schema))
+        self._mark(name, _next_folder(self._loads(name), _CLEARED))
 
     def superseded_folders(self, name: str) -> list[str]:
-        """Folders whose Parquet files a retention job may remove. Their markers must stay: they record the load ids."""
+        """Folders that no longer count, for a retention job to remove."""
         current = self._current_loads(name)
-        return [load.path for load in self._loads(name) if load not in current]
+        return [load.path for load in self._loads(name) if load not in current and load.kind != _CLEARED]
 
     def _commit(self, name: str, rows: DataFrame, kind: str, load_id: str | None, options: Options | None) -> int:
         if load_id is not None and not _LOAD_ID.fullmatch(load_id):
@@ -104,21 +110,20 @@ class Warehouse(Tables):
         loads = self._loads(name)
         if any(load.load_id == load_id for load in loads):
             return 0
-        folder = self._next_folder(name, loads, kind, load_id or "")
-        written = count_written(rows, lambda counted: counted.write.options(**(options or {})).parquet(folder))
-        set_marker(self.spark, f"{folder}/{_COMMITTED}")
+        folder = _next_folder(loads, kind, load_id or "")
+        path = f"{self.root}/{name}/{folder}"
+        written = count_written(rows, lambda counted: counted.write.options(**(options or {})).parquet(path))
+        self._mark(name, folder)
         return written
 
-    def _next_folder(self, name: str, loads: Sequence[_Load], kind: str, load_id: str = "") -> str:
-        number = loads[-1].number + 1 if loads else 1
-        return f"{self.root}/{name}/{number:010d}-{kind}-{uuid.uuid4().hex[:8]}-{load_id}"
+    def _mark(self, name: str, folder: str) -> None:
+        set_marker(self.spark, f"{self.root}/{name}/{_MARKERS}/{folder}")
 
     def _loads(self, name: str) -> list[_Load]:
         loads = []
-        for marker in find_markers(self.spark, f"{self.root}/{name}/*/{_COMMITTED}"):
-            path = marker.removesuffix(f"/{_COMMITTED}")
-            number, kind, _, load_id = path.rpartition("/")[2].split("-", 3)
-            loads.append(_Load(int(number), kind, load_id, path))
+        for folder in list_markers(self.spark, f"{self.root}/{name}/{_MARKERS}"):
+            number, kind, _, load_id = folder.split("-", 3)
+            loads.append(_Load(int(number), kind, load_id, f"{self.root}/{name}/{folder}"))
         return loads
 
     def _current_loads(self, name: str) -> list[_Load]:
@@ -128,3 +133,8 @@ class Warehouse(Tables):
 
     def _scan(self, loads: Sequence[_Load], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(load.path for load in loads))
+
+
+def _next_folder(loads: Sequence[_Load], kind: str, load_id: str = "") -> str:
+    number = loads[-1].number + 1 if loads else 1
+    return f"{number:010d}-{kind}-{uuid.uuid4().hex[:8]}-{load_id}"

@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import BinaryType
 
+from martwright.functions.text import FINGERPRINT_BYTES
 from martwright.operators.frames import union_all
+from martwright.operators.joins import Lookup
 from martwright.operators.ordering import number_rows
 from martwright.plans.star.dimensions import conform
-from martwright.plans.star.lookup import KeyIndex, look_up_keys
+from martwright.plans.star.lookup import MEMBER, look_up_keys, member_of
 from martwright.plans.star.stored import Star
-from martwright.runtime import materialize, run_concurrently
+from martwright.runtime import materialize, materialize_sized, run_concurrently
 from martwright.schema import (
     AMOUNT,
     BIGINT,
@@ -41,6 +44,8 @@ LIVE_CUSTOMERS_TABLE = "live_customers"
 LIVE_CUSTOMERS_SCHEMA = columns(
     **types_of(CUSTOMER.schema), sales_count=BIGINT, first_sale_date=DAY, last_sale_date=DAY
 )
+# The table also keeps each member's fingerprint, so that a batch has to scan only these two columns for its keys.
+_GIVEN_KEYS_SCHEMA = columns(**{MEMBER: BinaryType(), CUSTOMER.key: BIGINT})
 
 
 def key_sales(sales: Feed, star: Star, warehouse: Warehouse) -> StreamingQuery:
@@ -86,14 +91,22 @@ def grow_customer_dimension(sales: Feed, warehouse: Warehouse) -> StreamingQuery
     )
 
     def write_batch(touched: DataFrame, load_id: str) -> None:
-        known = KeyIndex.of_stored(CUSTOMER, warehouse.read(LIVE_CUSTOMERS_TABLE, CUSTOMER.schema))
-        keyed = materialize(look_up_keys(materialize(touched), [known], keep=["*"]))
-        is_new = F.isnull(CUSTOMER.key)
-        added = number_rows(keyed.where(is_new), CUSTOMER.attributes, CUSTOMER.key, after=known.last_key)
-        warehouse.append(LIVE_CUSTOMERS_TABLE, union_all([keyed.where(~is_new), added.rows]), load_id)
+        keyed = _with_lasting_keys(touched, warehouse.read(LIVE_CUSTOMERS_TABLE, _GIVEN_KEYS_SCHEMA))
+        warehouse.upsert(LIVE_CUSTOMERS_TABLE, keyed, [CUSTOMER.key], load_id)
 
     return sales.start(members, write_batch, "update")
 
 
 def read_live_customers(warehouse: Warehouse) -> DataFrame:
+    """Every member so far with its key and its latest figures."""
     return warehouse.read_latest(LIVE_CUSTOMERS_TABLE, LIVE_CUSTOMERS_SCHEMA, [CUSTOMER.key])
+
+
+def _with_lasting_keys(members: DataFrame, given: DataFrame) -> DataFrame:
+    """Add to distinct members their fingerprint and the key that they were `given` before, or else the next unused."""
+    members, size = materialize_sized(members.withColumn(MEMBER, member_of(CUSTOMER)))
+    wanted = Lookup(members.select(MEMBER), size, size * FINGERPRINT_BYTES)
+    known = Lookup.measured(given.join(wanted.side, MEMBER, "left_semi").distinct())
+    (last_key,) = given.agg(F.zeroifnull(F.max(CUSTOMER.key))).first()
+    added = number_rows(members.join(known.side, MEMBER, "left_anti"), [MEMBER], CUSTOMER.key, after=last_key)
+    return union_all([members.join(known.side, MEMBER), added.rows])

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from martwright.runtime import build_session
-from martwright.sources.markers import set_marker
+from martwright.sources.file_system import set_marker
 from martwright.sources.warehouse import Warehouse
 from tests.fakes import Stopped
 from tests.tables import odd_tables, write_tables
@@ -22,7 +22,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.driver.memory": "6g",
         # Thousands of tiny queries end sooner without the optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "3",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
     }
@@ -37,6 +37,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 def spark_at_scale(spark: SparkSession) -> SparkSession:
     """A session in which small tables take the paths of large ones: no broadcasts, and no merging of partitions."""
     session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "8")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     return session

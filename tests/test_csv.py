@@ -118,6 +118,15 @@ def test_a_large_file_is_cut_right_wherever_its_splits_begin(spark, tmp_path):
     assert_same_rows(rows_of(read_csv_records(session, str(tmp_path), whole_file_bytes=1000)), expected)
 
 
+def test_a_quote_that_never_closes_does_not_gather_the_rest_of_a_large_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("martwright.sources.csv_files.MAX_RECORD_BYTES", 1000)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    deliver(tmp_path, "large.csv", csv_record(), '"open', *[csv_record()] * 100)
+    faults = bad_records(materialize(parse_records(read_csv_records(session, str(tmp_path), whole_file_bytes=0))))
+    assert rows_of(faults) == [("large.csv", 3, None, "quoting", None)]
+
+
 def test_a_long_file_is_laid_out_in_pieces_and_read_as_one(spark, tmp_path):
     records = spark.range(1, 2 * PIECE_RECORDS + 6).selectExpr(
         "'long.csv' AS file_name", "id AS record_no", "string(id) AS record_text"

@@ -86,7 +86,8 @@ def test_a_value_that_a_third_of_all_members_share(spark):
     assert groups.where("group_size = 1 AND group_key = id").count() == 60_000
 
 
-def test_page_rank_with_a_hub_dead_ends_and_an_island(spark_at_scale):
+def test_page_rank_with_a_hub_dead_ends_and_an_island(spark_at_scale, monkeypatch):
+    monkeypatch.setattr("martwright.operators.pagerank._MIN_LINKS_PER_PARTITION", 1)
     nodes = list(range(-5, 60))
     weights = Counter({(0, target): 1 + target % 3 for target in range(1, 55)})
     weights.update([(source, 0) for source in range(1, 20)] + list(pairwise(range(-5, 1))))

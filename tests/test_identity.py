@@ -9,7 +9,7 @@ from martwright.plans.identity.queries import fuzzy_firm_matching
 from tests.comparing import rows_of, run_sql
 from tests.tables import frame
 
-# Each firm's records, as name, address and town.
+# Each firm's records, as name, address, city and perhaps country.
 FIRMS = {
     "spelling": [("Café Paws", "12 Élan Road", "Lima"), (" CAFE\N{NO-BREAK SPACE}PAWS", "12, elan road", "LIMA")],
     "slips": [("Whisker World", "7 Harbour Street", "Lima"), ("Wisker World Ltd", "Harbor St 7", "Lima")],
@@ -20,6 +20,8 @@ FIRMS = {
     ],
     "town unknown": [("Зоомир", "5 Садовая", None), ("зоомир", "5 садовая", "Riga")],
     "namesake elsewhere": [("Whisker World", "44 Canal Road", "Oslo")],
+    "namesake abroad": [("Whisker World", "9 Mill Road", "Lima", "Ohio")],
+    "half the name": [("Whisker Corner", "61 Market Road", "Lima")],
     "next door": [("Bird Palace", "8 Harbour Street", "Lima")],
     "short name": [("Pets", "1 Hill Road", "Bern")],
     "other short name": [("Vets", "2 Lake Road", "Bern")],

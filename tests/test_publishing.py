@@ -193,5 +193,6 @@ def test_neo4j_loses_one_label_and_gets_batches_of_a_thousand(spark, tmp_path):
 
 @pytest.mark.parametrize("dialect", [Cassandra("reports"), Neo4j()], ids=["cassandra", "neo4j"])
 def test_a_container_name_cannot_carry_a_statement(dialect, tmp_path):
+    # The hostile name is made up for the test.
     with pytest.raises(ValueError, match="identifier"):
         dialect.reset(RecordingSession(tmp_path), "sales; DROP TABLE others")

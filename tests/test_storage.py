@@ -65,15 +65,14 @@ def test_a_load_id_cannot_leave_its_folder(spark, warehouse):
         warehouse.append("ids", spark.range(1), "../elsewhere")
 
 
-def test_the_last_upsert_of_a_key_wins_also_after_compacting(spark, warehouse):
+def test_the_last_upsert_of_a_key_wins_also_after_the_loads_are_merged(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("martwright.sources.warehouse.MAX_UPSERT_LOADS", 3)
     expected: dict[int, str | None] = {}
-    for number, changes in enumerate([{1: "a", 2: "b", 3: "c"}, {2: "z", 4: "d"}, {2: None, 1: "y"}]):
-        warehouse.append("pairs", frame(spark, changes.items(), PAIRS), f"load{number}")
+    for number, changes in enumerate([{1: "a", 2: "b", 3: "c"}, {2: "z", 4: "d"}, {2: None, 1: "y"}, {}, {3: "x"}]):
+        warehouse.upsert("pairs", frame(spark, changes.items(), PAIRS), ["id"], f"load{number}")
         expected.update(changes)
         assert sorted(rows_of(warehouse.read_latest("pairs", PAIRS, ["id"]))) == sorted(expected.items())
-    assert warehouse.compact("pairs", PAIRS, ["id"]) == 4
-    assert sorted(rows_of(warehouse.read("pairs", PAIRS))) == sorted(expected.items())
-    assert len(warehouse.superseded_folders("pairs")) == 3 and warehouse.has_load("pairs", "load0")
+    assert len(warehouse.superseded_folders("pairs")) == 4 and warehouse.has_load("pairs", "load0")
 
 
 def test_clearing_a_table_removes_no_file(spark, warehouse):

@@ -12,7 +12,7 @@ from martwright.cli import main
 from martwright.locations import open_tables, open_target
 from martwright.plans.publish.targets import GraphTarget, KeyValueTarget, WideRowTarget
 from martwright.plans.workflow import stages
-from martwright.schema import FACT_TABLE
+from martwright.schema import FACT_TABLE, RAW_TABLE
 from martwright.sources.jdbc import JdbcDatabase, embedded_database
 from martwright.sources.tables import ConnectorTables, TableFolder
 from tests.fakes import Stopped
@@ -67,6 +67,13 @@ def test_from_files_through_a_database_to_a_lookup(spark, command, tmp_path):
     assert '"store_name":"North"' in printed and '"total_revenue":6.50' in printed
 
 
+def test_the_good_records_of_a_bad_file_are_salvaged(command, warehouse, tmp_path):
+    # The cut-off record is made up for the test.
+    (tmp_path / "may.csv").write_text("\n".join([HEADER, *map(as_csv, SALES), "7,Ann"]))
+    assert "|field_count|NULL|1|" in command("salvage", tmp_path, warehouse.root, "may").replace(" ", "")
+    assert warehouse.read(RAW_TABLE).count() == len(SALES)
+
+
 def test_a_failed_check_sets_the_exit_status(command, tmp_path, caplog):
     command("star", write_tables(tmp_path / "raw", raw_sales=SALES), tmp_path / "star", "--strict", status=1)
     assert "1 of 3 sales lack a key (date 1)" in caplog.messages
