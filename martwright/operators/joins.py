@@ -103,14 +103,16 @@ def find_hot_keys(rows: DataFrame, keys: Mapping[str, Sequence[Column | str]]) -
     hashes = rows.sample(_PROBED_SHARE, seed=0).select(*(F.xxhash64(*key).alias(name) for name, key in keys.items()))
     counts = hashes.unpivot([], None, "name", "hash").groupingSets([["name"], ["name", "hash"]], "name", "hash").count()
     commonest = counts.orderBy(F.desc("count")).limit(len(keys) + _MAX_HOT_KEYS).collect()
+    probed = max((count for _, _, count in commonest), default=0)
+    spark, values = rows.sparkSession, [row for row in commonest if row.hash is not None]
+    return {name: _salts(spark, [row[1:] for row in values if row.name == name], probed) for name in keys}
 
-    partitions, salts = shuffle_partitions(rows.sparkSession), {name: {} for name in keys}
-    for name, hashed, count in commonest:
-        # The greatest count is a total of all probed rows.
-        filled = partitions * count / commonest[0]["count"]
-        if hashed is not None and filled >= 0.5:
-            salts[name][hashed] = math.ceil(filled * _PIECES_PER_PARTITION)
-    return salts
+
+def hot_keys_by_count(counts: DataFrame, on: Sequence[str], count: str) -> Salts:
+    """`find_hot_keys` without the pass over the rows, from `counts` that already have one row per value."""
+    (whole,) = counts.agg(F.sum(count)).first()
+    commonest = counts.select(F.xxhash64(*on), count).orderBy(F.desc(count)).limit(_MAX_HOT_KEYS).collect()
+    return _salts(counts.sparkSession, commonest, whole)
 
 
 def join_salted(rows: DataFrame, lookup: DataFrame, on: Sequence[str], salts: Salts, how: str = "inner") -> DataFrame:
@@ -139,5 +141,12 @@ def with_group_totals(rows: DataFrame, by: Sequence[str], **totals: Column) -> D
     return join_lookup(rows, Lookup.measured(groups), by, "left")
 
 
+def _salts(spark: SparkSession, counts: Sequence[tuple[int, int]], whole: int) -> Salts:
+    """Salts from pairs of hash and count, out of `whole` rows."""
+    partitions = shuffle_partitions(spark)
+    filled = {hashed: partitions * count / whole for hashed, count in counts}
+    return {hashed: math.ceil(share * _PIECES_PER_PARTITION) for hashed, share in filled.items() if share >= 0.5}
+
+
 def _broadcast_threshold(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.measures import total
+from martwright.functions.measures import sales_revenue, total
 from martwright.operators.ordering import running_total
 from martwright.plans.star.stored import Star
 from martwright.runtime import Sized, materialize_measured
@@ -34,7 +34,7 @@ def rfm_scores(star: Star) -> DataFrame:
     customers, size = customer_activity(
         star,
         F.count_distinct("sale_date").alias("frequency"),
-        F.zeroifnull(total("sale_total_price")).alias("monetary"),
+        F.zeroifnull(sales_revenue()).alias("monetary"),
     )
     merits = customers.select(*(F.expr(merit).cast(TOTAL).alias(score) for score, merit in _MERITS.items()))
     histogram = merits.unpivot([], None, "score", "merit").groupBy("score", "merit").agg(F.count("*").alias("holders"))
@@ -55,7 +55,7 @@ def cohort_retention(star: Star) -> DataFrame:
     """For the customers who first bought in each month, how many of them buy in each later month and for how much."""
     sales = star.dated_sales()
     active = sales.groupBy(CUSTOMER.key, F.trunc("sale_date", "month").alias("month")).agg(
-        total("sale_total_price").alias("revenue")
+        sales_revenue().alias("revenue")
     )
     active = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy(CUSTOMER.key)))
     months_since = F.expr("12 * (year(month) - year(cohort_month)) + month(month) - month(cohort_month)")

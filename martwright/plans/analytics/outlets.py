@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.measures import add_up_measures, difference, measure_sales, total
+from martwright.functions.measures import add_up_measures, difference, measure_sales, sales_revenue, total
 from martwright.functions.statistics import SKETCH_BITS
 from martwright.operators.joins import with_group_totals
 from martwright.operators.ordering import rank_rows
@@ -63,7 +63,7 @@ def store_monthly_trend(star: Star) -> DataFrame:
     """Each store's revenue per month with its change, its year-to-date total and its rank among that month's stores."""
     sales = star.describe_sales(star.linked_sales(checked_later=[DATE]), DATE, "year", "month")
     months = sales.groupBy(STORE.key, "year", "month").agg(
-        total("sale_total_price").alias("revenue"), F.count("*").alias("orders_count")
+        sales_revenue().alias("revenue"), F.count("*").alias("orders_count")
     )
     # A month holds every store, too many for one window. So all months are ranked in one run, one after the other,
     # and each is then shifted to start at 1.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.measures import total
+from martwright.functions.measures import sales_revenue, total
 from martwright.operators.baskets import frequent_pairs
 from martwright.operators.ordering import POSITION, running_total, with_previous
 from martwright.operators.pagerank import page_rank
@@ -25,7 +25,7 @@ def best_sellers_per_category(star: Star, count: int = 10) -> DataFrame:
     """
     sales = star.describe_sales(star.linked_sales(checked_later=[PRODUCT, DATE]), DATE, "year")
     yearly = sales.groupBy("year", PRODUCT.key).agg(
-        F.sum("sale_quantity").alias("total_quantity_sold"), total("sale_total_price").alias("total_revenue")
+        F.sum("sale_quantity").alias("total_quantity_sold"), sales_revenue().alias("total_revenue")
     )
     products = star.linked_members(PRODUCT, "product_category", "product_name")
     shelf = Window.partitionBy("year", "product_category").orderBy(
@@ -47,7 +47,7 @@ def seasonality_profile(star: Star) -> DataFrame:
         }
     )
     sales = star.describe_sales(star.fact, PRODUCT, "product_category")
-    daily = sales.groupBy("product_category", DATE.key).agg(total("sale_total_price").alias("revenue"))
+    daily = sales.groupBy("product_category", DATE.key).agg(sales_revenue().alias("revenue"))
     profile = (
         daily.join(slots, DATE.key)
         .groupBy("product_category", "cycle", "slot", "day_count", "all_days")

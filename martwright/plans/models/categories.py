@@ -7,6 +7,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from martwright.functions.measures import sales_revenue
 from martwright.plans.star.stored import Star
 from martwright.runtime import materialize
 from martwright.schema import PRODUCT
@@ -31,7 +32,7 @@ def forecast_revenue(star: Star) -> DataFrame:
     sales = star.describe_sales(star.dated_sales(), PRODUCT, "product_category")
     monthly = materialize(
         sales.groupBy("product_category", F.expr("12 * year(sale_date) + month(sale_date) - 1 AS t")).agg(
-            F.zeroifnull(F.sum("sale_total_price")).cast("double").alias("revenue")
+            F.zeroifnull(sales_revenue()).cast("double").alias("revenue")
         )
     )
 

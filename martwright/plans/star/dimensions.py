@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.text import trim_strings
+from martwright.operators.joins import hot_keys_by_count
 from martwright.operators.ordering import number_rows
 from martwright.plans.star.lookup import MEMBER, KeyIndex, look_up_keys, member_of
 from martwright.runtime import map_concurrently, materialize
@@ -39,7 +41,7 @@ def number_members(
     Keys count on from the last known key in ascending order of the whole tuple, nulls last, so they depend on neither
     the order nor the repetition of the sales.
     """
-    members = sales.select(*dimension.source_columns).distinct().withColumn(MEMBER, member_of(dimension))
+    members = sales.groupBy(*dimension.source_columns).count().withColumn(MEMBER, member_of(dimension))
     if dimension is DATE:
         members = _with_calendar(members.dropna())
     if known:
@@ -47,12 +49,13 @@ def number_members(
     if dimension.parent:
         # A lookup that is not broadcast reads its rows twice.
         members = members if parent.lookup.fits_broadcast else materialize(members)
-        members = look_up_keys(members, [parent], keep=(MEMBER, *dimension.attributes))
+        members = look_up_keys(members, [parent], keep=(MEMBER, "count", *dimension.attributes))
 
     order = [F.asc_nulls_last(name) for name in dimension.identity]
     numbered, size = number_rows(members, order, dimension.key, after=known.last_key if known else 0)
     entries = numbered.select(MEMBER, dimension.key)
-    index = known.extended(entries, size) if known else KeyIndex(dimension, entries, size, last_key=size)
+    hot = partial(hot_keys_by_count, numbered, [MEMBER], "count")
+    index = known.extended(entries, size) if known else KeyIndex(dimension, entries, size, last_key=size, hot=hot)
     return NewMembers(numbered.select(*dimension.schema.names), size, index)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.text import FINGERPRINT_BYTES, fingerprint
-from martwright.operators.joins import Lookup, find_hot_keys, join_lookup, join_salted
+from martwright.operators.joins import HotKeys, Lookup, find_hot_keys, join_lookup, join_salted
 from martwright.runtime import materialize_measured
 from martwright.schema import DATE, Dimension
 
@@ -33,12 +33,16 @@ def member_of(dimension: Dimension) -> Column:
 
 @dataclass(frozen=True)
 class KeyIndex:
-    """A dimension cut down to what a lookup needs: `size` entries of fingerprint and key, and the last key given."""
+    """A dimension cut down to what a lookup needs: `size` entries of fingerprint and key, and the last key given.
+
+    An index that was built from the sales themselves also knows which members are `hot` in them.
+    """
 
     dimension: Dimension
     entries: DataFrame
     size: int
     last_key: int = 0
+    hot: HotKeys | None = None
 
     @classmethod
     def of_stored(cls, dimension: Dimension, stored: DataFrame, parent: KeyIndex | None = None) -> KeyIndex:
@@ -66,17 +70,17 @@ def look_up_keys(sales: DataFrame, indexes: Sequence[KeyIndex], keep: Sequence[s
     """The columns `keep` of every conformed sale plus its key in each index, null where the member is unknown.
 
     Indexes within the broadcast limit are applied during the scan. Each larger one costs a shuffle of the narrowed
-    sales, in which hot members are salted.
+    sales, in which hot members are salted. If an index does not know those, the sales are read once more to find them.
     """
-    members = {f"_{index.dimension.name}": member_of(index.dimension) for index in indexes}
-    lookups = {name: index.lookup.renamed(name, index.dimension.key) for name, index in zip(members, indexes)}
-    large = {name: [members[name]] for name, lookup in lookups.items() if not lookup.fits_broadcast}
-
-    keyed = sales.select(*keep, *(member.alias(name) for name, member in members.items()))
-    for name, lookup in lookups.items():
-        if name not in large:
-            keyed = keyed.join(lookup.side, name, "left").drop(name)
-    if large:
-        for name, salts in find_hot_keys(sales, large).items():
-            keyed = join_salted(keyed, lookups[name].side, [name], salts, "left").drop(name)
+    by_column = {f"_{index.dimension.name}": index for index in indexes}
+    members = {column: member_of(index.dimension) for column, index in by_column.items()}
+    large = {column: index for column, index in by_column.items() if not index.lookup.fits_broadcast}
+    salts = {column: index.hot() for column, index in large.items() if index.hot}
+    if unknown := {column: [members[column]] for column in large if column not in salts}:
+        salts.update(find_hot_keys(sales, unknown))
+
+    keyed = sales.select(*keep, *(member.alias(column) for column, member in members.items()))
+    for column in sorted(by_column, key=lambda column: column in large):
+        lookup = by_column[column].lookup.renamed(column, by_column[column].dimension.key)
+        keyed = join_salted(keyed, lookup.side, [column], salts.get(column, {}), "left").drop(column)
     return keyed

@@ -15,7 +15,6 @@ from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from martwright.operators.frames import listed
@@ -62,14 +61,16 @@ class ServerStore(RecordStore):
         dialect, open_session, batch_size = self.dialect, self.open_session, self.layout.batch_size
 
         def send(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sent = 0
             with open_session() as session:
-                for chunk in chunks:
-                    for batch in batched(chunk.to_pylist(), batch_size):
-                        dialect.put(session, container, list(batch))
-                    yield pa.record_batch({"sent": [chunk.num_rows]})
+                for batch in batched((record for chunk in chunks for record in chunk.to_pylist()), batch_size):
+                    dialect.put(session, container, list(batch))
+                    sent += len(batch)
+            yield pa.record_batch({"sent": [sent]})
 
         outgoing = records.select(*self.layout.schema.names).coalesce(self.connections)
-        return outgoing.mapInArrow(send, "sent bigint").agg(F.zeroifnull(F.sum("sent"))).first()[0]
+        # With no shuffle after it, a task that has finished is never run again, so what callers observe counts once.
+        return sum(task.sent for task in outgoing.mapInArrow(send, "sent bigint").collect())
 
     def read(self, container: str) -> DataFrame:
         dialect = self.dialect

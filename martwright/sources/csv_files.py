@@ -15,7 +15,7 @@ from martwright.sources.file_system import path_depth
 WHOLE_FILE_BYTES = 16 << 20
 # Beyond this a record cannot be held in a row. It comes of a quote that is never closed.
 MAX_RECORD_BYTES = 256 << 20
-PIECE_RECORDS = 10_000
+PIECE_RECORDS = 1000
 
 # A file may be stored in pieces, each in a folder named for its first record number and the file.
 _PIECE_FOLDER = r"/piece=(-?[0-9]+)-([^/]*)/[^/]+$"

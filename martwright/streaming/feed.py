@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable
+from concurrent.futures import Future
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -39,13 +39,16 @@ class Feed:
         """Hand every batch of `result`, a stream derived from `rows`, to `write_batch` together with a load id.
 
         A batch that is replayed after a stop has the same rows and the same load id, so a warehouse applies it once.
+        The id includes Spark's own for the query, which lasts exactly as long as the checkpoint.
         """
-        feed_id = hashlib.sha256(self.checkpoint.rstrip("/").encode()).hexdigest()[:12]
+        query_id: Future[str] = Future()
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return (
-            result.writeStream.foreachBatch(lambda batch, number: write_batch(batch, f"{feed_id}.{number}"))
+        query = (
+            result.writeStream.foreachBatch(lambda batch, number: write_batch(batch, f"{query_id.result()}.{number}"))
             .outputMode(output_mode)
             .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
             .start()
         )
+        query_id.set_result(query.id)
+        return query

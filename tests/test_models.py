@@ -91,9 +91,7 @@ def test_each_of_few_distinct_customers_gets_its_own_cluster(spark, tmp_path, ki
     assert len({(row.spend, row.cluster) for row in customers}) == len({row.cluster for row in customers}) == kinds
 
 
-@pytest.mark.parametrize("folder", ["larger_dir", "sample_dir"])
-def test_repeat_purchases_are_predicted_for_held_out_customers(request, spark, folder):
-    data_dir = request.getfixturevalue(folder)
+def test_repeat_purchases_are_predicted_for_held_out_customers(spark, data_dir, odd_dir):
     truth = run_sql(
         data_dir,
         f"""SELECT customer_key, customer_key % 5 = 0, min(age) < 0, min(age) FILTER (age >= 0) AS idle_days
@@ -102,6 +100,10 @@ def test_repeat_purchases_are_predicted_for_held_out_customers(request, spark, f
     )
     predictions = sorted(rows_of(queries.repeat_purchase_model(spark, data_dir)))
     assert [row[:3] for row in predictions] == [row[:3] for row in truth]
+    assert all(0 <= row[3] <= 1 for row in predictions)
+    if data_dir == odd_dir:
+        # Too few customers are held out there to judge accuracy by.
+        return
 
     _, held_out, again, idle_days = map(np.array, zip(*truth))
     chances, labels = np.array([row[3] for row in predictions])[held_out], again[held_out]

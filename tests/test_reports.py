@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 
 from martwright.errors import ReconciliationError
-from martwright.functions.measures import mean_check
+from martwright.functions.measures import mean_check, sales_revenue
 from martwright.plans.analytics.queries import sales_cube, top_products_per_category
 from martwright.plans.quality.reconciliation import reconcile
 from martwright.plans.reports import queries
@@ -23,6 +23,12 @@ def sale(price: str | None = "1", **others) -> dict:
     return {"sale_total_price": price and Decimal(price), "sale_quantity": 1, **others}
 
 
+def test_revenue_is_exact_beyond_64_bits_of_cents(spark):
+    prices = "CASE id WHEN 0 THEN NULL WHEN 1 THEN -10000.01 ELSE 9999999999.99 END AS sale_total_price"
+    (revenue,) = spark.range(10_000_002).selectExpr(prices).agg(sales_revenue()).first()
+    assert revenue == Decimal("9999999999.99") * 10**7 - Decimal("10000.01")
+
+
 def test_means_round_to_six_decimals_and_then_to_two(spark):
     means = {("2.51", 2): "1.26", ("-2.51", 2): "-1.26", ("49999.60", 10**7): "0.01", ("49994.00", 10**7): "0.00"}
     totals = [(Decimal(revenue), count) for revenue, count in means] + [(None, 0)]

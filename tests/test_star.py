@@ -14,10 +14,11 @@ from martwright.plans.quality.keys import audit_keys
 from martwright.plans.star import sql
 from martwright.plans.star.build import build_star
 from martwright.plans.star.dimensions import build_dimension, conform
+from martwright.plans.star.lookup import KeyIndex, look_up_keys
 from martwright.plans.star.stored import Star
 from martwright.schema import CUSTOMER, DATE, FACT_TABLE, PRODUCT, REJECTED_TABLE, STORE
 from martwright.sources.tables import TableFolder, read_raw_sales
-from tests.comparing import assert_matches_sql, rows_of
+from tests.comparing import assert_matches_sql, largest_share, rows_of
 from tests.tables import ODD_TEXTS, frame, write_tables
 
 
@@ -61,6 +62,17 @@ def test_the_calendar_has_only_days_with_sales(spark):
     assert days == [(1, 2024, 2, 29, 1, "Thursday"), (2, 2024, 12, 29, 4, "Sunday")]
 
 
+@pytest.mark.parametrize("is_stored", [False, True], ids=["just built", "stored"])
+def test_the_sales_of_a_hot_customer_are_looked_up_by_many_tasks(spark_at_scale, tmp_path, is_stored):
+    raw = [{"id": number, "sale_customer_id": number % 2000 if number % 3 else -1} for number in range(30_000)]
+    sales = conform(read_raw_sales(spark_at_scale, write_tables(tmp_path, raw_sales=raw)))
+    customers = build_dimension(sales, CUSTOMER)
+    index = KeyIndex.of_stored(CUSTOMER, customers.rows) if is_stored else customers.index
+    keyed = look_up_keys(sales, [index], keep=["original_id"])
+    assert keyed.where("customer_key = 1").count() == 10_000
+    assert largest_share(keyed) < 0.2
+
+
 def test_a_strict_build_writes_no_fact_and_a_later_build_replaces_what_it_left(spark, odd_dir, tmp_path):
     target = TableFolder(spark, str(tmp_path))
     with pytest.raises(MissingKeysError, match=r"2 of 3 sales lack a key \(date 2\)"):

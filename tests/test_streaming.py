@@ -74,6 +74,15 @@ def test_a_batch_that_was_written_but_not_confirmed_is_still_remembered(spark, w
     assert sorted(sale.id for sale in warehouse.read(DISTINCT_SALES_TABLE, RAW_SCHEMA).collect()) == [1, 2, 3]
 
 
+def test_a_job_that_starts_over_is_not_taken_for_a_replay(spark, warehouse, tmp_path):
+    for name in ("old", "new"):
+        add_file(tmp_path / name, RAW_TABLE, [{"store_name": name}])
+        feed = Feed.of_table(TableFolder(spark, str(tmp_path / name)), RAW_TABLE, str(tmp_path / "progress"))
+        reports.maintain_monthly_report(feed, warehouse).awaitTermination()
+        (tmp_path / "progress").rename(tmp_path / f"{name} progress")
+    assert sorted(sale.store_name for sale in warehouse.read(REJECTED_TABLE).collect()) == ["new", "old"]
+
+
 def test_key_lookup(run_in_fits, spark, warehouse, odd_dir):
     star = Star.in_folder(spark, odd_dir)
     run_in_fits(RAW_TABLE, lambda feed: dimensions.key_sales(feed, star, warehouse), dimensions.KEYED_TABLE)
