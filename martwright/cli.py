@@ -14,7 +14,7 @@ from martwright.catalog import QUERIES
 from martwright.errors import CheckFailedError
 from martwright.locations import ADDRESSES, open_tables, open_target, open_warehouse
 from martwright.plans.incremental.star import append_extract
-from martwright.plans.ingest.deliveries import QUARANTINE_SCHEMA, QUARANTINE_TABLE, load_files, load_records
+from martwright.plans.ingest.deliveries import load_files, salvage_files
 from martwright.plans.publish.job import publish_and_verify
 from martwright.plans.publish.targets import KeyValueTarget
 from martwright.plans.quality.keys import audit_keys, audit_orphans
@@ -25,7 +25,6 @@ from martwright.plans.star.stored import Star
 from martwright.plans.workflow.stages import STAGES, Workflow
 from martwright.runtime import build_session
 from martwright.schema import CSV_RECORDS_TABLE, FACT_TABLE, RAW_TABLE, SCHEMAS, STAR_SCHEMAS
-from martwright.sources.csv_files import read_csv_records
 from martwright.sources.tables import TableFolder, copy_tables
 from martwright.streaming.dimensions import grow_customer_dimension, key_sales
 from martwright.streaming.feed import Feed
@@ -72,10 +71,8 @@ def load(spark: SparkSession, args: Namespace) -> None:
 
 
 def salvage(spark: SparkSession, args: Namespace) -> None:
-    """Append every good record of a folder of CSV files to the raw table and quarantine the rest, once per load id."""
-    warehouse = open_warehouse(spark, args.warehouse)
-    load_records(read_csv_records(spark, args.delivery, args.crlf), warehouse, args.load_id)
-    quarantined = warehouse.read_load(QUARANTINE_TABLE, args.load_id, QUARANTINE_SCHEMA)
+    """Append the good records of CSV files that are not loaded yet, and quarantine the rest, once per load id."""
+    quarantined = salvage_files(args.delivery, open_warehouse(spark, args.warehouse), args.load_id, args.crlf)
     _show(quarantined.groupBy("reason", "bad_column").count().orderBy(F.desc("count")))
 
 

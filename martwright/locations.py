@@ -39,7 +39,8 @@ def open_tables(spark: SparkSession, address: str) -> Tables:
     if scheme in ("json", "orc"):
         return TableFolder(spark, path, scheme)
     if scheme == "warehouse":
-        return Warehouse(spark, path)
+        # A mistyped source must not read as empty, or a job would replace its target with nothing.
+        return Warehouse(spark, path, must_exist=True)
     if scheme == "jdbc":
         return JdbcDatabase.from_settings(spark, address)
     if scheme.startswith("mongodb"):

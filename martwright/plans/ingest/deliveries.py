@@ -49,6 +49,18 @@ def load_files(folder: str, warehouse: Warehouse, crlf: bool = False) -> DataFra
     return refused
 
 
+def salvage_files(folder: str, warehouse: Warehouse, load_id: str, crlf: bool = False) -> DataFrame:
+    """`load_records` for the folder's files that no other load has taken, such as those that `load_files` refused.
+
+    Returns the records that this load put in the quarantine.
+    """
+    names = warehouse.read(RAW_TABLE, LOADED_SCHEMA).select("file_name")
+    own = warehouse.read_load(RAW_TABLE, load_id, LOADED_SCHEMA).select("file_name")
+    taken = Lookup.measured(names.distinct().join(own.distinct(), "file_name", "left_anti"))
+    load_records(_without_files(read_csv_records(warehouse.spark, folder, crlf), taken), warehouse, load_id)
+    return warehouse.read_load(QUARANTINE_TABLE, load_id, QUARANTINE_SCHEMA)
+
+
 def load_records(records: DataFrame, warehouse: Warehouse, load_id: str) -> DataFrame:
     """Append each good record to the raw table and each bad one to the quarantine, once per `load_id`.
 

@@ -92,6 +92,8 @@ class ConnectorTables(Tables):
 
 def copy_tables(source: Tables, target: Tables, names: Iterable[str]) -> dict[str, int]:
     """Replace the named tables of `target` with those of `source`, side by side; the rows written per table."""
+    if source == target:
+        raise ValueError("a table that is copied onto itself would be emptied before it is read")
     return map_concurrently(source.spark, lambda name: target.replace(name, source.read(name)), names)
 
 

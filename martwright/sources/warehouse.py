@@ -40,10 +40,13 @@ class Warehouse(Tables):
     marker of its name, so a write takes effect whole or not at all, and a load id that a table has seen is not applied
     again. No folder is ever changed or deleted, which lets a job read the table that it is writing. A table has one
     writer at a time.
+
+    A table that was never written reads as empty, unless tables `must_exist`.
     """
 
     spark: SparkSession
     root: str
+    must_exist: bool = False
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -51,6 +54,8 @@ class Warehouse(Tables):
         return cls(spark, scratch_folder(spark, "warehouse"))
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
+        if self.must_exist and not self._loads(name):
+            raise FileNotFoundError(f"{self.root} has no table {name}")
         return self._scan(self._current_loads(name), schema)
 
     def has_load(self, name: str, load_id: str) -> bool:

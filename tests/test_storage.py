@@ -13,7 +13,7 @@ from martwright.errors import CountMismatchError
 from martwright.runtime import count_written, materialize_sized, scratch_folder, shared_folder, stage
 from martwright.schema import BIGINT, RAW_TABLE, TEXT, columns
 from martwright.sources.jdbc import JdbcDatabase, embedded_database
-from martwright.sources.tables import ConnectorTables, TableFolder, read_raw_sales
+from martwright.sources.tables import ConnectorTables, TableFolder, copy_tables, read_raw_sales
 from tests.comparing import assert_same_rows, largest_share, rows_of
 from tests.fakes import Stopped, failing_once
 from tests.tables import frame
@@ -43,6 +43,11 @@ def test_odd_values_come_back_unchanged_and_replace_earlier_ones(spark, odd_dir,
     assert_same_rows(rows_of(tables.read(RAW_TABLE)), rows_of(raw))
 
 
+def test_tables_are_not_copied_onto_themselves(spark, tmp_path):
+    with pytest.raises(ValueError, match="onto itself"):
+        copy_tables(TableFolder(spark, str(tmp_path)), TableFolder(spark, str(tmp_path)), [RAW_TABLE])
+
+
 def test_a_connector_is_told_the_table_by_its_own_option(spark, tmp_path):
     tables, name = ConnectorTables(spark, "json", "path", {"compression": "gzip"}), str(tmp_path / "ids")
     tables.replace(name, spark.range(9))

@@ -10,6 +10,7 @@ import pytest
 from martwright.catalog import QUERIES
 from martwright.cli import main
 from martwright.locations import open_tables, open_target
+from martwright.plans.ingest.deliveries import QUARANTINE_TABLE
 from martwright.plans.publish.targets import GraphTarget, KeyValueTarget, WideRowTarget
 from martwright.plans.workflow import stages
 from martwright.schema import FACT_TABLE, RAW_TABLE
@@ -67,11 +68,22 @@ def test_from_files_through_a_database_to_a_lookup(spark, command, tmp_path):
     assert '"store_name":"North"' in printed and '"total_revenue":6.50' in printed
 
 
-def test_the_good_records_of_a_bad_file_are_salvaged(command, warehouse, tmp_path):
+def test_only_refused_files_are_salvaged(command, warehouse, tmp_path, stop_before_commit):
+    (tmp_path / "april.csv").write_text("\n".join([HEADER, *map(as_csv, SALES)]))
     # The cut-off record is made up for the test.
     (tmp_path / "may.csv").write_text("\n".join([HEADER, *map(as_csv, SALES), "7,Ann"]))
+    assert "may.csv" in command("load", tmp_path, warehouse.root)
+    stop_before_commit(QUARANTINE_TABLE)
+    with pytest.raises(Stopped):
+        command("salvage", tmp_path, warehouse.root, "may")
     assert "|field_count|NULL|1|" in command("salvage", tmp_path, warehouse.root, "may").replace(" ", "")
-    assert warehouse.read(RAW_TABLE).count() == len(SALES)
+    assert warehouse.read(RAW_TABLE).count() == 2 * len(SALES)
+
+
+def test_a_mistyped_source_replaces_nothing(command, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no table raw_sales"):
+        command("star", f"warehouse:{tmp_path}/mistyped", tmp_path / "star")
+    assert not (tmp_path / "star").exists()
 
 
 def test_a_failed_check_sets_the_exit_status(command, tmp_path, caplog):
