@@ -5,18 +5,29 @@ Where an operator returns texts or token ids, its query reports checksums of the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.llm.bpe import decode_ids, encode_texts
+from martwright.llm.identifiers import IDENTIFIER_KINDS
+from martwright.llm.katz import KatzModel
+from martwright.llm.near_duplicates import near_duplicate_groups
+from martwright.llm.neighbours import NeighbourIndex
 from martwright.llm.packing import pack_documents
+from martwright.llm.pivot_search import top_inner_products
 from martwright.llm.quality import QUALITY_THRESHOLD, train_quality_model
+from martwright.llm.sanitisation import learn_disclosures, sanitise
 from martwright.llm.sharding import assign_shards
-from martwright.llm.tables import LABEL_FOLDS, is_held_out, read_documents, read_training_labels
+from martwright.llm.tables import LABEL_FOLDS, is_held_out, read_documents, read_embeddings, read_training_labels
+from martwright.llm.toxicity import TOXICITY_THRESHOLD, train_toxicity_model
+from martwright.llm.vectors import is_finite
 from martwright.llm.vocabularies import ID, read_ranks, vocabulary_path
+from martwright.llm.word_ids import encode_corpus
 
 PACKING_VOCABULARY = "byte_bpe_50k.json"
 ENCODING_VOCABULARY = "byte_bpe_50k.tiktoken"
+NGRAM_ORDER = 2
+TEXT_FOLDS = 5
 SHARDS = 40
 # What a stored record takes besides its text.
 RECORD_OVERHEAD_BYTES = 16
@@ -61,6 +72,58 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _predictions(model.score(docs), QUALITY_THRESHOLD)
 
 
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, by a grammar that has not seen the held-out third of the labels."""
+    docs = read_documents(spark, sf_dir)
+    model = train_toxicity_model(docs, read_training_labels(spark, sf_dir, "toxic"))
+    return _predictions(model.score(docs), TOXICITY_THRESHOLD)
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's identifiers by kind, a checksum of their places, and the places of all that is sanitised."""
+    docs = read_documents(spark, sf_dir).select("doc_id", "text")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def spelt(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return sanitise(docs, learn_disclosures(docs)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in IDENTIFIER_KINDS),
+        F.sha2(spelt(of_kinds(*IDENTIFIER_KINDS)), 256).alias("base_sha256"),
+        spelt(F.col("spans")).alias("spans"),
+    )
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The log10 probability of each document under a backoff model of four fifths of them, beside a one-word base."""
+    held_out = is_held_out(TEXT_FOLDS)
+    vocabulary, corpus = encode_corpus(read_documents(spark, sf_dir), training=~held_out)
+    scores = KatzModel.train(vocabulary, corpus, NGRAM_ORDER).score(corpus)
+    train_tokens = F.lit(vocabulary.counts.tokens).cast("bigint").alias("train_tokens")
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to, and whether it is the one that is kept."""
+    return near_duplicate_groups(read_documents(spark, sf_dir))
+
+
+def best_inner_products(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every twentieth embedding, exactly the 20 others with the greatest inner product in whole 64ths."""
+    finite = read_embeddings(spark, sf_dir).where(is_finite("embedding"))
+    whole = finite.withColumn("embedding", F.transform("embedding", lambda x: F.floor(64 * x.cast("double"))))
+    return top_inner_products(whole.where("vec_id % 20 = 0"), whole, k=20)
+
+
+def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every hundredth embedding, the 10 nearest others that an index of all embeddings finds."""
+    embeddings = read_embeddings(spark, sf_dir)
+    return NeighbourIndex.build(embeddings).search(embeddings.where("vec_id % 100 = 0"), k=10)
+
+
 def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int")
     return scored.select("doc_id", is_held_out(LABEL_FOLDS).alias("held_out"), "score", predicted.alias("predicted"))

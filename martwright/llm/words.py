@@ -26,6 +26,7 @@ class Words:
     """Word n is `data[starts[n]:ends[n]]`, and text t has the words from `bounds[t]` up to `bounds[t + 1]`."""
 
     data: np.ndarray
+    text_bounds: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     bounds: np.ndarray
@@ -40,10 +41,16 @@ class Words:
         """The text that each word lies in."""
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
+    def code_points(self, places: np.ndarray, owners: np.ndarray) -> np.ndarray:
+        """Places in `data` as the number of code points before them in the texts that they belong to."""
+        continuations = np.flatnonzero(self.data >> 6 == 2)
+        origins = self.text_bounds[owners]
+        return places - origins - (np.searchsorted(continuations, places) - np.searchsorted(continuations, origins))
+
     def hashes(self) -> np.ndarray:
         """64 bits for each word that depend on all its bytes and on nothing else."""
         padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
-        eight_bytes_from = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
+        eight_bytes_from = np.ndarray(len(self.data) + 1, "<u8", padded, strides=(1,))
         lengths = self.ends - self.starts
         hashes = mix(mix(lengths.astype(np.uint64)) ^ eight_bytes_from[self.starts] & _FIRST_BYTES[lengths.clip(0, 8)])
         for done in range(8, _LONG_WORD_BYTES, 8):
@@ -77,6 +84,12 @@ def lexical_words(texts: pa.Array, signs: bool = False) -> Words:
     return _runs(data, bounds, classes if signs else classes == LETTER)
 
 
+def cell_hashes(cells: pa.Array) -> np.ndarray:
+    """The hash of each whole string, as if it were one word."""
+    data, bounds = cell_bytes(cells)
+    return Words(data, bounds, bounds[:-1], bounds[1:], np.arange(len(bounds))).hashes()
+
+
 def byte_classes(data: np.ndarray) -> np.ndarray:
     """For each byte of UTF-8, whether its character is a `SPACE`, a `LETTER` or digit, or another `SIGN`."""
     classes = np.frombuffer(bytearray(data).translate(_ASCII_CLASSES), np.uint8)
@@ -88,10 +101,19 @@ def byte_classes(data: np.ndarray) -> np.ndarray:
     return classes
 
 
-def text_frequencies(owners: np.ndarray, codes: np.ndarray, size: int) -> np.ndarray:
-    """For each code below `size`, the number of distinct owners that it comes with."""
-    pairs = np.sort(owners << 32 | codes)
-    return np.bincount(pairs[np.diff(pairs, prepend=-1) != 0] & 0xFFFFFFFF, minlength=size)
+def stems(words: pa.Array, letters: int) -> pa.Array:
+    """The first `letters` of each word followed by `*`, which no word holds; null for shorter words."""
+    cut = pc.utf8_replace_slice(words, letters, 2**31 - 1, "*")
+    return pc.if_else(pc.greater_equal(pc.utf8_length(words), letters), cut, None)
+
+
+def text_frequencies(owners: np.ndarray, codes: np.ndarray, terms: pa.Array) -> pa.RecordBatch:
+    """Each `term` that some word stands for, by `terms[code]` unless that is null, and the `texts` that hold it."""
+    distinct = terms.dictionary_encode()
+    size = len(distinct.dictionary)
+    pairs = np.sort(owners << 32 | distinct.indices.fill_null(size).to_numpy()[codes])
+    texts = np.bincount(pairs[np.diff(pairs, prepend=-1) != 0] & 0xFFFFFFFF, minlength=size)[:size]
+    return pa.record_batch({"term": distinct.dictionary, "texts": texts}).filter(texts > 0)
 
 
 def _runs(data: np.ndarray, bounds: np.ndarray, classes: np.ndarray) -> Words:
@@ -101,4 +123,4 @@ def _runs(data: np.ndarray, bounds: np.ndarray, classes: np.ndarray) -> Words:
     edges = np.flatnonzero(is_edge)
     visible = np.flatnonzero(classes[edges[:-1]])
     starts = edges[visible]
-    return Words(data, starts, edges[visible + 1], np.searchsorted(starts, bounds))
+    return Words(data, bounds, starts, edges[visible + 1], np.searchsorted(starts, bounds))
