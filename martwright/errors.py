@@ -24,3 +24,7 @@ class CountMismatchError(CheckFailedError):
 
 class ReconciliationError(CheckFailedError):
     """A report's sales or revenue differ from the mart's."""
+
+
+class UnfinishedWriteError(CheckFailedError):
+    """Tables that belong together are being replaced, or the job that was replacing them stopped halfway."""

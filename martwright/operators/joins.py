@@ -7,6 +7,7 @@ that size both sides are shuffled and the rows of hot keys are salted.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -27,7 +28,6 @@ HotKeys = Callable[[], Salts]
 
 _SALT = "_salt"
 _CELL_BYTES = 8
-_MAX_HOT_KEYS = 1000
 _PROBED_SHARE = 0.01
 # Salted pieces fall into partitions at random, so they must be small for the partitions to come out even.
 _PIECES_PER_PARTITION = 32
@@ -97,22 +97,17 @@ def spark_would_broadcast(table: DataFrame) -> bool:
 def find_hot_keys(rows: DataFrame, keys: Mapping[str, Sequence[Column | str]]) -> dict[str, Salts]:
     """For each named key, salts for the values that would fill half a shuffle partition or more on their own.
 
-    One pass counts the values in a share of the rows, and a value gets salts in proportion to its count. The answer
-    only steers how `join_salted` spreads rows over tasks, so no result depends on it.
+    One pass counts the values in a share of the rows, and a value gets salts in proportion to its count. No key can
+    have more than two such values per partition. The answer only steers how `join_salted` spreads rows over tasks, so
+    no result depends on it.
     """
     hashes = rows.sample(_PROBED_SHARE, seed=0).select(*(F.xxhash64(*key).alias(name) for name, key in keys.items()))
-    counts = hashes.unpivot([], None, "name", "hash").groupingSets([["name"], ["name", "hash"]], "name", "hash").count()
-    commonest = counts.orderBy(F.desc("count")).limit(len(keys) + _MAX_HOT_KEYS).collect()
-    probed = max((count for _, _, count in commonest), default=0)
-    spark, values = rows.sparkSession, [row for row in commonest if row.hash is not None]
-    return {name: _salts(spark, [row[1:] for row in values if row.name == name], probed) for name in keys}
+    return _salts(hashes.unpivot([], None, "name", "hash").groupBy("name", "hash").count(), list(keys))
 
 
 def hot_keys_by_count(counts: DataFrame, on: Sequence[str], count: str) -> Salts:
     """`find_hot_keys` without the pass over the rows, from `counts` that already have one row per value."""
-    (whole,) = counts.agg(F.sum(count)).first()
-    commonest = counts.select(F.xxhash64(*on), count).orderBy(F.desc(count)).limit(_MAX_HOT_KEYS).collect()
-    return _salts(counts.sparkSession, commonest, whole)
+    return _salts(counts.select(F.lit("key"), F.xxhash64(*on), count).toDF("name", "hash", "count"), ["key"])["key"]
 
 
 def join_salted(rows: DataFrame, lookup: DataFrame, on: Sequence[str], salts: Salts, how: str = "inner") -> DataFrame:
@@ -124,11 +119,14 @@ def join_salted(rows: DataFrame, lookup: DataFrame, on: Sequence[str], salts: Sa
     if not salts:
         return rows.join(lookup, list(on), how)
     hashed = f"xxhash64({', '.join(map(quoted, on))})"
-    is_hot = F.expr(f"{hashed} IN ({', '.join(map(str, salts))})")
-    pieces = F.expr(f"map({', '.join(f'{value}, {count}' for value, count in salts.items())})[{hashed}]")
+    values_by_pieces = defaultdict(list)
+    for value, count in salts.items():
+        values_by_pieces[count].append(str(value))
+    cases = (f"WHEN {hashed} IN ({', '.join(values)}) THEN {count}" for count, values in values_by_pieces.items())
+    pieces = F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
     salt = F.pmod(F.hash(F.spark_partition_id(), *map(quoted, rows.columns)), pieces)
-    salted = rows.withColumn(_SALT, F.when(is_hot, salt).otherwise(0))
-    repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, pieces - 1).otherwise(0))))
+    salted = rows.withColumn(_SALT, F.when(pieces > 1, salt).otherwise(0))
+    repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted.join(repeated, [*on, _SALT], how).drop(_SALT)
 
 
@@ -141,11 +139,17 @@ def with_group_totals(rows: DataFrame, by: Sequence[str], **totals: Column) -> D
     return join_lookup(rows, Lookup.measured(groups), by, "left")
 
 
-def _salts(spark: SparkSession, counts: Sequence[tuple[int, int]], whole: int) -> Salts:
-    """Salts from pairs of hash and count, out of `whole` rows."""
-    partitions = shuffle_partitions(spark)
-    filled = {hashed: partitions * count / whole for hashed, count in counts}
-    return {hashed: math.ceil(share * _PIECES_PER_PARTITION) for hashed, share in filled.items() if share >= 0.5}
+def _salts(counts: DataFrame, names: Sequence[str]) -> dict[str, Salts]:
+    """Salts from the `count` of each `hash` under each `name`, all counted over the same rows.
+
+    They are powers of two, so that a join needs only a few sets of values to tell a row's number of salts.
+    """
+    counts, seen = materialize_measured(counts, total=F.zeroifnull(F.sum("count")))
+    per_partition = seen["total"] / len(names) / shuffle_partitions(counts.sparkSession)
+    salts: dict[str, dict[int, int]] = {name: {} for name in names}
+    for name, hashed, count in counts.where(F.col("count") >= per_partition / 2).collect():
+        salts[name][hashed] = 2 ** math.ceil(math.log2(count / per_partition * _PIECES_PER_PARTITION))
+    return salts
 
 
 def _broadcast_threshold(spark: SparkSession) -> int:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.measures import add_up_measures, difference, measure_sales, sales_revenue, total
 from martwright.functions.statistics import SKETCH_BITS
-from martwright.operators.joins import with_group_totals
+from martwright.operators.joins import spark_would_broadcast, with_group_totals
 from martwright.operators.ordering import rank_rows
 from martwright.plans.reports.figures import BY_REVENUE, Ranking, trade_figures
 from martwright.plans.star.stored import Star
@@ -85,11 +85,14 @@ def estimate_active_customers(star: Star) -> DataFrame:
     """About how many distinct customers bought in each store country per month, per year and overall.
 
     Sales are sketched once, by month. The longer periods merge those sketches, so a customer counts once in each.
+    If the stores are too many to broadcast, the sketches are made per store and get their country afterwards.
     """
-    sales = star.describe_sales(star.describe_sales(star.fact, DATE, "year", "month"), STORE, "store_country")
-    months = sales.groupBy("store_country", "year", "month").agg(
-        F.count("*").alias("sales"), F.hll_sketch_agg(CUSTOMER.key, SKETCH_BITS).alias("customers")
-    )
+    sales, countries = star.describe_sales(star.fact, DATE, "year", "month"), star.dimension(STORE, "store_country")
+    sketches = [F.count("*").alias("sales"), F.hll_sketch_agg(CUSTOMER.key, SKETCH_BITS).alias("customers")]
+    if spark_would_broadcast(countries):
+        months = sales.join(countries, STORE.key).groupBy("store_country", "year", "month").agg(*sketches)
+    else:
+        months = sales.groupBy(STORE.key, "year", "month").agg(*sketches).join(countries, STORE.key)
     spans = [["store_country", "year", "month"], ["store_country", "year"], ["store_country"]]
     periods = months.groupingSets(spans, *spans[0]).agg(
         F.expr("CASE grouping_id() WHEN 0 THEN 'month' WHEN 1 THEN 'year' ELSE 'all' END AS period"),

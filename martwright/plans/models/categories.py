@@ -7,7 +7,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.measures import sales_revenue
+from martwright.functions.measures import sales_revenue, total
 from martwright.plans.star.stored import Star
 from martwright.runtime import materialize
 from martwright.schema import PRODUCT
@@ -29,12 +29,10 @@ def forecast_revenue(star: Star) -> DataFrame:
     All categories are fitted on the same months, those in which anything was sold. A month in which a category sold
     nothing counts as 0 and adds nothing to the sums, so it needs no row.
     """
-    sales = star.describe_sales(star.dated_sales(), PRODUCT, "product_category")
-    monthly = materialize(
-        sales.groupBy("product_category", F.expr("12 * year(sale_date) + month(sale_date) - 1 AS t")).agg(
-            F.zeroifnull(sales_revenue()).cast("double").alias("revenue")
-        )
-    )
+    month = F.expr("12 * year(sale_date) + month(sale_date) - 1 AS t")
+    by_product = star.dated_sales().groupBy(PRODUCT.key, month).agg(sales_revenue().alias("revenue"))
+    by_category = star.describe(by_product, PRODUCT, "product_category").groupBy("product_category", "t")
+    monthly = materialize(by_category.agg(F.zeroifnull(total("revenue")).cast("double").alias("revenue")))
 
     # One row per observed month; the calendar bounds these windows.
     same_season, all_months = Window.partitionBy("season"), Window.partitionBy()

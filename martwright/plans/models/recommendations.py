@@ -33,7 +33,7 @@ _STRETCH = 1000
 
 def purchase_history(star: Star, held_out_days: int = 0) -> DataFrame:
     """The distinct pairs of customer and product bought at least `held_out_days` before the last purchase of all."""
-    purchases = star.describe_sales(star.dated_sales().where("sale_quantity > 0"), PRODUCT)
+    purchases = star.stored(star.dated_sales().where("sale_quantity > 0"), PRODUCT)
     pairs = purchases.groupBy(CUSTOMER.key, PRODUCT.key).agg(
         F.min(F.unix_date("sale_date")).alias("first_day"), F.max(F.unix_date("sale_date")).alias("last_day")
     )

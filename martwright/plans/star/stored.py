@@ -11,17 +11,19 @@ from martwright.operators.joins import Salts, find_hot_keys, join_stored
 from martwright.operators.key_sets import KeySet, measure_keys
 from martwright.plans.star.dimensions import index_dimensions
 from martwright.plans.star.lookup import KeyIndex
-from martwright.schema import DATE, DIMENSIONS, FACT_DIMENSIONS, FACT_TABLE, PRODUCT, SUPPLIER, Dimension
+from martwright.schema import DATE, DIMENSIONS, FACT_DIMENSIONS, FACT_TABLE, PRODUCT, STAR_SCHEMAS, SUPPLIER, Dimension
 from martwright.sources.tables import TableFolder, Tables
 
 
 class Star:
     """The fact and its dimensions, each opened on first use.
 
-    A dimension's own key must be unique and never null. No foreign key is taken on trust.
+    A dimension's own key must be unique and never null. No foreign key is taken on trust. Opening a star that is
+    half written raises `UnfinishedWriteError`, since its fact would point at renumbered members.
     """
 
     def __init__(self, tables: Tables) -> None:
+        tables.require_whole(STAR_SCHEMAS)
         self.spark = tables.spark
         self._tables = tables
         self._opened: dict[str, DataFrame] = {}
@@ -58,6 +60,10 @@ class Star:
         keys = self._linked_product_keys if dimension is PRODUCT else self._stored_keys[dimension]
         return keys.keep(rows, partial(self._hot_keys, dimension))
 
+    def stored(self, rows: DataFrame, dimension: Dimension) -> DataFrame:
+        """The rows whose key the dimension has, whether or not that member's own parent exists."""
+        return self._stored_keys[dimension].keep(rows, partial(self._hot_keys, dimension))
+
     def linked_sales(self, checked_later: Sequence[Dimension] = ()) -> DataFrame:
         """The fact rows that reports count: those `known` in every dimension but the ones the caller checks itself."""
         sales = self.fact

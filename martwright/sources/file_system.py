@@ -1,31 +1,76 @@
-"""Empty marker files and path arithmetic on any file system that Spark can write to."""
+"""Marker files, listings and path arithmetic on any file system that Spark can write to."""
 
 from __future__ import annotations
 
+import re
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 def set_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file and the folders above it."""
-    location, file_system = _resolve(spark, path)
+    location, file_system = resolve(spark, path)
     file_system.create(location).close()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    location, file_system = resolve(spark, path)
+    return file_system.exists(location)
+
+
+def bytes_under(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files in a folder."""
+    location, file_system = resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def list_markers(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder, sorted; none if it does not exist."""
-    location, file_system = _resolve(spark, folder)
+    location, file_system = resolve(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    return sorted(path.rpartition("/")[2] for path in _paths(spark, file_system.listStatus(location)))
+
+
+def list_files(spark: SparkSession, path: str) -> tuple[str, list[str]]:
+    """A folder's full address and the paths within it of all that has nothing below it, hidden or not.
+
+    For a single file, that is the folder above it and its name.
+    """
+    location, file_system = resolve(spark, path)
+    status = file_system.getFileStatus(location)
+    if status.isFile():
+        return status.getPath().getParent().toString(), [location.getName()]
+    folder, found = status.getPath().toString().rstrip("/"), []
+    pattern = f"{literal_glob(folder)}/*"
+    while level := _paths(spark, file_system.globStatus(resolve(spark, pattern)[0])):
+        found += [entry[len(folder) + 1 :] for entry in level]
+        pattern += "/*"
+    return folder, sorted(set(found) - {entry.rpartition("/")[0] for entry in found})
+
+
+def literal_glob(path: str) -> str:
+    """The pattern that matches just this path. Spark's readers take every path as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 def path_depth(spark: SparkSession, path: str) -> int:
     """How many names lead to the path from the root of its file system."""
-    location, file_system = _resolve(spark, path)
+    location, file_system = resolve(spark, path)
     return file_system.makeQualified(location).depth()
 
 
-def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's objects for a path and for its file system."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location, location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+
+def _paths(spark: SparkSession, statuses: JavaObject) -> list[str]:
+    """The paths of a listing, fetched from the JVM as one string rather than one by one."""
+    java, apache, size = spark._jvm.java, spark._jvm.org.apache, len(statuses)
+    paths = spark.sparkContext._gateway.new_array(java.lang.Object, size)
+    java.lang.System.arraycopy(apache.hadoop.fs.FileUtil.stat2Paths(statuses), 0, paths, 0, size)
+    return apache.commons.lang3.StringUtils.joinWith("\0", paths).split("\0") if size else []

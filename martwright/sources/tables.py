@@ -9,12 +9,20 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from martwright.operators.frames import cast_to
+from martwright.errors import UnfinishedWriteError
+from martwright.operators.frames import cast_to, listed
 from martwright.runtime import count_written, map_concurrently, scratch_folder
-from martwright.schema import RAW_TABLE, SCHEMAS
+from martwright.schema import RAW_TABLE, SCHEMAS, TEXT, columns
+from martwright.sources.file_system import exists
 
 Options = Mapping[str, str]
 
+# The tables that a job has begun to replace together and not finished.
+UNFINISHED_TABLE = "unfinished_writes"
+_UNFINISHED_SCHEMA = columns(table_name=TEXT)
+# A file stream passes over files that are older than this, by default a week, when measured from the newest one seen.
+_ANY_FILE_AGE = "1000000d"
+
 
 class Tables(ABC):
     """Named tables in one place."""
@@ -32,6 +40,27 @@ class Tables(ABC):
     def replace(self, name: str, rows: DataFrame, options: Options | None = None) -> int:
         """Make `rows` the table's whole content and return their number. `options` go to Spark's writer."""
 
+    def has(self, name: str) -> bool:
+        """Whether there may be such a table. A store that reads a missing table as empty need not know."""
+        return True
+
+    def replace_together(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:
+        """`replace` tables that only make sense together, side by side. After a stop, `require_whole` refuses them."""
+        others = self._unfinished() - set(tables)
+        self.replace(UNFINISHED_TABLE, listed(self.spark, "table_name", sorted({*others, *tables})))
+        written = map_concurrently(self.spark, lambda name: self.replace(name, tables[name]), tables)
+        self.replace(UNFINISHED_TABLE, listed(self.spark, "table_name", sorted(others)))
+        return written
+
+    def require_whole(self, names: Iterable[str]) -> None:
+        """Raise `UnfinishedWriteError` if any of these tables is part of a write that has begun and not finished."""
+        if unfinished := self._unfinished().intersection(names):
+            raise UnfinishedWriteError(f"the job that writes {', '.join(sorted(unfinished))} has not finished")
+
+    def _unfinished(self) -> set[str]:
+        rows = self.read(UNFINISHED_TABLE, _UNFINISHED_SCHEMA).collect() if self.has(UNFINISHED_TABLE) else []
+        return {name for (name,) in rows}
+
 
 @dataclass(frozen=True)
 class TableFolder(Tables):
@@ -52,11 +81,15 @@ class TableFolder(Tables):
     def _read(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.load(self.path(name), self.file_format, schema)
 
+    def has(self, name: str) -> bool:
+        return exists(self.spark, self.path(name))
+
     def read_stream(self, name: str, options: Options | None = None) -> DataFrame:
-        """The table's files as a stream, including those that are added while it runs."""
+        """The table's files as a stream, including those that are added while it runs, whatever date they bear."""
         # As a one-choice glob the path may be a single file as well as a folder.
         pattern = f"{self.root}/{{{name}.{self.file_format}}}"
-        return self.spark.readStream.load(pattern, self.file_format, SCHEMAS[name], **(options or {}))
+        settings = {"maxFileAge": _ANY_FILE_AGE, **(options or {})}
+        return self.spark.readStream.load(pattern, self.file_format, SCHEMAS[name], **settings)
 
     def replace(self, name: str, rows: DataFrame, options: Options | None = None) -> int:
         path, settings = self.path(name), options or {}
@@ -94,7 +127,8 @@ def copy_tables(source: Tables, target: Tables, names: Iterable[str]) -> dict[st
     """Replace the named tables of `target` with those of `source`, side by side; the rows written per table."""
     if source == target:
         raise ValueError("a table that is copied onto itself would be emptied before it is read")
-    return map_concurrently(source.spark, lambda name: target.replace(name, source.read(name)), names)
+    source.require_whole(names := list(names))
+    return target.replace_together(map_concurrently(source.spark, source.read, names))
 
 
 def read_raw_sales(spark: SparkSession, folder: str) -> DataFrame:

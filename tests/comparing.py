@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import io
 import math
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.schema import SCHEMAS
@@ -53,6 +54,26 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, once the block has ended, holds the plan of every query that ran in it."""
+
+    def executions() -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        store = spark._jsparkSession.sharedState().statusStore()
+        latest = store.executionsList().takeRight(100)
+        return [latest.apply(place) for place in range(latest.size())]
+
+    plans, before = [], max((execution.executionId() for execution in executions()), default=-1)
+    yield plans
+    plans += [execution.physicalPlanDescription() for execution in executions() if execution.executionId() > before]
+
+
+def shuffled_columns(plans: list[str]) -> set[str]:
+    """The names of the columns that go into any shuffle of the formatted plans."""
+    return set(re.findall(r"(\w+)#", "".join(re.findall(r"\) Exchange\nInput (.*)", "".join(plans)))))
+
+
 def largest_share(frame: DataFrame) -> float:
     """The share of the rows that the fullest partition holds."""
     sizes = [size for _, size in frame.groupBy(F.spark_partition_id()).count().collect()]

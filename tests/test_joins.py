@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.operators.joins import BROADCAST_BYTES_SETTING, Lookup, join_lookup, with_group_totals
+from martwright.operators.joins import BROADCAST_BYTES_SETTING, Lookup, find_hot_keys, join_lookup, with_group_totals
 from martwright.operators.key_sets import measure_keys
 from tests.comparing import assert_same_rows, largest_share, plan_of, rows_of
 from tests.tables import frame
@@ -36,6 +36,13 @@ def test_a_hot_key_is_split_over_tasks(spark_at_scale, columns, partitions):
     assert largest_share(join_lookup(rows, Lookup.measured(names(spark_at_scale)), ["key"], "left")) < 0.2
 
 
+def test_the_hot_values_of_one_key_do_not_crowd_out_those_of_another(spark, monkeypatch):
+    monkeypatch.setattr("martwright.operators.joins.shuffle_partitions", lambda _: 20_000)
+    sales = spark.range(6_000_000).selectExpr("id % 1064 AS day", "if(id % 100 = 0, id % 2000, id) AS product")
+    salts = find_hot_keys(sales, {"day": ["day"], "product": ["product"]})
+    assert (len(salts["day"]), len(salts["product"])) == (1064, 20)
+
+
 def test_long_text_counts_against_the_broadcast_limit(spark):
     session = spark.newSession()
     session.conf.set(BROADCAST_BYTES_SETTING, "100000")
