@@ -10,7 +10,7 @@ from martwright.plans.publish.targets import GraphTarget, KeyValueTarget, TableT
 from martwright.sinks.files import FileStore
 from martwright.sinks.servers import SERVER_SCHEMES, ServerStore
 from martwright.sinks.store import ENTRIES, NODES, WIDE_ROWS
-from martwright.sources.jdbc import JdbcDatabase
+from martwright.sources.jdbc import SETTINGS_PREFIX, JdbcDatabase
 from martwright.sources.tables import ConnectorTables, Options, TableFolder, Tables
 from martwright.sources.warehouse import Warehouse
 
@@ -19,7 +19,8 @@ addresses of tables:
   PATH                  a folder with NAME.parquet for each table
   json:PATH, orc:PATH   the same in another file format
   warehouse:PATH        Parquet tables that take appends and upserts
-  jdbc:...              a database; further options come from spark.martwright.jdbc.*
+  database:NAME         the database of the settings spark.martwright.jdbc.NAME.url, .user, .password and so on
+  jdbc:...              a database by its URL, with the settings that name this URL, if any
   mongodb://HOST/DB     collections, through the MongoDB connector for Spark
 
 addresses of targets, besides those of tables:
@@ -42,7 +43,11 @@ def open_tables(spark: SparkSession, address: str) -> Tables:
         # A mistyped source must not read as empty, or a job would replace its target with nothing.
         return Warehouse(spark, path, must_exist=True)
     if scheme == "jdbc":
-        return JdbcDatabase.from_settings(spark, address)
+        return JdbcDatabase.at(spark, address)
+    if scheme == "database":
+        if database := JdbcDatabase.from_settings(spark, path):
+            return database
+        raise ValueError(f"{SETTINGS_PREFIX}{path}.url is not set")
     if scheme.startswith("mongodb"):
         connection = {"connection.uri": address, "database": urlsplit(address).path.strip("/")}
         return ConnectorTables(spark, "mongodb", "collection", connection)

@@ -5,11 +5,13 @@ from __future__ import annotations
 import logging
 import math
 import uuid
+from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
@@ -17,6 +19,7 @@ from pyspark.sql.types import IntegralType, StructType
 from martwright.errors import CountMismatchError
 from martwright.operators.frames import cast_to
 from martwright.runtime import is_local
+from martwright.sources.jdbc_splits import balanced_conditions
 from martwright.sources.tables import Options, Tables
 
 log = logging.getLogger(__name__)
@@ -35,33 +38,61 @@ _DERBY_DROPPED = "08006"
 class JdbcDatabase(Tables):
     """A database reached over JDBC.
 
-    `connection` takes any of Spark's JDBC options, such as `user` and `password`. `connections` is the most tasks that
-    read or write one table at a time.
+    `connection` takes any of Spark's JDBC options, such as `user`, `password` and `driver`, and serves every read,
+    write and count. `connections` is the most tasks that read or write one table at a time. Reads are split by the
+    `split_columns` that a table has, and then by its other integer columns.
     """
 
     spark: SparkSession
     url: str = field(repr=False)
     connection: Options = field(default_factory=dict, repr=False)
     connections: int = 8
+    split_columns: tuple[str, ...] = ()
 
     @classmethod
-    def from_settings(cls, spark: SparkSession, url: str | None = None) -> JdbcDatabase | None:
-        """The database that the session's `spark.martwright.jdbc.*` settings describe; None without a URL."""
-        settings = {
-            name.removeprefix(SETTINGS_PREFIX): value
-            for name, value in spark.conf.getAll.items()
-            if name.startswith(SETTINGS_PREFIX)
-        }
-        configured_url = settings.pop("url", None)
-        connections = int(settings.pop("numPartitions", cls.connections))
-        return cls(spark, url or configured_url, settings, connections) if url or configured_url else None
+    def from_settings(cls, spark: SparkSession, name: str = "") -> JdbcDatabase | None:
+        """The database of `spark.martwright.jdbc.NAME.*`, or of the settings without a name; None without a URL."""
+        return cls._configured(spark).get(name)
+
+    @classmethod
+    def at(cls, spark: SparkSession, url: str) -> JdbcDatabase:
+        """The database at `url`, with only those settings that name this very URL, so no login goes to another."""
+        return next((known for known in cls._configured(spark).values() if known.url == url), cls(spark, url))
+
+    @classmethod
+    def _configured(cls, spark: SparkSession) -> dict[str, JdbcDatabase]:
+        settings = spark.conf.getAll
+        by_name: dict[str, dict[str, str]] = defaultdict(dict)
+        for key in sorted(key.removeprefix(SETTINGS_PREFIX) for key in settings if key.startswith(SETTINGS_PREFIX)):
+            name, _, option = key.partition(".")
+            is_named = f"{SETTINGS_PREFIX}{name}.url" in settings
+            by_name[name if is_named else ""][option if is_named else key] = settings[SETTINGS_PREFIX + key]
+
+        def described(options: dict[str, str]) -> JdbcDatabase:
+            url, connections = options.pop("url"), int(options.pop("numPartitions", cls.connections))
+            split_columns = tuple(options.pop("splitColumns", "").replace(",", " ").split())
+            return cls(spark, url, options, connections, split_columns)
+
+        return {name: described(options) for name, options in by_name.items() if "url" in options}
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
-        """Read in ranges of the first integer column; the first range also takes the rows where it is null."""
-        settings = {"fetchsize": _ROWS_PER_REQUEST, **self.connection, "url": self.url, "dbtable": name}
-        column = next((column.name for column in schema if isinstance(column.dataType, IntegralType)), None)
-        ranges = self._ranges(name, column) if column else {}
-        return cast_to(self.spark.read.load(format="jdbc", **settings, **ranges), schema)
+        """Read over as many connections as the table's size warrants, each with about the same number of rows."""
+        settings = {"fetchsize": str(_ROWS_PER_REQUEST), **self.connection}
+        integers = [column.name for column in schema if isinstance(column.dataType, IntegralType)]
+        quote = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier
+        splitting = [quote(column) for column in sorted(integers, key=lambda column: column not in self.split_columns)]
+        size = self.count(name)
+        parts = min(self.connections, math.ceil(size / _ROWS_PER_CONNECTION))
+        conditions = balanced_conditions(self._ask, name, splitting, size, parts) if parts > 1 else None
+        return cast_to(self.spark.read.jdbc(self.url, name, predicates=conditions, properties=settings), schema)
+
+    def has(self, name: str) -> bool:
+        """Whether the table can be queried. A database that cannot be reached fails the next request instead."""
+        try:
+            self.spark.read.jdbc(self.url, name, properties=dict(self.connection))
+        except (Py4JJavaError, PySparkException):
+            return False
+        return True
 
     def replace(self, name: str, rows: DataFrame, options: Options | None = None) -> int:
         """Recreate the table from `rows`, which are read twice, and make sure that it holds each of them once.
@@ -82,23 +113,12 @@ class JdbcDatabase(Tables):
 
     def count(self, name: str) -> int:
         """A table's rows as the database counts them."""
-        return self._ask(f"SELECT COUNT(*) AS stored_rows FROM {name}")[0]
-
-    def _ranges(self, name: str, column: str) -> dict[str, str | int]:
-        """The reader's options for splitting a table over as many connections as its size warrants."""
-        quoted = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(column)
-        size, low, high = self._ask(
-            f"SELECT COUNT(*) AS stored_rows, MIN({quoted}) AS low_value, MAX({quoted}) AS high_value FROM {name}"
-        )
-        if low is None:
-            return {}
-        partitions = min(self.connections, math.ceil(size / _ROWS_PER_CONNECTION))
-        return {"partitionColumn": column, "lowerBound": low, "upperBound": high, "numPartitions": partitions}
-
-    def _ask(self, query: str) -> tuple:
-        """The one row of whole numbers that the database itself computes for `query`."""
+        return self._ask(f"SELECT COUNT(*) AS stored_rows FROM {name}")[0][0]
+
+    def _ask(self, query: str) -> list[tuple]:
+        """The few rows of whole numbers that the database itself computes for `query`."""
         answer = self.spark.read.format("jdbc").options(**self.connection, url=self.url, query=query).load()
-        return tuple(answer.select(*(F.col(name).cast("bigint") for name in answer.columns)).collect()[0])
+        return list(map(tuple, answer.select(*(F.col(name).cast("bigint") for name in answer.columns)).collect()))
 
 
 @contextmanager

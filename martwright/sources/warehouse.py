@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import re
 import uuid
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -14,15 +16,17 @@ from pyspark.sql.types import StructType
 
 from martwright.runtime import count_written, scratch_folder
 from martwright.schema import SCHEMAS
-from martwright.sources.file_system import list_markers, set_marker
+from martwright.sources.file_system import bytes_under, exists, list_markers, set_marker
 from martwright.sources.tables import Options, Tables
 
-# A table that takes upserts is rewritten as one load when it has more than this many.
+# When a table that takes upserts has more loads than this, its latest ones are merged.
 MAX_UPSERT_LOADS = 32
+# Markers are kept in pages of this many, so that a commit never lists more.
+PAGE_MARKERS = 100
 
-_MARKERS = "_loads"
 _LOAD_ID = re.compile(r"[A-Za-z0-9_.-]+")
-_FULL, _PART, _CLEARED = "full", "part", "cleared"
+# The kind `from12` is a load that stands in for all from number 12 up to itself.
+_FULL, _PART, _CLEARED, _MERGED = "full", "part", "cleared", "from"
 
 
 class _Load(NamedTuple):
@@ -36,10 +40,10 @@ class _Load(NamedTuple):
 class Warehouse(Tables):
     """Tables kept as numbered Parquet folders, `TABLE/NUMBER-KIND-ATTEMPT-LOAD_ID`.
 
-    A table is its last `full` load plus the `part` loads after it. A folder counts only once `TABLE/_loads` has a
-    marker of its name, so a write takes effect whole or not at all, and a load id that a table has seen is not applied
-    again. No folder is ever changed or deleted, which lets a job read the table that it is writing. A table has one
-    writer at a time.
+    A table is its last `full` load plus the `part` loads after it. A folder counts only once one of the pages
+    `TABLE/_loads*` has a marker of its name, so a write takes effect whole or not at all, and a load id that a table
+    has seen is not applied again. No folder is ever changed or deleted, which lets a job read the table that it is
+    writing. A table has one writer at a time.
 
     A table that was never written reads as empty, unless tables `must_exist`.
     """
@@ -54,34 +58,34 @@ class Warehouse(Tables):
         return cls(spark, scratch_folder(spark, "warehouse"))
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
-        if self.must_exist and not self._loads(name):
+        if self.must_exist and not self.has(name):
             raise FileNotFoundError(f"{self.root} has no table {name}")
         return self._scan(self._current_loads(name), schema)
 
+    def has(self, name: str) -> bool:
+        return bool(self._page(name, 0))
+
     def has_load(self, name: str, load_id: str) -> bool:
         """Whether the table has taken this load."""
-        return any(load.load_id == load_id for load in self._loads(name))
+        return bool(self._find(name, load_id))
 
     def read_load(self, name: str, load_id: str, schema: StructType | None = None) -> DataFrame:
         """The rows that one load brought."""
-        return self._scan([load for load in self._loads(name) if load.load_id == load_id], schema or SCHEMAS[name])
+        return self._scan(self._find(name, load_id), schema or SCHEMAS[name])
 
-    def read_latest(self, name: str, schema: StructType, key: Sequence[str]) -> DataFrame:
-        """A table that takes upserts: the most recently written row of every key.
+    def load_ids(self, name: str) -> dict[int, str]:
+        """The id, or '', of each load that makes up the table, by its ascending number."""
+        return {load.number: load.load_id for load in self._current_loads(name)}
 
-        The oldest load, usually by far the largest, is only filtered by the keys of the later ones.
-        """
-        loads = self._current_loads(name)
-        oldest = self._scan(loads[:1], schema)
-        if len(loads) <= 1:
-            return oldest
-        changes = self._scan(loads[1:], schema)
-        unchanged = oldest.join(changes.select(*key), list(key), "left_anti").select(*schema.names)
-        if len(loads) > 2:
-            # Folder names begin with the load's number, so a later load has the greater path.
-            latest = F.max_by(F.struct(*schema.names), "_metadata.file_path")
-            changes = changes.groupBy(*key).agg(latest.alias("latest")).select("latest.*")
-        return unchanged.unionByName(changes)
+    def read_after(self, name: str, number: int, schema: StructType) -> DataFrame:
+        """The rows of the loads after the one of that number, each with the number of its `load`."""
+        loads = [load for load in self._current_loads(name) if load.number > number]
+        own = F.regexp_extract("_metadata.file_path", "/([0-9]+)-[^/]+/[^/]+$", 1).cast("bigint")
+        return self._scan(loads, schema).withColumn("load", own)
+
+    def read_latest(self, name: str, schema: StructType, key: Sequence[str]) -> DataFrame:
+        """A table that takes upserts: the most recently written row of every key."""
+        return self._latest(self._current_loads(name), schema, key)
 
     def replace(self, name: str, rows: DataFrame, options: Options | None = None, load_id: str | None = None) -> int:
         """Make `rows` the table's whole content; with a `load_id`, only if the table has not seen that load."""
@@ -96,50 +100,104 @@ class Warehouse(Tables):
     ) -> int:
         """`append` changed rows, one per non-null `key`. `read_latest` lets them override the earlier ones."""
         written = self._commit(name, rows, _PART, load_id, options)
-        if len(self._current_loads(name)) > MAX_UPSERT_LOADS:
-            self.replace(name, self.read_latest(name, rows.schema, key), options)
+        loads = self._current_loads(name)
+        if len(loads) > MAX_UPSERT_LOADS:
+            merged = self._worth_merging(loads)
+            self._commit(name, self._latest(merged, rows.schema, key), f"{_MERGED}{merged[0].number}", None, options)
         return written
 
     def clear(self, name: str) -> None:
         """Make the table empty."""
-        self._mark(name, _next_folder(self._loads(name), _CLEARED))
+        page, folder = self._next(name, _CLEARED)
+        set_marker(self.spark, f"{self._page_folder(name, page)}/{folder}")
 
     def superseded_folders(self, name: str) -> list[str]:
         """Folders that no longer count, for a retention job to remove."""
-        current = self._current_loads(name)
-        return [load.path for load in self._loads(name) if load not in current and load.kind != _CLEARED]
+        superseded = set(self._newest_first(name, self._last_page(name))) - set(self._current_loads(name))
+        return [load.path for load in sorted(superseded) if load.kind != _CLEARED]
 
     def _commit(self, name: str, rows: DataFrame, kind: str, load_id: str | None, options: Options | None) -> int:
-        if load_id is not None and not _LOAD_ID.fullmatch(load_id):
-            raise ValueError(f"a load id may hold only letters, digits, '_', '.' and '-': {load_id!r}")
-        loads = self._loads(name)
-        if any(load.load_id == load_id for load in loads):
+        if load_id is not None and self._find(name, load_id):
             return 0
-        folder = _next_folder(loads, kind, load_id or "")
+        page, folder = self._next(name, kind, load_id or "")
         path = f"{self.root}/{name}/{folder}"
         written = count_written(rows, lambda counted: counted.write.options(**(options or {})).parquet(path))
-        self._mark(name, folder)
+        if load_id and page:
+            set_marker(self.spark, f"{self._pages_tried(name, load_id)}/{page}")
+        set_marker(self.spark, f"{self._page_folder(name, page)}/{folder}")
         return written
 
-    def _mark(self, name: str, folder: str) -> None:
-        set_marker(self.spark, f"{self.root}/{name}/{_MARKERS}/{folder}")
+    def _latest(self, loads: Sequence[_Load], schema: StructType, key: Sequence[str]) -> DataFrame:
+        """The oldest load, usually by far the largest, is only filtered by the keys of the later ones."""
+        oldest = self._scan(loads[:1], schema)
+        if len(loads) <= 1:
+            return oldest
+        changes = self._scan(loads[1:], schema)
+        unchanged = oldest.join(changes.select(*key), list(key), "left_anti").select(*schema.names)
+        if len(loads) > 2:
+            # Folder names begin with the load's number, so a later load has the greater path.
+            latest = F.max_by(F.struct(*schema.names), "_metadata.file_path")
+            changes = changes.groupBy(*key).agg(latest.alias("latest")).select("latest.*")
+        return unchanged.unionByName(changes)
+
+    def _worth_merging(self, loads: Sequence[_Load]) -> Sequence[_Load]:
+        """The loads from the oldest one that the later ones outweigh, so a row is rewritten about log n times."""
+        sizes = [bytes_under(self.spark, load.path) for load in loads]
+        outweighed = (place for place, size in enumerate(sizes[:-1]) if size <= sum(sizes[place + 1 :]))
+        return loads[next(outweighed, len(loads) - 2) :]
+
+    def _next(self, name: str, kind: str, load_id: str = "") -> tuple[int, str]:
+        """The page for a new load's marker, and the name of its folder."""
+        page = self._last_page(name)
+        newest = next(self._newest_first(name, page), None)
+        folder = f"{newest.number + 1 if newest else 1:010d}-{kind}-{uuid.uuid4().hex[:8]}-{load_id}"
+        return page + (len(self._page(name, page)) >= PAGE_MARKERS), folder
+
+    def _find(self, name: str, load_id: str) -> list[_Load]:
+        """The load of that id, if any: on the first page, or on one that was noted before its marker was set."""
+        if not _LOAD_ID.fullmatch(load_id):
+            raise ValueError(f"a load id may hold only letters, digits, '_', '.' and '-': {load_id!r}")
+        pages = [0, *map(int, list_markers(self.spark, self._pages_tried(name, load_id)))]
+        return [load for page in pages for load in self._page(name, page) if load.load_id == load_id]
 
-    def _loads(self, name: str) -> list[_Load]:
+    def _current_loads(self, name: str) -> list[_Load]:
+        """From the newest back to the last that is no part. Pages that hold only merged loads are not listed."""
+        current, below, page = [], math.inf, self._last_page(name)
+        while page >= 0:
+            for load in reversed(self._page(name, page)):
+                if load.number < below and load.kind != _CLEARED:
+                    current.append(load)
+                    below = int(load.kind.removeprefix(_MERGED)) if load.kind.startswith(_MERGED) else load.number
+                if load.kind in (_FULL, _CLEARED):
+                    return current[::-1]
+            page = min(page - 1, (below - 1) // PAGE_MARKERS) if current else page - 1
+        return current[::-1]
+
+    def _newest_first(self, name: str, last_page: int) -> Iterator[_Load]:
+        for page in range(last_page, -1, -1):
+            yield from reversed(self._page(name, page))
+
+    def _last_page(self, name: str) -> int:
+        def is_missing(page: int) -> bool:
+            return not exists(self.spark, self._page_folder(name, page))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
+
+    def _page(self, name: str, page: int) -> list[_Load]:
         loads = []
-        for folder in list_markers(self.spark, f"{self.root}/{name}/{_MARKERS}"):
+        for folder in list_markers(self.spark, self._page_folder(name, page)):
             number, kind, _, load_id = folder.split("-", 3)
             loads.append(_Load(int(number), kind, load_id, f"{self.root}/{name}/{folder}"))
         return loads
 
-    def _current_loads(self, name: str) -> list[_Load]:
-        loads = self._loads(name)
-        since = max((load.number for load in loads if load.kind != _PART), default=0)
-        return [load for load in loads if load.number >= since and load.kind != _CLEARED]
+    def _page_folder(self, name: str, page: int) -> str:
+        return f"{self.root}/{name}/_loads{page or ''}"
+
+    def _pages_tried(self, name: str, load_id: str) -> str:
+        return f"{self.root}/{name}/_pages/of-{load_id}"
 
     def _scan(self, loads: Sequence[_Load], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(load.path for load in loads))
-
-
-def _next_folder(loads: Sequence[_Load], kind: str, load_id: str = "") -> str:
-    number = loads[-1].number + 1 if loads else 1
-    return f"{number:010d}-{kind}-{uuid.uuid4().hex[:8]}-{load_id}"

@@ -10,10 +10,13 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from martwright.errors import CountMismatchError
+from martwright.locations import open_tables
 from martwright.runtime import count_written, materialize_sized, scratch_folder, shared_folder, stage
 from martwright.schema import BIGINT, RAW_TABLE, TEXT, columns
+from martwright.sources.file_system import list_markers
 from martwright.sources.jdbc import JdbcDatabase, embedded_database
 from martwright.sources.tables import ConnectorTables, TableFolder, copy_tables, read_raw_sales
+from martwright.sources.warehouse import PAGE_MARKERS, Warehouse
 from tests.comparing import assert_same_rows, largest_share, rows_of
 from tests.fakes import Stopped, failing_once
 from tests.tables import frame
@@ -80,6 +83,37 @@ def test_the_last_upsert_of_a_key_wins_also_after_the_loads_are_merged(spark, wa
     assert len(warehouse.superseded_folders("pairs")) == 4 and warehouse.has_load("pairs", "load0")
 
 
+def test_small_upserts_are_merged_without_rewriting_a_large_table(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("martwright.sources.warehouse.MAX_UPSERT_LOADS", 3)
+    monkeypatch.setattr("martwright.sources.warehouse.PAGE_MARKERS", 2)
+    warehouse.upsert("pairs", spark.range(5000).selectExpr("id", "md5(string(id)) AS name"), ["id"], "large")
+    for number in range(7):
+        warehouse.upsert("pairs", frame(spark, [(number % 3, str(number))], PAIRS), ["id"], f"load{number}")
+    latest = warehouse.read_latest("pairs", PAIRS, ["id"])
+    assert latest.count() == 5000 and sorted(rows_of(latest.where("id < 3"))) == [(0, "6"), (1, "4"), (2, "5")]
+    assert list(warehouse.load_ids("pairs").values()) == ["large", ""]
+    assert warehouse.upsert("pairs", latest, ["id"], "load3") == 0
+
+
+def test_a_commit_lists_no_more_markers_after_thousands_of_loads(spark, tmp_path, monkeypatch):
+    for number in range(2000):
+        page = tmp_path / "ids" / f"_loads{number // PAGE_MARKERS or ''}"
+        page.mkdir(parents=True, exist_ok=True)
+        (page / f"{number + 1:010d}-part-0-").touch()
+    listings = []
+
+    def noted(*place) -> list[str]:
+        listings.append(list_markers(*place))
+        return listings[-1]
+
+    monkeypatch.setattr("martwright.sources.warehouse.list_markers", noted)
+    warehouse = Warehouse(spark, str(tmp_path))
+    assert warehouse.append("ids", spark.range(3), "late") == 3
+    assert sum(map(len, listings)) <= 3 * PAGE_MARKERS
+    assert warehouse.append("ids", spark.range(3), "late") == 0
+    assert list(warehouse.load_ids("ids")) == list(range(1, 2002))
+
+
 def test_clearing_a_table_removes_no_file(spark, warehouse):
     warehouse.append("ids", spark.range(3))
     earlier = warehouse.read("ids", IDS)
@@ -95,6 +129,16 @@ def test_a_large_database_table_is_read_in_ranges(spark, database, monkeypatch):
     assert_same_rows(rows_of(database.read("ids", IDS)), rows_of(rows))
 
 
+@pytest.mark.parametrize("id_", ["if(id = 0, 1L << 62, id)", "if(id % 2 = 0, NULL, id)", "if(id % 2 = 0, 7, id)"])
+def test_outliers_nulls_and_a_common_id_leave_a_read_balanced(spark, database, monkeypatch, id_):
+    monkeypatch.setattr("martwright.sources.jdbc._ROWS_PER_CONNECTION", 100)
+    rows = spark.range(400).selectExpr(f"{id_} AS id", "id % 50 AS other")
+    database.replace("ids", rows)
+    read = database.read("ids", columns(id=BIGINT, other=BIGINT))
+    assert largest_share(read) < 0.3
+    assert_same_rows(rows_of(read), rows_of(rows))
+
+
 def test_ranges_may_span_all_64_bits(spark, database, monkeypatch):
     monkeypatch.setattr("martwright.sources.jdbc._ROWS_PER_CONNECTION", 1)
     ids = [(-(1 << 63),), (0,), ((1 << 63) - 1,), (None,)]
@@ -136,6 +180,16 @@ def test_database_settings_come_from_the_session_and_are_not_shown(spark):
     assert "made-up" not in repr(database)
 
 
+def test_a_login_goes_only_to_the_database_it_was_given_for(spark):
+    session = spark.newSession()
+    # The addresses and the passwords are made up for the test.
+    settings = {"url": "jdbc:a", "password": "one", "marts.url": "jdbc:b", "marts.password": "two", "marts.x.y": "z"}
+    for name, value in settings.items():
+        session.conf.set(f"spark.martwright.jdbc.{name}", value)
+    logins = [open_tables(session, address).connection for address in ("jdbc:a", "jdbc:b", "database:marts", "jdbc:c")]
+    assert logins == [{"password": "one"}, *[{"password": "two", "x.y": "z"}] * 2, {}]
+
+
 def test_interim_results_go_to_the_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert shared in scratch_folder(spark, "anything")
