@@ -7,10 +7,11 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.operators.frames import cast_to, listed, union_all
 from martwright.operators.joins import Lookup, join_lookup
 from martwright.runtime import materialize, run_concurrently, stage
 from martwright.schema import BIGINT, CSV_RECORDS_SCHEMA, RAW_SCHEMA, RAW_TABLE, TEXT, columns, types_of
-from martwright.sources.csv_files import read_csv_records
+from martwright.sources.csv_files import Delivery
 from martwright.sources.csv_records import explain_faults, parse_records
 from martwright.sources.warehouse import Warehouse
 
@@ -19,6 +20,10 @@ log = logging.getLogger(__name__)
 # A loaded raw table says of each row where it came from.
 LOADED_SCHEMA = columns(file_name=TEXT, record_no=BIGINT, **types_of(RAW_SCHEMA))
 
+# Which load of the raw table brought which file.
+_FILES_TABLE = "loaded_files"
+_FILES_SCHEMA = columns(file_name=TEXT, load=BIGINT)
+
 REFUSED_TABLE = "refused_files"
 REFUSED_SCHEMA = columns(file_name=TEXT, bad_records=BIGINT, record_no=BIGINT, reason=TEXT, bad_column=TEXT)
 
@@ -29,16 +34,18 @@ QUARANTINE_SCHEMA = columns(**types_of(CSV_RECORDS_SCHEMA), reason=TEXT, bad_col
 def load_files(folder: str, warehouse: Warehouse, crlf: bool = False) -> DataFrame:
     """Append the folder's CSV files to the raw table, each whole or not at all, and return the refused ones.
 
-    One bad record refuses its file. `refused_files` lists each such file with its first fault; once mended it loads on
-    the next run. Files are known by their path within the folder, and those that the raw table already holds are passed
-    over, so running the job again, after a stop or for a further delivery, loads no file twice.
+    One bad record refuses its file, and so does a name that Spark hides. `refused_files` lists each such file with its
+    first fault; once mended it loads on the next run. Files are known by their path within the folder, and those that
+    the raw table already holds are not opened, so running the job again, after a stop or for a further delivery, loads
+    no file twice and costs only what is new.
     """
-    loaded = Lookup.measured(warehouse.read(RAW_TABLE, LOADED_SCHEMA).select("file_name").distinct())
-    parsed = stage(parse_records(_without_files(read_csv_records(warehouse.spark, folder, crlf), loaded)))
+    delivery = Delivery.at(warehouse.spark, folder).without(_loaded_files(warehouse))
+    parsed = stage(parse_records(delivery.records(crlf)))
 
     first_fault = F.min(F.struct("record_no", "reason", "bad_column")).alias("first_fault")
     faults = bad_records(parsed).groupBy("file_name").agg(F.count("*").alias("bad_records"), first_fault)
-    refusals = warehouse.replace(REFUSED_TABLE, faults.select("file_name", "bad_records", "first_fault.*"))
+    faults = union_all([faults.select("file_name", "bad_records", "first_fault.*"), _hidden_files(delivery)])
+    refusals = warehouse.replace(REFUSED_TABLE, cast_to(faults, REFUSED_SCHEMA))
     refused = warehouse.read(REFUSED_TABLE, REFUSED_SCHEMA)
 
     accepted = _without_files(parsed, Lookup.measured(refused.select("file_name")))
@@ -52,13 +59,11 @@ def load_files(folder: str, warehouse: Warehouse, crlf: bool = False) -> DataFra
 def salvage_files(folder: str, warehouse: Warehouse, load_id: str, crlf: bool = False) -> DataFrame:
     """`load_records` for the folder's files that no other load has taken, such as those that `load_files` refused.
 
-    Returns the records that this load put in the quarantine.
+    Returns the records that this load put in the quarantine, and a row without a record for each hidden file.
     """
-    names = warehouse.read(RAW_TABLE, LOADED_SCHEMA).select("file_name")
-    own = warehouse.read_load(RAW_TABLE, load_id, LOADED_SCHEMA).select("file_name")
-    taken = Lookup.measured(names.distinct().join(own.distinct(), "file_name", "left_anti"))
-    load_records(_without_files(read_csv_records(warehouse.spark, folder, crlf), taken), warehouse, load_id)
-    return warehouse.read_load(QUARANTINE_TABLE, load_id, QUARANTINE_SCHEMA)
+    delivery = Delivery.at(warehouse.spark, folder).without(_loaded_files(warehouse, unless_by=load_id))
+    load_records(delivery.records(crlf), warehouse, load_id)
+    return union_all([warehouse.read_load(QUARANTINE_TABLE, load_id, QUARANTINE_SCHEMA), _hidden_files(delivery)])
 
 
 def load_records(records: DataFrame, warehouse: Warehouse, load_id: str) -> DataFrame:
@@ -85,5 +90,20 @@ def bad_records(parsed: DataFrame) -> DataFrame:
     return explain_faults(parsed.where("NOT is_good").select(*CSV_RECORDS_SCHEMA.names))
 
 
+def _loaded_files(warehouse: Warehouse, unless_by: str | None = None) -> DataFrame:
+    """The `file_name`s in the raw table. They are noted in a table of their own, so each load is scanned only once."""
+    loads = warehouse.load_ids(RAW_TABLE)
+    noted = max(map(int, warehouse.load_ids(_FILES_TABLE).values()), default=0)
+    if max(loads, default=0) > noted:
+        names = warehouse.read_after(RAW_TABLE, noted, columns(file_name=TEXT))
+        warehouse.append(_FILES_TABLE, names.distinct(), str(max(loads)))
+    counting = [number for number, load_id in loads.items() if load_id != unless_by]
+    return warehouse.read(_FILES_TABLE, _FILES_SCHEMA).where(F.col("load").isin(counting))
+
+
+def _hidden_files(delivery: Delivery) -> DataFrame:
+    return listed(delivery.files.sparkSession, "file_name", delivery.hidden).withColumn("reason", F.lit("hidden_name"))
+
+
 def _without_files(rows: DataFrame, files: Lookup) -> DataFrame:
     return join_lookup(rows, files, ["file_name"], "left_anti") if files.size else rows

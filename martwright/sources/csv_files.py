@@ -1,143 +1,98 @@
-"""Cutting a folder of CSV files into numbered records, and laying records out as files.
+"""Reading a folder of CSV files as numbered records, and laying records out as files.
 
-Line 1 of a file is its header. After it a record ends at every line feed outside quotes, which is one that an even
-number of double quotes precede. No file, however large, has to pass through one task in either direction.
+No file, however large, has to pass through one task in either direction, unless it is compressed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import re
+from dataclasses import dataclass, replace
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martwright.runtime import shuffle_partitions
-from martwright.sources.file_system import path_depth
+from martwright.runtime import materialize, shuffle_partitions
+from martwright.schema import BIGINT, CSV_RECORDS_SCHEMA, TEXT, columns
+from martwright.sources.csv_lines import join_lines, lines_in_order
+from martwright.sources.file_system import bytes_under, list_files, literal_glob, path_depth
 
-WHOLE_FILE_BYTES = 16 << 20
-# Beyond this a record cannot be held in a row. It comes of a quote that is never closed.
-MAX_RECORD_BYTES = 256 << 20
 PIECE_RECORDS = 1000
 
-# A file may be stored in pieces, each in a folder named for its first record number and the file.
-_PIECE_FOLDER = r"/piece=(-?[0-9]+)-([^/]*)/[^/]+$"
-_RECORD = r'(?!\z)((?:[^"\n]++|"[^"]*+"?)*+)\n?'
-_FIRST_LINE = r"\A[^\n]*+\n?"
-_SPLIT = ["path", "split_start"]
+# A file may be stored in pieces, each with a header line. This table beside them names each piece's file.
+_MANIFEST = "_pieces"
+_MANIFEST_SCHEMA = columns(piece=BIGINT, name=TEXT, first_no=BIGINT)
+# Spark numbers the files that it writes by task and then in order, which is how monotonically_increasing_id counts.
+_PIECE_FILE = r"^part-([0-9]{1,9})-.*[-.]c([0-9]{1,9})[.]txt$"
+# Spark's readers pass over such names without a word.
+_HIDDEN = re.compile(r"(^|/)([._][^/]*$|[.]|_[^/=]*/)|[.]_COPYING_$")
 
 
-def read_csv_records(
-    spark: SparkSession, folder: str, crlf: bool = False, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
-    """`file_name`, `record_no` and `record_text` of every data record in the folder. The header is record 1.
+@dataclass(frozen=True)
+class Delivery:
+    """The CSV files in a folder as of one listing. A file's name is its path within the folder.
 
-    A file's name is its path within the folder. Files up to `whole_file_bytes` are cut where they are read, without a
-    shuffle. Larger ones are read in splits. With `crlf`, a carriage return at a record's end is part of the line end.
+    `files` has the `path`, `file_name` and `offset` of what can be read. `hidden` names the files that hold something
+    but cannot be read, because a name on their path begins with `_` or `.`.
     """
-    origin = _origin(path_depth(spark, folder))
-
-    def scan(wanted: Column, **options: str | bool) -> DataFrame:
-        files = spark.read.text(folder, recursiveFileLookup=True, **options).select("value", "_metadata")
-        return files.where(wanted).select(*origin, "*")
 
-    is_small = F.col("_metadata.file_size") <= whole_file_bytes
-    records = _cut_whole_files(scan(is_small, wholetext=True))
-    lines = scan(~is_small, lineSep="\n")
-    if not lines.isEmpty():
-        records = records.unionByName(_join_lines(lines))
-    return records.withColumn("record_text", F.regexp_replace("record_text", r"\r\z", "")) if crlf else records
+    folder: str
+    files: DataFrame
+    hidden: list[str]
+
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> Delivery:
+        """List a folder with all below it, or take a single file."""
+        folder, paths = list_files(spark, path)
+        own = [name for name in paths if not name.startswith(f"{_MANIFEST}/")]
+        hidden = [name for name in own if _HIDDEN.search(name) and bytes_under(spark, f"{folder}/{name}")]
+        readable = pa.table({"path": pa.array([name for name in own if not _HIDDEN.search(name)], pa.string())})
+        files = spark.createDataFrame(readable)
+        if len(own) == len(paths):
+            return cls(folder, files.selectExpr("path", "path AS file_name", "0L AS offset"), hidden)
+
+        task, place = (F.regexp_extract("path", _PIECE_FILE, group).try_cast(BIGINT) for group in (1, 2))
+        manifest = spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{literal_glob(folder)}/{_MANIFEST}/part-*")
+        named = files.withColumn("piece", F.shiftleft(task, 33) + place).join(manifest, "piece", "left")
+        named = named.selectExpr("path", "ifnull(name, path) AS file_name", "ifnull(first_no - 2, 0) AS offset")
+        return cls(folder, named, hidden)
+
+    def without(self, taken: DataFrame) -> Delivery:
+        """The delivery less the files whose `file_name` is among the `taken`. Those are never opened."""
+        return replace(self, files=self.files.join(taken, "file_name", "left_anti"))
+
+    def records(self, crlf: bool = False) -> DataFrame:
+        """`file_name`, `record_no` and `record_text` of every data record. The header is record 1.
+
+        With `crlf`, a carriage return at a record's end is part of the line end.
+        """
+        spark, files = self.files.sparkSession, self.files.toArrow()
+        if not len(files):
+            return spark.read.schema(CSV_RECORDS_SCHEMA).parquet()
+        paths = [literal_glob(f"{self.folder}/{path}") for path in files["path"].to_pylist()]
+        above = f"^[^/]*(//[^/]*)?(/[^/]+){{{path_depth(spark, self.folder)}}}/"
+        within = F.url_decode(F.replace(F.regexp_replace("file_path", above, ""), F.lit("+"), F.lit("%2B")))
+        lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
+        records = join_lines(lines, within, spark.createDataFrame(files))
+        return records.withColumn("record_text", F.regexp_replace("record_text", r"\r\z", "")) if crlf else records
 
 
 def write_csv_files(records: DataFrame, folder: str) -> None:
-    """Lay `file_name`, `record_no` and `record_text` out in a new folder, as CSV pieces of consecutive records."""
-    text = F.col("record_text")
-    stretches = records.withColumns(
-        {
-            "stretch": F.expr(f"floor((record_no - 1) / {PIECE_RECORDS})"),
-            "record_text": F.when(F.col("record_no") == 1, F.translate(text, "\n", " ")).otherwise(text),
-        }
-    ).repartition(shuffle_partitions(records.sparkSession), "file_name", "stretch")
-    place = F.row_number().over(Window.partitionBy("file_name", "stretch").orderBy("record_no"))
-    unbroken = stretches.withColumn("run", F.col("record_no") - place)
-    safe_name = F.translate(F.url_encode("file_name"), "%*", "~!")
-    pieces = unbroken.groupBy("file_name", "stretch", "run").agg(
-        F.concat_ws("-", F.min("record_no"), safe_name).alias("piece"),
-        _in_order("record_text", "record_no").alias("content"),
-    )
-    pieces.select("piece", "content").write.partitionBy("piece").text(folder)
-
+    """Lay `file_name`, `record_no` and `record_text` out in a new folder, as CSV pieces of consecutive records.
 
-def _origin(folder_depth: int) -> list[Column]:
-    """The `file_name` that scanned text belongs to and the number of the first record of its physical file."""
-    first, safe_name = (F.regexp_extract("_metadata.file_path", _PIECE_FOLDER, group) for group in (1, 2))
-    within = F.regexp_replace("_metadata.file_path", f"^[^/]*(//[^/]*)?(/[^/]+){{0,{folder_depth}}}/", "")
-    own_name = F.replace(within, F.lit("+"), F.lit("%2B"))
-    name = F.when(first != "", F.translate(safe_name, "~!", "%*")).otherwise(own_name)
-    return [F.url_decode(name).alias("file_name"), F.coalesce(first.try_cast("bigint"), F.lit(1)).alias("first_no")]
-
-
-def _in_order(text: str, *order: str) -> Column:
-    """The aggregate that joins a group's lines with line feeds."""
-    return F.array_join(F.sort_array(F.collect_list(F.struct(*order, text)))[text], "\n")
-
-
-def _cut_whole_files(files: DataFrame) -> DataFrame:
-    has_header = F.col("first_no") == 1
-    body = F.when(has_header, F.regexp_replace("value", _FIRST_LINE, "")).otherwise(F.col("value"))
-    records = files.select(
-        "file_name",
-        (F.col("first_no") + has_header.cast("int")).alias("first_no"),
-        F.posexplode(F.regexp_extract_all(body, F.lit(_RECORD))).alias("place", "record_text"),
-    )
-    return records.select("file_name", (F.col("first_no") + F.col("place")).alias("record_no"), "record_text")
-
-
-def _join_lines(scanned: DataFrame) -> DataFrame:
-    """Put the lines of split files together into records.
-
-    A split cannot know whether it begins inside quotes. So each line gets its quote parity since the start of its
-    split, and one summary row per split then settles which parity ends a record there and how many ended before.
-    A record too long for a row gets a null text, which is bad quoting and refuses its file.
+    Pieces are named by number, so any file name will do. One that does not begin its file gets a blank header.
     """
-    lines = _with_quote_parity(scanned)
-    placed = lines.join(_settle_splits(lines), _SPLIT).where("NOT runaway OR place = 1")
-    record_no = F.expr("first_no + ended_before + if(starts_quoted, odd_before, place - 1 - odd_before)")
-    text = F.when(~F.bool_or("runaway"), _in_order("value", "split_start", "place"))
-    records = placed.groupBy("path", "file_name", record_no.alias("record_no")).agg(text.alias("record_text"))
-    return records.where("record_no != 1").drop("path")
-
-
-def _with_quote_parity(scanned: DataFrame) -> DataFrame:
-    """Each line's `place` in its split, the `parity` of the quotes up to its end, and the odd lines before it."""
-    lines = scanned.select(
-        "file_name",
-        "first_no",
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("read_order"),
-        "value",
-    )
-    in_split = Window.partitionBy(*_SPLIT).orderBy("read_order")
-    is_header = F.expr("first_no = 1 AND split_start = 0 AND place = 1")
-    quotes = F.expr("""octet_length(value) - octet_length(replace(value, '"'))""")
-    return (
-        lines.withColumn("place", F.row_number().over(in_split))
-        .withColumn("parity", F.sum(F.when(is_header, 0).otherwise(quotes)).over(in_split) % 2)
-        .withColumn("odd_before", F.sum("parity").over(in_split) - F.col("parity"))
-    )
-
-
-def _settle_splits(lines: DataFrame) -> DataFrame:
-    """Per split, whether it `starts_quoted`, the records that `ended_before` it, and whether it lies in a `runaway`."""
-    splits = lines.groupBy(*_SPLIT).agg(
-        F.count("*").alias("lines"),
-        F.sum("parity").alias("odd_lines"),
-        F.max_by("parity", "place").alias("last_parity"),
-        F.sum(F.octet_length("value") + 1).alias("bytes"),
-    )
-    earlier = Window.partitionBy("path").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
-    unended_bytes = F.sum(F.when(F.col("ended") == 0, F.col("bytes"))).over(Window.partitionBy("path", "ended_before"))
-    return (
-        splits.withColumn("starts_quoted", F.zeroifnull(F.sum("last_parity").over(earlier)) % 2 == 1)
-        .withColumn("ended", F.expr("if(starts_quoted, odd_lines, lines - odd_lines)"))
-        .withColumn("ended_before", F.zeroifnull(F.sum("ended").over(earlier)))
-        .withColumn("runaway", (F.col("ended") == 0) & (unended_bytes > MAX_RECORD_BYTES))
+    stretch = F.expr(f"floor((record_no - 1) / {PIECE_RECORDS})")
+    stretches = records.withColumn("stretch", stretch)
+    stretches = stretches.repartition(shuffle_partitions(records.sparkSession), "file_name", "stretch")
+    place = F.row_number().over(Window.partitionBy("file_name", "stretch").orderBy("record_no"))
+    text = F.expr(r"if(record_no = 1, translate(record_text, '\n', ' '), record_text)")
+    unbroken = stretches.withColumns({"run": F.col("record_no") - place, "record_text": text})
+    blank_header = F.when(F.min("record_no") == 1, "").otherwise("\n")
+    pieces = unbroken.groupBy("file_name", "stretch", "run").agg(
+        F.expr("if(min(record_no) = 1, 2, min(record_no)) AS first_no"),
+        F.concat(blank_header, lines_in_order("record_text", "record_no")).alias("lines"),
     )
+    pieces = materialize(pieces.withColumn("piece", F.monotonically_increasing_id()))
+    pieces.select("lines").write.option("maxRecordsPerFile", 1).text(folder)
+    pieces.selectExpr("piece", "file_name AS name", "first_no").hint("rebalance").write.parquet(f"{folder}/{_MANIFEST}")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import gzip
 import random
+import re
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -17,13 +19,15 @@ from martwright.plans.ingest.deliveries import (
     bad_records,
     load_files,
     load_records,
+    salvage_files,
 )
 from martwright.runtime import materialize
 from martwright.schema import CSV_RECORDS_SCHEMA, CSV_RECORDS_TABLE, RAW_SCHEMA, RAW_TABLE
-from martwright.sources.csv_files import PIECE_RECORDS, read_csv_records, write_csv_files
+from martwright.sources.csv_files import PIECE_RECORDS, Delivery, write_csv_files
 from martwright.sources.csv_records import parse_records
 from martwright.sources.tables import TableFolder
-from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
+from martwright.sources.warehouse import Warehouse
+from tests.comparing import assert_matches_sql, assert_same_rows, plan_of, rows_of
 from tests.fakes import Stopped
 from tests.tables import HEADER, as_csv, csv_file, csv_record, frame, odd_tables, write_tables
 
@@ -108,32 +112,102 @@ def test_odd_sales_survive_the_trip_through_a_file(warehouse, tmp_path):
     assert_same_rows(rows_of(warehouse.read(RAW_TABLE, LOADED_SCHEMA)), expected)
 
 
-def test_a_large_file_is_cut_right_wherever_its_splits_begin(spark, tmp_path):
+def in_splits(spark, split_bytes: int, batch_lines: int = 10_000):
     session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    session.conf.set("spark.sql.files.maxPartitionBytes", str(split_bytes))
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_lines))
+    return session
+
+
+def cut_one_by_one(lines: list[str]) -> list[str]:
+    """The records of data lines, by reading on from each record's start."""
+    open_end = re.compile(r'(?:"(?:[^"]|"")*+"[^,]*,|(?!")[^,]*,)*+"(?:[^"]|"")*+')
+    goes_on = re.compile(r'(?:[^"]|"")*+(?:"(?:,.*)?)?')
+    records, first = [], 0
+    while first < len(lines):
+        after = first + 1
+        while open_end.fullmatch("\n".join(lines[first:after])):
+            if after == len(lines) or not goes_on.fullmatch(lines[after]):
+                after = first + 1
+                break
+            after += 1
+        records.append("\n".join(lines[first:after]))
+        first = after
+    return records
+
+
+def test_a_large_file_is_cut_right_wherever_its_splits_begin(spark, tmp_path):
     records = [f'{number},"' + 'a ""line""\r\n' * (number % 7) ** 2 + '"' if number % 9 else "" for number in range(40)]
     deliver(tmp_path, "large.csv", *records)
     deliver(tmp_path, "small.csv", records[1])
     expected = [("large.csv", number, text) for number, text in enumerate(records, 2)] + [("small.csv", 2, records[1])]
-    assert_same_rows(rows_of(read_csv_records(session, str(tmp_path), whole_file_bytes=1000)), expected)
+    assert_same_rows(rows_of(Delivery.at(in_splits(spark, 300), str(tmp_path)).records()), expected)
+
+
+@pytest.mark.parametrize("split_bytes, batch_lines", [(1 << 20, 10_000), (1 << 20, 1), (400, 7)])
+def test_random_quotes_are_cut_by_one_rule_at_any_split_size(spark, tmp_path, split_bytes, batch_lines):
+    rng = random.Random(11)
+    lines = ["".join(rng.choices('"",,a', k=rng.randrange(5))) for _ in range(1500)]
+    text = "".join(f"{line}\n" for line in ('a,"header', *lines)).encode()
+    (tmp_path / "plain.csv").write_bytes(text)
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(text))
+    records = list(enumerate(cut_one_by_one(lines), 2))
+    found = Delivery.at(in_splits(spark, split_bytes, batch_lines), str(tmp_path)).records()
+    assert_same_rows(rows_of(found), [(name, *record) for name in ("plain.csv", "packed.csv.gz") for record in records])
+
+
+@pytest.mark.parametrize("split_bytes", [1000, 1 << 20])
+def test_a_stray_or_unclosed_quote_costs_only_its_own_record(spark, tmp_path, split_bytes):
+    stray, good = csv_record(product_name='5" bowl'), csv_record(store_name='"North"')
+    deliver(tmp_path, "a.csv", stray, *[good] * 50, '"open', *[good] * 50, '"open to the end', *[csv_record()] * 50)
+    warehouse = Warehouse.scratch(in_splits(spark, split_bytes))
+    listed = salvage_files(str(tmp_path), warehouse, "monday").select("record_no", "record_text")
+    assert sorted(rows_of(listed)) == [(2, stray), (53, '"open'), (104, '"open to the end')]
+    assert warehouse.read(RAW_TABLE).count() == 150
+
+
+def test_salvaged_files_give_what_their_records_give(spark, warehouse, sample_dir, tmp_path):
+    write_csv_files(TableFolder(spark, sample_dir).read(CSV_RECORDS_TABLE), str(tmp_path / "delivery"))
+    assert_matches_sql(salvage_files(str(tmp_path / "delivery"), warehouse, "all"), sample_dir, sql.QUARANTINED_RECORDS)
+    good = f"SELECT {', '.join(LOADED_SCHEMA.names)} FROM ({sql.JUDGED_RECORDS}) WHERE reason IS NULL"
+    assert_matches_sql(warehouse.read(RAW_TABLE, LOADED_SCHEMA), sample_dir, good)
 
 
-def test_a_quote_that_never_closes_does_not_gather_the_rest_of_a_large_file(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("martwright.sources.csv_files.MAX_RECORD_BYTES", 1000)
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
-    deliver(tmp_path, "large.csv", csv_record(), '"open', *[csv_record()] * 100)
-    faults = bad_records(materialize(parse_records(read_csv_records(session, str(tmp_path), whole_file_bytes=0))))
-    assert rows_of(faults) == [("large.csv", 3, None, "quoting", None)]
+def test_only_records_at_borders_are_shuffled(spark, tmp_path):
+    deliver(tmp_path, "large.csv", *[csv_record()] * 100)
+    plan = plan_of(Delivery.at(in_splits(spark, 1000), str(tmp_path)).records())
+    assert len(re.findall("hashpartitioning", plan)) == 1 and re.search(r"Join condition: .*AND partial#", plan)
 
 
-def test_a_long_file_is_laid_out_in_pieces_and_read_as_one(spark, tmp_path):
+def test_a_long_file_with_a_long_name_is_laid_out_in_pieces_and_read_as_one(spark, tmp_path):
     records = spark.range(1, 2 * PIECE_RECORDS + 6).selectExpr(
-        "'long.csv' AS file_name", "id AS record_no", "string(id) AS record_text"
+        "'_' || repeat('я', 100) || ': */.csv' AS file_name", "id AS record_no", "string(id) AS record_text"
     )
     write_csv_files(records, str(tmp_path / "delivery"))
-    assert len(list(tmp_path.glob("delivery/piece=*"))) == 3
-    assert_same_rows(rows_of(read_csv_records(spark, str(tmp_path / "delivery"))), rows_of(records)[1:])
+    assert sum(piece.stat().st_size > 0 for piece in tmp_path.glob("delivery/part-*")) == 3
+    delivery = Delivery.at(spark, str(tmp_path / "delivery"))
+    assert_same_rows(rows_of(delivery.records()), rows_of(records)[1:])
+    assert delivery.hidden == []
+
+
+def test_a_file_that_spark_would_hide_is_reported(warehouse, tmp_path):
+    (tmp_path / "_SUCCESS").touch()
+    (tmp_path / "empty folder").mkdir()
+    for name in ("я" * 100, "_b.csv", ".c.csv"):
+        deliver(tmp_path, name, csv_record(id="1"))
+    refused = load_files(str(tmp_path), warehouse).select("file_name", "reason")
+    assert sorted(rows_of(refused)) == [(".c.csv", "hidden_name"), ("_b.csv", "hidden_name")]
+    assert loaded_ids(warehouse) == [("я" * 100, 2, 1)]
+
+
+def test_a_loaded_file_is_not_opened_again(warehouse, tmp_path):
+    (tmp_path / "a.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n{csv_record(id='1')}".encode()))
+    load_files(str(tmp_path), warehouse)
+    (tmp_path / "a.csv.gz").write_bytes(b"reading this would fail")
+    deliver(tmp_path, "b.csv", csv_record(id="2"))
+    for _ in range(2):
+        assert load_files(str(tmp_path), warehouse).isEmpty()
+    assert loaded_ids(warehouse) == [("a.csv.gz", 2, 1), ("b.csv", 2, 2)]
 
 
 def test_files_load_whole_and_once(warehouse, tmp_path, stop_before_commit):
