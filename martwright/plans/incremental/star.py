@@ -11,7 +11,7 @@ from martwright.plans.star.dimensions import conform, index_dimensions, number_m
 from martwright.plans.star.facts import dated, fact_rows, undated
 from martwright.plans.star.lookup import KeyIndex
 from martwright.runtime import run_concurrently
-from martwright.schema import DIMENSIONS, FACT_KEY, FACT_TABLE, REJECTED_TABLE, Dimension
+from martwright.schema import DIMENSIONS, FACT_KEY, FACT_TABLE, REJECTED_TABLE, STAR_SCHEMAS, Dimension
 from martwright.sources.warehouse import Warehouse
 
 
@@ -20,6 +20,7 @@ def merge_dimensions(raw: DataFrame, star: Warehouse, dimensions: Sequence[Dimen
 
     New keys count on from the greatest stored one. Merging the same extract again finds nothing to add.
     """
+    star.require_whole(STAR_SCHEMAS)
     sales = conform(raw)
 
     def merge(dimension: Dimension, parent: KeyIndex | None) -> KeyIndex:

@@ -10,7 +10,6 @@ from martwright.plans.star.dimensions import conform, index_dimensions, number_m
 from martwright.plans.star.facts import dated, fact_rows, undated
 from martwright.plans.star.lookup import KeyIndex
 from martwright.plans.star.stored import Star
-from martwright.runtime import run_concurrently
 from martwright.schema import FACT_TABLE, RAW_TABLE, REJECTED_TABLE, STAR_SCHEMAS, Dimension
 from martwright.sources.tables import Tables
 
@@ -20,31 +19,26 @@ def build_star(raw: DataFrame, target: Tables, strict: bool = False) -> DataFram
 
     Keys depend on the content of `raw` alone, so a run that is repeated after a stop writes the same tables. Undated
     sales feed the dimensions and go to `rejected_sales`; with `strict` they fail the job like any other missing key.
+    Nothing is written before the gate is passed, and a star whose writing stopped halfway cannot be opened.
     """
-    write_fact(raw, build_dimensions(raw, target), target, strict)
+    dimensions, indexes = build_dimensions(raw)
+    target.replace_together(dimensions | fact_tables(raw, indexes, strict))
     audit_keys(Star(target), SURROGATE_KEYS)
     written = {name: target.read(name) for name in (*STAR_SCHEMAS, REJECTED_TABLE)}
     return row_counts("table_name", {RAW_TABLE: raw, **written})
 
 
-def build_dimensions(raw: DataFrame, target: Tables | None = None) -> list[KeyIndex]:
-    """Number all six dimensions of `raw`, write them to `target` if there is one, and return their indexes."""
-    sales = conform(raw)
+def build_dimensions(raw: DataFrame) -> tuple[dict[str, DataFrame], list[KeyIndex]]:
+    """Number all six dimensions of `raw`: their rows by the name of their table, and their indexes."""
+    sales, tables = conform(raw), {}
 
     def build(dimension: Dimension, parent: KeyIndex | None) -> KeyIndex:
-        members = number_members(sales, dimension, parent)
-        if target:
-            target.replace(dimension.table, members.rows)
-        return members.index
-
-    return index_dimensions(raw.sparkSession, build)
-
-
-def write_fact(raw: DataFrame, indexes: list[KeyIndex], target: Tables, strict: bool = False) -> None:
-    """Replace the fact and the rejected sales, or raise `MissingKeysError` and write neither."""
-    fact = fact_rows(conform(raw if strict else dated(raw)), indexes)
-    run_concurrently(
-        raw.sparkSession,
-        lambda: target.replace(FACT_TABLE, fact),
-        lambda: target.replace(REJECTED_TABLE, undated(raw)),
-    )
+        tables[dimension.table], _, index = number_members(sales, dimension, parent)
+        return index
+
+    return tables, index_dimensions(raw.sparkSession, build)
+
+
+def fact_tables(raw: DataFrame, indexes: list[KeyIndex], strict: bool = False) -> dict[str, DataFrame]:
+    """The fact and the rejected sales by the name of their table. Raises `MissingKeysError` if a sale lacks a key."""
+    return {FACT_TABLE: fact_rows(conform(raw if strict else dated(raw)), indexes), REJECTED_TABLE: undated(raw)}

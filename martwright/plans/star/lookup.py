@@ -7,14 +7,15 @@ of text through one shuffle after another, so each tuple is first reduced to a f
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.text import FINGERPRINT_BYTES, fingerprint
-from martwright.operators.joins import HotKeys, Lookup, find_hot_keys, join_lookup, join_salted
-from martwright.runtime import materialize_measured
+from martwright.operators.joins import HotKeys, Lookup, find_hot_keys, hot_keys_by_count, join_lookup, join_salted
+from martwright.runtime import materialize_measured, materialize_sized
 from martwright.schema import DATE, Dimension
 
 MEMBER = "_member"
@@ -61,6 +62,14 @@ class KeyIndex:
         fingerprints = 2 if self.dimension.parent else 1
         return Lookup(self.entries, self.size, self.size * fingerprints * FINGERPRINT_BYTES)
 
+    def narrowed(self, sales: DataFrame) -> KeyIndex:
+        """If this index is too large to broadcast, just its entries for the members of a few conformed sales."""
+        if self.lookup.fits_broadcast:
+            return self
+        wanted = Lookup.measured(sales.groupBy(member_of(self.dimension).alias(MEMBER)).count())
+        entries, size = materialize_sized(self.entries.join(wanted.side, MEMBER, "left_semi"))
+        return replace(self, entries=entries, size=size, hot=partial(hot_keys_by_count, wanted.rows, [MEMBER], "count"))
+
     def extended(self, entries: DataFrame, size: int) -> KeyIndex:
         """This index with `size` further entries, whose keys count on from its last one."""
         return KeyIndex(self.dimension, self.entries.unionByName(entries), self.size + size, self.last_key + size)

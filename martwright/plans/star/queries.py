@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.functions.text import trim_strings
 from martwright.operators.frames import row_counts
-from martwright.plans.star.build import build_dimensions, build_star, write_fact
+from martwright.plans.star.build import build_dimensions, build_star, fact_tables
 from martwright.plans.star.dimensions import build_dimension, conform
 from martwright.plans.star.facts import count_missing_keys
 from martwright.plans.star.stored import Star
@@ -53,7 +53,8 @@ def build_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table as written: every dated sale with its attributes replaced by dimension keys."""
     raw, target = read_raw_sales(spark, data_dir), TableFolder.scratch(spark)
-    write_fact(raw, build_dimensions(raw), target)
+    _, indexes = build_dimensions(raw)
+    target.replace_together(fact_tables(raw, indexes))
     return target.read(FACT_TABLE)
 
 
@@ -65,7 +66,7 @@ def star_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_keys_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw sales would lack each key, in dimensions rebuilt from them and in the stored ones."""
     raw, star = read_raw_sales(spark, data_dir), Star.in_folder(spark, data_dir)
-    rebuilt, stored = run_concurrently(spark, lambda: build_dimensions(raw), star.key_indexes)
+    (_, rebuilt), stored = run_concurrently(spark, lambda: build_dimensions(raw), star.key_indexes)
     return count_missing_keys(conform(raw), {"rebuilt": rebuilt, "stored": stored})
 
 

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,9 +16,16 @@ from martwright.operators.frames import union_all
 from martwright.operators.joins import Lookup
 from martwright.operators.ordering import number_rows
 from martwright.plans.star.dimensions import conform
-from martwright.plans.star.lookup import MEMBER, look_up_keys, member_of
+from martwright.plans.star.lookup import MEMBER, KeyIndex, look_up_keys, member_of
 from martwright.plans.star.stored import Star
-from martwright.runtime import materialize, materialize_sized, run_concurrently
+from martwright.runtime import (
+    map_concurrently,
+    materialize,
+    materialize_measured,
+    materialize_sized,
+    run_concurrently,
+    stage,
+)
 from martwright.schema import (
     AMOUNT,
     BIGINT,
@@ -34,6 +45,7 @@ from martwright.streaming.feed import Feed
 
 _LOOKED_UP = (CUSTOMER, SELLER, STORE, SUPPLIER, PRODUCT)
 _KEYS = {dimension.key: BIGINT for dimension in _LOOKED_UP}
+_ROW = "_row"
 
 KEYED_TABLE = "keyed_sales"
 KEYED_SCHEMA = columns(original_id=BIGINT, sale_date=DAY, **_KEYS, sale_quantity=INT, sale_total_price=AMOUNT)
@@ -54,19 +66,36 @@ def key_sales(sales: Feed, star: Star, warehouse: Warehouse) -> StreamingQuery:
     The dimensions are indexed once, as they are when the job starts.
     """
     indexes = star.key_indexes(_LOOKED_UP)
-    complete = " AND ".join(f"{key} IS NOT NULL" for key in _KEYS)
 
     def write_batch(batch: DataFrame, load_id: str) -> None:
-        keyed = materialize(look_up_keys(batch, indexes, keep=["*"]))
-        run_concurrently(
-            warehouse.spark,
-            lambda: warehouse.append(KEYED_TABLE, keyed.where(complete).select(*KEYED_SCHEMA.names), load_id),
-            lambda: warehouse.append(PENDING_TABLE, keyed.where(f"NOT ({complete})"), load_id),
-        )
+        tables = sort_out_sales(batch, indexes)
+        map_concurrently(warehouse.spark, lambda name: warehouse.append(name, tables[name], load_id), tables)
 
     return sales.start(conform(sales.rows), write_batch)
 
 
+def sort_out_sales(batch: DataFrame, indexes: Sequence[KeyIndex]) -> dict[str, DataFrame]:
+    """The rows that a batch of conformed sales adds to the keyed and to the pending table.
+
+    Indexes that are too large to broadcast are first cut down to the batch's members. If a lookup still has to shuffle,
+    it moves row numbers and fingerprints only, and just the pending sales are joined to their attributes afterwards.
+    """
+    complete = F.expr(" AND ".join(f"{key} IS NOT NULL" for key in _KEYS))
+    if all(index.lookup.fits_broadcast for index in indexes):
+        keyed = materialize(look_up_keys(batch, indexes, keep=["*"]))
+        pending = keyed.where(~complete)
+    else:
+        batch = stage(batch.withColumn(_ROW, F.monotonically_increasing_id()))
+        narrowed = run_concurrently(batch.sparkSession, *(partial(index.narrowed, batch) for index in indexes))
+        carried = [name for name in KEYED_SCHEMA.names if name not in _KEYS]
+        keyed = materialize(look_up_keys(batch, narrowed, keep=[_ROW, *carried]))
+        pending = batch.join(Lookup.measured(keyed.where(~complete).select(_ROW, *_KEYS)).side, _ROW)
+    return {
+        KEYED_TABLE: keyed.where(complete).select(*KEYED_SCHEMA.names),
+        PENDING_TABLE: pending.selectExpr(*PENDING_SCHEMA.names),
+    }
+
+
 def read_keyed_sales(warehouse: Warehouse) -> DataFrame:
     """Every sale so far with the keys that were found, and whether they are `complete`."""
     keyed = warehouse.read(KEYED_TABLE, KEYED_SCHEMA)
@@ -105,8 +134,11 @@ def read_live_customers(warehouse: Warehouse) -> DataFrame:
 def _with_lasting_keys(members: DataFrame, given: DataFrame) -> DataFrame:
     """Add to distinct members their fingerprint and the key that they were `given` before, or else the next unused."""
     members, size = materialize_sized(members.withColumn(MEMBER, member_of(CUSTOMER)))
-    wanted = Lookup(members.select(MEMBER), size, size * FINGERPRINT_BYTES)
-    known = Lookup.measured(given.join(wanted.side, MEMBER, "left_semi").distinct())
-    (last_key,) = given.agg(F.zeroifnull(F.max(CUSTOMER.key))).first()
-    added = number_rows(members.join(known.side, MEMBER, "left_anti"), [MEMBER], CUSTOMER.key, after=last_key)
+    wanted = Lookup(members.select(MEMBER, F.lit(True).alias("wanted")), size, size * FINGERPRINT_BYTES)
+    # All other members fall into one group, so the same scan also finds the last key.
+    found = given.join(wanted.side, MEMBER, "left").groupBy(F.when(F.col("wanted"), F.col(MEMBER)).alias(MEMBER))
+    found = found.agg(F.max(CUSTOMER.key).alias(CUSTOMER.key))
+    found, seen = materialize_measured(found, last_key=F.zeroifnull(F.max(CUSTOMER.key)))
+    known = replace(wanted, rows=found)
+    added = number_rows(members.join(known.side, MEMBER, "left_anti"), [MEMBER], CUSTOMER.key, after=seen["last_key"])
     return union_all([members.join(known.side, MEMBER), added.rows])

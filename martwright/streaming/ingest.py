@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import BinaryType
 
 from martwright.functions.measures import total
-from martwright.functions.text import fingerprint, trim_strings
+from martwright.functions.text import FINGERPRINT_BYTES, fingerprint, trim_strings
 from martwright.operators.frames import union_all
+from martwright.operators.joins import Lookup
 from martwright.plans.ingest.deliveries import load_records
 from martwright.plans.quality.profiling import DISTINCT_SALES_TABLE
+from martwright.runtime import materialize_sized, stage
 from martwright.schema import BIGINT, DAY, RAW_SCHEMA, TEXT, TOTAL, columns
 from martwright.sources.warehouse import Warehouse
 from martwright.streaming.feed import Feed
@@ -50,25 +49,19 @@ def read_file_tallies(warehouse: Warehouse) -> DataFrame:
 def deduplicate_sales(sales: Feed, warehouse: Warehouse) -> StreamingQuery:
     """Append each distinct trimmed sale to `distinct_sales` once, however long after the first its copies come.
 
-    That takes a lasting memory of every sale, so the state holds only a 16-byte fingerprint of each.
+    That takes a lasting memory of every sale, which is a column of 16-byte fingerprints in the table itself. A batch
+    loses its own copies in an aggregation, whose map side absorbs a flood of one sale, and then those that are stored.
     """
-    marked = trim_strings(sales.rows).withColumn(_FINGERPRINT, fingerprint(RAW_SCHEMA.names))
-    firsts = marked.mapInArrow(_drop_nearby_copies, marked.schema).dropDuplicates([_FINGERPRINT]).drop(_FINGERPRINT)
-    return sales.start(firsts, lambda batch, load_id: _append_consuming(warehouse, batch, load_id))
-
-
-def _append_consuming(warehouse: Warehouse, batch: DataFrame, load_id: str) -> None:
-    """A replayed batch must be computed even if it is not written again, or the state would not advance."""
-    if warehouse.has_load(DISTINCT_SALES_TABLE, load_id):
-        batch.write.format("noop").mode("append").save()
-    else:
-        warehouse.append(DISTINCT_SALES_TABLE, batch, load_id)
 
-
-def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Streaming deduplication has no map-side step, so without this a flood of one sale would all go to one task."""
-    for batch in batches:
-        yield batch.take(pc.index_in(pc.unique(batch[_FINGERPRINT]), batch[_FINGERPRINT]))
+    def write_batch(batch: DataFrame, load_id: str) -> None:
+        marked = batch.distinct().withColumn(_FINGERPRINT, fingerprint(RAW_SCHEMA.names))
+        distinct, size = materialize_sized(marked, stage)
+        arrived = Lookup(distinct.select(_FINGERPRINT), size, size * FINGERPRINT_BYTES)
+        stored = warehouse.read(DISTINCT_SALES_TABLE, columns(**{_FINGERPRINT: BinaryType()}))
+        known = Lookup.measured(stored.join(arrived.side, _FINGERPRINT, "left_semi"))
+        warehouse.append(DISTINCT_SALES_TABLE, distinct.join(known.side, _FINGERPRINT, "left_anti"), load_id)
+
+    return sales.start(trim_strings(sales.rows), write_batch)
 
 
 def _add_up_tallies(tallies: DataFrame) -> DataFrame:

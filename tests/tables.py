@@ -76,10 +76,12 @@ def write_tables(folder: Path, **tables: Rows) -> str:
     return str(folder)
 
 
-def add_file(folder: Path, table: str, rows: Rows, schema: StructType | None = None) -> None:
+def add_file(folder: Path, table: str, rows: Rows, schema: StructType | None = None) -> Path:
     files = folder / f"{table}.parquet"
     files.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(rows, schema or SCHEMAS[table]), files / f"part-{len(list(files.iterdir()))}.parquet")
+    path = files / f"part-{len(list(files.iterdir()))}.parquet"
+    pq.write_table(arrow_table(rows, schema or SCHEMAS[table]), path)
+    return path
 
 
 def calendar_row(key: int, day: date) -> dict:

@@ -8,7 +8,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.errors import MissingKeysError
+from martwright.errors import MissingKeysError, UnfinishedWriteError
 from martwright.functions.text import FINGERPRINT_BYTES, fingerprint, trim_strings, tuple_hash
 from martwright.plans.quality.keys import audit_keys
 from martwright.plans.star import sql
@@ -16,9 +16,10 @@ from martwright.plans.star.build import build_star
 from martwright.plans.star.dimensions import build_dimension, conform
 from martwright.plans.star.lookup import KeyIndex, look_up_keys
 from martwright.plans.star.stored import Star
-from martwright.schema import CUSTOMER, DATE, FACT_TABLE, PRODUCT, REJECTED_TABLE, STORE
-from martwright.sources.tables import TableFolder, read_raw_sales
+from martwright.schema import CUSTOMER, DATE, FACT_TABLE, PRODUCT, REJECTED_TABLE, STAR_SCHEMAS, STORE
+from martwright.sources.tables import TableFolder, copy_tables, read_raw_sales
 from tests.comparing import assert_matches_sql, largest_share, rows_of
+from tests.fakes import Stopped
 from tests.tables import ODD_TEXTS, frame, write_tables
 
 
@@ -86,6 +87,27 @@ def test_a_strict_build_writes_no_fact_and_a_later_build_replaces_what_it_left(s
     assert_matches_sql(target.read(REJECTED_TABLE), odd_dir, "FROM raw_sales WHERE sale_date IS NULL")
 
 
+def test_a_refused_rebuild_changes_no_table(spark, tmp_path):
+    target, north = TableFolder(spark, str(tmp_path)), {"sale_date": date(2024, 1, 1), "store_name": "North"}
+    build_star(frame(spark, [north]), target)
+    before = {name: rows_of(target.read(name)) for name in STAR_SCHEMAS}
+    with pytest.raises(MissingKeysError):
+        build_star(frame(spark, [north, {"store_name": "Aaa"}]), target, strict=True)
+    assert {name: rows_of(Star(target).table(name)) for name in STAR_SCHEMAS} == before
+
+
+def test_a_half_written_star_is_refused_until_it_is_built_again(spark, warehouse, stop_before_commit):
+    raw = frame(spark, [{"sale_date": date(2024, 1, 1), "store_name": "North"}])
+    stop_before_commit(FACT_TABLE)
+    with pytest.raises(Stopped):
+        build_star(raw, warehouse)
+    for use in (Star, lambda star: copy_tables(star, TableFolder.scratch(spark), [FACT_TABLE])):
+        with pytest.raises(UnfinishedWriteError, match=FACT_TABLE):
+            use(warehouse)
+    build_star(raw, warehouse)
+    assert Star(warehouse).fact.count() == 1
+
+
 def test_a_broken_surrogate_key_is_a_warning(spark, tmp_path, caplog):
     stores = [{"store_key": key} for key in (1, 1, 2, None)]
     customers = [{"customer_key": key, "customer_id": 5} for key in (1, 2)]

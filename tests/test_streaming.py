@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import os
+import re
+import time
 from collections.abc import Callable
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,20 +18,33 @@ from martwright.plans.ingest.sql import QUARANTINED_RECORDS
 from martwright.plans.publish.targets import KEY_SPACE
 from martwright.plans.quality.profiling import DISTINCT_SALES_TABLE
 from martwright.plans.reports.standard import TIME_SALES
+from martwright.plans.star.dimensions import conform
 from martwright.plans.star.stored import Star
-from martwright.schema import CSV_RECORDS_TABLE, CUSTOMER, FACT_TABLE, RAW_SCHEMA, RAW_TABLE, REJECTED_TABLE
+from martwright.schema import (
+    CSV_RECORDS_TABLE,
+    CUSTOMER,
+    DATE,
+    DIMENSIONS,
+    FACT_TABLE,
+    RAW_SCHEMA,
+    RAW_TABLE,
+    REJECTED_TABLE,
+)
 from martwright.sinks.files import FileStore
 from martwright.sinks.store import ENTRIES
-from martwright.sources.tables import TableFolder
+from martwright.sources.tables import TableFolder, read_raw_sales
 from martwright.streaming import dimensions, ingest, queries, reports, sql
 from martwright.streaming.feed import Feed
-from tests.comparing import assert_matches_sql, rows_of
+from tests.comparing import assert_matches_sql, executed_plans, rows_of, shuffled_columns
 from tests.tables import add_file, odd_tables
 
 
 @pytest.fixture
 def run_in_fits(spark, tmp_path, stop_before_commit):
-    """Feeds a job an odd table in three deliveries, and stops it once while it writes the second to `output`."""
+    """Feeds a job an odd table in three deliveries, and stops it once while it writes the second to `output`.
+
+    Each file is dated a year before the last, as a copy that keeps its time may be.
+    """
 
     def run(table: str, job: Callable[[Feed], StreamingQuery], output: str, look: Callable = lambda: None) -> list:
         def work_off() -> None:
@@ -35,7 +52,8 @@ def run_in_fits(spark, tmp_path, stop_before_commit):
 
         rows, seen = odd_tables()[table], []
         for delivery in range(3):
-            add_file(tmp_path, table, rows[delivery::3])
+            dated = time.time() - delivery * timedelta(days=365).total_seconds()
+            os.utime(add_file(tmp_path, table, rows[delivery::3]), (dated, dated))
             if delivery == 1:
                 stop_before_commit(output)
                 with pytest.raises(StreamingQueryException, match="Stopped"):
@@ -89,6 +107,21 @@ def test_key_lookup(run_in_fits, spark, warehouse, odd_dir):
     assert_matches_sql(dimensions.read_keyed_sales(warehouse), odd_dir, sql.KEYED_SALES)
 
 
+def test_deduplication_stays_in_the_jvm(spark, warehouse, odd_dir, tmp_path):
+    with executed_plans(spark) as plans:
+        feed = Feed.of_table(TableFolder(spark, odd_dir), RAW_TABLE, str(tmp_path))
+        ingest.deduplicate_sales(feed, warehouse).awaitTermination()
+    assert plans and not re.search("Arrow|Python|Pandas", "".join(plans))
+
+
+def test_no_lookup_of_a_batch_shuffles_text(spark_at_scale, odd_dir):
+    indexes = Star.in_folder(spark_at_scale, odd_dir).key_indexes([each for each in DIMENSIONS if each is not DATE])
+    with executed_plans(spark_at_scale) as plans:
+        dimensions.sort_out_sales(conform(read_raw_sales(spark_at_scale, odd_dir)), indexes)
+    shuffled = shuffled_columns(plans)
+    assert "customer_key" in shuffled and not shuffled & {"product_description", "customer_email", "store_name"}
+
+
 def test_customer_keys_outlive_restarts(run_in_fits, warehouse, odd_dir):
     first, last = run_in_fits(
         RAW_TABLE,
