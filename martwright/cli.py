@@ -19,7 +19,7 @@ from martwright.plans.publish.job import publish_and_verify
 from martwright.plans.publish.targets import KeyValueTarget
 from martwright.plans.quality.keys import audit_keys, audit_orphans
 from martwright.plans.quality.reconciliation import reconcile
-from martwright.plans.reports.standard import build_reports
+from martwright.plans.reports.standard import REPORTS, build_reports
 from martwright.plans.star.build import build_star
 from martwright.plans.star.stored import Star
 from martwright.plans.workflow.stages import STAGES, Workflow
@@ -42,6 +42,7 @@ STREAM_INPUTS = {
     "keys": RAW_TABLE,
     "store-totals": FACT_TABLE,
 }
+_REPORTS = {report.name: report for report in REPORTS}
 _SHOWN_ROWS = 50
 
 
@@ -119,9 +120,12 @@ def check(spark: SparkSession, args: Namespace) -> None:
 
 
 def lookup(spark: SparkSession, args: Namespace) -> None:
-    """Fetch published entries by key, such as report:store_sales_report:1."""
-    answers = _key_values(spark, args.target).look_up(args.keys)
-    answers.select("key", "found", "value").show(len(args.keys), truncate=False)
+    """Fetch published records of a report from any target, or entries such as store:7 from a key-value target."""
+    if args.report:
+        found = open_target(spark, args.target).records(_REPORTS[args.report], [int(key) for key in args.keys])
+    else:
+        found = _key_values(spark, args.target).look_up(args.keys).select("key", "found", "value")
+    found.show(len(args.keys) or 1, truncate=False)
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
@@ -189,7 +193,10 @@ def _parser() -> ArgumentParser:
     sub.add_argument("--tables", nargs="+", choices=SCHEMAS, default=list(STAR_SCHEMAS), metavar="TABLE")
 
     command(check, star=tables)
-    command(lookup, target="address of a key-value target").add_argument("keys", nargs="+")
+
+    sub = command(lookup, target="address of the target")
+    sub.add_argument("keys", nargs="*", help="entity keys in tables and documents, else positions; none for any record")
+    sub.add_argument("--report", choices=_REPORTS, help="without it, the keys are whole keys of a key-value target")
 
     sub = command(stream)
     sub.add_argument("name", choices=STREAM_INPUTS)

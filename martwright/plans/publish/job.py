@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.errors import CountMismatchError
-from martwright.operators.frames import row_counts, union_all, union_labelled
+from martwright.operators.frames import listed, numbers_by_name, union_all, union_labelled
 from martwright.plans.publish.targets import Target
-from martwright.plans.reports.standard import Report, build_reports
+from martwright.plans.reports.mart import flat_mart
+from martwright.plans.reports.standard import REPORTS, Report, build_reports
 from martwright.plans.star.stored import Star
-from martwright.runtime import map_concurrently, materialize
+from martwright.runtime import map_concurrently, materialize, run_concurrently
 
 log = logging.getLogger(__name__)
 
@@ -26,26 +27,32 @@ def publish_reports(star: Star, target: Target) -> dict[str, int]:
 
 
 def publish_and_verify(star: Star, targets: Mapping[str, Target]) -> DataFrame:
-    """Publish the same six reports to all named targets side by side, then `verify_counts`."""
-    reports = build_reports(star)
+    """Publish the same six reports to all named targets side by side, then `verify_counts` against the mart."""
+    reports, sizes = run_concurrently(star.spark, lambda: build_reports(star), lambda: expected_sizes(star))
     written = map_concurrently(star.spark, lambda name: targets[name].publish(reports), targets)
     log.info("published: %s", written)
-    return verify_counts(reports, targets)
+    return verify_counts(sizes, targets)
 
 
-def verify_counts(reports: Mapping[Report, DataFrame], targets: Mapping[str, Target]) -> DataFrame:
-    """Per target and report the records read back, the report's rows, and the count that the target declares, if any.
+def expected_sizes(star: Star) -> dict[Report, int]:
+    """The rows that each report must have, counted in the flat mart, which no report is computed from."""
+    keys = flat_mart(star).selectExpr(*(f"{report.entity_key} AS {report.name}" for report in REPORTS))
+    sizes = dict(keys.unpivot([], None, "report", "key").distinct().groupBy("report").count().collect())
+    return {report: sizes.get(report.name, 0) for report in REPORTS}
+
+
+def verify_counts(sizes: Mapping[Report, int], targets: Mapping[str, Target]) -> DataFrame:
+    """Per target and report the records read back, the number expected, and the count that the target declares, if any.
 
     Raises `CountMismatchError` unless they all agree.
     """
-    sizes = row_counts("report", {report.name: rows for report, rows in reports.items()})
-    expected = sizes.select(
-        F.explode(F.lit(list(targets))).alias("target"),
-        "report",
-        F.col("row_count").alias("expected_count"),
+    found = union_labelled("target", {name: target.inventory(list(sizes)) for name, target in targets.items()})
+    by_name = {report.name: size for report, size in sizes.items()}
+    expected = listed(found.sparkSession, "target", list(targets)).select(
+        "target",
+        F.explode(numbers_by_name(by_name)).alias("report", "expected_count"),
         F.lit(None).cast("bigint").alias("declared_count"),
     )
-    found = union_labelled("target", {name: target.inventory(list(reports)) for name, target in targets.items()})
     counts = materialize(
         union_all([expected, found])
         .groupBy("target", "report")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators.frames import listed, numbers_by_name, union_all, union_labelled
 from martwright.operators.ordering import POSITION
-from martwright.plans.publish.records import fill_nulls, payload_records
+from martwright.plans.publish.records import fill_nulls, payload, payload_records
 from martwright.plans.reports.standard import REPORTS, Report
 from martwright.runtime import map_concurrently
 from martwright.schema import BIGINT, columns, types_of
@@ -41,6 +41,13 @@ class Target(ABC):
     def inventory(self, reports: Sequence[Report] = REPORTS) -> DataFrame:
         """One row with the `report` for each record read back. A row with a `declared_count` is no record."""
 
+    @abstractmethod
+    def records(self, report: Report, addresses: Sequence[int] = ()) -> DataFrame:
+        """The `address` and JSON `record` of the published rows at these addresses; without any, of some one row.
+
+        Tables and documents are addressed by the report's entity key, all other targets by position from 1.
+        """
+
 
 @dataclass(frozen=True)
 class TableTarget(Target):
@@ -69,6 +76,11 @@ class TableTarget(Target):
     def inventory(self, reports: Sequence[Report] = REPORTS) -> DataFrame:
         return union_labelled("report", {report.name: self.read(report).select() for report in reports})
 
+    def records(self, report: Report, addresses: Sequence[int] = ()) -> DataFrame:
+        address, rows = F.expr(report.entity_key), self.read(report)
+        wanted = rows.where(address.isin(list(addresses))) if addresses else rows.limit(1)
+        return wanted.select(address.alias("address"), payload(report.schema.names).alias("record"))
+
 
 @dataclass(frozen=True)
 class _ContainerPerReport(Target):
@@ -85,11 +97,11 @@ class _ContainerPerReport(Target):
         """The records of the reports, each with the name of its `report`."""
 
     @abstractmethod
-    def _records(self, report: Report, rows: DataFrame) -> DataFrame: ...
+    def _shaped(self, report: Report, rows: DataFrame) -> DataFrame: ...
 
     def publish(self, reports: Mapping[Report, DataFrame]) -> dict[str, int]:
         def write(report: Report) -> int:
-            return self.store.write(self.container(report), self._records(report, reports[report]))
+            return self.store.write(self.container(report), self._shaped(report, reports[report]))
 
         for report in reports:
             self.store.reset(self.container(report))
@@ -99,8 +111,9 @@ class _ContainerPerReport(Target):
         """The records at these places of a report, counted from 1."""
         return self.store.fetch(self.container(report), [str(position) for position in positions])
 
-    def inventory(self, reports: Sequence[Report] = REPORTS) -> DataFrame:
-        return self.read(reports).select("report")
+    def records(self, report: Report, addresses: Sequence[int] = ()) -> DataFrame:
+        found = self.fetch(report, addresses or [1])
+        return found.selectExpr(f"bigint({self.store.layout.key}) AS address", "payload AS record")
 
 
 class WideRowTarget(_ContainerPerReport):
@@ -112,7 +125,10 @@ class WideRowTarget(_ContainerPerReport):
     def read(self, reports: Sequence[Report] = REPORTS) -> DataFrame:
         return union_labelled("report", {report.name: self.store.read(report.name) for report in reports})
 
-    def _records(self, report: Report, rows: DataFrame) -> DataFrame:
+    def inventory(self, reports: Sequence[Report] = REPORTS) -> DataFrame:
+        return union_labelled("report", {report.name: self.store.outline(report.name).select() for report in reports})
+
+    def _shaped(self, report: Report, rows: DataFrame) -> DataFrame:
         return payload_records(report, rows)
 
 
@@ -125,7 +141,10 @@ class GraphTarget(_ContainerPerReport):
     def read(self, reports: Sequence[Report] = REPORTS) -> DataFrame:
         return union_all(self.store.read(self.container(report)) for report in reports)
 
-    def _records(self, report: Report, rows: DataFrame) -> DataFrame:
+    def inventory(self, reports: Sequence[Report] = REPORTS) -> DataFrame:
+        return union_all(self.store.outline(self.container(report)).select("report") for report in reports)
+
+    def _shaped(self, report: Report, rows: DataFrame) -> DataFrame:
         nodes = payload_records(report, rows).withColumnRenamed("id", "record_id")
         return nodes.withColumns({"labels": F.lit([NODE_LABEL, self.container(report)]), "report": F.lit(report.name)})
 
@@ -163,9 +182,16 @@ class KeyValueTarget(Target):
         return answers.withColumn("found", F.isnotnull("value"))
 
     def inventory(self, reports: Sequence[Report] = REPORTS) -> DataFrame:
-        entries = self.read().where(F.col("report").isin([report.name for report in reports]))
+        names = [report.name for report in reports]
+        rows = self.store.outline(KEY_SPACE).where(~F.col("key").endswith(":count"))
+        counts = self.store.fetch(KEY_SPACE, [f"report:{name}:count" for name in names])
+        entries = self._described(union_all([rows, counts])).where(F.col("report").isin(names))
         return entries.select("report", F.col("row_count").alias("declared_count"))
 
+    def records(self, report: Report, addresses: Sequence[int] = ()) -> DataFrame:
+        found = self.store.fetch(KEY_SPACE, [f"report:{report.name}:{position}" for position in addresses or [1]])
+        return found.selectExpr("bigint(substring_index(key, ':', -1)) AS address", "value AS record")
+
     def _write(self, records: DataFrame) -> None:
         key = F.concat_ws(":", F.lit("report"), "report", "id")
         self.store.write(KEY_SPACE, records.select(key.alias("key"), F.col("payload").alias("value")))

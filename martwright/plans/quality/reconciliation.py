@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from martwright.errors import ReconciliationError
 from martwright.functions.measures import total
 from martwright.operators.frames import union_labelled
+from martwright.plans.reports.mart import flat_mart
 from martwright.plans.reports.standard import Report
 from martwright.plans.star.stored import Star
 from martwright.runtime import materialize
@@ -26,7 +27,7 @@ def reconcile(star: Star, reports: Mapping[Report, DataFrame]) -> DataFrame:
     """
     sources = {
         FACT_TABLE: _account(star.fact, F.count("*"), "sale_total_price"),
-        MART: _account(star.linked_sales(), F.count("*"), "sale_total_price"),
+        MART: _account(flat_mart(star), F.count("*"), "sale_total_price"),
     }
     for report, rows in reports.items():
         sales = F.zeroifnull(F.sum(report.sales_count)) if report.sales_count else F.lit(None).cast(BIGINT)

@@ -6,7 +6,6 @@ import re
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import batched
 from typing import Any
 
 from martwright.sinks.store import ENTRIES, NODES, WIDE_ROWS, RecordLayout
@@ -30,7 +29,7 @@ class Dialect(ABC):
 
     @abstractmethod
     def scan(self, session: Any, container: str, shard: int) -> Iterator[Record]:
-        """One of `shards` disjoint parts of the container."""
+        """One of `shards` disjoint parts of the container, without the payloads."""
 
     @abstractmethod
     def get(self, session: Any, container: str, keys: list[str]) -> Iterator[Record]:
@@ -59,14 +58,12 @@ class Cassandra(Dialect):
 
     def scan(self, session: Any, container: str, shard: int) -> Iterator[Record]:
         low, beyond = (-(1 << 63) + (part << 64) // self.shards for part in (shard, shard + 1))
-        return self._select(session, container, "token(id) >= %s AND token(id) <= %s", [low, beyond - 1])
+        in_range = f"SELECT id FROM {self._table(container)} WHERE token(id) >= %s AND token(id) <= %s"
+        return ({"id": id_} for (id_,) in session.execute(in_range, [low, beyond - 1]))
 
     def get(self, session: Any, container: str, keys: list[str]) -> Iterator[Record]:
-        return self._select(session, container, f"id IN ({', '.join(['%s'] * len(keys))})", keys)
-
-    def _select(self, session: Any, container: str, condition: str, values: list) -> Iterator[Record]:
-        rows = session.execute(f"SELECT id, payload FROM {self._table(container)} WHERE {condition}", values)
-        return ({"id": id_, "payload": payload} for id_, payload in rows)
+        by_key = f"SELECT id, payload FROM {self._table(container)} WHERE id IN ({', '.join(['%s'] * len(keys))})"
+        return ({"id": id_, "payload": payload} for id_, payload in session.execute(by_key, keys))
 
     def _table(self, container: str) -> str:
         return f"{_identifier(self.keyspace)}.{_identifier(container)}"
@@ -92,26 +89,28 @@ class Neo4j(Dialect):
         ).consume()
 
     def scan(self, session: Any, container: str, shard: int) -> Iterator[Record]:
-        return self._match(session, container, "ENDS WITH", str(shard))
+        return self._match(session, container, "ENDS WITH", str(shard), "null")
 
     def get(self, session: Any, container: str, keys: list[str]) -> Iterator[Record]:
-        return self._match(session, container, "IN", keys)
+        return self._match(session, container, "IN", keys, "n.payload")
 
-    def _match(self, session: Any, container: str, comparison: str, wanted: Any) -> Iterator[Record]:
+    def _match(self, session: Any, container: str, comparison: str, wanted: Any, payload: str) -> Iterator[Record]:
         nodes = session.run(
             f"MATCH (n:{_identifier(container)}) WHERE n.record_id {comparison} $wanted "
-            "RETURN labels(n) AS labels, n.report AS report, n.record_id AS record_id, n.payload AS payload",
+            f"RETURN labels(n) AS labels, n.report AS report, n.record_id AS record_id, {payload} AS payload",
             wanted=wanted,
         )
         return map(dict, nodes)
 
 
 class Valkey(Dialect):
-    """A whole database as the only container, scanned by the last character of its keys. Redis serves as well."""
+    """A whole database as the only container. Redis serves as well.
+
+    Its keys come from one cursor, since every further cursor would walk all of them again.
+    """
 
     layout = ENTRIES
-    endings = (*"0123456789", "[^0-9]")
-    shards = len(endings)
+    shards = 1
 
     def reset(self, session: Any, container: str) -> None:
         session.flushdb()
@@ -120,9 +119,7 @@ class Valkey(Dialect):
         session.mset({record["key"]: record["value"] for record in records})
 
     def scan(self, session: Any, container: str, shard: int) -> Iterator[Record]:
-        size = self.layout.batch_size
-        for keys in batched(session.scan_iter(match=f"*{self.endings[shard]}", count=size), size):
-            yield from self.get(session, container, list(keys))
+        return ({"key": key} for key in session.scan_iter(match="*", count=self.layout.batch_size))
 
     def get(self, session: Any, container: str, keys: list[str]) -> Iterator[Record]:
         return ({"key": key, "value": value} for key, value in zip(keys, session.mget(keys)) if value is not None)

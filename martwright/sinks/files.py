@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright.sinks.store import RecordLayout, RecordStore
 from martwright.sources.warehouse import Warehouse
 
+# A file's footer describes each of its row groups, and every reader has to load all of it.
+_BATCHES_PER_FILE = 1000
+
 
 @dataclass(frozen=True)
 class FileStore(RecordStore):
@@ -31,6 +34,7 @@ class FileStore(RecordStore):
 
     def write(self, container: str, records: DataFrame) -> int:
         options = {"parquet.block.row.count.limit": str(self.layout.batch_size), "parquet.enable.dictionary": "false"}
+        options["maxRecordsPerFile"] = str(_BATCHES_PER_FILE * self.layout.batch_size)
         records = records.select(*self.layout.schema.names)
         return self.warehouse.upsert(container, records, [self.layout.key], options=options)
 

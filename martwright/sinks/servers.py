@@ -73,18 +73,25 @@ class ServerStore(RecordStore):
         return sum(task.sent for task in outgoing.mapInArrow(send, "sent bigint").collect())
 
     def read(self, container: str) -> DataFrame:
+        return self._get(container, self.outline(container).select(self.layout.key).coalesce(self.connections))
+
+    def outline(self, container: str) -> DataFrame:
         dialect = self.dialect
 
         def scan(session: Any, shards: list[int]) -> Iterator[Record]:
             for shard in shards:
                 yield from dialect.scan(session, container, shard)
 
+        found = self._ask(self.spark.range(dialect.shards, numPartitions=dialect.shards), scan)
         # A cursor may yield a record twice while the server rearranges its data.
-        return self._ask(self.spark.range(dialect.shards, numPartitions=dialect.shards), scan).distinct()
+        return found.drop(self.layout.schema.names[-1]).distinct()
 
     def fetch(self, container: str, keys: Sequence[str]) -> DataFrame:
-        dialect, wanted = self.dialect, listed(self.spark, "key", sorted(set(keys)))
-        return self._ask(wanted, lambda session, some: dialect.get(session, container, some))
+        return self._get(container, listed(self.spark, "key", sorted(set(keys))))
+
+    def _get(self, container: str, keys: DataFrame) -> DataFrame:
+        dialect = self.dialect
+        return self._ask(keys, lambda session, some: dialect.get(session, container, some))
 
     def _ask(self, requests: DataFrame, answer: Callable[[Any, list], Iterator[Record]]) -> DataFrame:
         """Let each task put its values of the one-column `requests` to the server and stream the records back."""

@@ -50,6 +50,10 @@ class RecordStore(ABC):
     def read(self, container: str) -> DataFrame:
         """Every record of the container."""
 
+    def outline(self, container: str) -> DataFrame:
+        """Every record without its last field, the payload. That is enough for counting."""
+        return self.read(container).drop(self.layout.schema.names[-1])
+
     def fetch(self, container: str, keys: Sequence[str]) -> DataFrame:
         """The records with exactly these keys."""
         return self.read(container).where(F.col(self.layout.key).isin(list(keys)))

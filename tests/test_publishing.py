@@ -13,8 +13,8 @@ from pyspark.errors import PythonException
 from martwright.errors import CountMismatchError
 from martwright.locations import open_target
 from martwright.plans.publish import queries, sql
-from martwright.plans.publish.job import verify_counts
-from martwright.plans.publish.targets import KEY_SPACE, GraphTarget, KeyValueTarget, WideRowTarget
+from martwright.plans.publish.job import publish_and_verify, verify_counts
+from martwright.plans.publish.targets import KEY_SPACE, GraphTarget, KeyValueTarget, TableTarget, WideRowTarget
 from martwright.plans.reports.standard import PRODUCT_QUALITY, REPORTS, STORE_SALES, build_reports
 from martwright.plans.star.stored import Star
 from martwright.runtime import materialize
@@ -103,9 +103,33 @@ def test_a_shorter_report_leaves_nothing_of_the_longer(spark, stores, tmp_path,
     target = open_target(spark, f"{scheme}{tmp_path}")
     target.publish(stores(10))
     assert target.publish(stores(5)) == {STORE_SALES.name: 5}
-    assert verify_counts(stores(5), {"any": target}).first().row_count == 5
+    assert verify_counts({STORE_SALES: 5}, {"any": target}).first().row_count == 5
     with pytest.raises(CountMismatchError):
-        verify_counts(stores(6), {"any": target})
+        verify_counts({STORE_SALES: 6}, {"any": target})
+
+
+@pytest.mark.parametrize("scheme", ["", "json:", "wide-rows:", "graph:", "key-values:"])
+def test_single_records_are_fetched_from_every_kind_of_target(spark, stores, tmp_path, scheme):
+    target = open_target(spark, f"{scheme}{tmp_path}")
+    target.publish(stores(3))
+    last = stores(3)[STORE_SALES].collect()[-1]
+    address = last.store_key if isinstance(target, TableTarget) else last.position
+    found = target.records(STORE_SALES, [address, -77]).collect()
+    assert [(row.address, parsed(row.record)) for row in found] == [(address, filled(STORE_SALES, last))]
+    assert target.records(STORE_SALES).count() == 1
+
+
+def test_a_report_that_lost_a_row_before_publishing_fails_the_count(spark, reports, odd_dir, tmp_path, monkeypatch):
+    short = {**reports, STORE_SALES: reports[STORE_SALES].where("position > 1")}
+    monkeypatch.setattr("martwright.plans.publish.job.build_reports", lambda _: short)
+    with pytest.raises(CountMismatchError, match=STORE_SALES.name):
+        publish_and_verify(Star.in_folder(spark, odd_dir), {"any": open_target(spark, str(tmp_path))})
+
+
+def test_counting_on_a_server_scans_once_and_fetches_no_payload(spark):
+    session = Mock(**{"scan_iter.return_value": ["a", "b"]})
+    scanned = [record for shard in range(Valkey.shards) for record in Valkey().scan(session, KEY_SPACE, shard)]
+    assert scanned == [{"key": "a"}, {"key": "b"}] and not session.mget.called
 
 
 def test_a_stopped_publication_is_completed_by_the_next(spark, stores, stop_before_commit, monkeypatch):
@@ -176,8 +200,8 @@ def test_cassandra_gets_bound_batches_of_fifty(spark, tmp_path):
 
 
 def test_cassandra_shards_cover_every_token_once():
-    session, dialect = Mock(**{"execute.return_value": [("1", "{}")]}), Cassandra("reports", shards=7)
-    assert [list(dialect.scan(session, "sales", shard)) for shard in range(7)] == [[{"id": "1", "payload": "{}"}]] * 7
+    session, dialect = Mock(**{"execute.return_value": [("1",)]}), Cassandra("reports", shards=7)
+    assert [list(dialect.scan(session, "sales", shard)) for shard in range(7)] == [[{"id": "1"}]] * 7
     lows, highs = zip(*(call.args[1] for call in session.execute.call_args_list))
     assert [*lows, 1 << 63] == [-(1 << 63), *(high + 1 for high in highs)]
 

@@ -10,12 +10,17 @@ import pytest
 
 from martwright.errors import ReconciliationError
 from martwright.functions.measures import mean_check, sales_revenue
+from martwright.operators.joins import BROADCAST_BYTES_SETTING
+from martwright.plans.analytics.outlets import estimate_active_customers
 from martwright.plans.analytics.queries import sales_cube, top_products_per_category
+from martwright.plans.models.categories import forecast_revenue
+from martwright.plans.models.recommendations import purchase_history
 from martwright.plans.quality.reconciliation import reconcile
 from martwright.plans.reports import queries
+from martwright.plans.reports.mart import SalesTotals
 from martwright.plans.reports.standard import STORE_SALES
 from martwright.plans.star.stored import Star
-from tests.comparing import plan_of, rows_of
+from tests.comparing import executed_plans, plan_of, rows_of, shuffled_columns
 from tests.tables import frame, star_of, write_tables
 
 
@@ -72,12 +77,39 @@ def test_a_report_that_lost_a_store_does_not_reconcile(spark, tmp_path):
 def test_dimensions_too_large_to_broadcast_still_cost_the_fact_no_shuffle(spark, sample_dir):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    # Room for the gaps in the keys, but not for the keys of any dimension that the fact refers to.
+    session.conf.set(BROADCAST_BYTES_SETTING, "1500")
     plan = plan_of(Star.in_folder(session, sample_dir).linked_sales())
     from_root_to_fact = plan[: plan.index("Scan parquet")]
     assert "Exchange" not in from_root_to_fact and "SortMergeJoin" not in from_root_to_fact
     assert "LessThanOrEqual(customer_key," in plan
 
 
+@pytest.mark.parametrize(
+    "job, per_sale",
+    [
+        (purchase_history, "sale_date"),
+        (forecast_revenue, "sale_total_price"),
+        (estimate_active_customers, "customer_key"),
+    ],
+)
+def test_sales_are_summed_before_they_meet_a_large_dimension(spark, larger_dir, job, per_sale):
+    session = spark.newSession()
+    # Only the calendar is within these limits.
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "6000")
+    session.conf.set(BROADCAST_BYTES_SETTING, "6000")
+    with executed_plans(session) as plans:
+        job(Star.in_folder(session, larger_dir)).collect()
+    assert shuffled_columns(plans) and per_sale not in shuffled_columns(plans)
+
+
+def test_sales_that_the_reports_never_saw_do_not_reconcile(spark, tmp_path, monkeypatch):
+    star = Star.in_folder(spark, write_tables(tmp_path, **star_of([sale("2", store_key=1), sale("3", store_key=2)])))
+    monkeypatch.setattr(star, "linked_sales", lambda **_: star.fact.where("store_key = 1"))
+    with pytest.raises(ReconciliationError):
+        reconcile(star, {STORE_SALES: STORE_SALES.build(SalesTotals(star))})
+
+
 def test_a_top_list_reads_only_what_it_shows_and_sorts_nothing_whole(spark, sample_dir):
     plan = plan_of(queries.top_stores(spark, sample_dir))
     text_columns = set(re.findall(r"(\w+):string", plan))

@@ -11,11 +11,15 @@ from martwright.catalog import QUERIES
 from martwright.cli import main
 from martwright.locations import open_tables, open_target
 from martwright.plans.ingest.deliveries import QUARANTINE_TABLE
-from martwright.plans.publish.targets import GraphTarget, KeyValueTarget, WideRowTarget
+from martwright.plans.publish.targets import GraphTarget, KeyValueTarget, TableTarget, WideRowTarget
+from martwright.plans.reports.standard import REPORTS
 from martwright.plans.workflow import stages
 from martwright.schema import FACT_TABLE, RAW_TABLE
+from martwright.sources.file_system import set_marker
 from martwright.sources.jdbc import JdbcDatabase, embedded_database
 from martwright.sources.tables import ConnectorTables, TableFolder
+from martwright.sources.warehouse import Warehouse
+from tests.comparing import rows_of
 from tests.fakes import Stopped
 from tests.tables import HEADER, as_csv, star_of, write_tables
 
@@ -55,6 +59,46 @@ def test_a_run_resumes_at_the_first_unfinished_stage(spark, warehouse, monkeypat
     assert workflow.run() == ["load", "star", "reports"]
 
 
+def test_a_real_run_stopped_after_each_stage_gives_the_same_reports(spark, warehouse, tmp_path, monkeypatch):
+    def stop_before_finishing(spark, path: str) -> None:
+        if path.endswith(f"{stage}-finished"):
+            raise Stopped
+        set_marker(spark, path)
+
+    def published(workflow: stages.Workflow) -> dict:
+        return {report.name: rows_of(workflow.target.read(report)) for report in REPORTS}
+
+    (tmp_path / "may.csv").write_text("\n".join([HEADER, *map(as_csv, SALES)]))
+    straight, stopped = (
+        stages.Workflow(str(tmp_path), landing, TableFolder.scratch(spark), TableTarget(TableFolder.scratch(spark)))
+        for landing in (warehouse, Warehouse.scratch(spark))
+    )
+    straight.run()
+    for stage in stages.STAGES:
+        with monkeypatch.context() as broken, pytest.raises(Stopped):
+            broken.setattr(stages, "set_marker", stop_before_finishing)
+            stopped.run()
+    assert stopped.run() == ["reports"]
+    assert published(stopped) == published(straight) and all(published(straight).values())
+
+
+def test_reports_go_from_one_database_to_another_under_separate_logins(spark, command, tmp_path):
+    source = write_tables(tmp_path, **star_of([{"sale_total_price": Decimal("2.50")}]))
+    with embedded_database(spark) as shop, embedded_database(spark) as marts:
+        # Derby keeps each user's tables apart, so a request under the other made-up login would not find them.
+        settings = {"shop.url": shop.url, "shop.user": "reader", "marts.url": marts.url, "marts.user": "writer"}
+        for name, value in settings.items():
+            spark.conf.set(f"spark.martwright.jdbc.{name}", value)
+        try:
+            command("copy", source, "database:shop")
+            command("publish", "database:shop", marts.url)
+            assert '"total_revenue":2.50' in command("lookup", "database:marts", "--report", "store_sales_report")
+        finally:
+            for name in settings:
+                spark.conf.unset(f"spark.martwright.jdbc.{name}")
+        assert (shop.count("reader.fact_sales"), marts.count("writer.store_sales_report")) == (1, 1)
+
+
 def test_from_files_through_a_database_to_a_lookup(spark, command, tmp_path):
     delivery, target = tmp_path / "delivery", f"key-values:{tmp_path}/reports"
     delivery.mkdir()
