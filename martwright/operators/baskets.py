@@ -1,16 +1,18 @@
 """Exact counts of the pairs of items that share several baskets, however large a basket is.
 
 Items that are in too few baskets go first. What is left of a small basket fits in one row, where its pairs are formed.
-A large basket never comes together anywhere:
+A large basket never comes together anywhere. Each pair is counted by one of its items, which may *skip* large baskets
+and then only probes them for the partners that it found elsewhere:
 
-- It is hashed into tiles, and each of its items meets each tile in a row of its own, anywhere in the cluster.
-- An item may skip up to `min_baskets` - 1 of its baskets, because it must meet every frequent partner in one of the
-  others as well. The skipped baskets are then only probed for the partners found (the DivideSkip idea of Li, Lu and
-  Lu, 2008). So a giant basket costs in proportion to its size and not to its square.
+- An item in few large baskets skips them all. A frequent partner that it meets in no small basket shares `min_baskets`
+  of the large ones, so items meet under each such choice of their baskets, and every meeting there is a result.
+- An item in many goes through them tile by tile. It still skips up to `min_baskets` - 1 giant ones, because it must
+  meet every frequent partner in another as well (the DivideSkip idea of Li, Lu and Lu, 2008).
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -23,6 +25,8 @@ from martwright.runtime import materialize, materialize_measured, run_concurrent
 TILE_ITEMS = 64
 # Probing a basket for one partner costs about as much as going through this many of its items.
 _PROBE_COST = 4
+# The most large baskets of an item that are held in one row, to be skipped and to be chosen from.
+_FEW_BASKETS = 16
 
 
 def frequent_pairs(
@@ -46,7 +50,7 @@ def frequent_pairs(
         large = Lookup(sizes.where(F.col("size") > tile_items), seen["large"])
         counts = _count_with_large_baskets(join_lookup(items, large, basket, "left"), basket, min_baskets, tile_items)
     else:
-        counts = _count_pairs(_meet_in_one_row(items.withColumn("skips", F.lit(0)), basket))
+        counts = _count_pairs(_meet_in_one_row(items.withColumns({"skips": F.lit(0), "turn": F.lit(0)}), basket))
 
     pairs = materialize(counts.where(F.col("pair_baskets") >= min_baskets))
     for end in ("a", "b"):
@@ -57,53 +61,88 @@ def frequent_pairs(
 
 def _meet_in_one_row(items: DataFrame, basket: Sequence[str]) -> DataFrame:
     """Each `item` of a small basket, with the whole basket as its `partners`."""
-    whole = items.groupBy(*basket).agg(F.collect_list(F.struct("item", "skips")).alias("members"))
-    return whole.selectExpr("members", "members.item AS partners").select(F.inline("members"), "partners")
+    whole = items.groupBy(*basket).agg(F.collect_list(F.struct("turn", "item", "skips")).alias("partners"))
+    return whole.select(F.inline("partners"), "partners")
 
 
 def _meet_tile_by_tile(seekers: DataFrame, items: DataFrame, basket: Sequence[str], tile_items: int) -> DataFrame:
-    """Each `item` of `seekers` once for every tile of its basket's `items`, with that tile as its `partners`."""
+    """Each `item` of `seekers` with every tile of its basket's `items`, from its own on, as its `partners`.
+
+    Tiles follow the items' `turn`. That of a seeker lies below 1, and all later turns share a second set of tiles.
+    """
     tile_count, place = F.ceil(F.col("size") / tile_items), [*basket, "tile"]
-    tiled = items.withColumn("tile", F.pmod(F.xxhash64("item"), tile_count))
-    tiles = tiled.groupBy(*place).agg(F.collect_list("item").alias("partners"))
-    visits = seekers.select(*basket, "item", "skips", F.explode(F.sequence(F.lit(0), tile_count - 1)).alias("tile"))
+    own_tile = F.floor(F.expr("if(turn < 1, turn, 1 + turn % 1)") * tile_count)
+    partners = F.collect_list(F.struct("turn", "item", "skips")).alias("partners")
+    tiles = items.withColumn("tile", own_tile).groupBy(*place).agg(partners)
+    visits = seekers.select(*basket, "turn", "item", "skips", F.explode(F.sequence(own_tile, 2 * tile_count - 1)))
     # The join multiplies its input, so its partitions must not be merged on account of how little goes in.
-    visits = visits.repartition(shuffle_partitions(items.sparkSession), *place)
-    return visits.join(tiles.hint("merge"), place).select("item", "skips", "partners")
+    visits = visits.withColumnRenamed("col", "tile").repartition(shuffle_partitions(items.sparkSession), *place)
+    return visits.join(tiles.hint("merge"), place).drop(*place)
 
 
 def _count_pairs(meetings: DataFrame) -> DataFrame:
-    """How often each item `a` met each greater item `b`, beside the number of baskets that `a` `skips`."""
-    pairs = meetings.selectExpr("item AS a", "explode(partners) AS b", "skips").where("a < b")
-    return pairs.groupBy("a", "b", "skips").agg(F.count("*").alias("pair_baskets"))
+    """How often each item `a` met each item `b` whose turn comes later, beside the baskets that `a` `skips`."""
+    pairs = meetings.selectExpr("*", "explode(partners) AS other")
+    later = pairs.where("turn < other.turn OR turn = other.turn AND item < other.item")
+    by_pair = later.selectExpr("item AS a", "other.item AS b", "skips").groupBy("a", "b", "skips")
+    return by_pair.agg(F.count("*").alias("pair_baskets"))
 
 
 def _count_with_large_baskets(items: DataFrame, basket: Sequence[str], min_baskets: int, tile_items: int) -> DataFrame:
     """`pair_baskets` of at least all frequent pairs. In `items`, a small basket's `size` is null."""
     is_large = F.isnotnull("size")
     items, seen = materialize_measured(items, in_large=F.count("size"))
-    in_large = items.where(is_large)
-    skipped = Lookup.measured(_worth_skipping(in_large, basket, min_baskets))
-    seekers = join_lookup(items, skipped, ["item"], "left").withColumn("skips", F.zeroifnull(F.array_size("skipped")))
-    seekers = seekers.where(F.isnull("skipped") | ~F.array_contains("skipped", F.struct(*basket)))
+    plans = Lookup.measured(_plan_skips(items.where(is_large), basket, min_baskets))
+    planned = join_lookup(items, plans, ["item"], "left").withColumns(
+        {"skips": F.zeroifnull(F.array_size("skipped")), "turn": F.coalesce("turn", F.lit(1.0))}
+    )
+    in_large = planned.where(is_large)
+    seekers = in_large.where(~F.array_contains("skipped", F.struct(*basket)))
     meetings = [
-        _meet_in_one_row(seekers.where(~is_large), basket),
-        _meet_tile_by_tile(seekers.where(is_large), in_large, basket, tile_items),
+        _meet_in_one_row(planned.where(~is_large), basket),
+        _meet_tile_by_tile(seekers, in_large, basket, tile_items),
     ]
-    hopeful = materialize(_count_pairs(union_all(meetings)).where(F.expr("pair_baskets + skips") >= min_baskets))
+    met = _count_pairs(union_all(meetings)).where(F.expr("pair_baskets + skips") >= min_baskets)
+    chosen = _count_pairs(_meet_by_choice(plans.rows, min_baskets, tile_items)).withColumn("pair_baskets", F.lit(0))
+    summed = F.sum("pair_baskets").alias("pair_baskets")
+    hopeful = materialize(union_all([met, chosen]).groupBy("a", "b").agg(summed))
 
-    probes = join_lookup(hopeful, skipped.renamed("a", "skipped"), ["a"]).select("a", "b", F.inline("skipped"))
-    holdings = Lookup(in_large.select(*basket, F.col("item").alias("b")), seen["in_large"])
+    probes = join_lookup(hopeful, plans.renamed("a", "skipped", "turn"), ["a"]).select("a", "b", F.inline("skipped"))
+    holdings = Lookup(items.where(is_large).select(*basket, F.col("item").alias("b")), seen["in_large"])
     hits = join_lookup(probes, holdings, [*basket, "b"], "left_semi")
     counts = union_all([hopeful, hits.select("a", "b", F.lit(1).alias("pair_baskets"))])
-    return counts.groupBy("a", "b").agg(F.sum("pair_baskets").alias("pair_baskets"))
+    return counts.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(summed)
 
 
-def _worth_skipping(in_large: DataFrame, basket: Sequence[str], min_baskets: int) -> DataFrame:
-    """Per item the baskets `skipped`: those of its `min_baskets` - 1 largest that dwarf all the rest."""
+def _plan_skips(in_large: DataFrame, basket: Sequence[str], min_baskets: int) -> DataFrame:
+    """Per item the baskets `skipped` and its `turn`. Of two items, the one with the earlier turn counts their pair.
+
+    Items that go through tiles have turns below 1. The others follow, those with fewer baskets to probe first.
+    """
     place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), *basket))
-    largest = in_large.withColumn("place", place).where(F.col("place") <= min_baskets)
-    unavoidable = F.max(F.when(F.col("place") == min_baskets, F.col("size"))).over(Window.partitionBy("item"))
-    compared = largest.withColumn("unavoidable", F.zeroifnull(unavoidable))
-    dwarfing = compared.where(F.col("size") > _PROBE_COST * F.col("unavoidable"))
-    return dwarfing.groupBy("item").agg(F.collect_list(F.struct(*basket)).alias("skipped"))
+    largest = in_large.withColumn("place", place).where(F.col("place") <= max(_FEW_BASKETS + 1, min_baskets))
+    items = largest.groupBy("item").agg(
+        F.collect_list(F.struct("size", F.struct(*basket).alias("basket"))).alias("held"),
+        F.zeroifnull(F.max(F.when(F.col("place") == min_baskets, F.col("size")))).alias("unavoidable"),
+        F.zeroifnull(F.sum(F.when(F.col("place") >= min_baskets, F.col("size")))).alias("tile_cost"),
+    )
+    count = F.size("held")
+    choices = math.prod((count - taken) / (taken + 1) for taken in range(min_baskets))
+    chooses = (count <= _FEW_BASKETS) & (choices * _PROBE_COST <= F.col("tile_cost"))
+    skipped = F.filter("held", lambda held: chooses | (held.size > _PROBE_COST * F.col("unavoidable")))["basket"]
+    turn = F.when(chooses, 1 + count).otherwise(0) + F.pmod(F.xxhash64("item"), F.lit(1 << 32)) / (1 << 32)
+    return items.select("item", skipped.alias("skipped"), turn.alias("turn"))
+
+
+def _meet_by_choice(plans: DataFrame, min_baskets: int, tile_items: int) -> DataFrame:
+    """The meetings of items that skip all their large baskets and have `min_baskets` of them in common."""
+    choices = plans.where("turn >= 1").selectExpr("item", "turn", "0L AS choice", "sort_array(skipped) AS rest")
+    for _ in range(min_baskets):
+        choices = choices.select("*", F.posexplode("rest")).selectExpr(
+            "item", "turn", "xxhash64(choice, col) AS choice", "slice(rest, pos + 2, size(rest)) AS rest"
+        )
+    shared = Lookup.measured(choices.groupBy("choice").agg(F.count("*").alias("size")).where("size > 1"))
+    members = materialize(join_lookup(choices.drop("rest"), shared, ["choice"]).withColumn("skips", F.lit(0)))
+    # As seekers they start from the first tile, and afterwards take their own turn again.
+    seekers = members.withColumns({"item": F.struct("item", "turn"), "turn": F.lit(1.0)})
+    return _meet_tile_by_tile(seekers, members, ["choice"], tile_items).select("item.*", "skips", "partners")

@@ -14,6 +14,8 @@ from martwright.runtime import materialize, materialize_measured, shuffle_partit
 
 _MIN_LINKS_PER_PARTITION = 50_000
 _SHARDS_PER_PARTITION = 4
+# The steps in between are only cached, and are computed again from the checkpoint if an executor is lost.
+_STEPS_PER_CHECKPOINT = 5
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, steps: int, damping: float = 0.85) -> DataFrame:
@@ -50,15 +52,24 @@ def page_rank(nodes: DataFrame, edges: DataFrame, steps: int, damping: float = 0
     links = links.repartition(partitions, *layout).sortWithinPartitions(*layout).persist()
     per_node = [F.expr("sum(share * score) AS received"), F.max("degree").alias("degree")]
     by_dead_ends = F.zeroifnull(F.sum(F.when(is_dead_end, F.col("received"))))
+    cached = [links]
     try:
-        for _ in range(steps):
+        for steps_left in reversed(range(steps)):
             carried = links.join(replace(senders, rows=scores.select(*sent)).side, ["source", "shard"])
-            received, seen = materialize_measured(carried.groupBy("node").agg(*per_node), by_dead_ends=by_dead_ends)
+            received = carried.groupBy("node").agg(*per_node)
+            if steps_left % _STEPS_PER_CHECKPOINT:
+                cached.append(received.persist())
+                seen = received.agg(by_dead_ends.alias("by_dead_ends")).first()
+            else:
+                received, seen = materialize_measured(received, by_dead_ends=by_dead_ends)
+                while len(cached) > 1:
+                    cached.pop().unpersist()
             for_everyone = (1 - damping + damping * stranded) / size
             scores = received.withColumn("score", for_everyone + damping * F.col("received"))
             stranded = graph["dead_ends"] * for_everyone + damping * seen["by_dead_ends"]
     finally:
-        links.unpersist()
+        while cached:
+            cached.pop().unpersist()
     return scores.select("node", "score")
 
 

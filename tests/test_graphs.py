@@ -57,6 +57,22 @@ def test_frequent_pairs_with_baskets_of_every_size(request, session, min_baskets
     assert_same_rows(rows_of(found), brute_force_pairs(baskets, min_baskets))
 
 
+@pytest.mark.parametrize("tile_items", [4, 32])
+def test_frequent_pairs_among_many_large_baskets_of_one_size(spark, tile_items):
+    rng = random.Random(4)
+    baskets = [{*rng.sample(range(1500), 150), *rng.sample(range(-8, 0), 5)} for _ in range(40)]
+    baskets += [set(range(2000, 2040))] * 3 + [set(rng.sample(range(-8, 60), 3)) for _ in range(300)]
+    rows = frame(spark, [(place, item) for place, basket in enumerate(baskets) for item in basket], "at int, item int")
+    assert_same_rows(rows_of(frequent_pairs(rows, ["at"], "item", 3, tile_items)), brute_force_pairs(baskets, 3))
+
+
+def test_many_large_baskets_are_not_paired_up(spark):
+    """Each of 150 baskets has 5,000 items, nearly two billion pairs in all, and only twins share three baskets."""
+    places = "array(id div 2 % 50, 50 + id div 100 % 50, 100 + id div 5000)"
+    pairs = frequent_pairs(spark.range(250_000).selectExpr("id", f"explode({places}) AS basket"), ["basket"], "id", 3)
+    assert rows_of(pairs.groupBy(pairs.b - pairs.a, pairs.a % 2, "pair_baskets").count()) == [(1, 0, 3, 125_000)]
+
+
 def test_a_giant_basket_is_not_paired_up(spark):
     """It holds a third of all rows and five billion pairs, and every one of its items is frequent."""
     rows = spark.range(100_000).selectExpr("id", "explode(array(-1, id div 2, 1000000 + id div 2)) AS basket")
