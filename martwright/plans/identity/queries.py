@@ -8,8 +8,8 @@ from martwright.plans.identity.contacts import customer_groups, firm_revenue
 from martwright.plans.identity.firms import firm_records, match_firms
 from martwright.plans.reports.mart import SalesTotals
 from martwright.plans.star.stored import Star
-from martwright.schema import CUSTOMER
-from martwright.sources.tables import read_raw_sales
+from martwright.schema import CUSTOMER, LISTINGS_TABLE, RAW_TABLE
+from martwright.sources.tables import TableFolder
 
 
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,5 +23,6 @@ def supplier_identity_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fuzzy_firm_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored and raw store and supplier record with its firm, found from similar names and addresses."""
-    return match_firms(firm_records(read_raw_sales(spark, data_dir), Star.in_folder(spark, data_dir)))
+    """Every stored, raw and hand-typed record of a store or supplier with its firm, by similar names and addresses."""
+    tables = TableFolder(spark, data_dir)
+    return match_firms(firm_records(tables.read(RAW_TABLE), Star(tables), tables.read(LISTINGS_TABLE)))

@@ -98,6 +98,12 @@ CONFORMED_SCHEMA = columns(**{STAR_NAMES.get(name, name): kind for name, kind in
 CSV_RECORDS_TABLE = "csv_records"
 CSV_RECORDS_SCHEMA = columns(file_name=TEXT, record_no=BIGINT, record_text=TEXT)
 
+# Hand-typed mentions of stores and suppliers, from invoices and delivery notes.
+LISTINGS_TABLE = "firm_listings"
+LISTINGS_SCHEMA = columns(
+    listing_key=BIGINT, kind=TEXT, name=TEXT, address=TEXT, city=TEXT, country=TEXT, email=TEXT, phone=TEXT
+)
+
 REJECTED_TABLE = "rejected_sales"
 
 
@@ -216,4 +222,10 @@ FACT_SCHEMA = columns(
 
 # In each of these tables the first column is the surrogate key.
 STAR_SCHEMAS = {FACT_TABLE: FACT_SCHEMA, **{dimension.table: dimension.schema for dimension in DIMENSIONS}}
-SCHEMAS = {CSV_RECORDS_TABLE: CSV_RECORDS_SCHEMA, RAW_TABLE: RAW_SCHEMA, REJECTED_TABLE: RAW_SCHEMA, **STAR_SCHEMAS}
+SCHEMAS = {
+    CSV_RECORDS_TABLE: CSV_RECORDS_SCHEMA,
+    LISTINGS_TABLE: LISTINGS_SCHEMA,
+    RAW_TABLE: RAW_SCHEMA,
+    REJECTED_TABLE: RAW_SCHEMA,
+    **STAR_SCHEMAS,
+}

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+import random
+from collections import Counter, defaultdict
+from collections.abc import Iterable
 
-from martwright.plans.identity.firms import DETAILS, match_firms
+import pytest
+
+from martwright.plans.identity.firms import DETAILS, MIN_SCORE, match_firms
 from martwright.plans.identity.queries import fuzzy_firm_matching
 from tests.comparing import rows_of, run_sql
 from tests.tables import frame
@@ -12,12 +16,10 @@ from tests.tables import frame
 # Each firm's records, as name, address, city and perhaps country.
 FIRMS = {
     "spelling": [("Café Paws", "12 Élan Road", "Lima"), (" CAFE\N{NO-BREAK SPACE}PAWS", "12, elan road", "LIMA")],
-    "slips": [("Whisker World", "7 Harbour Street", "Lima"), ("Wisker World Ltd", "Harbor St 7", "Lima")],
-    "renamed, then moved": [
-        ("Fin and Feather", "3 Orchard Lane", "Oslo"),
-        ("Aqua Corner", "3 Orchard Ln", "Oslo"),
-        ("Aqua Corner", "90 Station Avenue", "Oslo"),
-    ],
+    "slips": [("Whisker World", "7 Harbour Street", "Lima", "PE"), ("Wisker World Ltd", "Harbor St 7", "Lima", "PE")],
+    "moved often": [("Aqua Corner", f"{number} Station Avenue", "Oslo") for number in range(90, 95)],
+    "country unknown": [("Purr Point", "7 Quay Street", "Riga", "LV"), ("Purr Point Ltd", "7 Quay St", "Riga")],
+    **{f"sharing a building: {name}": [(name, "2 Arcade", "Oslo")] for name in ("Dogtown", "Fish Heaven")},
     "town unknown": [("Зоомир", "5 Садовая", None), ("зоомир", "5 садовая", "Riga")],
     "namesake elsewhere": [("Whisker World", "44 Canal Road", "Oslo")],
     "namesake abroad": [("Whisker World", "9 Mill Road", "Lima", "Ohio")],
@@ -41,6 +43,43 @@ def test_records_of_one_firm_are_linked_and_no_others(spark):
     assert sorted(found.values()) == sorted([(firm, len(records))] * len(records) for firm, records in FIRMS.items())
 
 
+def typed_listings(firms: int) -> list[tuple]:
+    """Three mentions of each firm, with slips and gaps. Some firms share a building, and some a name across towns."""
+    rng = random.Random(firms)
+
+    def word() -> str:
+        return "".join(rng.choice("bdfgklmnprstvz") + rng.choice("aeiou") for _ in range(4))
+
+    def typed(text: str, missing: float) -> str | None:
+        place = rng.randrange(len(text))
+        slipped = text[:place] + rng.choice(["", "x", text[place] * 2]) + text[place + 1 :]
+        turned = " ".join(reversed(text.split()))
+        return None if rng.random() < missing else rng.choices([text, slipped, turned], [6, 3, 1])[0]
+
+    towns, chains = [word() for _ in range(12)], [word() for _ in range(firms // 100)]
+    listings = []
+    for firm in range(firms):
+        name = f"{chains[firm // 8] if firm < 8 * len(chains) else word()} {rng.choice(['Pets', 'Paws', 'Trading'])}"
+        address = "1 Central Plaza" if firm % 7 == 0 else f"{rng.randint(1, 400)} {word()} {rng.choice(['Row', 'Way'])}"
+        town = towns[firm % len(towns)]
+        listings += [(firm, typed(name, 0), typed(address, 0.05), typed(town, 0.1), None) for _ in range(3)]
+    return listings
+
+
+def pairs_within(groups: Iterable) -> int:
+    return sum(size * (size - 1) // 2 for size in Counter(groups).values())
+
+
+@pytest.mark.parametrize("session, firms", [("spark_at_scale", 200), ("spark", 4000)])
+def test_precision_and_recall_on_firms_with_known_truth(request, session, firms):
+    schema = "truth int, name string, address string, city string, country string"
+    found = match_firms(frame(request.getfixturevalue(session), typed_listings(firms), schema)).collect()
+    right = pairs_within((record.truth, record.firm_id) for record in found)
+    assert right >= 0.95 * pairs_within(record.firm_id for record in found)
+    assert right >= 0.95 * pairs_within(record.truth for record in found)
+    assert all(record.score is None if record.firm_size == 1 else MIN_SCORE <= record.score <= 1 for record in found)
+
+
 def test_matches_agree_with_phones_that_the_matching_never_sees(spark, sample_dir):
     records = fuzzy_firm_matching(spark, sample_dir).collect()
     keys = "SELECT 'store', store_key FROM dim_store UNION ALL SELECT 'supplier', supplier_key FROM dim_supplier"
