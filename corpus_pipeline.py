@@ -45,7 +45,7 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of every row, with their token ids, in sequences of 1,024 tokens. A null or empty text is one token."""
+    """The token ids of every row, in pieces of sequences of 1,024 tokens. A null or empty text is one token."""
     return pack_documents(docs, read_ranks(vocabulary_path(PACKING_VOCABULARY)))
 
 

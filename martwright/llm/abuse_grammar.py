@@ -13,7 +13,8 @@ from functools import reduce
 from martwright.llm.transducers import Arc, Transducer
 
 SYMBOLS = range(13)
-OTHER, INSULT, INTENSIFIER, VIOLENCE, INTENT, ADDRESSEE, THIRD_PARTY, NEGATOR, REPORT, QUOTE, PAUSE, STOP, HEAD = SYMBOLS
+OTHER, INSULT, INTENSIFIER, VIOLENCE, INTENT, ADDRESSEE, THIRD_PARTY = SYMBOLS[:7]
+NEGATOR, REPORT, QUOTE, PAUSE, STOP, HEAD = SYMBOLS[7:]
 
 # English words by their part in the grammar. "ll" and "t" are what is left of 'll and n't. Further insults, in any
 # language, are learned from labels.

@@ -16,6 +16,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, pre_tokenizers
 
 from martwright.llm.arrays import binary_cells, cell_bytes
 from martwright.llm.tasks import as_text, ship, sliced_udf
@@ -70,15 +71,22 @@ class BacktrackingEncoder:
         for prefix, token in longest.items():
             self._automaton.add_word(prefix, token)
         self._automaton.make_automaton()
-        self._split = regex.compile(SPLIT_PATTERN)
+        self._pattern = regex.compile(SPLIT_PATTERN)
+        self._careful_pattern = pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated")
 
     def encode(self, text: str) -> list[int]:
         ranks, ids = self._ranks, []
-        for match in self._split.findall(text):
+        for match in self._split(text):
             piece = match.encode().decode("latin-1")
             ids += [ranks[piece]] if piece in ranks else [ranks[token] for token in self._tokens(piece)]
         return ids
 
+    def _split(self, text: str) -> list[str]:
+        """The regex module knows newer letters than the tokenizer libraries do, so it gets only settled characters."""
+        if text.lstrip().isprintable():
+            return self._pattern.findall(text)
+        return [match for match, _ in self._careful_pattern.pre_tokenize_str(text)]
+
     def _tokens(self, piece: str) -> list[str]:
         matches, reach, compatible = self._automaton.iter_long, self._reach, self._compatible
         tokens: list[str] = []

@@ -23,7 +23,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.llm.arrays import bounds_of
-from martwright.llm.parcels import Columns, cells_of, deal, distinct_keys, find_keys, pack, parcels_of, sum_by_key, unpack
+from martwright.llm.parcels import (
+    Columns,
+    cells_of,
+    deal,
+    distinct_keys,
+    find_keys,
+    pack,
+    parcels_of,
+    sum_by_key,
+    unpack,
+)
 from martwright.llm.scratch import store
 from martwright.llm.word_ids import UNKNOWN, EncodedCorpus, Vocabulary, WordCounts
 from martwright.runtime import materialize_measured
@@ -197,7 +207,8 @@ class KatzModel:
 
         if len(self.discounts) == 1:
             return _map_rows(blocks, from_words, schema)
-        requests = _map_rows(blocks, ask, f"{_TABLES}, asker bigint").withColumn("copy", F.abs(F.xxhash64("asker") % copies))
+        requests = _map_rows(blocks, ask, f"{_TABLES}, asker bigint")
+        requests = requests.withColumn("copy", F.abs(F.xxhash64("asker") % copies))
         tables = self.tables.withColumn("copy", F.explode(F.expr(f"sequence(0L, {copies - 1}L)")))
         asked, stored = (side.groupBy("table", "bucket", "copy") for side in (requests, tables))
         replies = asked.cogroup(stored).applyInArrow(_answer, f"{_TABLES}, asker bigint")
@@ -216,7 +227,8 @@ def _count_ngrams(corpus: EncodedCorpus, order: int, end_id: int, buckets: int)
         *keys, counts = unpack(parcels["records"])
         keys, (counts,) = sum_by_key(keys, [counts])
         rare = np.bincount(counts[counts <= MAX_DISCOUNTED + 1], minlength=MAX_DISCOUNTED + 2)
-        return pa.table(cells_of(records=pack([*keys, counts]), rare=rare)).add_column(0, "bucket", parcels["bucket"][:1])
+        counted = pa.table(cells_of(records=pack([*keys, counts]), rare=rare))
+        return counted.add_column(0, "bucket", parcels["bucket"][:1])
 
     parcels = _map_rows(corpus.blocks.drop("doc_ids"), count_block, _PARCELS)
     table = parcels.groupBy("bucket").applyInArrow(count_bucket, f"{_PARCELS}, rare array<bigint>")

@@ -26,6 +26,7 @@ from martwright.llm.set_sketch import LEVEL, REGISTERS, sketch_sets
 from martwright.llm.shingles import Similarity
 from martwright.llm.tasks import map_texts, row_key
 from martwright.operators.components import connected_components
+from martwright.operators.frames import union_labelled
 from martwright.operators.joins import Lookup, join_lookup, with_group_totals
 from martwright.operators.ordering import running_total
 from martwright.runtime import materialize
@@ -44,7 +45,7 @@ def near_duplicate_groups(
     id_column: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """For each row its `doc_id`, `n_shingles`, the least id that links lead to, `component_id`, and whether it is `kept`.
+    """Each row's `doc_id` and `n_shingles`, the least id that links lead to as `component_id`, and if it is `kept`.
 
     A null, empty or blank text has no shingles and is linked with nothing. Long texts count whole. Repeated rows get
     the same result, and different texts under one id are grouped each on its own. A row with a null id is kept only if
@@ -196,11 +197,11 @@ class _Comparer:
 
         left = blocks.join(parts.side, "block").withColumn("part", F.expr("explode(sequence(0L, parts - 1))"))
         right = join_lookup(visits, parts, ["block"]).withColumn("part", F.expr("pmod(xxhash64(node), parts)"))
-        tiles = left.withColumn("seeks", F.lit(True)).unionByName(right.drop("weight").withColumn("seeks", F.lit(False)))
+        tiles = union_labelled("side", {"seeker": left, "other": right})
         similarity = self.similarity
 
         def link(tile: pa.Table) -> pa.Table:
-            seeks = tile["seeks"].to_numpy()
+            seeks = tile["side"].to_numpy() == "seeker"
             return similarity.spanning_links(tile.filter(seeks), tile.filter(~seeks))
 
         return store(tiles.join(self.pool, "node").groupBy("block", "part").applyInArrow(link, "a bigint, b bigint"))

@@ -39,6 +39,8 @@ _LLOYD_STEPS = 10
 _BATCH_ROWS = 1024
 # Rotating rounds a little. This share of a squared length keeps the tests from abandoning exact ties over it.
 _SLACK = 1e-12
+_PLACED = "id bigint, vector array<double>, list bigint, rotated array<double>"
+_VISITS = "id bigint, vector array<double>, radius double, cell bigint, lists array<bigint>"
 _FOUND = "query_id bigint, vec_id bigint, score double"
 
 
@@ -156,7 +158,7 @@ class NeighbourIndex:
                 listed = batch.append_column("list", pa.array(shipped.value.nearest(vectors)))
                 yield listed.append_column("rotated", vector_cells(vectors @ shipped.value.rotation))
 
-        placed = stage(stored.rows.mapInArrow(place, "id bigint, vector array<double>, list bigint, rotated array<double>"))
+        placed = stage(stored.rows.mapInArrow(place, _PLACED))
         sizes = dict(placed.groupBy("list").count().collect())
         bounds = bounds_of(np.array([sizes.get(number, 0) for number in range(len(quantiser.centroids))]))
         layout = _Layout(bounds, max(cell_bytes // (16 * dimensions), 1))
@@ -173,7 +175,7 @@ class NeighbourIndex:
                 squares[ids[:, None] == batch["id"].to_numpy()] = np.inf
                 rows = squares.argpartition(min(k, len(batch)) - 1, axis=1)[:, :k]
                 query, row = np.repeat(np.arange(len(ids)), rows.shape[1]), rows.ravel()
-                yield pa.record_batch({"query_id": query, "vec_id": batch["list"].take(row), "score": squares[query, row]})
+                yield _found(query, batch["list"].take(row), squares[query, row])
 
         truth = best_per_query(self.rows.drop("rotated").mapInArrow(nearest, _FOUND), k, F.asc("score")).toArrow()
         places = self.quantiser.ranking(self.tuning_vectors).argsort(axis=1)
@@ -225,7 +227,7 @@ class NeighbourIndex:
         def search(visitors: pa.Table, rows: pa.Table) -> pa.Table:
             return _search_cell(visitors, rows, quantiser.value.rotation, k, scan, width)
 
-        visits = queries.mapInArrow(route, "id bigint, vector array<double>, radius double, cell bigint, lists array<bigint>")
+        visits = queries.mapInArrow(route, _VISITS)
         cells = self.rows.withColumn("cell", F.arrow_udf(cell_of, "bigint")("list", "id"))
         tasks = min(int(layout.bounds[-1]) // layout.cell_rows * 4 + 1, shuffle_partitions(spark))
         left, right = (side.repartition(tasks, "cell").groupBy("cell") for side in (visits, cells))
@@ -252,7 +254,11 @@ def _search_cell(
             _keep_best(best_ids, best_scores, query, ids[row], scores)
             radii[some] = np.fmin(radii[some], best_scores[some, -1])
     query, place = np.nonzero(~np.isnan(best_scores))
-    return pa.table({"query_id": query_ids[query], "vec_id": best_ids[query, place], "score": best_scores[query, place]})
+    return pa.table(_found(query_ids[query], best_ids[query, place], best_scores[query, place]))
+
+
+def _found(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"query_id": query_ids, "vec_id": ids, "score": scores})
 
 
 def _keep_best(

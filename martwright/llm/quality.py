@@ -28,9 +28,8 @@ QUALITY_THRESHOLD = 0.5
 
 _BIAS = 0
 # What a byte tells about a word's shape: 0 for a small letter or one beyond ASCII, 1 capital, 2 digit, 3 sign.
-_BYTE_SHAPES = np.array(
-    [0 if c.islower() or not c.isascii() else 1 if c.isupper() else 2 if c.isdigit() else 3 for c in map(chr, range(256))]
-)
+_ASCII_SHAPES = [0 if c.islower() else 1 if c.isupper() else 2 if c.isdigit() else 3 for c in map(chr, range(128))]
+_BYTE_SHAPES = np.array(_ASCII_SHAPES + [0] * 128)
 
 
 class SparseRows(NamedTuple):

@@ -103,7 +103,9 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     vocabulary, corpus = encode_corpus(read_documents(spark, sf_dir), training=~held_out)
     scores = KatzModel.train(vocabulary, corpus, NGRAM_ORDER).score(corpus)
     train_tokens = F.lit(vocabulary.counts.tokens).cast("bigint").alias("train_tokens")
-    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
 
 
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

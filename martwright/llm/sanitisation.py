@@ -178,7 +178,7 @@ def _mentions(batch: pa.RecordBatch, policy: Policy) -> pa.RecordBatch:
 
 def _mentions_in(text: str, terms: list[str], starts: list[int], ends: list[int], policy: Policy) -> Iterator[dict]:
     """Each mention of an entity, with the nearby terms and their general forms that this text has not yet given it."""
-    named = [Span(PROTECTED, start, end) for term, start, end in zip(terms, starts, ends) if term in policy.protected_words]
+    named = [Span(PROTECTED, *edges) for term, *edges in zip(terms, starts, ends) if term in policy.protected_words]
     spans = identifier_spans(text) + named
     covered = [range(bisect_right(ends, span.start), bisect_left(starts, span.end)) for span in spans]
     masked = {place for places in covered for place in places}

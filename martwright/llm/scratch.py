@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 
 from martwright.runtime import scratch_folder
+from martwright.sources.file_system import resolve
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -32,5 +33,5 @@ def stored_briefly(rows: DataFrame) -> Iterator[DataFrame]:
     try:
         yield store(rows, path)
     finally:
-        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+        folder, file_system = resolve(spark, path)
+        file_system.delete(folder, True)

@@ -69,7 +69,8 @@ class JointLikelihood:
     def _log_likelihood(self, similarity: np.ndarray) -> np.ndarray:
         shares = self._left_share, 1 - self._left_share
         greater, less = (_chance_of_higher_level(own - other * similarity) for own, other in (shares, shares[::-1]))
-        outcomes = zip((self._greater, self._less, REGISTERS - self._greater - self._less), (greater, less, 1 - greater - less))
+        equal = REGISTERS - self._greater - self._less
+        outcomes = (self._greater, greater), (self._less, less), (equal, 1 - greater - less)
         return sum(count * np.log(np.maximum(chance, 1e-300)) for count, chance in outcomes)
 
 

@@ -55,7 +55,7 @@ class Transducer:
         return self.explore(self.arcs[0], (0, 0), step, lambda state: self.finals[state[0]] * second.finals[state[1]])
 
     def total_weight(self, symbols: Iterable[int], factors: Iterable[float], weighted_output: int) -> float:
-        """The sum over all paths that read `symbols`. An arc that writes `weighted_output` takes its symbol's factor."""
+        """The sum over all paths that read `symbols`. Arcs that write `weighted_output` take their `factors` too."""
         reached = {0: 1.0}
         for symbol, factor in zip(symbols, factors):
             following: dict[int, float] = defaultdict(float)

@@ -36,7 +36,7 @@ class Vectors(NamedTuple):
 
 def finite_vectors(rows: DataFrame, id_column: str, vector: str, component: str = "double") -> DataFrame:
     """`id` and `vector` of the rows that have an id and a vector whose components are all finite numbers."""
-    named = rows.select(F.col(id_column).cast("bigint").alias("id"), F.col(vector).cast(f"array<{component}>").alias("vector"))
+    named = rows.select(F.col(id_column).cast("bigint"), F.col(vector).cast(f"array<{component}>")).toDF("id", "vector")
     return named.where(F.col("id").isNotNull() & is_finite("vector"))
 
 
