@@ -4,31 +4,39 @@
 order, each slice is handled by its own task, and what a slice needs to know about the slices before it is worked out
 from one summary row per slice. The slices are written to the shared folder first, so the summary and the result see
 the same cut even if executors are lost in between.
+
+Every operator takes one shuffle. A window over each slice would take a second, because Spark does not know that a slice
+already lies together. So what depends on the row before is worked out in Arrow, from just the columns that it needs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from decimal import MAX_PREC, Decimal, localcontext
-from itertools import pairwise
+from itertools import accumulate, chain, pairwise
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, BooleanType, DataType
 
-from martwright.runtime import Keep, Sized, materialize, materialize_measured, shuffle_partitions
-from martwright.schema import BIGINT
+from martwright.runtime import Keep, Sized, materialize, materialize_measured
+from martwright.schema import BIGINT, columns
 
 POSITION = "position"
 
 Order = Sequence[Column | str]
 Directions = Mapping[str, Callable[[str], Column]]
+_Step = Callable[[Iterator[pa.Array]], Iterator[pa.Array]]
 
 _SLICE = "_slice"
 _PLACE = "_place"
 _IS_LAST = "_is_last"
 _ORIGIN = "_origin"
+_BEFORE = "_before"
 # monotonically_increasing_id keeps a row's place within its partition in the lower 33 bits.
 _PLACE_BITS = (1 << 33) - 1
 
@@ -40,9 +48,7 @@ def number_rows(rows: DataFrame, order: Order, name: str, after: int = 0, keep:
     which unlike a random salt is the same cut when a task runs again.
     """
     cut = rows.withColumn(_ORIGIN, F.spark_partition_id()).repartitionByRange(*order, _ORIGIN).drop(_ORIGIN)
-    placed = cut.sortWithinPartitions(*order).withColumns(
-        {_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id().bitwiseAND(_PLACE_BITS) + 1}
-    )
+    placed = _placed(cut, order)
     placed, seen = materialize_measured(placed, keep, size=F.count("*"), several=F.min(_SLICE) < F.max(_SLICE))
     sizes = sorted(placed.groupBy(_SLICE).count().collect()) if seen["several"] else []
     number = F.col(_PLACE) + _sum_of_earlier_slices(sizes, "count", BIGINT) + after
@@ -56,8 +62,7 @@ def rank_rows(rows: DataFrame, by: Directions, key: str, name: str) -> DataFrame
     ties of any size is spread over several slices.
     """
     ranking = [direction(column) for column, direction in by.items()]
-    ranked = _cut(rows, [*ranking, key]).withColumn(name, F.dense_rank().over(_within_slice(ranking)))
-    slices = _Slices(ranked, name, *by)
+    slices = _Slices(_scan(rows, [*ranking, key], list(by), _dense_ranks, name, BIGINT), name, *by)
 
     ranks_before, reached, previous = {}, 0, None
     for first, last in zip(slices.firsts, slices.lasts):
@@ -76,17 +81,18 @@ def top_ranked(rows: DataFrame, by: Directions, key: str, name: str, count: int)
 
 def running_total(rows: DataFrame, order: Order, amount: str, name: str) -> DataFrame:
     """Sort the rows, which must not tie, and add `position` and `name`, the sum of the non-null `amount` so far."""
-    so_far = _within_slice(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    summed = _cut(rows, order).withColumn(name, F.sum(amount).over(so_far))
-    slices = _Slices(summed, name)
-    before = _sum_of_earlier_slices(slices.lasts, name, summed.schema[name].dataType)
+    total_type = rows.agg(F.sum(amount)).schema[0].dataType
+    slices = _Slices(_scan(rows, order, [amount], _running_sums, name, total_type), name)
+    before = _sum_of_earlier_slices(slices.lasts, name, total_type)
     return slices.finish({name: F.col(name) + before, POSITION: slices.position()})
 
 
 def with_previous(rows: DataFrame, order: Order, names: Mapping[str, str]) -> DataFrame:
     """Sort the rows and add, under the new name of each numeric column in `names`, its value in the row before."""
-    lags = {new: F.lag(column).over(_within_slice(order)) for column, new in names.items()}
-    slices = _Slices(_cut(rows, order).withColumns(lags), *names)
+    row_type = columns(**{column: rows.schema[column].dataType for column in names})
+    lagged = _scan(rows, order, list(names), _rows_before, _BEFORE, row_type)
+    lags = {new: F.col(_BEFORE)[column] for column, new in names.items()}
+    slices = _Slices(lagged.withColumns(lags).drop(_BEFORE), *names)
 
     def across_borders(column: str) -> Column:
         carried = {after[_SLICE]: before[column] for before, after in pairwise(slices.lasts)}
@@ -97,7 +103,7 @@ def with_previous(rows: DataFrame, order: Order, names: Mapping[str, str]) -> Da
 
 
 class _Slices:
-    """A checkpointed `_cut`, with the `noted` columns of each slice's first and last row, taken in the same pass."""
+    """A checkpointed `_scan`, with the `noted` columns of each slice's first and last row, taken in the same pass."""
 
     def __init__(self, cut: DataFrame, *noted: str) -> None:
         note = F.struct(_SLICE, _PLACE, *noted)
@@ -116,19 +122,53 @@ class _Slices:
         return self._rows.withColumns(results).drop(_SLICE, _PLACE, _IS_LAST)
 
 
-def _within_slice(order: Order) -> WindowSpec:
-    return Window.partitionBy(_SLICE).orderBy(*order)
+def _placed(cut: DataFrame, order: Order) -> DataFrame:
+    place = F.monotonically_increasing_id().bitwiseAND(_PLACE_BITS) + 1
+    return cut.sortWithinPartitions(*order).withColumns({_SLICE: F.spark_partition_id(), _PLACE: place})
+
+
+def _scan(rows: DataFrame, order: Order, inputs: Sequence[str], step: _Step, name: str, kind: DataType) -> DataFrame:
+    """The rows in sorted slices, with `name`: what `step` makes of each slice's `inputs`, batch after batch."""
+
+    def marking_the_end(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for values, following in pairwise(chain(step(batches), [None])):
+            is_last = np.arange(len(values)) == (len(values) - 1 if following is None else -1)
+            yield pa.StructArray.from_arrays([values, is_last], ["value", _IS_LAST])
 
+    scan = F.arrow_udf(marking_the_end, columns(value=kind, **{_IS_LAST: BooleanType()}))
+    scanned = _placed(rows.repartitionByRange(*order), order).withColumn(name, scan(F.struct(*inputs)))
+    return scanned.withColumns({_IS_LAST: F.col(name)[_IS_LAST], name: F.col(name)["value"]})
 
-def _cut(rows: DataFrame, order: Order) -> DataFrame:
-    """Slice n in partition n, sorted and numbered, ready for further windows without another shuffle."""
-    in_order = _within_slice(order)
-    return (
-        rows.repartitionByRange(*order)
-        .withColumn(_SLICE, F.spark_partition_id())
-        .repartitionById(shuffle_partitions(rows.sparkSession), _SLICE)
-        .withColumns({_PLACE: F.row_number().over(in_order), _IS_LAST: F.lead(_SLICE).over(in_order).isNull()})
-    )
+
+def _rows_before(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    return (before for _, before in _with_rows_before(batches))
+
+
+def _dense_ranks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    reached = 0
+    for batch, before in _with_rows_before(batches):
+        ties = before.is_valid()
+        for own, other in zip(batch.flatten(), before.flatten()):
+            ties = pc.and_(ties, pc.coalesce(pc.equal(own, other), pc.and_(own.is_null(), other.is_null())))
+        ranks = reached + np.cumsum(~ties.to_numpy(zero_copy_only=False))
+        reached = ranks[-1]
+        yield pa.array(ranks)
+
+
+def _running_sums(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """In Python's own numbers, because Arrow has no running sum of decimals."""
+    sums = [0]
+    for batch in batches:
+        with localcontext(prec=MAX_PREC):
+            sums = list(accumulate(batch.field(0).to_pylist(), initial=sums[-1]))
+        yield pa.array(sums[1:])
+
+
+def _with_rows_before(batches: Iterator[pa.Array]) -> Iterator[tuple[pa.Array, pa.Array]]:
+    last = None
+    for batch in batches:
+        yield batch, pa.concat_arrays([pa.nulls(1, batch.type) if last is None else last, batch[:-1]])
+        last = batch[-1:]
 
 
 def _sum_of_earlier_slices(summary: Sequence[Row], measure: str, data_type: DataType) -> Column:

@@ -56,13 +56,13 @@ def count_missing_keys(sales: DataFrame, candidates: Mapping[str, Sequence[KeyIn
     The conformed sales are read and joined once, however many sets are tried.
     """
     found = look_up_keys(sales, [_holders(dimension, list(candidates.values())) for dimension in DIMENSIONS], keep=())
-    verdicts = []
+    outcomes = []
     for place, name in enumerate(candidates):
         lacks = {f"missing_{each.name}": F.getbit(F.zeroifnull(each.key), F.lit(place)) == 0 for each in DIMENSIONS}
         lacks["missing_any"] = F.greatest(*lacks.values())
         counts = [F.count_if(lacks_key).alias(column) for column, lacks_key in lacks.items()]
-        verdicts.append(F.struct(F.lit(name).alias("dimensions"), F.count("*").alias("total_rows"), *counts))
-    report = found.agg(F.array(*verdicts).alias("verdicts")).select(F.inline("verdicts"))
+        outcomes.append(F.struct(F.lit(name).alias("dimensions"), F.count("*").alias("total_rows"), *counts))
+    report = found.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
     return report.withColumn("passed", F.col("missing_any") == 0)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators.ordering import number_rows, rank_rows, running_total, top_ranked, with_previous
 from martwright.runtime import materialize, stage
-from tests.comparing import assert_same_rows, largest_share, rows_of
+from tests.comparing import assert_same_rows, executed_plans, largest_share, rows_of
 from tests.fakes import failing_once
 
 BY = {"score": F.desc, "grade": F.asc}
@@ -57,6 +57,21 @@ def test_dense_ranks_continue_across_tasks_and_come_sorted(either_spark):
     assert rows_of(top_ranked(rows, BY, "id", "rank", 25)) == rows_of(expected.drop("position"))[:25]
 
 
+def test_slices_of_many_batches_are_ranked_summed_and_lagged_in_one_shuffle_each(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    for operator in (
+        lambda rows: rank_rows(rows, BY, "id", "rank"),
+        lambda rows: running_total(rows, ["id"], "amount", "so_far"),
+        lambda rows: with_previous(rows, ["id"], {"score": "before", "id": "id_before"}),
+    ):
+        with executed_plans(session) as plans:
+            found = operator(scored(session))
+        assert "".join(plans).count(") Exchange") == 1
+        assert_same_rows(rows_of(found), rows_of(operator(scored(spark))))
+
+
 def test_a_tie_of_half_the_rows_is_split(spark_at_scale):
     assert largest_share(rank_rows(scored(spark_at_scale), BY, "id", "rank")) < 0.2
 
