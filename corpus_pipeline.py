@@ -21,12 +21,12 @@ from martwright.llm.vocabularies import read_ranks, vocabulary_path
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the quality classifier accepts. Null and empty texts share one verdict, as do copies."""
+    """The documents that the quality classifier accepts. Null and empty texts share one decision, as do copies."""
     return train_quality_model(docs, read_training_labels(spark, sf_dir, "quality")).keep_good(docs)
 
 
 def keep_harmless(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the toxicity grammar accepts, null and empty texts among them. Copies share a verdict."""
+    """The documents that the toxicity grammar accepts, null and empty texts among them. Copies share a decision."""
     return train_toxicity_model(docs, read_training_labels(spark, sf_dir, "toxic")).keep_harmless(docs)
 
 
