@@ -9,7 +9,7 @@ from typing import NamedTuple
 # starting anew at every character of a long run of letters or digits.
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+(?:@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?")
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
-_CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
+_CARD = re.compile(r"[0-9](?:[ -]?[0-9]){13,}+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 

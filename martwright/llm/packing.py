@@ -12,13 +12,14 @@ one sequence of padding.
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +35,9 @@ RUN_BYTES = 4 << 20
 MAX_RUNS = 1 << 22
 
 _SEQUENCE_BITS = 40
+_LONG_WORD = 10_000
+# A sentence that is too long for a sequence offers this many evenly spaced cuts per sequence.
+_INNER_CUTS = 64
 _PIECES = (
     "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 )
@@ -134,8 +138,7 @@ class _Packer:
     """Encodes a stretch of documents and cuts it into pieces."""
 
     def __init__(self, ranks: Ranks, packing: Packing) -> None:
-        encoding = tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self._encoder = WordwiseEncoder(encoding.encode_ordinary)
+        self._encoder = WordwiseEncoder(_merging_encoder(ranks))
         self._packing = packing
         self._stops, self._full_stops, self._blanks = np.zeros((3, max(*ranks.values(), packing.end_id) + 1), bool)
         for token, rank in ranks.items():
@@ -179,11 +182,24 @@ class _Packer:
         borders = np.flatnonzero(penalties != forbidden)
         lengths = np.diff(borders)
         too_long = lengths > packing.window
-        penalties[ranges(borders[:-1][too_long] + 1, lengths[too_long] - 1)] = packing.inner_cut_penalty
+        inner = ranges(borders[:-1][too_long] + 1, lengths[too_long] - 1)
+        penalties[inner[inner % max(packing.window // _INNER_CUTS, 1) == 0]] = packing.inner_cut_penalty
         places = np.flatnonzero(penalties != forbidden)
         return places.tolist(), penalties[places].tolist()
 
 
+def _merging_encoder(ranks: Ranks) -> Callable[[str], list[int]]:
+    """tiktoken, spared the backtracking through a long run of white space that would overflow its stack."""
+    encoding = tiktoken.Encoding("packing", pat_str=rf"\s+\z|{SPLIT_PATTERN}", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(text: str) -> list[int]:
+        if len(text) < _LONG_WORD:
+            return encoding.encode_ordinary(text)
+        return [token for part in regex.split(r"(?=\s\S)", text) for token in encoding.encode_ordinary(part)]
+
+    return encode
+
+
 def _runs(rows: DataFrame, run_bytes: int) -> tuple[Column, int]:
     """The number of each row's run, from a running total over ids and sizes only, and the bytes that a run holds."""
     key = F.coalesce("doc_id", F.lit(-(2**63)))

@@ -80,6 +80,12 @@ def test_cuts_fall_after_sentences_unless_one_is_too_long(spark, ranks):
     assert sum(doc_id == 1 for doc_id, _ in starts) == 3
 
 
+def test_a_million_blanks_in_a_row_are_packed(spark, ranks, ids_of):
+    text = "a" + " " * 1_200_000 + "b\n\n"
+    pieces = in_stream_order(pack_documents(documents(spark, [(1, text)]), ranks), 1024)
+    assert b"".join(piece.ids for piece in pieces) == ids_of(text).tobytes()
+
+
 def test_partitions_and_lost_tasks_change_nothing(spark, spark_at_scale, ranks):
     rng = random.Random(1)
     rows = [(rng.getrandbits(60), prose(rng, rng.randrange(300))) for _ in range(200)]
