@@ -37,6 +37,7 @@ TARGET_RECALL = 0.98
 _SAMPLE_ROWS_PER_LIST = 8
 _LLOYD_STEPS = 10
 _BATCH_ROWS = 1024
+_LEAST_CELL_ROWS = 512
 # Rotating rounds a little. This share of a squared length keeps the tests from abandoning exact ties over it.
 _SLACK = 1e-12
 _PLACED = "id bigint, vector array<double>, list bigint, rotated array<double>"
@@ -161,7 +162,8 @@ class NeighbourIndex:
         placed = stage(stored.rows.mapInArrow(place, _PLACED))
         sizes = dict(placed.groupBy("list").count().collect())
         bounds = bounds_of(np.array([sizes.get(number, 0) for number in range(len(quantiser.centroids))]))
-        layout = _Layout(bounds, max(cell_bytes // (16 * dimensions), 1))
+        even_share = max(stored.size // shuffle_partitions(rows.sparkSession) + 1, _LEAST_CELL_ROWS)
+        layout = _Layout(bounds, min(even_share, max(cell_bytes // (16 * dimensions), 1)))
         return cls(placed, quantiser, layout, ids[:TUNING_QUERIES], sample[:TUNING_QUERIES])
 
     def probes_for(self, recall: float, k: int) -> int:
@@ -229,8 +231,9 @@ class NeighbourIndex:
 
         visits = queries.mapInArrow(route, _VISITS)
         cells = self.rows.withColumn("cell", F.arrow_udf(cell_of, "bigint")("list", "id"))
-        tasks = min(int(layout.bounds[-1]) // layout.cell_rows * 4 + 1, shuffle_partitions(spark))
-        left, right = (side.repartition(tasks, "cell").groupBy("cell") for side in (visits, cells))
+        tasks = min(int(layout.bounds[-1]) // layout.cell_rows + 1, shuffle_partitions(spark))
+        numbered = (side.withColumn("cell", F.col("cell").cast("int")) for side in (visits, cells))
+        left, right = (side.repartitionById(tasks, "cell").groupBy("cell") for side in numbered)
         return left.cogroup(right).applyInArrow(search, _FOUND)
 
 
