@@ -32,8 +32,11 @@ def encode_texts(docs: DataFrame, ranks: Ranks, text: str = "text", name: str =
     stays empty. Other columns pass through, nulls included, except that one called `name` is replaced.
     """
     encoder = ship(docs.sparkSession, WordwiseEncoder(BacktrackingEncoder(ranks).encode))
-    encode = sliced_udf(lambda texts: binary_cells(*encoder.value.encode(texts)), "binary", ENCODING_SLICE_BYTES)
-    return docs.withColumn(name, encode(as_text(text)))
+
+    def encode(texts: pa.Array) -> pa.Array:
+        return binary_cells(*encoder.value.encode(texts))
+
+    return docs.withColumn(name, sliced_udf(docs.sparkSession, encode, "binary", ENCODING_SLICE_BYTES)(as_text(text)))
 
 
 def decode_ids(docs: DataFrame, ranks: Ranks, ids: str = "ids", name: str = "decoded") -> DataFrame:
@@ -49,7 +52,7 @@ def decode_ids(docs: DataFrame, ranks: Ranks, ids: str = "ids", name: str = "dec
         decoded, token_bounds = cell_bytes(spelt)
         return binary_cells(decoded, token_bounds[bounds // ID.itemsize])
 
-    return docs.withColumn(name, sliced_udf(decode, "binary")(F.coalesce(ids, F.lit(b""))))
+    return docs.withColumn(name, sliced_udf(docs.sparkSession, decode, "binary")(F.coalesce(ids, F.lit(b""))))
 
 
 class BacktrackingEncoder:

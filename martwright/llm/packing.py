@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.arrays import binary_cells, bounds_of, ranges
-from martwright.llm.tasks import as_text, ship, text_slices
+from martwright.llm.tasks import as_text, bound_batches, ship, text_slices
 from martwright.llm.vocabularies import ENCODING_SLICE_BYTES, ID, SPLIT_PATTERN, Ranks, WordwiseEncoder
 from martwright.operators.ordering import running_total
 from martwright.runtime import materialize_measured
@@ -90,6 +90,7 @@ def pack_documents(
                 sequence = pieces["sequence_id"][-1].as_py() + 1
                 yield pieces
 
+    bound_batches(docs.sparkSession)
     in_runs = rows.withColumn("run", run).repartition("run").sortWithinPartitions("run", "doc_id", "text")
     return in_runs.mapInArrow(pack, _PIECES)
 

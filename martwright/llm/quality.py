@@ -17,7 +17,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from martwright.llm.arrays import logistic, mix
 from martwright.llm.examples import MAX_EXAMPLES, labelled_examples
@@ -115,7 +114,7 @@ class QualityModel:
             rows, features, values = ngrams(texts)
             return pa.array(logistic(np.bincount(rows, weights.value[features] * values)))
 
-        return sliced_udf(probabilities, "double")(as_text(text))
+        return sliced_udf(spark, probabilities, "double")(as_text(text))
 
 
 def train_quality_model(

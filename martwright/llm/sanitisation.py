@@ -28,14 +28,13 @@ from pyspark.sql import functions as F
 from martwright.llm.arrays import python_values
 from martwright.llm.identifiers import Span, canonical, identifier_spans
 from martwright.llm.tasks import as_text, map_texts, row_key, ship
-from martwright.llm.words import cell_hashes, lexical_words, stems, text_frequencies
+from martwright.llm.words import COUNTING_SLICE_BYTES, cell_hashes, lexical_words, stems, text_frequencies
 from martwright.operators.frames import listed
 from martwright.operators.joins import Lookup, join_lookup
 from martwright.runtime import materialize, stage
 
 TERM, PROTECTED = "term", "protected"
 
-_COUNTING_SLICE_BYTES = 4 << 20
 _FILTER_BITS = 26
 _MENTION = pa.schema({"entity": pa.int64(), "first": pa.bool_(), "context": pa.int64(), "terms": pa.list_(pa.string())})
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
@@ -140,7 +139,7 @@ class _TermFilter:
 def _suspects(texts: DataFrame, terms: DataFrame, scan: partial, schema: str) -> DataFrame:
     """What `scan` finds in the texts with a filter of the `terms`. Without terms no text need be read."""
     wanted = ship(texts.sparkSession, term_filter := _TermFilter(terms))
-    found = map_texts(texts, lambda batch: scan(batch, wanted.value), schema, _COUNTING_SLICE_BYTES)
+    found = map_texts(texts, lambda batch: scan(batch, wanted.value), schema, COUNTING_SLICE_BYTES)
     return found.limit(0) if term_filter.is_empty else found
 
 

@@ -16,6 +16,8 @@ from martwright.llm.arrays import cell_bytes
 
 # Array code needs some tens of bytes of memory per byte of text, and is fastest while they fit the processor's cache.
 SLICE_BYTES = 1 << 20
+BATCH_BYTES = 8 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def as_text(column: Column | str) -> Column:
@@ -28,6 +30,15 @@ def row_key(id_column: Column | str, text: Column | str) -> Column:
     return F.struct(F.xxhash64(id_column).alias("id"), F.xxhash64(text).alias("text"))
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have the session hand Python `BATCH_BYTES` at a time, unless its owner has set a size.
+
+    Ten thousand documents, Spark's usual batch, are held several times over in the JVM and in the worker.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(BATCH_BYTES))
+
+
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive rows that hold about `slice_bytes`. A text is never cut, so a long one makes its slice longer."""
     _, bounds = cell_bytes(texts)
@@ -36,7 +47,7 @@ def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[sli
 
 
 def sliced_udf(
-    compute: Callable[[pa.Array], pa.Array], result_type: str, slice_bytes: int = SLICE_BYTES
+    spark: SparkSession, compute: Callable[[pa.Array], pa.Array], result_type: str, slice_bytes: int = SLICE_BYTES
 ) -> Callable[[Column], Column]:
     """A column function from `compute`, which gives one value for each of some string or binary cells."""
 
@@ -44,7 +55,10 @@ def sliced_udf(
         for cells in batches:
             for rows in text_slices(cells, slice_bytes):
                 yield compute(cells[rows])
+        # The worker lives on, and would keep its peak memory while it is idle.
+        pa.default_memory_pool().release_unused()
 
+    bound_batches(spark)
     return F.arrow_udf(over_slices, result_type)
 
 
@@ -57,7 +71,9 @@ def map_texts(
         for batch in batches:
             for part in text_slices(batch["text"], slice_bytes):
                 yield compute(batch[part])
+        pa.default_memory_pool().release_unused()
 
+    bound_batches(rows.sparkSession)
     return rows.withColumn("text", as_text("text")).mapInArrow(over_slices, schema)
 
 

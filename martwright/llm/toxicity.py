@@ -22,7 +22,7 @@ from martwright.llm import abuse_grammar as grammar
 from martwright.llm.arrays import logistic, mix
 from martwright.llm.examples import MAX_EXAMPLES, labelled_examples
 from martwright.llm.tasks import as_text, map_texts, ship, sliced_udf
-from martwright.llm.words import lexical_words, stems, text_frequencies
+from martwright.llm.words import COUNTING_SLICE_BYTES, lexical_words, stems, text_frequencies
 from martwright.runtime import materialize_measured
 
 TOXICITY_THRESHOLD = 0.7
@@ -61,7 +61,7 @@ class ToxicityModel:
 
     def _clauses(self, spark: SparkSession, text: str) -> Column:
         matcher = ship(spark, _ClauseMatcher(self.insults))
-        return sliced_udf(lambda texts: matcher.value.clauses(texts), _CLAUSES)(as_text(text))
+        return sliced_udf(spark, lambda texts: matcher.value.clauses(texts), _CLAUSES)(as_text(text))
 
     def _probability(self, clauses: Column, text: str) -> Column:
         return 1 / (1 + F.exp(-sum(factor * signal for factor, signal in zip(self.curve, _signals(clauses, text)))))
@@ -155,7 +155,7 @@ def _learn_insults(examples: DataFrame, toxic_share: float, max_insults: int) ->
 
     precision = F.col("toxic") / F.col("all")
     is_precise = precision >= F.when(F.col("term").endswith("*"), _STEM_PRECISION).otherwise(_WORD_PRECISION)
-    counts = map_texts(examples, _count_forms, "term string, texts bigint, label boolean", 4 << 20)
+    counts = map_texts(examples, _count_forms, "term string, texts bigint, label boolean", COUNTING_SLICE_BYTES)
     repeated = counts.groupBy("term").agg(*split(F.col("texts"))).where("all > 1")
     repeated, seen = materialize_measured(repeated, terms=F.count("*"))
     likely = repeated.where(is_precise).orderBy(F.desc("toxic"), "term").limit(max_insults)

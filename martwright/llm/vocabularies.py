@@ -24,7 +24,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 ID = np.dtype("<u4")
 ENCODING_SLICE_BYTES = 2 << 20
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS = 300_000
 
 Ranks = dict[bytes, int]
 

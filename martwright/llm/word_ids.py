@@ -8,7 +8,6 @@ tokens, and that is all a task needs to know about single words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np

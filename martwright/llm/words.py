@@ -13,6 +13,8 @@ import xxhash
 from martwright.llm.arrays import binary_cells, cell_bytes, mix
 
 SPACE, LETTER, SIGN = 0, 1, 2
+# Counting words gains from larger slices, since each passes on its distinct words once.
+COUNTING_SLICE_BYTES = 2 << 20
 
 _ASCII_CLASSES = bytes(SPACE if chr(code).isspace() else LETTER if chr(code).isalnum() else SIGN for code in range(256))
 _NOT_ASCII_SPACE = bytes(not bytes([code]).isspace() for code in range(256))
