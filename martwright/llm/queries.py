@@ -18,7 +18,14 @@ from martwright.llm.pivot_search import top_inner_products
 from martwright.llm.quality import QUALITY_THRESHOLD, train_quality_model
 from martwright.llm.sanitisation import learn_disclosures, sanitise
 from martwright.llm.sharding import assign_shards
-from martwright.llm.tables import LABEL_FOLDS, is_held_out, read_documents, read_embeddings, read_training_labels
+from martwright.llm.tables import (
+    LABEL_FOLDS,
+    is_held_out,
+    read_documents,
+    read_embeddings,
+    read_texts,
+    read_training_labels,
+)
 from martwright.llm.toxicity import TOXICITY_THRESHOLD, train_toxicity_model
 from martwright.llm.vectors import is_finite
 from martwright.llm.vocabularies import ID, read_ranks, vocabulary_path
@@ -57,7 +64,7 @@ def shuffled_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The number of BPE tokens of each document, with checksums of the ids and of the bytes they decode to."""
     ranks = read_ranks(vocabulary_path(ENCODING_VOCABULARY))
-    return decode_ids(encode_texts(read_documents(spark, sf_dir), ranks), ranks).select(
+    return decode_ids(encode_texts(read_texts(spark, sf_dir), ranks), ranks).select(
         "doc_id",
         F.expr(f"octet_length(ids) div {ID.itemsize}").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
@@ -67,21 +74,21 @@ def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How likely each document is to be good, by a classifier that has not seen the held-out third of the labels."""
-    docs = read_documents(spark, sf_dir)
+    docs = read_texts(spark, sf_dir)
     model = train_quality_model(docs, read_training_labels(spark, sf_dir, "quality"))
     return _predictions(model.score(docs), QUALITY_THRESHOLD)
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How likely each document is to be toxic, by a grammar that has not seen the held-out third of the labels."""
-    docs = read_documents(spark, sf_dir)
+    docs = read_texts(spark, sf_dir)
     model = train_toxicity_model(docs, read_training_labels(spark, sf_dir, "toxic"))
     return _predictions(model.score(docs), TOXICITY_THRESHOLD)
 
 
 def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's identifiers by kind, a checksum of their places, and the places of all that is sanitised."""
-    docs = read_documents(spark, sf_dir).select("doc_id", "text")
+    docs = read_texts(spark, sf_dir)
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
@@ -100,7 +107,7 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The log10 probability of each document under a backoff model of four fifths of them, beside a one-word base."""
     held_out = is_held_out(TEXT_FOLDS)
-    vocabulary, corpus = encode_corpus(read_documents(spark, sf_dir), training=~held_out)
+    vocabulary, corpus = encode_corpus(read_texts(spark, sf_dir), training=~held_out)
     scores = KatzModel.train(vocabulary, corpus, NGRAM_ORDER).score(corpus)
     train_tokens = F.lit(vocabulary.counts.tokens).cast("bigint").alias("train_tokens")
     return scores.select(
@@ -110,7 +117,7 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to, and whether it is the one that is kept."""
-    return near_duplicate_groups(read_documents(spark, sf_dir))
+    return near_duplicate_groups(read_texts(spark, sf_dir))
 
 
 def best_inner_products(spark: SparkSession, sf_dir: str) -> DataFrame:

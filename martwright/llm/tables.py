@@ -5,16 +5,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.sources.file_system import bytes_under
 from martwright.sources.tables import TableFolder
 
 LABEL_FOLDS = 3
 
+# Spark's smallest split, and the stored text that is worth a task of its own.
+_LEAST_SPLIT_BYTES, _TASK_BYTES = 4 << 20, 1 << 20
+
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """`doc_id`, `text` and whatever else describes a document."""
     return _read(spark, folder, "documents")
 
 
+def read_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """`doc_id` and `text` for work that takes long per byte. A table too small for Spark to split is dealt out."""
+    docs, cores = read_documents(spark, folder).select("doc_id", "text"), spark.sparkContext.defaultParallelism
+    size = bytes_under(spark, TableFolder(spark, folder).path("documents"))
+    return docs.repartition(min(size // _TASK_BYTES + 1, cores)) if size < _LEAST_SPLIT_BYTES * cores else docs
+
+
 def read_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """`vec_id` and `embedding`."""
     return _read(spark, folder, "embeddings").select("vec_id", "embedding")
