@@ -23,13 +23,13 @@ from pyspark.sql import functions as F
 from martwright.llm.arrays import binary_cells
 from martwright.llm.scratch import store
 from martwright.llm.set_sketch import LEVEL, REGISTERS, sketch_sets
-from martwright.llm.shingles import Similarity
+from martwright.llm.shingles import Similarity, Tile
 from martwright.llm.tasks import map_texts, row_key
 from martwright.operators.components import connected_components
 from martwright.operators.frames import union_labelled
 from martwright.operators.joins import Lookup, join_lookup, with_group_totals
 from martwright.operators.ordering import running_total
-from martwright.runtime import materialize
+from martwright.runtime import materialize, shuffle_partitions
 
 TILE_SHINGLES = 1 << 19
 
@@ -62,8 +62,8 @@ def drop_near_duplicates(
     text: str = "text",
 ) -> DataFrame:
     """The rows that `near_duplicate_groups` keeps, with all their columns. Of rows equal in id and text one stays."""
-    verdicts = _grouped(docs, similarity, tile_shingles, id_column, text).groupBy("key", "kept").count()
-    exceptions = Lookup.measured(verdicts.where("NOT kept OR count > 1").drop("count"))
+    decided = _grouped(docs, similarity, tile_shingles, id_column, text).groupBy("key", "kept").count()
+    exceptions = Lookup.measured(decided.where("NOT kept OR count > 1").drop("count"))
     keyed = docs.select(row_key(id_column, text).alias("key"), F.struct("*").alias("row"))
     stayers = join_lookup(keyed, exceptions, ["key"], "anti")
     if not (repeated := exceptions.rows.where("kept")).isEmpty():
@@ -125,17 +125,17 @@ def _bucket_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """Each `node` of each `bucket` that has several, and the bucket's `leader`: its node with the most bucket mates."""
     width = similarity.band * LEVEL.itemsize
     bands = [f"xxhash64({at}, substring(sketch, {at}, {width}))" for at in range(1, REGISTERS * LEVEL.itemsize, width)]
-    banded = nodes.selectExpr("node", f"explode(array({', '.join(bands)})) AS bucket")
+    banded = nodes.selectExpr("node", f"posexplode(array({', '.join(bands)})) AS (band, bucket)")
     shared = Lookup.measured(store(banded.groupBy("bucket").count().where("count > 1")))
     mates = F.sum("count").over(Window.partitionBy("node"))
-    members = store(join_lookup(banded, shared, ["bucket"]).select("bucket", "node", mates.alias("mates")))
+    members = store(join_lookup(banded, shared, ["bucket"]).select("bucket", "band", "node", mates.alias("mates")))
     leader = F.max_by("node", F.struct("mates", "node"))
     return store(with_group_totals(members, ["bucket"], leader=leader))
 
 
 def _in_mixed_buckets(members: DataFrame) -> DataFrame:
     """The members of buckets that still have pairs to decide. A `stray` is outside the group of the most central."""
-    led = members.where("node != leader").select("bucket", "node", "mates", "leader", "group")
+    led = members.where("node != leader").select("bucket", "band", "node", "mates", "leader", "group")
     buckets = led.groupBy("bucket").agg(
         F.max_by("group", F.struct("mates", "node")).alias("main"), (F.min("group") < F.max("group")).alias("mixed")
     )
@@ -183,9 +183,10 @@ class _Comparer:
         it shares a bucket, however many it shares, and a block that draws too many is repeated for each part of them.
         """
         weights = self.pool.select("node", (F.col("size") + _TEXT_WEIGHT).alias("weight"))
-        sought = seekers.groupBy("node", "group").agg(F.min("leader").alias("leader")).join(weights, "node")
-        blocks = running_total(materialize(sought), ["leader", "node"], "weight", "reached")
-        blocks = blocks.selectExpr("node", "group", f"(reached - weight) div {self.tile_shingles} AS block")
+        bands = F.collect_set("band").alias("bands")
+        sought = seekers.groupBy("node", "group").agg(F.min("leader").alias("leader"), bands)
+        blocks = running_total(materialize(sought.join(weights, "node")), ["leader", "node"], "weight", "reached")
+        blocks = blocks.selectExpr("node", "group", "bands", f"(reached - weight) div {self.tile_shingles} AS block")
 
         calls = seekers.select("bucket", "node").join(blocks, "node").groupBy("bucket")
         calls = Lookup.measured(calls.agg(F.collect_set("block").alias("blocks")))
@@ -202,6 +203,8 @@ class _Comparer:
 
         def link(tile: pa.Table) -> pa.Table:
             seeks = tile["side"].to_numpy() == "seeker"
-            return similarity.spanning_links(tile.filter(seeks), tile.filter(~seeks))
+            return Tile(tile.filter(seeks), tile.filter(~seeks), similarity).spanning_links()
 
-        return store(tiles.join(self.pool, "node").groupBy("block", "part").applyInArrow(link, "a bigint, b bigint"))
+        # Near copies compress so well that merging partitions by their bytes would leave all tiles to one task.
+        filled = tiles.join(self.pool, "node").repartition(shuffle_partitions(tiles.sparkSession), "block", "part")
+        return store(filled.groupBy("block", "part").applyInArrow(link, "a bigint, b bigint"))

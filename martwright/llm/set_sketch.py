@@ -19,7 +19,6 @@ LEVEL = np.dtype("<u2")
 
 _SEEDS = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64))
 _MULTIPLIERS, _MASKS = (_SEEDS >> 32 | 1).astype(np.uint32), _SEEDS.astype(np.uint32)
-_GRID = np.linspace(0, 1, 65)
 
 
 def sketch_sets(elements: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -54,8 +53,11 @@ class JointLikelihood:
         self._highest = np.minimum(left_sizes, right_sizes) / np.maximum(left_sizes, right_sizes)
 
     def estimate(self) -> np.ndarray:
-        """The most likely similarity of each pair."""
-        return _GRID[self._log_likelihood(_GRID[:, None] * self._highest).argmax(axis=0)] * self._highest
+        """The most likely similarity of each pair, in the closed form that holds for a base this close to 1."""
+        u, v = self._left_share, 1 - self._left_share
+        left, right = u**2 * (REGISTERS - self._greater), v**2 * (REGISTERS - self._less)
+        root = np.sqrt((left - right) ** 2 + 4 * self._greater * self._less * (u * v) ** 2)
+        return ((left + right - root) / (2 * REGISTERS * u * v)).clip(0, self._highest)
 
     def evidence_against(self, threshold: float) -> np.ndarray:
         """The log of how much likelier the estimate is than any similarity from `threshold` up.

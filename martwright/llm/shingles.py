@@ -15,6 +15,8 @@ from martwright.llm.words import spaced_words
 
 # A pair is given up unverified only if its sketches speak against it by a factor of exp(16), about nine million.
 _CONCLUSIVE_EVIDENCE = 16.0
+# Up to this many candidates, testing them costs less than ruling some out beforehand.
+_FEW_CANDIDATES = 8
 
 
 @dataclass(frozen=True)
@@ -54,37 +56,70 @@ class Similarity:
         kept = np.flatnonzero(is_new[:-1])
         return shingles[kept], np.searchsorted(kept, bounds)
 
-    def spanning_links(self, seekers: pa.Table, others: pa.Table) -> pa.Table:
+    def reached(self, shared: np.ndarray, both_sizes: np.ndarray) -> np.ndarray:
+        """Whether sets whose sizes add up to `both_sizes` are linked if they have so many shingles in common."""
+        return 100 * shared >= self.percent * (both_sizes - shared)
+
+
+class Tile:
+    """Some `seekers` and the `others` that they may be linked with, as tables of `group`, `text` and `sketch`.
+
+    A seeker also lists the `bands` in which it looks for candidates.
+    """
+
+    def __init__(self, seekers: pa.Table, others: pa.Table, similarity: Similarity) -> None:
+        docs = pa.concat_tables([seekers, others])
+        shingles, self._bounds = similarity.shingle_sets(docs["text"].combine_chunks())
+        self._codes, distinct = pd.factorize(shingles)
+        self._similarity, self._sought, self._sizes = similarity, seekers["bands"].to_pylist(), np.diff(self._bounds)
+        self._groups = docs["group"].to_numpy().copy()
+        self._sketches = cell_bytes(docs["sketch"].combine_chunks())[0].view(LEVEL).reshape(-1, REGISTERS)
+        self._bands = self._sketches.view(f"u{similarity.band * LEVEL.itemsize}").T.copy()
+        self._marks = np.zeros(len(distinct), bool)
+
+        of_others = self._codes[self._bounds[len(seekers)] :]
+        owners = np.repeat(np.arange(len(seekers), len(docs)), self._sizes[len(seekers) :])
+        self._holders = np.sort(of_others << 32 | owners) & 0xFFFFFFFF
+        self._holder_counts = np.bincount(of_others, minlength=len(distinct))
+        self._holder_bounds = bounds_of(self._holder_counts)
+        self._smallest_other = self._sizes[len(seekers) :].min(initial=self._bounds[-1])
+
+    def spanning_links(self) -> pa.Table:
         """Just enough pairs `a`, `b` of groups to connect what the links between seekers and others connect.
 
-        Both tables have `group`, `text` and `sketch`. A pair is skipped once its groups are connected. The rest must
-        share a band, then pass the likelihood test, and then reach the threshold on their full sets.
+        A candidate is skipped once its group is connected to the seeker's, or if it is out of reach. The rest must pass
+        the likelihood test, and then reach the threshold on their full sets.
         """
-        docs = pa.concat_tables([side.select(["group", "text", "sketch"]) for side in (seekers, others)])
-        shingles, bounds = self.shingle_sets(docs["text"].combine_chunks())
-        sizes, (codes, distinct) = np.diff(bounds), pd.factorize(shingles)
-        sketches = cell_bytes(docs["sketch"].combine_chunks())[0].view(LEVEL).reshape(-1, REGISTERS)
-        bands = sketches.view(f"u{self.band * LEVEL.itemsize}")
-        bands_of_others = bands[len(seekers) :].T.copy()
-        groups, held, links = docs["group"].to_numpy().copy(), np.zeros(len(distinct), np.uint8), []
-
-        for own in range(len(seekers)):
-            near = np.flatnonzero((bands_of_others == bands[own, :, None]).any(axis=0)) + len(seekers)
-            may_link = self._reached(np.minimum(sizes[near], sizes[own]), sizes[near] + sizes[own])
-            near = near[may_link & (groups[near] != groups[own])]
-            if not len(near):
-                continue
-            likelihood = JointLikelihood(sketches[own], sketches[near], sizes[own], sizes[near])
-            near = near[likelihood.evidence_against(self.percent / 100) < _CONCLUSIVE_EVIDENCE]
-
-            held[codes[bounds[own] : bounds[own + 1]]] = 1
-            marks = held[codes[ranges(bounds[near], sizes[near])]]
-            held[codes[bounds[own] : bounds[own + 1]]] = 0
-            shared = np.add.reduceat(marks, bounds_of(sizes[near])[:-1], dtype=np.int64)
-            linked = np.unique(groups[near[self._reached(shared, sizes[near] + sizes[own])]])
-            links += [(groups[own], group) for group in linked]
-            groups[np.isin(groups, linked)] = groups[own]
+        groups, first_other, links = self._groups, len(self._sought), []
+        for own, bands in enumerate(self._sought):
+            collides = (self._bands[bands, first_other:] == self._bands[bands, own, None]).any(axis=0)
+            near = first_other + np.flatnonzero(collides & (groups[first_other:] != groups[own]))
+            if len(near) > _FEW_CANDIDATES:
+                near = np.intersect1d(near, self._within_reach(own), assume_unique=True)
+            if len(near) and len(linked := np.unique(groups[self._verified(own, self._likely(own, near))])):
+                links += [(groups[own], group) for group in linked]
+                groups[np.isin(groups, linked)] = groups[own]
         return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
 
-    def _reached(self, shared: np.ndarray, both_sizes: np.ndarray) -> np.ndarray:
-        return 100 * shared >= self.percent * (both_sizes - shared)
+    def _within_reach(self, own: int) -> np.ndarray:
+        """The others that hold enough of a seeker's rarest shingles to make a link if they held all the rest."""
+        codes, size, share = self._shingles(own), self._sizes[own], self._similarity.percent / 100
+        needed = int(share / (1 + share) * (size + max(self._smallest_other, share * size)))
+        rarest = codes[self._holder_counts[codes].argsort()[: max(size - needed + 1, 0)]]
+        holders = self._holders[ranges(self._holder_bounds[rarest], self._holder_counts[rarest])]
+        near, held = np.unique(holders, return_counts=True)
+        return near[self._similarity.reached(held + size - len(rarest), self._sizes[near] + size)]
+
+    def _likely(self, own: int, near: np.ndarray) -> np.ndarray:
+        likelihood = JointLikelihood(self._sketches[own], self._sketches[near], self._sizes[own], self._sizes[near])
+        return near[likelihood.evidence_against(self._similarity.percent / 100) < _CONCLUSIVE_EVIDENCE]
+
+    def _verified(self, own: int, near: np.ndarray) -> np.ndarray:
+        self._marks[self._shingles(own)] = True
+        held = self._marks[self._codes[ranges(self._bounds[near], self._sizes[near])]]
+        self._marks[self._shingles(own)] = False
+        shared = np.add.reduceat(held, bounds_of(self._sizes[near])[:-1], dtype=np.int64)
+        return near[self._similarity.reached(shared, self._sizes[near] + self._sizes[own])]
+
+    def _shingles(self, own: int) -> np.ndarray:
+        return self._codes[self._bounds[own] : self._bounds[own + 1]]
