@@ -29,12 +29,13 @@ TOXICITY_THRESHOLD = 0.7
 MAX_INSULTS = 100_000
 
 _STEM_LETTERS = (7, 6, 5, 4)
-# The least share of toxic texts among those with an insult. A stem speaks for unseen words too, so its bar is higher.
-_WORD_PRECISION, _STEM_PRECISION = 0.8, 0.98
+# The least share of toxic texts among those with an insult.
+_PRECISION = 0.8
 # The log odds per unit of each of the `_signals` before any label is seen, and how firmly they are held.
 _PRIOR, _PRIOR_STRENGTH = (-3.0, 5.0, 0.5), 0.2
 _PARAGRAPH_BYTES = 500
 _CLAUSES = "array<struct<start: bigint, end: bigint, weight: double>>"
+_USES = "term string, branch string, label boolean, family bigint, copy bigint, surroundings bigint"
 _SIGNS = {grammar.PAUSE: "[,–—()]", grammar.QUOTE: '["“”„«»]', grammar.STOP: "[.!?;…。！？]"}
 
 
@@ -133,7 +134,9 @@ class _ClauseMatcher:
 
 
 def _forms(words: pa.Array) -> list[pa.Array]:
-    return [words, *(stems(words, letters) for letters in _STEM_LETTERS)]
+    """The words, and their stems from the longest on. A word is not its own stem: "scum" is no use of `scum*`."""
+    lengths = pc.utf8_length(words)
+    return [words, *(pc.if_else(pc.greater(lengths, size), stems(words, size), None) for size in _STEM_LETTERS)]
 
 
 def _signals(clauses: Column, text: str) -> list[Column]:
@@ -148,25 +151,30 @@ def _learn_insults(examples: DataFrame, toxic_share: float, max_insults: int) ->
 
     Copies of one toxic text would make all its rare words look like insults. So the evidence is counted in distinct
     surroundings of a word, and those are taken from one text of each family of near copies.
+
+    A stem speaks for words that were never seen, so it is judged without its commonest *branch*, the way in which most
+    of its words go on. "pathetic" alone thus does not make an insult of "path", nor do "idiot" and "idiots" of "idiom".
     """
 
     def split(measure: Column) -> list[Column]:
         return [F.sum(measure * F.col("label").cast("int")).alias("toxic"), F.sum(measure).alias("all")]
 
-    precision = F.col("toxic") / F.col("all")
-    is_precise = precision >= F.when(F.col("term").endswith("*"), _STEM_PRECISION).otherwise(_WORD_PRECISION)
+    is_precise = F.try_divide("toxic", "all") >= _PRECISION
     counts = map_texts(examples, _count_forms, "term string, texts bigint, label boolean", COUNTING_SLICE_BYTES)
     repeated = counts.groupBy("term").agg(*split(F.col("texts"))).where("all > 1")
     repeated, seen = materialize_measured(repeated, terms=F.count("*"))
     likely = repeated.where(is_precise).orderBy(F.desc("toxic"), "term").limit(max_insults)
     candidates = ship(examples.sparkSession, likely.toArrow()["term"].combine_chunks())
 
-    schema = "term string, label boolean, family bigint, copy bigint, surroundings bigint"
-    uses = map_texts(examples, lambda batch: _uses(batch, candidates.value), schema)
-    by_copy = uses.groupBy("term", "label", "family", "copy").agg(F.collect_set("surroundings").alias("surroundings"))
-    by_family = by_copy.groupBy("term", "label", "family").agg(F.min_by("surroundings", "copy").alias("surroundings"))
-    distinct = by_family.select("term", "label", F.explode("surroundings")).distinct()
-    evidence = distinct.groupBy("term").agg(*split(F.lit(1))).where(is_precise).collect()
+    uses = map_texts(examples, lambda batch: _uses(batch, candidates.value), _USES)
+    in_copy = F.collect_set(F.struct("branch", "surroundings")).alias("uses")
+    by_copy = uses.groupBy("term", "label", "family", "copy").agg(in_copy)
+    by_family = by_copy.groupBy("term", "label", "family").agg(F.min_by("uses", "copy").alias("uses"))
+    distinct = by_family.select("term", "label", F.inline("uses")).distinct()
+    by_branch = distinct.groupBy("term", "branch").agg(*split(F.lit(1)))
+    set_aside = F.max(F.when(F.col("term").endswith("*"), F.struct("all", "toxic")))
+    remaining = [(F.sum(name) - F.zeroifnull(set_aside[name])).alias(name) for name in ("toxic", "all")]
+    evidence = by_branch.groupBy("term").agg(*remaining).where(is_precise).collect()
     return {
         term: toxic / total
         for term, toxic, total in sorted(evidence)
@@ -198,13 +206,19 @@ def _uses(examples: pa.RecordBatch, candidates: pa.Array) -> pa.RecordBatch:
     np.minimum.at(families, words.owners, -np.abs(pairs))
     np.add.at(copies, words.owners, pairs)
 
-    found = []
-    for form in _forms(distinct):
+    found, branches = [], [distinct, *(stems(distinct, letters + 1) for letters in _STEM_LETTERS)]
+    for form, branch in zip(_forms(distinct), branches):
         used = np.flatnonzero(pc.is_in(form, candidates).to_numpy(zero_copy_only=False)[codes])
         owners = words.owners[used]
-        surroundings = mix(before[used] * 3 + after[used]).view(np.int64)
-        columns = [form.take(codes[used]), examples["label"].take(owners), families[owners], copies[owners]]
-        found.append(pa.record_batch([*columns, surroundings], ["term", "label", "family", "copy", "surroundings"]))
+        columns = {
+            "term": form.take(codes[used]),
+            "branch": branch.take(codes[used]),
+            "label": examples["label"].take(owners),
+            "family": families[owners],
+            "copy": copies[owners],
+            "surroundings": mix(before[used] * 3 + after[used]).view(np.int64),
+        }
+        found.append(pa.record_batch(columns))
     return pa.concat_batches(found)
 
 

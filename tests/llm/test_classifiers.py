@@ -85,6 +85,18 @@ def test_insults_are_learned_but_not_the_words_of_a_copied_text(either_spark):
     assert sorted(row.doc_id for row in model.keep_harmless(unseen).collect()) == [1, 2]
 
 
+def test_a_stem_needs_several_insults_and_spares_the_word_that_it_spells(spark):
+    rng = random.Random(4)
+    insults = ["pathetic", "worthless", "idiot", "idiots", "muckhead", "muckface", "muckbrain"]
+    toxic = [f"{prose(rng, 20)} {insult} {prose(rng, 20)}" for insult in insults * 15]
+    texts = toxic + [f"{prose(rng, 80)} muck" for _ in range(600)]
+    marks = labels(spark, ((number, int(number < len(toxic))) for number in range(len(texts))))
+    model = train_toxicity_model(documents(spark, enumerate(texts)), marks)
+    harmless = ["your path is worth it", "you know the idiom", "you muck out the stable"]
+    unseen = documents(spark, enumerate([*harmless, "you are pathetic", "you muckwit"]))
+    assert sorted(row.text for row in model.keep_harmless(unseen).collect()) == sorted(harmless)
+
+
 def test_ftrl_without_penalties_is_gradient_descent_with_a_rate_per_feature():
     rng, learner = np.random.default_rng(0), Ftrl(alpha=0.5, beta=1.0, l1=0.0, l2=0.0)
     state, weights, squares = np.zeros((2, 6)), np.zeros(6), np.zeros(6)
