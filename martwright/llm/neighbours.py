@@ -5,8 +5,8 @@ distance. A list is scanned in column blocks (Kuffo, Krippner and Boncz, 2025),
 abandons the candidates whose partial distance is too large for them to beat the k-th best (Gao and Long, 2023). The
 few that pass all tests get their exact distance from the original vectors.
 
-Lists are laid end to end and cut into *cells* of equal size, so a task's share is bounded even if one list holds a
-third of the rows. A query first visits its nearest list, and takes the radius found there to its other lists.
+A query first visits its nearest list, and takes the radius found there to its other lists. `cells` keeps a task's share
+bounded even if one list holds a third of the rows and draws a third of the queries.
 """
 
 from __future__ import annotations
@@ -15,18 +15,27 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.llm.arrays import bounds_of, mix, ranges
+from martwright.llm.cells import Cells, visit_cells
+from martwright.llm.model_files import load_arrays, save_arrays
 from martwright.llm.tasks import ship
-from martwright.llm.vectors import Vectors, best_per_query, finite_vectors, matrix_of, vector_cells
-from martwright.runtime import shuffle_partitions, stage
+from martwright.llm.vectors import (
+    Vectors,
+    best_per_query,
+    distinct_rows,
+    finite_vectors,
+    matrix_of,
+    nearest_rows,
+    squared_distances,
+    vector_cells,
+)
+from martwright.runtime import stage
 
 # The quantiser is fitted on a sample of this many bytes, which also bounds the number of lists.
 SAMPLE_BYTES = 16 << 20
@@ -36,12 +45,9 @@ TARGET_RECALL = 0.98
 
 _SAMPLE_ROWS_PER_LIST = 8
 _LLOYD_STEPS = 10
-_BATCH_ROWS = 1024
-_LEAST_CELL_ROWS = 512
 # Rotating rounds a little. This share of a squared length keeps the tests from abandoning exact ties over it.
 _SLACK = 1e-12
 _PLACED = "id bigint, vector array<double>, list bigint, rotated array<double>"
-_VISITS = "id bigint, vector array<double>, radius double, cell bigint, lists array<bigint>"
 _FOUND = "query_id bigint, vec_id bigint, score double"
 
 
@@ -55,23 +61,17 @@ class Quantiser:
     @classmethod
     def fit(cls, sample: np.ndarray, lists: int) -> Quantiser:
         rotation, _ = np.linalg.qr(np.random.default_rng(0).standard_normal((sample.shape[1],) * 2))
-        _, firsts = np.unique(sample, axis=0, return_index=True)
-        centroids = sample[np.sort(firsts)[:lists]] if len(sample) else np.zeros((1, sample.shape[1]))
+        centroids = distinct_rows(sample, lists)
         for _ in range(_LLOYD_STEPS):
-            homes = cls(centroids, rotation).nearest(sample)
+            homes = nearest_rows(sample, centroids)
             sizes, sums = np.bincount(homes, minlength=len(centroids))[:, None], np.zeros_like(centroids)
             np.add.at(sums, homes, sample)
             centroids = np.where(sizes > 0, sums / sizes.clip(1), centroids)
         return cls(centroids, rotation)
 
-    def nearest(self, vectors: np.ndarray) -> np.ndarray:
-        """The list of each vector."""
-        parts = np.array_split(vectors, len(vectors) // _BATCH_ROWS + 1)
-        return np.concatenate([_squared_distances(part, self.centroids).argmin(axis=1) for part in parts])
-
     def ranking(self, vectors: np.ndarray) -> np.ndarray:
         """For each vector, all lists from the nearest on."""
-        return _squared_distances(vectors, self.centroids).argsort(axis=1, kind="stable")
+        return squared_distances(vectors, self.centroids).argsort(axis=1, kind="stable")
 
 
 @dataclass(frozen=True)
@@ -92,7 +92,7 @@ class DimensionScan:
             return limits * min(seen / dimensions * (1 + self.caution / math.sqrt(seen)) ** 2, 1.0)
 
         of_queries, of_rows, seen = blocks[0]
-        partial = _squared_distances(of_queries, of_rows)
+        partial = squared_distances(of_queries, of_rows)
         query, row = np.nonzero(partial <= plausible(seen)[:, None])
         partial = partial[query, row]
         for of_queries, of_rows, seen in blocks[1:]:
@@ -103,33 +103,13 @@ class DimensionScan:
         return query, row
 
 
-class _Layout(NamedTuple):
-    """Where each list begins when all lie end to end, and the rows of a cell."""
-
-    bounds: np.ndarray
-    cell_rows: int
-
-    def cell_of(self, lists: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        within = (mix(ids.view(np.uint64)) >> 1).astype(np.int64) % np.diff(self.bounds)[lists]
-        return (self.bounds[lists] + within) // self.cell_rows
-
-    def visits(self, lists: np.ndarray) -> pa.Table:
-        """Each `cell` that a `query`, a row of `lists`, has to visit, and its `lists` there."""
-        firsts, lasts = self.bounds[:-1] // self.cell_rows, (self.bounds[1:] - 1) // self.cell_rows
-        spans = np.where(np.diff(self.bounds) > 0, lasts - firsts + 1, 0)[lists]
-        query = np.repeat(np.arange(len(lists)), spans.sum(axis=1))
-        cell, listed = ranges(firsts[lists].ravel(), spans.ravel()), np.repeat(lists, spans.ravel())
-        visits = pa.table({"query": query, "cell": cell, "list": listed}).group_by(["query", "cell"], use_threads=False)
-        return visits.aggregate([("list", "list")]).rename_columns({"list_list": "lists"})
-
-
 @dataclass(frozen=True)
 class NeighbourIndex:
     """Every usable row with its `list` and its `rotated` vector, and some of the rows to tune searches with."""
 
     rows: DataFrame
     quantiser: Quantiser
-    layout: _Layout
+    layout: Cells
     tuning_ids: np.ndarray
     tuning_vectors: np.ndarray
 
@@ -156,16 +136,29 @@ class NeighbourIndex:
         def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 vectors = matrix_of(batch["vector"], dimensions)
-                listed = batch.append_column("list", pa.array(shipped.value.nearest(vectors)))
+                listed = batch.append_column("list", pa.array(nearest_rows(vectors, shipped.value.centroids)))
                 yield listed.append_column("rotated", vector_cells(vectors @ shipped.value.rotation))
 
         placed = stage(stored.rows.mapInArrow(place, _PLACED))
-        sizes = dict(placed.groupBy("list").count().collect())
-        bounds = bounds_of(np.array([sizes.get(number, 0) for number in range(len(quantiser.centroids))]))
-        even_share = max(stored.size // shuffle_partitions(rows.sparkSession) + 1, _LEAST_CELL_ROWS)
-        layout = _Layout(bounds, min(even_share, max(cell_bytes // (16 * dimensions), 1)))
+        counted = dict(placed.groupBy("list").count().collect())
+        sizes = np.array([counted.get(number, 0) for number in range(len(quantiser.centroids))])
+        layout = Cells.of(rows.sparkSession, sizes, max(cell_bytes // (16 * dimensions), 1))
         return cls(placed, quantiser, layout, ids[:TUNING_QUERIES], sample[:TUNING_QUERIES])
 
+    def save(self, path: str) -> None:
+        """Write the index to a new folder, from which other applications can search it."""
+        self.rows.write.parquet(f"{path}/rows")
+        tuning = {"tuning_ids": self.tuning_ids, "tuning_vectors": self.tuning_vectors}
+        save_arrays(self.rows.sparkSession, f"{path}/lists", **vars(self.quantiser), **self.layout._asdict(), **tuning)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> NeighbourIndex:
+        """The index that `save` wrote."""
+        rows, saved = spark.read.schema(_PLACED).parquet(f"{path}/rows"), load_arrays(spark, f"{path}/lists")
+        quantiser = Quantiser(saved["centroids"], saved["rotation"])
+        layout = Cells(saved["bounds"], int(saved["cell_rows"]), int(saved["task_visitors"]))
+        return cls(rows, quantiser, layout, saved["tuning_ids"], saved["tuning_vectors"])
+
     def probes_for(self, recall: float, k: int) -> int:
         """How many lists hold that share of the tuning rows' true `k` neighbours, found by one scan of all rows."""
         tuning = ship(self.rows.sparkSession, (self.tuning_ids, self.tuning_vectors))
@@ -173,7 +166,7 @@ class NeighbourIndex:
         def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids, vectors = tuning.value
             for batch in batches:
-                squares = _squared_distances(vectors, matrix_of(batch["vector"], vectors.shape[1]))
+                squares = squared_distances(vectors, matrix_of(batch["vector"], vectors.shape[1]))
                 squares[ids[:, None] == batch["id"].to_numpy()] = np.inf
                 rows = squares.argpartition(min(k, len(batch)) - 1, axis=1)[:, :k]
                 query, row = np.repeat(np.arange(len(ids)), rows.shape[1]), rows.ravel()
@@ -199,42 +192,30 @@ class NeighbourIndex:
         row with the query's own id is left out, and ties go to the smaller id. Queries count as rows do in `build`;
         those that share an id are asked once, with the least of their vectors. An empty table gives no rows.
         """
-        dimensions, sizes = len(self.quantiser.rotation), np.diff(self.layout.bounds)
+        dimensions, sizes = len(self.quantiser.rotation), self.layout.list_sizes
         enough = int(np.searchsorted(np.sort(sizes).cumsum(), k + 1)) + 1
         probes = max(probes or self.probes_for(TARGET_RECALL, k), enough)
         asked = Vectors.staged(_usable(queries, id_column, vector).groupBy("id").agg(F.min("vector").alias("vector")))
         width = max(dimensions, asked.dimensions)
-
-        at_home = self._visit(asked.rows.withColumn("radius", F.lit(math.inf)), slice(0, 1), k, scan, width)
-        at_home = stage(best_per_query(at_home, k, F.asc("score")))
-        radii = at_home.where(F.col("rank") == k).selectExpr("query_id AS id", "score AS radius")
-        bounded = asked.rows.join(radii, "id", "left").withColumn("radius", F.coalesce("radius", F.lit(math.inf)))
-        elsewhere = self._visit(bounded, slice(1, probes), k, scan, width)
-        return best_per_query(at_home.drop("rank").unionByName(elsewhere), k, F.asc("score"))
-
-    def _visit(self, queries: DataFrame, probed: slice, k: int, scan: DimensionScan, width: int) -> DataFrame:
-        spark, layout, dimensions = queries.sparkSession, self.layout, len(self.quantiser.rotation)
-        quantiser = ship(spark, self.quantiser)
-
-        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for part in (batch[at : at + _BATCH_ROWS] for batch in batches for at in range(0, len(batch), _BATCH_ROWS)):
-                lists = quantiser.value.ranking(matrix_of(part["vector"], width)[:, :dimensions])[:, probed]
-                for visits in layout.visits(lists).to_batches():
-                    routed = part.take(visits["query"]).append_column("cell", visits["cell"])
-                    yield routed.append_column("lists", visits["lists"])
-
-        def cell_of(lists: pa.Array, ids: pa.Array) -> pa.Array:
-            return pa.array(layout.cell_of(lists.to_numpy(), ids.to_numpy()))
+        quantiser = ship(queries.sparkSession, self.quantiser)
 
         def search(visitors: pa.Table, rows: pa.Table) -> pa.Table:
             return _search_cell(visitors, rows, quantiser.value.rotation, k, scan, width)
 
-        visits = queries.mapInArrow(route, _VISITS)
-        cells = self.rows.withColumn("cell", F.arrow_udf(cell_of, "bigint")("list", "id"))
-        tasks = min(int(layout.bounds[-1]) // layout.cell_rows + 1, shuffle_partitions(spark))
-        numbered = (side.withColumn("cell", F.col("cell").cast("int")) for side in (visits, cells))
-        left, right = (side.repartitionById(tasks, "cell").groupBy("cell") for side in numbered)
-        return left.cogroup(right).applyInArrow(search, _FOUND)
+        def visit(visitors: DataFrame, probed: slice) -> DataFrame:
+            def wanted(some: pa.RecordBatch) -> np.ndarray:
+                ranking = quantiser.value.ranking(matrix_of(some["vector"], width)[:, :dimensions])
+                is_probed = np.zeros(ranking.shape, bool)
+                np.put_along_axis(is_probed, ranking[:, probed], True, axis=1)
+                return is_probed
+
+            return visit_cells(self.layout, asked._replace(rows=visitors), self.rows, wanted, search, _FOUND)
+
+        at_home = visit(asked.rows.withColumn("radius", F.lit(math.inf)), slice(0, 1))
+        at_home = stage(best_per_query(at_home, k, F.asc("score")))
+        radii = at_home.where(F.col("rank") == k).selectExpr("query_id AS id", "score AS radius")
+        bounded = asked.rows.join(radii, "id", "left").withColumn("radius", F.coalesce("radius", F.lit(math.inf)))
+        return best_per_query(at_home.drop("rank").unionByName(visit(bounded, slice(1, probes))), k, F.asc("score"))
 
 
 def _search_cell(
@@ -276,9 +257,5 @@ def _keep_best(
     best_ids[changed], best_scores[changed] = ids[leading], scores[leading]
 
 
-def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return np.square(left).sum(axis=1)[:, None] + np.square(right).sum(axis=1) - 2 * left @ right.T
-
-
 def _usable(rows: DataFrame, id_column: str, vector: str) -> DataFrame:
     return finite_vectors(rows, id_column, vector).where(F.exists("vector", lambda component: component != 0))

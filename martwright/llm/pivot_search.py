@@ -5,31 +5,44 @@ far apart as their distances to any pivot differ. As 2 <q, x> = |q|² + |x|² -
 bounds their inner product from above. Candidates are scored in the order of that bound, until it falls below the k-th
 best score and no later one can matter.
 
-Queries and candidates are cut into blocks by a hash of their ids, which also spreads copies of one vector evenly. Each
-task searches one block of candidates for one block of queries and passes on k rows per query.
+Rows with like distances form a *list*, whose least and greatest distances bound all its rows at once. A query first
+takes a *floor*, the k-th best score around its nearest list. Then it is sent only to the lists whose bound reaches
+that floor, so what the pivots rule out is neither scored nor visited.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from martwright.llm.cells import Cells, visit_cells
 from martwright.llm.tasks import ship
-from martwright.llm.vectors import Vectors, best_per_query, finite_vectors, matrix_of, vector_cells
-from martwright.runtime import shuffle_partitions
+from martwright.llm.vectors import (
+    Vectors,
+    best_per_query,
+    distinct_rows,
+    finite_vectors,
+    matrix_of,
+    nearest_rows,
+    vector_cells,
+)
+from martwright.runtime import stage
 
 PIVOTS = 32
+# The rows that pivots are chosen from. There are never more lists than that.
 PIVOT_SAMPLE = 4096
 BLOCK_BYTES = 32 << 20
 
-# Distances are stored in single precision. Bounds are widened by this share, well beyond its rounding error.
-_SLACK = 1e-6
+# Distances are stored in single precision. Bounds are widened by this share, well beyond its rounding error, and by
+# the least distance that it holds in full.
+_SLACK, _TINY = 1e-6, float(np.finfo(np.float32).tiny)
 
 
 def top_inner_products(
@@ -44,49 +57,48 @@ def top_inner_products(
     """`query_id`, `rank` from 1, `vec_id` and `score` of each query's `k` best candidates, or of all if they are fewer.
 
     A candidate with the query's own id is left out, and ties go to the smaller id. Vectors of integers get exact
-    integer scores. Pivots come from `PIVOT_SAMPLE` rows, and only the speed depends on them.
+    integer scores. Pivots and lists come from `PIVOT_SAMPLE` rows, and only the speed depends on them. A task holds
+    about `block_bytes` of candidates and as many queries at most.
 
-    Rows with a null id or vector, or a null or non-finite component, take no part; nor do integer vectors whose own
+    Rows with a null id or vector, or a null or non-finite component, take no part; nor do vectors whose own
     square would overflow a score. Shorter vectors count as filled up with zeros. A repeated candidate is ranked once
     per row, and queries that share an id are asked once, with the least of their vectors. If either table is empty so
     is the result. Other columns are ignored.
     """
     tables = queries, candidates
     integral = all(isinstance(table.schema[vector].dataType.elementType, IntegralType) for table in tables)
-    number = "bigint" if integral else "double"
-    fits = F.expr("aggregate(vector, 0D, (sum, x) -> sum + double(x) * x) < 9E18") if integral else F.lit(True)
+    number, greatest = ("bigint", 9e18) if integral else ("double", 1e300)
+    fits = F.expr("aggregate(vector, 0D, (sum, x) -> sum + double(x) * x)") < greatest
     asked, stored = (finite_vectors(table, id_column, vector, number).where(fits) for table in tables)
     asked, stored = Vectors.staged(asked.groupBy("id").agg(F.min("vector").alias("vector"))), Vectors.staged(stored)
 
     spark, dimensions = candidates.sparkSession, max(asked.dimensions, stored.dimensions)
     _, sample = stored._replace(dimensions=dimensions).sample(PIVOT_SAMPLE)
-    chosen = ship(spark, choose_pivots(sample.astype(float), pivots))
+    landmarks = _Landmarks.fit(sample.astype(float), pivots, math.isqrt(stored.size) // 2 + 1)
+    table, placed = stage(landmarks.place(stored.rows)), landmarks.place(asked.rows)
+    envelopes = Envelopes.of(table, len(landmarks.anchors), pivots)
+    cells = Cells.of(spark, envelopes.sizes, max(block_bytes // (8 * dimensions + 4 * pivots), 1))
 
-    def to_pivots(vectors: pa.Array) -> pa.Array:
-        return vector_cells(pivot_distances(matrix_of(vectors, dimensions), chosen.value))
+    def own_list(some: pa.RecordBatch) -> np.ndarray:
+        return some["list"].to_numpy()[:, None] == np.arange(len(envelopes.sizes))
 
-    def search(queries: pa.Table, candidates: pa.Table) -> pa.Table:
-        blocks = (PivotTable.of(table, dimensions, pivots) for table in (queries, candidates))
-        return _search_block(*blocks, k)
+    def promising_lists(some: pa.RecordBatch) -> np.ndarray:
+        block = PivotTable.of(some, dimensions, pivots)
+        return envelopes.upper_bounds(block) >= some["floor"].to_numpy()[:, None]
 
-    block_rows = max(block_bytes // (8 * dimensions + 4 * pivots), 1)
-    stored_blocks = stored.size // block_rows + 1
-    side_by_side = min(shuffle_partitions(spark) // stored_blocks, math.isqrt(asked.size))
-    asked_blocks = max(asked.size // block_rows + 1, side_by_side)
-    distances = F.arrow_udf(to_pivots, "array<float>")("vector")
+    def search(visitors: pa.Table, rows: pa.Table) -> pa.Table:
+        blocks = (PivotTable.of(side, dimensions, pivots) for side in (visitors, rows))
+        return _search_block(*blocks, visitors["floor"].to_numpy(), k)
 
-    def in_tiles(vectors: Vectors, asked_block: Column, stored_block: Column) -> DataFrame:
-        table = vectors.rows.withColumn("distances", distances)
-        placed = table.select("*", asked_block.alias("asked"), stored_block.alias("stored"))
-        tiles = asked_blocks * stored_blocks
-        return placed.withColumn("task", F.expr(f"int((asked * {stored_blocks}L + stored) % {2**31})")).repartitionById(
-            min(tiles, shuffle_partitions(spark)), "task"
-        )
+    def best(visitors: DataFrame, wanted: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
+        schema = f"query_id bigint, vec_id bigint, score {number}"
+        found = visit_cells(cells, asked._replace(rows=visitors), table, wanted, search, schema)
+        return best_per_query(found, k, F.desc("score"))
 
-    left = in_tiles(asked, _own_block(asked_blocks), _every_block(stored_blocks)).groupBy("task", "asked", "stored")
-    right = in_tiles(stored, _every_block(asked_blocks), _own_block(stored_blocks)).groupBy("task", "asked", "stored")
-    found = left.cogroup(right).applyInArrow(search, f"query_id bigint, vec_id bigint, score {number}")
-    return best_per_query(found, k, F.desc("score"))
+    no_floor = F.lit(-math.inf)
+    nearby = best(placed.withColumn("floor", no_floor), own_list)
+    floors = stage(nearby.where(F.col("rank") == k).selectExpr("query_id AS id", "double(score) AS floor"))
+    return best(placed.join(floors, "id", "left").withColumn("floor", F.coalesce("floor", no_floor)), promising_lists)
 
 
 def choose_pivots(sample: np.ndarray, count: int) -> np.ndarray:
@@ -100,8 +112,37 @@ def choose_pivots(sample: np.ndarray, count: int) -> np.ndarray:
 
 
 def pivot_distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    """A row for each vector and a column for each pivot."""
-    return np.column_stack([np.linalg.norm(vectors - pivot, axis=1) for pivot in pivots]).astype(np.float32)
+    """A row for each vector and a column for each pivot. Cutting distances off at the top only weakens their bounds."""
+    distances = np.column_stack([np.linalg.norm(vectors - pivot, axis=1) for pivot in pivots])
+    return distances.clip(max=np.finfo(np.float32).max).astype(np.float32)
+
+
+@dataclass(frozen=True)
+class _Landmarks:
+    """The pivots, and for each list the distances of the row that it gathers around."""
+
+    pivots: np.ndarray
+    anchors: np.ndarray
+
+    @classmethod
+    def fit(cls, sample: np.ndarray, pivots: int, lists: int) -> _Landmarks:
+        chosen = choose_pivots(sample, pivots)
+        return cls(chosen, pivot_distances(distinct_rows(sample, lists), chosen).astype(float))
+
+    def place(self, rows: DataFrame) -> DataFrame:
+        """Add each vector's `distances` to the pivots, its `square` and its `list`."""
+        shipped = ship(rows.sparkSession, self)
+
+        def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            pivots, anchors = shipped.value.pivots, shipped.value.anchors
+            for batch in batches:
+                vectors = matrix_of(batch["vector"], pivots.shape[1]).astype(float)
+                distances = pivot_distances(vectors, pivots)
+                squares, lists = np.square(vectors).sum(axis=1), nearest_rows(distances.astype(float), anchors)
+                names = [*batch.schema.names, "distances", "square", "list"]
+                yield pa.record_batch([*batch.columns, vector_cells(distances), squares, lists], names)
+
+        return rows.mapInArrow(placed, f"{rows.schema.toDDL()}, distances array<float>, square double, list bigint")
 
 
 @dataclass(frozen=True)
@@ -114,9 +155,8 @@ class PivotTable:
     distances: np.ndarray
 
     @classmethod
-    def of(cls, rows: pa.Table, dimensions: int, pivots: int) -> PivotTable:
-        vectors = matrix_of(rows["vector"], dimensions)
-        squares = np.square(vectors, dtype=float).sum(axis=1)
+    def of(cls, rows: pa.Table | pa.RecordBatch, dimensions: int, pivots: int) -> PivotTable:
+        vectors, squares = matrix_of(rows["vector"], dimensions), rows["square"].to_numpy()
         # Between such integer vectors every partial sum is a whole number that single precision holds exactly.
         if vectors.dtype.kind == "i" and squares.max(initial=0) < 2**24:
             vectors = vectors.astype(np.float32)
@@ -124,43 +164,72 @@ class PivotTable:
 
     def upper_bounds(self, square: float, distances: np.ndarray) -> np.ndarray:
         """What each row's inner product cannot exceed with a query of that squared length and those distances."""
-        apart = np.zeros(len(self.ids), np.float32)
+        apart, gaps = np.zeros((2, len(self.ids)), np.float32)
         for own, of_query in zip(self.distances, distances):
-            np.fmax(apart, np.abs(own - of_query), out=apart)
-        apart = np.nan_to_num(apart * (1 - _SLACK) - _SLACK * distances.max(), posinf=0).clip(0).astype(float)
-        return ((self.squares + square) * (1 + _SLACK) - apart**2) / 2
-
-    def best(self, query: np.ndarray, bounds: np.ndarray, own_id: int, k: int) -> tuple[np.ndarray, np.ndarray, int]:
-        """The ids and scores of the `k` best rows, and how many rows had to be scored."""
-        order = np.argsort(-bounds)
-        order = order[self.ids[order] != own_id]
+            np.maximum(apart, np.abs(np.subtract(own, of_query, out=gaps), out=gaps), out=apart)
+        return _greatest_product(self.squares + square, apart, distances.max())
+
+    def best(
+        self, query: np.ndarray, bounds: np.ndarray, own_id: int, k: int, floor: float = -math.inf
+    ) -> tuple[np.ndarray, np.ndarray, int]:
+        """The ids and scores of the `k` best rows that reach `floor`, and how many rows had to be scored."""
+        order = np.flatnonzero((bounds >= floor) & (self.ids != own_id))
+        order = order[np.argsort(-bounds[order])]
         exact = query.dtype if query.dtype == self.vectors.dtype else np.int64
         ids, scores, scored = self.ids[:0], np.empty(0, exact), 0
         while len(rows := order[scored : 2 * scored + 4 * k]):
-            least = scores[-1] if len(scores) == k else -np.inf
+            least = scores[-1] if len(scores) == k else floor
             rows = rows[bounds[rows] >= least]
             if not len(rows):
                 break
             scored += len(rows)
             new = np.einsum("ij,j->i", self.vectors.take(rows, axis=0), query, dtype=exact, casting="unsafe")
-            ids, scores = np.append(ids, self.ids[rows[new >= least]]), np.append(scores, new[new >= least])
-            leading = np.lexsort((ids, -scores))[:k]
-            ids, scores = ids[leading], scores[leading]
+            if len(entering := np.flatnonzero(new >= least)):
+                ids, scores = np.append(ids, self.ids[rows[entering]]), np.append(scores, new[entering])
+                leading = np.lexsort((ids, -scores))[:k]
+                ids, scores = ids[leading], scores[leading]
         return ids, scores, scored
 
 
-def _search_block(queries: PivotTable, candidates: PivotTable, k: int) -> pa.Table:
-    number = np.float64 if queries.vectors.dtype == np.float64 else np.int64
-    found = [(queries.ids[:0], queries.ids[:0], np.empty(0, number))]
-    for own_id, query, square, distances in zip(queries.ids, queries.vectors, queries.squares, queries.distances.T):
-        ids, scores, _ = candidates.best(query, candidates.upper_bounds(square, distances), own_id, k)
-        found.append((np.full(len(ids), own_id), ids, scores.astype(number)))
-    return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
+@dataclass(frozen=True)
+class Envelopes:
+    """For each list its size, its greatest squared length, and its least and greatest distance to each pivot."""
+
+    sizes: np.ndarray
+    squares: np.ndarray
+    least: np.ndarray
+    greatest: np.ndarray
+
+    @classmethod
+    def of(cls, table: DataFrame, lists: int, pivots: int) -> Envelopes:
+        measures = F.count("*"), F.max("square"), F.min("distance"), F.max("distance")
+        by_pivot = table.select("list", "square", F.posexplode("distances").alias("pivot", "distance"))
+        pivot, listed, *values = (own.to_numpy() for own in by_pivot.groupBy("pivot", "list").agg(*measures).toArrow())
+        measured = np.zeros((len(measures), pivots, lists))
+        measured[:, pivot, listed] = values
+        return cls(measured[0, 0].astype(np.int64), measured[1, 0], *measured[2:].astype(np.float32))
 
+    def upper_bounds(self, queries: PivotTable) -> np.ndarray:
+        """For each query and each list, what the inner product with none of the list's rows can exceed."""
+        apart = np.zeros((len(queries.ids), len(self.sizes)), np.float32)
+        for least, greatest, own in zip(self.least, self.greatest, queries.distances[:, :, None]):
+            np.maximum(apart, np.maximum(least - own, own - greatest), out=apart)
+        return _greatest_product(queries.squares[:, None] + self.squares, apart, queries.distances.max(axis=0)[:, None])
 
-def _own_block(blocks: int) -> Column:
-    return F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
 
+def _greatest_product(squares: np.ndarray, apart: np.ndarray, farthest_pivot: np.ndarray) -> np.ndarray:
+    """The bound for two vectors whose squared lengths add up to `squares` and that the pivots put so far `apart`."""
+    surely_apart = (apart.astype(float) * (1 - _SLACK) - _SLACK * farthest_pivot - _TINY).clip(0)
+    return (squares * (1 + _SLACK) - surely_apart**2) / 2
 
-def _every_block(blocks: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+def _search_block(queries: PivotTable, candidates: PivotTable, floors: np.ndarray, k: int) -> pa.Table:
+    number = np.float64 if queries.vectors.dtype == np.float64 else np.int64
+    found = [(queries.ids[:0], queries.ids[:0], np.empty(0, number))]
+    for row, (own_id, floor) in enumerate(zip(queries.ids, floors)):
+        bounds = candidates.upper_bounds(queries.squares[row], queries.distances[:, row])
+        # The rows that set the floor are scored anew, perhaps on a processor that rounds their sums differently.
+        lowered = floor - _SLACK * (abs(floor) + queries.squares[row])
+        ids, scores, _ = candidates.best(queries.vectors[row], bounds, own_id, k, lowered)
+        found.append((np.full(len(ids), own_id), ids, scores.astype(number)))
+    return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])

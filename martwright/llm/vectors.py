@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from martwright.runtime import materialize_measured, stage
 
+_BATCH_ROWS = 1024
+
 
 class Vectors(NamedTuple):
     """Staged rows of `id` and `vector`, with their number and the length of the longest."""
@@ -58,6 +60,23 @@ def vector_cells(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
 
 
+def distinct_rows(sample: np.ndarray, count: int) -> np.ndarray:
+    """The first `count` distinct rows of a sample; the origin if it is empty."""
+    _, firsts = np.unique(sample, axis=0, return_index=True)
+    return sample[np.sort(firsts)[:count]] if len(sample) else np.zeros((1, sample.shape[1]))
+
+
+def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """A row for each of the left vectors and a column for each of the right."""
+    return np.square(left).sum(axis=1)[:, None] + np.square(right).sum(axis=1) - 2 * left @ right.T
+
+
+def nearest_rows(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The number of the centre that is nearest to each vector."""
+    parts = np.array_split(vectors, len(vectors) // _BATCH_ROWS + 1)
+    return np.concatenate([squared_distances(part, centres).argmin(axis=1) for part in parts])
+
+
 def best_per_query(found: DataFrame, k: int, order: Column) -> DataFrame:
     """`query_id`, `rank`, `vec_id` and `score` of each query's first `k` rows. Tasks keep only as many each."""
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(order, "vec_id"))

@@ -5,11 +5,14 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from martwright.llm.cells import Cells, visit_cells
 from martwright.llm.neighbours import DimensionScan, NeighbourIndex
 from martwright.llm.pivot_search import PivotTable, choose_pivots, pivot_distances, top_inner_products
 from martwright.llm.queries import best_inner_products, nearest_neighbours
+from martwright.llm.vectors import Vectors
 from tests.comparing import assert_same_rows, plan_of, rows_of
 from tests.llm.corpora import embeddings, stored_rows, with_clashing_columns
 
@@ -57,6 +60,47 @@ def test_bounds_hold_and_spare_most_candidates_where_the_data_has_structure():
         assert ids.tolist() == [row for row in np.argsort(-scores) if row != own][:5]
 
 
+def test_queries_are_sent_to_few_cells_where_the_data_has_clusters(spark_at_scale, monkeypatch):
+    rng, routed, route = np.random.default_rng(4), [], Cells.route
+    vectors = rng.normal(size=(30, 24))[rng.integers(30, size=4000)] + 0.05 * rng.normal(size=(4000, 24))
+    rows = list(enumerate((vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).tolist()))
+
+    def counted_route(cells: Cells, queries, wanted):
+        routed.append(route(cells, queries, wanted).count() / queries.count() / cells.number)
+        return route(cells, queries, wanted)
+
+    monkeypatch.setattr(Cells, "route", counted_route)
+    table = embeddings(spark_at_scale, rows)
+    found = top_inner_products(table.where("vec_id % 40 = 0"), table, 5, block_bytes=32_000)
+    assert_same_rows(rows_of(found), brute_force(rows[::40], rows, 5))
+    assert sum(routed) < 0.25
+
+
+@pytest.mark.parametrize("scale", [1e-44, 1e39])
+def test_inner_products_stay_exact_beyond_the_range_of_single_precision(spark, scale):
+    rows = list(enumerate((np.random.default_rng(5).normal(size=(300, 2)) * scale).tolist()))
+    table = embeddings(spark, rows)
+    found = rows_of(top_inner_products(table, table, 3))
+    assert sorted(row[:3] for row in found) == [row[:3] for row in brute_force(rows, rows, 3)]
+
+
+def test_a_list_that_all_queries_want_reaches_each_once_in_bounded_tasks(either_spark):
+    rows = either_spark.range(600).selectExpr("id", "bigint(id >= 400) AS list")
+    cells = Cells.of(either_spark, np.array([400, 200]), task_rows=100)
+
+    def meet(visitors: pa.Table, hosts: pa.Table) -> pa.Table:
+        met, held = (hosts["list"].to_numpy() == 0).sum(), max(len(visitors), len(hosts))
+        return pa.table([visitors["id"], *np.full((len(visitors), 2), [met, held]).T], ["id", "met", "held"])
+
+    def first_list(some: pa.RecordBatch) -> np.ndarray:
+        return np.tile([True, False], (len(some), 1))
+
+    queries = Vectors(either_spark.range(1000), 1000, 1)
+    meetings = visit_cells(cells, queries, rows, first_list, meet, "id bigint, met bigint, held bigint")
+    assert_same_rows(rows_of(meetings.groupBy("id").sum("met")), [(query, 400) for query in range(1000)])
+    assert meetings.where("held > 140").isEmpty()
+
+
 def test_the_sample_gets_its_exact_inner_products(spark, sample_dir):
     stored = stored_rows(sample_dir, "embeddings", "vec_id", "embedding")
     rows = [(key, [math.floor(64 * x) for x in vector]) for key, vector in stored]
@@ -80,6 +124,14 @@ def test_odd_vectors_in_the_index(spark):
     assert rows_of(NeighbourIndex.build(table.limit(0)).search(table, 3)) == []
 
 
+def test_a_saved_index_finds_the_same_neighbours(spark, tmp_path):
+    table = embeddings(spark, enumerate(np.random.default_rng(6).normal(size=(300, 8)).tolist()))
+    index = NeighbourIndex.build(table)
+    index.save(str(tmp_path / "index"))
+    loaded = NeighbourIndex.load(spark, str(tmp_path / "index"))
+    assert_same_rows(rows_of(loaded.search(table, 3)), rows_of(index.search(table, 3)))
+
+
 def test_the_sample_is_searched_with_high_recall_and_exact_distances(spark, larger_dir):
     rows = stored_rows(larger_dir, "embeddings", "vec_id", "embedding")
     found, vectors = rows_of(nearest_neighbours(spark, larger_dir)), dict(rows)
