@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from martwright.llm.arrays import logistic, mix
 from martwright.llm.examples import MAX_EXAMPLES, labelled_examples
+from martwright.llm.model_files import load_arrays, save_arrays
 from martwright.llm.tasks import as_text, ship, sliced_udf, text_slices
 from martwright.llm.words import Words, lexical_words
 
@@ -107,6 +108,16 @@ class QualityModel:
         """The rows whose score reaches `threshold`, unchanged."""
         return docs.where(self._probability(docs.sparkSession, text) >= threshold)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder, so that later corpora are judged alike without labels of their own."""
+        save_arrays(spark, path, **vars(self.ngrams), weights=self.weights)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> QualityModel:
+        """The model that `save` wrote."""
+        saved = load_arrays(spark, path)
+        return cls(HashedNgrams(int(saved["order"]), int(saved["bits"])), saved["weights"])
+
     def _probability(self, spark: SparkSession, text: str) -> Column:
         weights, ngrams = ship(spark, self.weights), self.ngrams
 

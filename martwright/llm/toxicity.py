@@ -8,6 +8,7 @@ text's clauses turns into a probability.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from martwright.llm import abuse_grammar as grammar
 from martwright.llm.arrays import logistic, mix
 from martwright.llm.examples import MAX_EXAMPLES, labelled_examples
+from martwright.llm.model_files import load_arrays, save_arrays
 from martwright.llm.tasks import as_text, map_texts, ship, sliced_udf
 from martwright.llm.words import COUNTING_SLICE_BYTES, lexical_words, stems, text_frequencies
 from martwright.runtime import materialize_measured
@@ -60,6 +62,16 @@ class ToxicityModel:
         """The rows whose score is below `threshold`, unchanged."""
         return docs.where(self._probability(self._clauses(docs.sparkSession, text), text) < threshold)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder, so that later corpora are judged alike without labels of their own."""
+        save_arrays(spark, path, insults=json.dumps(dict(self.insults)).encode(), curve=self.curve)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
+        """The model that `save` wrote."""
+        saved = load_arrays(spark, path)
+        return cls(json.loads(saved["insults"].item()), saved["curve"].tolist())
+
     def _clauses(self, spark: SparkSession, text: str) -> Column:
         matcher = ship(spark, _ClauseMatcher(self.insults))
         return sliced_udf(spark, lambda texts: matcher.value.clauses(texts), _CLAUSES)(as_text(text))

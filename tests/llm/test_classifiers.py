@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from martwright.llm.examples import labelled_examples
-from martwright.llm.quality import Ftrl, HashedNgrams, train_quality_model
+from martwright.llm.quality import Ftrl, HashedNgrams, QualityModel, train_quality_model
 from martwright.llm.queries import quality_scores, toxicity_scores
 from martwright.llm.toxicity import TOXICITY_THRESHOLD, ToxicityModel, train_toxicity_model
 from martwright.llm.transducers import Arc, Transducer
@@ -131,6 +131,18 @@ def test_partitions_and_lost_tasks_do_not_change_the_weights(spark, spark_at_sca
     assert first.weights.any() and (first.weights == second.weights).all()
 
 
+@pytest.mark.parametrize(
+    "model",
+    [QualityModel(HashedNgrams(3, 6), np.linspace(-1, 1, 64)), ToxicityModel({"écol*": 0.9, "one": 1.0}, [-1, 2, 3])],
+    ids=["quality", "toxicity"],
+)
+def test_a_saved_model_gives_the_same_scores(spark, tmp_path, model):
+    docs, path = documents(spark, ODD_ROWS), str(tmp_path / "model")
+    model.save(spark, path)
+    loaded = type(model).load(spark, path)
+    assert_same_rows(*(rows_of(each.score(docs).select("doc_id", "score")) for each in (loaded, model)))
+
+
 @pytest.mark.parametrize("query, label, recall", [(quality_scores, "quality", 0.99), (toxicity_scores, "toxic", 0.8)])
 def test_held_out_accuracy(spark, larger_dir, query, label, recall):
     outcomes = held_out_outcomes(query(spark, larger_dir), larger_dir, label)
