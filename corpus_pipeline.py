@@ -2,22 +2,28 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables, which holds the
 labels. It learns what it needs from those documents. All but the last return the columns they were given.
+
+As a script it also writes the sequences as shuffled shards, and goes on after a stop; see `--help`.
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.llm.near_duplicates import drop_near_duplicates
-from martwright.llm.packing import pack_documents
+from martwright.llm.packing import assemble_sequences, pack_documents
 from martwright.llm.quality import train_quality_model
-from martwright.llm.queries import PACKING_VOCABULARY
+from martwright.llm.queries import PACKING_VOCABULARY, SHARDS
 from martwright.llm.sanitisation import learn_disclosures, sanitise
-from martwright.llm.scratch import store
-from martwright.llm.tables import read_documents, read_training_labels
+from martwright.llm.sharding import assign_shards, write_shards
+from martwright.llm.stages import run_stages
+from martwright.llm.tables import read_training_labels
 from martwright.llm.toxicity import train_toxicity_model
 from martwright.llm.vocabularies import read_ranks, vocabulary_path
+from martwright.runtime import build_session, scratch_folder
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,7 +66,34 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages on the folder's documents, each written as Parquet to the shared folder and read by the next."""
-    docs = read_documents(spark, sf_dir)
-    for _, apply_stage in STAGES:
-        docs = store(apply_stage(spark, docs, sf_dir))
-    return docs
+    return run_stages(spark, STAGES, sf_dir, scratch_folder(spark, "corpus"))["packing"]
+
+
+def write_training_set(
+    spark: SparkSession, corpus_dir: str, work_dir: str, output: str, shards: int, seed: int = 0
+) -> dict[str, int]:
+    """Take a corpus to shuffled shards of padded sequences in the new folder `output`; the rows after each stage.
+
+    Stages that an earlier run finished in `work_dir` are not repeated.
+    """
+    assembly = ("sequences", lambda spark, pieces, corpus_dir: assemble_sequences(pieces))
+    written = run_stages(spark, [*STAGES, assembly], corpus_dir, work_dir)
+    write_shards(assign_shards(written["sequences"], shards, ["sequence_id"], seed), output)
+    return {name: table.count() for name, table in written.items()}
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus_dir", help="holds documents.parquet and labels.parquet")
+    parser.add_argument("work_dir", help="a shared folder for each stage's result; name it again to go on after a stop")
+    parser.add_argument("output", help="a new folder for the shards")
+    parser.add_argument("--shards", type=int, default=SHARDS)
+    parser.add_argument("--seed", type=int, default=0, help="selects the order of the sequences")
+    arguments = vars(parser.parse_args())
+    with build_session("corpus pipeline") as spark:
+        for name, rows in write_training_set(spark, **arguments).items():
+            print(f"{name:20}{rows:>15,} rows")
+
+
+if __name__ == "__main__":
+    main()

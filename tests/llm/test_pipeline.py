@@ -9,8 +9,11 @@ import pytest
 import corpus_pipeline
 from martwright.llm.bpe import decode_ids
 from martwright.llm.queries import PACKING_VOCABULARY
+from martwright.llm.stages import run_stages
 from martwright.llm.vocabularies import read_ranks, vocabulary_path
 from martwright.runtime import stage
+from martwright.sources.file_system import set_marker
+from tests.fakes import Stopped
 from tests.llm.corpora import ODD_ROWS, documents, prose, with_clashing_columns
 from tests.tables import frame
 
@@ -47,6 +50,26 @@ def test_the_sequences_hold_the_clean_originals_without_personal_data(spark, tex
     assert {doc_id: decoded[:-1].decode() for doc_id, decoded in packed.items()} == expected
 
 
+def test_a_stopped_run_repeats_only_the_stages_that_had_not_finished(spark, folder, tmp_path, monkeypatch):
+    applied = []
+
+    def keeping(name: str, condition: str) -> tuple:
+        return name, lambda spark, docs, folder: applied.append(name) or docs.where(condition)
+
+    def stop_at_second(spark, path: str) -> None:
+        if "/even/" in path:
+            raise Stopped(path)
+        set_marker(spark, path)
+
+    low, even = keeping("low", "doc_id < 10"), keeping("even", "doc_id % 2 = 0")
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr("martwright.llm.stages.set_marker", stop_at_second)
+        run_stages(spark, [low, even], folder, str(tmp_path))
+    assert [table.count() for table in run_stages(spark, [low, even], folder, str(tmp_path)).values()] == [10, 5]
+    assert applied == ["low", "even", "even"]
+    assert run_stages(spark, [even], folder, str(tmp_path))["even"].count() == LETTER // 2 + 1
+
+
 def test_a_sanitised_text_gets_its_new_length(spark, folder):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     clean = corpus_pipeline.remove_personal_data(spark, docs, folder)
