@@ -6,7 +6,8 @@ abandons the candidates whose partial distance is too large for them to beat the
 few that pass all tests get their exact distance from the original vectors.
 
 A query first visits its nearest list, and takes the radius found there to its other lists. `cells` keeps a task's share
-bounded even if one list holds a third of the rows and draws a third of the queries.
+bounded even if one list holds a third of the rows and draws a third of the queries. Only the original vectors are
+stored and shuffled, in their own precision; a task rotates its cell once for all its visitors.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from martwright.llm.cells import Cells, visit_cells
 from martwright.llm.model_files import load_arrays, save_arrays
@@ -33,7 +35,6 @@ from martwright.llm.vectors import (
     matrix_of,
     nearest_rows,
     squared_distances,
-    vector_cells,
 )
 from martwright.runtime import stage
 
@@ -47,7 +48,6 @@ _SAMPLE_ROWS_PER_LIST = 8
 _LLOYD_STEPS = 10
 # Rotating rounds a little. This share of a squared length keeps the tests from abandoning exact ties over it.
 _SLACK = 1e-12
-_PLACED = "id bigint, vector array<double>, list bigint, rotated array<double>"
 _FOUND = "query_id bigint, vec_id bigint, score double"
 
 
@@ -105,7 +105,7 @@ class DimensionScan:
 
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """Every usable row with its `list` and its `rotated` vector, and some of the rows to tune searches with."""
+    """Every usable row with its `list`, and some of the rows to tune searches with."""
 
     rows: DataFrame
     quantiser: Quantiser
@@ -130,16 +130,16 @@ class NeighbourIndex:
         stored = Vectors.staged(_usable(rows, id_column, vector))
         dimensions = stored.dimensions
         ids, sample = stored.sample(max(sample_bytes // (8 * dimensions), 1))
+        sample = sample.astype(float)
         quantiser = Quantiser.fit(sample, min(math.isqrt(stored.size), len(sample) // _SAMPLE_ROWS_PER_LIST + 1))
-        shipped = ship(rows.sparkSession, quantiser)
+        centroids = ship(rows.sparkSession, quantiser.centroids)
 
         def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                vectors = matrix_of(batch["vector"], dimensions)
-                listed = batch.append_column("list", pa.array(nearest_rows(vectors, shipped.value.centroids)))
-                yield listed.append_column("rotated", vector_cells(vectors @ shipped.value.rotation))
+                lists = nearest_rows(_doubles(batch, dimensions), centroids.value)
+                yield batch.append_column("list", pa.array(lists))
 
-        placed = stage(stored.rows.mapInArrow(place, _PLACED))
+        placed = stage(stored.rows.mapInArrow(place, f"{stored.rows.schema.toDDL()}, list bigint"))
         counted = dict(placed.groupBy("list").count().collect())
         sizes = np.array([counted.get(number, 0) for number in range(len(quantiser.centroids))])
         layout = Cells.of(rows.sparkSession, sizes, max(cell_bytes // (16 * dimensions), 1))
@@ -154,7 +154,7 @@ class NeighbourIndex:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> NeighbourIndex:
         """The index that `save` wrote."""
-        rows, saved = spark.read.schema(_PLACED).parquet(f"{path}/rows"), load_arrays(spark, f"{path}/lists")
+        rows, saved = spark.read.parquet(f"{path}/rows"), load_arrays(spark, f"{path}/lists")
         quantiser = Quantiser(saved["centroids"], saved["rotation"])
         layout = Cells(saved["bounds"], int(saved["cell_rows"]), int(saved["task_visitors"]))
         return cls(rows, quantiser, layout, saved["tuning_ids"], saved["tuning_vectors"])
@@ -166,13 +166,13 @@ class NeighbourIndex:
         def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids, vectors = tuning.value
             for batch in batches:
-                squares = squared_distances(vectors, matrix_of(batch["vector"], vectors.shape[1]))
+                squares = squared_distances(vectors, _doubles(batch, vectors.shape[1]))
                 squares[ids[:, None] == batch["id"].to_numpy()] = np.inf
                 rows = squares.argpartition(min(k, len(batch)) - 1, axis=1)[:, :k]
                 query, row = np.repeat(np.arange(len(ids)), rows.shape[1]), rows.ravel()
                 yield _found(query, batch["list"].take(row), squares[query, row])
 
-        truth = best_per_query(self.rows.drop("rotated").mapInArrow(nearest, _FOUND), k, F.asc("score")).toArrow()
+        truth = best_per_query(self.rows.mapInArrow(nearest, _FOUND), k, F.asc("score")).toArrow()
         places = self.quantiser.ranking(self.tuning_vectors).argsort(axis=1)
         needed = places[truth["query_id"].to_numpy(), truth["vec_id"].to_numpy()] + 1
         return int(np.quantile(needed, recall, method="higher")) if len(needed) else 1
@@ -204,7 +204,7 @@ class NeighbourIndex:
 
         def visit(visitors: DataFrame, probed: slice) -> DataFrame:
             def wanted(some: pa.RecordBatch) -> np.ndarray:
-                ranking = quantiser.value.ranking(matrix_of(some["vector"], width)[:, :dimensions])
+                ranking = quantiser.value.ranking(_doubles(some, width)[:, :dimensions])
                 is_probed = np.zeros(ranking.shape, bool)
                 np.put_along_axis(is_probed, ranking[:, probed], True, axis=1)
                 return is_probed
@@ -221,11 +221,11 @@ class NeighbourIndex:
 def _search_cell(
     visitors: pa.Table, rows: pa.Table, rotation: np.ndarray, k: int, scan: DimensionScan, width: int
 ) -> pa.Table:
-    query_ids, queries = visitors["id"].to_numpy(), matrix_of(visitors["vector"], width)
+    query_ids, queries = visitors["id"].to_numpy(), _doubles(visitors, width)
     turned, radii = queries[:, : len(rotation)] @ rotation, visitors["radius"].to_numpy().copy()
     wanted, askers = (read(visitors["lists"]).to_numpy() for read in (pc.list_flatten, pc.list_parent_indices))
-    ids, lists = rows["id"].to_numpy(), rows["list"].to_numpy()
-    vectors, rotated = matrix_of(rows["vector"], width), matrix_of(rows["rotated"], len(rotation))
+    ids, lists, vectors = rows["id"].to_numpy(), rows["list"].to_numpy(), _doubles(rows, width)
+    rotated = vectors[:, : len(rotation)] @ rotation
 
     best_ids, best_scores = np.zeros((len(queries), k), np.int64), np.full((len(queries), k), np.nan)
     for number in np.unique(lists):
@@ -257,5 +257,10 @@ def _keep_best(
     best_ids[changed], best_scores[changed] = ids[leading], scores[leading]
 
 
+def _doubles(rows: pa.Table | pa.RecordBatch, dimensions: int) -> np.ndarray:
+    return matrix_of(rows["vector"], dimensions).astype(float, copy=False)
+
+
 def _usable(rows: DataFrame, id_column: str, vector: str) -> DataFrame:
-    return finite_vectors(rows, id_column, vector).where(F.exists("vector", lambda component: component != 0))
+    precision = "float" if isinstance(rows.schema[vector].dataType.elementType, FloatType) else "double"
+    return finite_vectors(rows, id_column, vector, precision).where(F.exists("vector", lambda x: x != 0))
