@@ -12,9 +12,9 @@ from functools import reduce
 
 from martwright.llm.transducers import Arc, Transducer
 
-SYMBOLS = range(13)
-OTHER, INSULT, INTENSIFIER, VIOLENCE, INTENT, ADDRESSEE, THIRD_PARTY = SYMBOLS[:7]
-NEGATOR, REPORT, QUOTE, PAUSE, STOP, HEAD = SYMBOLS[7:]
+SYMBOLS = range(15)
+OTHER, INSULT, INTENSIFIER, VIOLENCE, INTENT, SPEAKER, ADDRESSEE, THIRD_PARTY = SYMBOLS[:8]
+NEGATOR, REPORT, QUOTE, PAUSE, CONTRAST, STOP, HEAD = SYMBOLS[8:]
 
 # English words by their part in the grammar. "ll" and "t" are what is left of 'll and n't. Further insults, in any
 # language, are learned from labels.
@@ -23,11 +23,13 @@ SEED_WORDS = {
     INTENSIFIER: "absolute bloody complete damn such total utter",
     VIOLENCE: "beat choke hurt kill murder punch shoot stab strangle",
     INTENT: "going gonna ll shall should want will",
+    SPEAKER: "i we",
     ADDRESSEE: "you your yours yourself yourselves",
     THIRD_PARTY: "he her him she them they",
     NEGATOR: "cannot hardly neither never no nobody nor not t",
     REPORT: "alleged called claimed claims quoted reported said says shouted told wrote",
-    PAUSE: "although because but",
+    PAUSE: "because",
+    CONTRAST: "although but however",
 }
 
 _INTENSIFIED, _THREATENED, _NEGATED, _REPORTED = 1.5, 2.0, 0.05, 0.1
@@ -40,8 +42,8 @@ def abuse_transducer() -> Transducer:
     parts = [
         Transducer.explore(SYMBOLS, False, _insult),
         Transducer.explore(SYMBOLS, (0, False), _threat, lambda state: float(not state[1])),
-        Transducer.explore(SYMBOLS, 0, _negation),
-        Transducer.explore(SYMBOLS, (False, False), _reported_speech),
+        Transducer.explore(SYMBOLS, (0, False), _negation),
+        Transducer.explore(SYMBOLS, (False, False, False), _reported_speech),
         Transducer.explore(SYMBOLS, (False, OTHER), _target, lambda state: state[0] * _INSULT_BY_TARGET[state[1]]),
     ]
     return reduce(Transducer.compose, parts)
@@ -63,18 +65,24 @@ def _threat(state: tuple[int, bool], symbol: int) -> Iterator[Arc]:
         yield Arc((0, True), HEAD, _THREATENED)
 
 
-def _negation(reach: int, symbol: int) -> Iterator[Arc]:
-    """A negator reaches over the next few words. A pause or a second negator ends its scope."""
+def _negation(state: tuple[int, bool], symbol: int) -> Iterator[Arc]:
+    """A negator reaches over the next few words, until a pause or a second negator, but not into "you idiot"."""
+    reach, addressing = state
     if symbol == NEGATOR:
-        yield Arc(0 if reach else _NEGATION_REACH, symbol)
-    else:
-        yield Arc(0 if symbol == PAUSE else max(reach - 1, 0), symbol, _NEGATED if reach and symbol == HEAD else 1.0)
+        yield Arc((0 if reach else _NEGATION_REACH, False), symbol)
+        return
+    weight = _NEGATED if symbol == HEAD and reach and not addressing else 1.0
+    reach = 0 if symbol in (PAUSE, CONTRAST) else max(reach - 1, 0)
+    addressing = symbol == ADDRESSEE or (addressing and symbol in (INTENSIFIER, INSULT))
+    yield Arc((reach, addressing and reach > 0), symbol, weight)
 
 
-def _reported_speech(state: tuple[bool, bool], symbol: int) -> Iterator[Arc]:
-    reported, quoted = state
+def _reported_speech(state: tuple[bool, bool, bool], symbol: int) -> Iterator[Arc]:
+    """Words are another's in quotation marks, or from a verb of saying up to a "but". "I said" reports one's own."""
+    reported, quoted, after_speaker = state
     weight = _REPORTED if symbol == HEAD and (reported or quoted) else 1.0
-    yield Arc((reported or symbol == REPORT, quoted != (symbol == QUOTE)), symbol, weight)
+    reported = (reported and symbol != CONTRAST) or (symbol == REPORT and not after_speaker)
+    yield Arc((reported, quoted != (symbol == QUOTE), symbol == SPEAKER), symbol, weight)
 
 
 def _target(state: tuple[bool, int], symbol: int) -> Iterator[Arc]:

@@ -38,7 +38,8 @@ _PRIOR, _PRIOR_STRENGTH = (-3.0, 5.0, 0.5), 0.2
 _PARAGRAPH_BYTES = 500
 _CLAUSES = "array<struct<start: bigint, end: bigint, weight: double>>"
 _USES = "term string, branch string, label boolean, family bigint, copy bigint, surroundings bigint"
-_SIGNS = {grammar.PAUSE: "[,–—()]", grammar.QUOTE: '["“”„«»]', grammar.STOP: "[.!?;…。！？]"}
+_SIGNS = {grammar.PAUSE: "[,–—()]", grammar.STOP: "[.!?;…。！？]"}
+_QUOTATION_MARK = '["“”„«»]'
 
 
 @dataclass(frozen=True)
@@ -118,15 +119,21 @@ class _ClauseMatcher:
         codes, distinct = words.numbered()
         symbols, weights = (by_code[codes] for by_code in self._look_up(distinct))
 
-        is_border = np.append(True, symbols == grammar.STOP)
-        is_border[words.bounds] = True
-        is_border[np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n")))] = True
-        borders = np.flatnonzero(is_border)
+        lines = np.union1d(words.bounds, np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n"))))
+        borders = np.union1d(lines, np.flatnonzero(symbols == grammar.STOP) + 1)
+        is_mark = pc.count_substring_regex(distinct, _QUOTATION_MARK).to_numpy() % 2 == 1
+        marks = _paired_marks(np.flatnonzero(is_mark[codes]), lines)
+        symbols[marks[symbols[marks] != grammar.STOP]] = grammar.QUOTE
+
+        def weigh(start: int, end: int) -> float:
+            # A clause that begins inside a quotation reads the opening mark again.
+            opening = grammar.QUOTE if np.searchsorted(marks, start) % 2 else grammar.PAUSE
+            clause = [opening, *symbols[start:end].tolist()]
+            return self._grammar.total_weight(clause, [1.0, *weights[start:end].tolist()], grammar.HEAD)
+
         suspects = np.flatnonzero((symbols == grammar.INSULT) | (symbols == grammar.VIOLENCE))
         ending = np.unique(np.searchsorted(borders, suspects, "right"))
-        spans = map(slice, borders[ending - 1], borders[ending])
-        run = self._grammar.total_weight
-        totals = np.array([run(symbols[span].tolist(), weights[span].tolist(), grammar.HEAD) for span in spans], float)
+        totals = np.fromiter(map(weigh, borders[ending - 1], borders[ending]), float)
 
         ending, totals = ending[totals > 0], totals[totals > 0]
         first, last = borders[ending - 1], borders[ending] - 1
@@ -145,6 +152,12 @@ class _ClauseMatcher:
         return symbols, self._weights[entries]
 
 
+def _paired_marks(marks: np.ndarray, lines: np.ndarray) -> np.ndarray:
+    """The places of quotation marks, less the last of each line that has an odd number: `5" nail` opens nothing."""
+    firsts = np.searchsorted(marks, lines)
+    return np.delete(marks, firsts[1:][np.diff(firsts) % 2 == 1] - 1)
+
+
 def _forms(words: pa.Array) -> list[pa.Array]:
     """The words, and their stems from the longest on. A word is not its own stem: "scum" is no use of `scum*`."""
     lengths = pc.utf8_length(words)

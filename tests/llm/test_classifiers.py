@@ -33,6 +33,12 @@ CLAUSE_WEIGHTS = {
     "The witness said you are an idiot": [0.2],
     'The word "idiot" is rude': [0.1],
     "That is what I said. You idiot\nmoron": [2.0, 1.0],
+    "Nobody asked you utter moron": [3.0],
+    "I said you are an idiot": [2.0],
+    "Ann claims I said you are an idiot": [0.2],
+    "Ann said it works, but you are an idiot": [2.0],
+    'It read "Go away. You idiot." You moron': [0.2, 2.0],
+    'A 5" nail, you idiot\nand a 2" one': [2.0],
     "I will kill you": [4.0],
     "we're going to hurt them": [3.0],
     "I will never hurt you": [0.2],
