@@ -208,14 +208,17 @@ def _learn_insults(examples: DataFrame, toxic_share: float, max_insults: int) ->
 
 
 def _count_forms(examples: pa.RecordBatch) -> pa.RecordBatch:
+    """The texts of each label that hold a word. For a stem, a text counts once for each of its words."""
     words = lexical_words(examples["text"])
     codes, distinct = words.numbered()
     labels = examples["label"].to_numpy(zero_copy_only=False)[words.owners]
     counted = []
-    for form in _forms(distinct):
-        for label in (False, True):
-            counts = text_frequencies(words.owners[labels == label], codes[labels == label], form)
-            counted.append(counts.append_column("label", pa.repeat(label, len(counts))))
+    for label in (False, True):
+        by_word = text_frequencies(words.owners[labels == label], codes[labels == label], distinct)
+        forms = pa.concat_arrays(_forms(by_word["term"])).dictionary_encode()
+        size, texts = len(forms.dictionary), np.resize(by_word["texts"].to_numpy(), len(forms))
+        texts = np.bincount(forms.indices.fill_null(size).to_numpy(), texts)[:size].astype(np.int64)
+        counted.append(pa.record_batch({"term": forms.dictionary, "texts": texts, "label": pa.repeat(label, size)}))
     return pa.concat_batches(counted)
 
 

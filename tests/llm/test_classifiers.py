@@ -103,6 +103,18 @@ def test_a_stem_needs_several_insults_and_spares_the_word_that_it_spells(spark):
     assert sorted(row.text for row in model.keep_harmless(unseen).collect()) == sorted(harmless)
 
 
+def test_a_stem_is_learned_from_rare_words_although_some_harmless_texts_hold_one(spark):
+    rng = random.Random(5)
+
+    def text_with(insults: int) -> str:
+        return " ".join(f"{prose(rng, 10)} snarg{prose(rng, 1, 10**9)}" for _ in range(insults))
+
+    toxic = [text_with(8) for _ in range(10)]
+    texts = [*toxic, *(text_with(1) for _ in range(5)), *(prose(rng, 80) for _ in range(600))]
+    marks = labels(spark, ((number, int(number < len(toxic))) for number in range(len(texts))))
+    assert "snarg*" in train_toxicity_model(documents(spark, enumerate(texts)), marks).insults
+
+
 def test_ftrl_without_penalties_is_gradient_descent_with_a_rate_per_feature():
     rng, learner = np.random.default_rng(0), Ftrl(alpha=0.5, beta=1.0, l1=0.0, l2=0.0)
     state, weights, squares = np.zeros((2, 6)), np.zeros(6), np.zeros(6)
