@@ -24,13 +24,16 @@ from pyspark.sql import functions as F
 
 from martwright.llm.arrays import bounds_of
 from martwright.llm.parcels import (
+    FAN_OUT,
+    PARCELS,
+    REQUESTS,
     Columns,
+    Route,
     cells_of,
-    deal,
     distinct_keys,
     find_keys,
     pack,
-    parcels_of,
+    reply,
     sum_by_key,
     unpack,
 )
@@ -42,9 +45,9 @@ from martwright.runtime import materialize_measured
 MAX_DISCOUNTED = 5
 BUCKET_TOKENS = 1_500_000
 
-_PARCELS = "bucket bigint, records binary"
+_BUCKETS = "bucket bigint, records binary"
 # Table n holds the counts of the n-grams, and table -n the totals and backoff weights of their contexts.
-_TABLES = f"{_PARCELS}, table bigint"
+_TABLES = f"{_BUCKETS}, table bigint"
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 _Entries = Mapping[int, Columns]
@@ -92,22 +95,31 @@ class _Estimator:
 
 @dataclass(frozen=True)
 class KatzModel:
-    """A vocabulary, the discounts of each order, and the tables in `buckets` parts each."""
+    """A vocabulary, the discounts of each order, and the tables in `buckets` parts each.
+
+    `fan_out` shapes the `Route` to the buckets; no score depends on it.
+    """
 
     vocabulary: Vocabulary
     discounts: tuple[list[float], ...]
     tables: DataFrame
     buckets: int
+    fan_out: int = FAN_OUT
 
     @classmethod
     def train(
-        cls, vocabulary: Vocabulary, corpus: EncodedCorpus, order: int, bucket_tokens: int = BUCKET_TOKENS
+        cls,
+        vocabulary: Vocabulary,
+        corpus: EncodedCorpus,
+        order: int,
+        bucket_tokens: int = BUCKET_TOKENS,
+        fan_out: int = FAN_OUT,
     ) -> KatzModel:
         """Learn from every n-gram of the corpus's training texts. Without any, every token has probability 1."""
         words, spark = vocabulary.counts, corpus.blocks.sparkSession
         rare = [int(words.words[words.counts == count].sum()) for count in range(1, MAX_DISCOUNTED + 2)]
         no_tables = spark.createDataFrame([], _TABLES).limit(0)
-        model = cls(vocabulary, (good_turing_discounts(rare),), no_tables, words.tokens // bucket_tokens + 1)
+        model = cls(vocabulary, (good_turing_discounts(rare),), no_tables, words.tokens // bucket_tokens + 1, fan_out)
         while len(model.discounts) < order:
             model = model._one_order_higher(corpus)
         return model
@@ -148,8 +160,8 @@ class KatzModel:
         return cls(vocabulary, tuple(discounts), spark.read.schema(_TABLES).parquet(f"{path}/tables"), buckets)
 
     def _one_order_higher(self, corpus: EncodedCorpus) -> KatzModel:
-        order, buckets = len(self.discounts) + 1, self.buckets
-        ngrams, counts_of_counts = _count_ngrams(corpus, order, self.vocabulary.counts.end_id, buckets)
+        order, route = len(self.discounts) + 1, Route.to(self.buckets, self.fan_out)
+        ngrams, counts_of_counts = _count_ngrams(corpus, order, self.vocabulary.counts.end_id, route)
         higher = _Estimator(self.vocabulary.counts, (*self.discounts, good_turing_discounts(counts_of_counts)))
 
         def suffixes(bucket: pa.RecordBatch) -> Columns:
@@ -157,7 +169,8 @@ class KatzModel:
 
         def sum_by_context(bucket: pa.RecordBatch, _: Columns, lower: np.ndarray) -> pa.RecordBatch:
             *context, _, counts = unpack(bucket["records"])
-            return parcels_of(*sum_by_key(context, [counts, higher.discount(order, counts), lower]), buckets)
+            summed = sum_by_key(context, [counts, higher.discount(order, counts), lower])
+            return route.parcels(*summed, _number(bucket))
 
         def weigh(parcels: pa.Table) -> pa.Table:
             columns = unpack(parcels["records"])
@@ -166,8 +179,8 @@ class KatzModel:
             records = pack([*contexts, totals, freed / totals / (1 - lower)])
             return pa.table({"bucket": parcels["bucket"][:1], "records": [records]})
 
-        sums = self._evaluate(ngrams.withColumnRenamed("bucket", "block"), suffixes, sum_by_context, _PARCELS)
-        contexts = store(sums.groupBy("bucket").applyInArrow(weigh, _PARCELS))
+        sums = self._evaluate(ngrams.withColumnRenamed("bucket", "block"), suffixes, sum_by_context, PARCELS)
+        contexts = store(route.gather(sums, order - 1).applyInArrow(weigh, _BUCKETS))
         tables = self.tables.union(ngrams.select("*", F.lit(order))).union(contexts.select("*", F.lit(-order)))
         return replace(self, discounts=higher.discounts, tables=tables)
 
@@ -183,7 +196,7 @@ class KatzModel:
 
         With `copies` of each bucket, a corpus far larger than the training corpus asks no task for more than its share.
         """
-        estimator, buckets = _Estimator(self.vocabulary.counts, self.discounts), self.buckets
+        estimator, route = _Estimator(self.vocabulary.counts, self.discounts), Route.to(self.buckets, self.fan_out)
 
         def from_words(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             ngrams = ngrams_of(block)
@@ -191,37 +204,30 @@ class KatzModel:
 
         def ask(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             for table, keys in _keys_by_table(ngrams_of(block)).items():
-                yield parcels_of(distinct_keys(keys)[0], [], buckets, table=table, asker=block["block"][0].as_py())
+                yield route.requests(keys, _number(block), table)
 
         def from_replies(block: pa.Table, replies: pa.Table) -> pa.Table:
-            (block,), replies = block.combine_chunks().to_batches(), replies.sort_by("bucket")
-            ngrams, entries = ngrams_of(block), {}
-            for table, keys in _keys_by_table(ngrams).items():
-                distinct, places = distinct_keys(keys)
-                sent, _ = deal(distinct, buckets)
-                arrival = np.empty_like(sent)
-                arrival[sent] = np.arange(len(sent))
-                values = unpack(replies["records"].filter(replies["table"].to_numpy() == table))
-                entries[table] = [column[arrival][places] for column in values]
+            (block,) = block.combine_chunks().to_batches()
+            ngrams = ngrams_of(block)
+            entries = {
+                table: route.values(keys, replies.filter(replies["table"].to_numpy() == table))
+                for table, keys in _keys_by_table(ngrams).items()
+            }
             return pa.table(finish(block, ngrams, estimator.probabilities(ngrams, entries)))
 
         if len(self.discounts) == 1:
             return _map_rows(blocks, from_words, schema)
-        requests = _map_rows(blocks, ask, f"{_TABLES}, asker bigint")
-        requests = requests.withColumn("copy", F.abs(F.xxhash64("asker") % copies))
-        tables = self.tables.withColumn("copy", F.explode(F.expr(f"sequence(0L, {copies - 1}L)")))
-        asked, stored = (side.groupBy("table", "bucket", "copy") for side in (requests, tables))
-        replies = asked.cogroup(stored).applyInArrow(_answer, f"{_TABLES}, asker bigint")
-        return blocks.groupBy("block").cogroup(replies.groupBy("asker")).applyInArrow(from_replies, schema)
+        replies = route.replies(_map_rows(blocks, ask, REQUESTS), self.tables, _answer, copies)
+        return blocks.groupBy("block").cogroup(replies.groupBy("sender")).applyInArrow(from_replies, schema)
 
 
-def _count_ngrams(corpus: EncodedCorpus, order: int, end_id: int, buckets: int) -> tuple[DataFrame, list[int]]:
+def _count_ngrams(corpus: EncodedCorpus, order: int, end_id: int, route: Route) -> tuple[DataFrame, list[int]]:
     """The table of all training n-grams, and how many of them occur once, twice and so on."""
 
     def count_block(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         training = np.repeat(block["training"].flatten().to_numpy(False), block["lengths"].flatten().to_numpy())
         distinct, places = distinct_keys([column[training] for column in _ngrams(block, order, end_id)])
-        yield parcels_of(distinct, [np.bincount(places)], buckets)
+        yield route.parcels(distinct, [np.bincount(places)], _number(block))
 
     def count_bucket(parcels: pa.Table) -> pa.Table:
         *keys, counts = unpack(parcels["records"])
@@ -230,13 +236,17 @@ def _count_ngrams(corpus: EncodedCorpus, order: int, end_id: int, buckets: int)
         counted = pa.table(cells_of(records=pack([*keys, counts]), rare=rare))
         return counted.add_column(0, "bucket", parcels["bucket"][:1])
 
-    parcels = _map_rows(corpus.blocks.drop("doc_ids"), count_block, _PARCELS)
-    table = parcels.groupBy("bucket").applyInArrow(count_bucket, f"{_PARCELS}, rare array<bigint>")
+    parcels = _map_rows(corpus.blocks.drop("doc_ids"), count_block, PARCELS)
+    table = route.gather(parcels, order).applyInArrow(count_bucket, f"{_BUCKETS}, rare array<bigint>")
     rare = F.array(*(F.zeroifnull(F.sum(F.col("rare")[count])) for count in range(1, MAX_DISCOUNTED + 2)))
     table, seen = materialize_measured(table, store, counts_of_counts=rare)
     return table.drop("rare"), list(seen["counts_of_counts"])
 
 
+def _number(block: pa.RecordBatch) -> int:
+    return block["block"][0].as_py()
+
+
 def _ngrams(block: pa.RecordBatch, order: int, end_id: int) -> Columns:
     """The n-gram that ends in each token of a block."""
     columns, firsts = unpack(block["tokens"]), bounds_of(block["lengths"].flatten().to_numpy())[:-1]
@@ -253,17 +263,14 @@ def _keys_by_table(ngrams: Columns) -> dict[int, Columns]:
 
 def _answer(key: tuple[pa.Scalar, ...], requests: pa.Table, stored: pa.Table) -> pa.Table:
     """The requests with their keys replaced by the stored values; zeros for a key that is not stored."""
-    requests = requests.drop_columns("copy")
-    if not len(requests):
-        return requests
-    asked = [unpack([parcel]) for parcel in requests["records"]]
-    width, values = len(asked[0]), 1 if key[0].as_py() > 0 else 2
-    columns = unpack(stored["records"]) if len(stored) else [np.empty(0, np.int64)] * (width + values)
-    places = find_keys(columns[:width], [np.concatenate(column) for column in zip(*asked)])
-    found = [np.append(column, missing)[places] for column, missing in zip(columns[width:], (0, 0.0))]
-    bounds = bounds_of([len(keys[0]) for keys in asked])
-    replies = [pack([column[own] for column in found]) for own in map(slice, bounds, bounds[1:])]
-    return requests.set_column(1, "records", pa.array(replies))
+
+    def values_of(keys: Columns) -> Columns:
+        width, values = len(keys), 1 if key[0].as_py() > 0 else 2
+        columns = unpack(stored["records"]) if len(stored) else [np.empty(0, np.int64)] * (width + values)
+        places = find_keys(columns[:width], keys)
+        return [np.append(column, missing)[places] for column, missing in zip(columns[width:], (0, 0.0))]
+
+    return reply(requests, values_of)
 
 
 def _reserving(total: np.ndarray, freed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -2,22 +2,135 @@
 
 A Spark row for each n-gram would take ten times its information in bytes, and more time than all the work done on it.
 Tasks therefore hold records as columns, and send all that go to one bucket as one *parcel*.
+
+Senders and buckets both grow with the corpus, so in the end a sender would have a single record for each bucket. As in
+a tree aggregation, parcels then go by way of *relays*, which merge what many senders have for a run of buckets.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from itertools import pairwise
+import math
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, replace
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
+
+from martwright.llm.arrays import bounds_of, mix
 
-from martwright.llm.arrays import mix
+# The most parcels that a sender makes of its records. One relay on the way then serves 16 million buckets.
+FAN_OUT = 4096
+PARCELS = "bucket bigint, records binary, sender bigint"
+# A request holds keys of one of several tables, and its reply their values in the same order.
+REQUESTS = f"{PARCELS}, table bigint"
 
 Columns = Sequence[np.ndarray]
 
 
+@dataclass(frozen=True)
+class Route:
+    """The way to one of `buckets` over so many `relays`, forking into at most `width` at each step."""
+
+    buckets: int
+    width: int
+    relays: int
+
+    @classmethod
+    def to(cls, buckets: int, fan_out: int = FAN_OUT) -> Route:
+        if fan_out < 2:
+            raise ValueError("a route must fork into at least two")
+        relays = next(relays for relays in count() if fan_out ** (relays + 1) >= buckets)
+        return cls(buckets, min(math.ceil(buckets ** (1 / (relays + 1))), fan_out), relays)
+
+    def parcels(self, keys: Columns, values: Columns, sender: int, **labels: int) -> pa.RecordBatch:
+        """A row of `PARCELS` and the constant `labels` for each fork that gets any record, by its first bucket."""
+        order, dealt = self._deal(keys)
+        columns = [column[order] for column in (*keys, *values)]
+        firsts = np.flatnonzero(np.diff(dealt, prepend=-1))
+        records = [pack([column[start:end] for column in columns]) for start, end in pairwise([*firsts, len(order)])]
+        constants = {name: np.full(len(firsts), value) for name, value in {"sender": sender, **labels}.items()}
+        return pa.record_batch({"bucket": dealt[firsts], "records": pa.array(records, pa.binary()), **constants})
+
+    def gather(self, parcels: DataFrame, key_columns: int) -> GroupedData:
+        """The parcels of each bucket. Relays add up the values of equal keys."""
+        if not self.relays:
+            return parcels.drop("sender").groupBy("bucket")
+        onward = replace(self, relays=self.relays - 1)
+
+        def merge(key: tuple[pa.Scalar, ...], arrived: pa.Table) -> pa.Table:
+            columns = unpack(arrived["records"])
+            return pa.table(onward.parcels(*sum_by_key(columns[:key_columns], columns[key_columns:]), key[0].as_py()))
+
+        return onward.gather(self._addressed(parcels, 1).groupBy("stop").applyInArrow(merge, PARCELS), key_columns)
+
+    def replies(self, requests: DataFrame, tables: DataFrame, answer: Callable, copies: int = 1) -> DataFrame:
+        """The reply to each request, which `answer` makes of a bucket's key, its requests and its row of `tables`.
+
+        A relay asks once for each of the keys that it was asked for. Buckets and relays exist in so many `copies`.
+        """
+        asked = self._addressed(requests, copies).groupBy("table", "stop")
+        if not self.relays:
+            stops = F.expr(f"explode(sequence(bucket * {copies}, (bucket + 1) * {copies} - 1))")
+            stored = tables.withColumn("stop", stops).groupBy("table", "stop")
+            return asked.cogroup(stored).applyInArrow(answer, REQUESTS)
+        onward = replace(self, relays=self.relays - 1)
+
+        def pass_on(key: tuple[pa.Scalar, ...], arrived: pa.Table) -> pa.Table:
+            return pa.table(onward.requests(unpack(arrived["records"]), sender=key[1].as_py(), table=key[0].as_py()))
+
+        def pass_back(arrived: pa.Table, answered: pa.Table) -> pa.Table:
+            return reply(arrived, lambda keys: onward.values(keys, answered))
+
+        answers = onward.replies(asked.applyInArrow(pass_on, REQUESTS), tables, answer, copies)
+        return asked.cogroup(answers.groupBy("table", "sender")).applyInArrow(pass_back, REQUESTS)
+
+    def requests(self, keys: Columns, sender: int, table: int) -> pa.RecordBatch:
+        """The parcels that ask a table for each of the keys once."""
+        return self.parcels(distinct_keys(keys)[0], [], sender, table=table)
+
+    def values(self, keys: Columns, replies: pa.Table) -> list[np.ndarray]:
+        """The values of the keys, from all replies to their `requests`."""
+        distinct, places = distinct_keys(keys)
+        sent, _ = self._deal(distinct)
+        arrival = np.empty_like(sent)
+        arrival[sent] = np.arange(len(sent))
+        return [column[arrival][places] for column in unpack(replies.sort_by("bucket")["records"])]
+
+    @property
+    def _span(self) -> int:
+        """The buckets that lie behind one fork."""
+        return self.width**self.relays
+
+    def _addressed(self, parcels: DataFrame, copies: int) -> DataFrame:
+        """Add the next `stop`. A fork has a stop for each bucket behind it, so a relay gets as much as a bucket."""
+        return parcels.withColumn("stop", F.expr(f"bucket * {copies} + pmod(xxhash64(sender), {self._span * copies})"))
+
+    def _deal(self, keys: Columns) -> tuple[np.ndarray, np.ndarray]:
+        """The stable order that sorts the records by the fork of their key, and their forks in that order."""
+        hashes = np.zeros(len(keys[0]), np.uint64)
+        for column in keys:
+            hashes = mix(hashes + 1 ^ column.view(np.uint64))
+        forks = (hashes % self.buckets // self._span).astype(np.min_scalar_type(self.width))
+        order = np.argsort(forks, kind="stable")
+        return order, forks[order].astype(np.int64) * self._span
+
+
+def reply(requests: pa.Table, values_of: Callable[[Columns], Columns]) -> pa.Table:
+    """The requests of one stop, with their keys replaced by values."""
+    requests = requests.drop_columns("stop")
+    if not len(requests):
+        return requests
+    asked = [unpack([parcel]) for parcel in requests["records"]]
+    found = values_of([np.concatenate(column) for column in zip(*asked)])
+    bounds = bounds_of([len(keys[0]) for keys in asked])
+    replies = [pack([column[own] for column in found]) for own in map(slice, bounds, bounds[1:])]
+    return requests.set_column(1, "records", pa.array(replies))
+
+
 def pack(columns: Columns) -> bytes:
     """Columns of equal length, of floats or non-negative integers, compressed with bytes of equal weight together."""
     narrow = [c if c.dtype.kind == "f" else c.astype(np.min_scalar_type(c.max(initial=0))) for c in columns]
@@ -41,26 +154,6 @@ def cells_of(**columns: bytes | np.ndarray | pa.Array) -> pa.RecordBatch:
     )
 
 
-def deal(keys: Columns, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The stable order that sorts the records by the bucket of their key, and their buckets in that order."""
-    hashes = np.zeros(len(keys[0]), np.uint64)
-    for column in keys:
-        hashes = mix(hashes + 1 ^ column.view(np.uint64))
-    dealt = (hashes % buckets).astype(np.min_scalar_type(buckets))
-    order = np.argsort(dealt, kind="stable")
-    return order, dealt[order].astype(np.int64)
-
-
-def parcels_of(keys: Columns, values: Columns, buckets: int, **labels: int) -> pa.RecordBatch:
-    """A row of `bucket`, `records` and the constant `labels` for each bucket that gets any record."""
-    order, dealt = deal(keys, buckets)
-    columns = [column[order] for column in (*keys, *values)]
-    firsts = np.flatnonzero(np.diff(dealt, prepend=-1))
-    records = [pack([column[start:end] for column in columns]) for start, end in pairwise([*firsts, len(order)])]
-    constants = {name: np.full(len(firsts), value) for name, value in labels.items()}
-    return pa.record_batch({"bucket": dealt[firsts], "records": pa.array(records, pa.binary()), **constants})
-
-
 def distinct_keys(keys: Columns) -> tuple[list[np.ndarray], np.ndarray]:
     """The distinct keys in ascending order, and the place of each record's key among them."""
     distinct, places = np.unique(_as_one_column(keys), return_inverse=True)

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martwright.llm.katz import MAX_DISCOUNTED, KatzModel, good_turing_discounts
+from martwright.llm.parcels import FAN_OUT, Route, unpack
 from martwright.llm.queries import NGRAM_ORDER, language_model_scores
 from martwright.llm.word_ids import encode_corpus
 from tests.comparing import assert_same_rows, rows_of
@@ -70,13 +71,25 @@ def test_irregular_counts_still_leave_every_ngram_something(counts_of_counts):
     assert discounts[0] > 0 and all(0 <= taken < count for count, taken in enumerate(discounts, 1))
 
 
-@pytest.mark.parametrize("session, order", [("spark", 1), ("spark_at_scale", 2), ("spark", 4)])
-def test_many_blocks_and_buckets_give_the_plain_scores(request, session, order):
+@pytest.mark.parametrize("buckets", [1, FAN_OUT, FAN_OUT + 1, 12_000_000, 10**9])
+def test_parcels_stay_full_however_many_buckets_there_are(buckets):
+    parcels = Route.to(buckets).parcels([np.arange(500_000)], [], sender=0)
+    assert len(parcels) <= FAN_OUT and (np.sort(unpack(parcels["records"])[0]) == np.arange(500_000)).all()
+
+
+@pytest.mark.parametrize(
+    "session, order, fan_out",
+    [("spark", 1, 64), ("spark_at_scale", 2, 64), ("spark", 4, 64), ("spark_at_scale", 2, 2), ("spark", 3, 3)],
+    ids=["words", "pairs", "four words", "two relays", "one relay"],
+)
+def test_many_blocks_and_buckets_give_the_plain_scores(request, session, order, fan_out):
     rng = random.Random(order)
     rows = [*ODD_ROWS, *((100 + number, prose(rng, rng.randrange(80), 300)) for number in range(300))]
     docs = with_clashing_columns(documents(request.getfixturevalue(session), rows))
     vocabulary, corpus = encode_corpus(docs, F.col("doc_id") % 3 == 0, block_bytes=10_000)
-    scores = KatzModel.train(vocabulary, corpus, order, bucket_tokens=1000).score(corpus, bucket_tokens=4000)
+    model = KatzModel.train(vocabulary, corpus, order, bucket_tokens=1000, fan_out=fan_out)
+    assert Route.to(model.buckets, fan_out).relays == {64: 0, 3: 1, 2: 2}[fan_out]
+    scores = model.score(corpus, bucket_tokens=4000)
     plain = PlainKatz([text for doc_id, text in rows if doc_id is not None and doc_id % 3 == 0], order)
     assert_same_rows(rows_of(scores), [(doc_id, *plain.scores(text)) for doc_id, text in rows])
 
