@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -30,6 +30,7 @@ from martwright.llm.tasks import ship
 from martwright.llm.vectors import (
     Vectors,
     best_per_query,
+    contenders,
     distinct_rows,
     finite_vectors,
     matrix_of,
@@ -140,9 +141,7 @@ class NeighbourIndex:
                 yield batch.append_column("list", pa.array(lists))
 
         placed = stage(stored.rows.mapInArrow(place, f"{stored.rows.schema.toDDL()}, list bigint"))
-        counted = dict(placed.groupBy("list").count().collect())
-        sizes = np.array([counted.get(number, 0) for number in range(len(quantiser.centroids))])
-        layout = Cells.of(rows.sparkSession, sizes, max(cell_bytes // (16 * dimensions), 1))
+        layout = _lay_out(placed, quantiser, max(cell_bytes // (16 * dimensions), 1))
         return cls(placed, quantiser, layout, ids[:TUNING_QUERIES], sample[:TUNING_QUERIES])
 
     def save(self, path: str) -> None:
@@ -192,9 +191,10 @@ class NeighbourIndex:
         row with the query's own id is left out, and ties go to the smaller id. Queries count as rows do in `build`;
         those that share an id are asked once, with the least of their vectors. An empty table gives no rows.
         """
-        dimensions, sizes = len(self.quantiser.rotation), self.layout.list_sizes
+        index = self._of_contenders(k)
+        dimensions, sizes = len(self.quantiser.rotation), index.layout.list_sizes
         enough = int(np.searchsorted(np.sort(sizes).cumsum(), k + 1)) + 1
-        probes = max(probes or self.probes_for(TARGET_RECALL, k), enough)
+        probes = max(probes or index.probes_for(TARGET_RECALL, k), enough)
         asked = Vectors.staged(_usable(queries, id_column, vector).groupBy("id").agg(F.min("vector").alias("vector")))
         width = max(dimensions, asked.dimensions)
         quantiser = ship(queries.sparkSession, self.quantiser)
@@ -209,7 +209,7 @@ class NeighbourIndex:
                 np.put_along_axis(is_probed, ranking[:, probed], True, axis=1)
                 return is_probed
 
-            return visit_cells(self.layout, asked._replace(rows=visitors), self.rows, wanted, search, _FOUND)
+            return visit_cells(index.layout, asked._replace(rows=visitors), index.rows, wanted, search, _FOUND)
 
         at_home = visit(asked.rows.withColumn("radius", F.lit(math.inf)), slice(0, 1))
         at_home = stage(best_per_query(at_home, k, F.asc("score")))
@@ -217,6 +217,18 @@ class NeighbourIndex:
         bounded = asked.rows.join(radii, "id", "left").withColumn("radius", F.coalesce("radius", F.lit(math.inf)))
         return best_per_query(at_home.drop("rank").unionByName(visit(bounded, slice(1, probes))), k, F.asc("score"))
 
+    def _of_contenders(self, k: int) -> NeighbourIndex:
+        rows = contenders(self.rows, k)
+        if rows is self.rows:
+            return self
+        return replace(self, rows=rows, layout=_lay_out(rows, self.quantiser, self.layout.task_visitors))
+
+
+def _lay_out(rows: DataFrame, quantiser: Quantiser, task_rows: int) -> Cells:
+    counted = dict(rows.groupBy("list").count().collect())
+    sizes = np.array([counted.get(number, 0) for number in range(len(quantiser.centroids))])
+    return Cells.of(rows.sparkSession, sizes, task_rows)
+
 
 def _search_cell(
     visitors: pa.Table, rows: pa.Table, rotation: np.ndarray, k: int, scan: DimensionScan, width: int

@@ -27,6 +27,7 @@ from martwright.llm.tasks import ship
 from martwright.llm.vectors import (
     Vectors,
     best_per_query,
+    contenders,
     distinct_rows,
     finite_vectors,
     matrix_of,
@@ -75,7 +76,7 @@ def top_inner_products(
     spark, dimensions = candidates.sparkSession, max(asked.dimensions, stored.dimensions)
     _, sample = stored._replace(dimensions=dimensions).sample(PIVOT_SAMPLE)
     landmarks = _Landmarks.fit(sample.astype(float), pivots, math.isqrt(stored.size) // 2 + 1)
-    table, placed = stage(landmarks.place(stored.rows)), landmarks.place(asked.rows)
+    table, placed = stage(landmarks.place(contenders(stored.rows, k))), landmarks.place(asked.rows)
     envelopes = Envelopes.of(table, len(landmarks.anchors), pivots)
     cells = Cells.of(spark, envelopes.sizes, max(block_bytes // (8 * dimensions + 4 * pivots), 1))
 

@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martwright.operators.joins import Lookup, join_lookup
 from martwright.runtime import materialize_measured, stage
 
 _BATCH_ROWS = 1024
@@ -47,6 +48,21 @@ def is_finite(vector: str) -> Column:
     return F.forall(vector, lambda component: F.abs(component.cast("double")) < float("inf"))
 
 
+def contenders(rows: DataFrame, k: int) -> DataFrame:
+    """The rows that can be among some query's `k` best; `rows` itself if all can. Shuffles ids and 128-bit hashes only.
+
+    Copies of a vector tie for every query, ties go to the smaller id, and a query leaves out one id at most. So a copy
+    beyond the `k + 1` least ids is always beaten `k` times, and a flood of copies need not meet a flood of queries.
+    """
+    keyed = rows.withColumns({"high": F.xxhash64("vector"), "low": F.xxhash64(F.lit(1), "vector")})
+    place = F.dense_rank().over(Window.partitionBy("high", "low").orderBy("id"))
+    ranked = keyed.select("high", "low", F.col("id").alias("last_id"), place.alias("place"))
+    limits = Lookup.measured(ranked.where(F.col("place") == k + 1).drop("place").distinct())
+    if not limits.size:
+        return rows
+    return join_lookup(keyed, limits, ["high", "low"], "left").where("id <= ifnull(last_id, id)").select(rows.columns)
+
+
 def matrix_of(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
     """A row for each vector, filled up with zeros."""
     lengths, components = pc.list_value_length(vectors).to_numpy(), pc.list_flatten(vectors).to_numpy()

@@ -12,7 +12,7 @@ from martwright.llm.cells import Cells, visit_cells
 from martwright.llm.neighbours import DimensionScan, NeighbourIndex
 from martwright.llm.pivot_search import PivotTable, choose_pivots, pivot_distances, top_inner_products
 from martwright.llm.queries import best_inner_products, nearest_neighbours
-from martwright.llm.vectors import Vectors
+from martwright.llm.vectors import Vectors, contenders
 from tests.comparing import assert_same_rows, plan_of, rows_of
 from tests.llm.corpora import embeddings, stored_rows, with_clashing_columns
 
@@ -156,6 +156,17 @@ def test_clusters_need_few_probes_and_a_flood_of_copies_is_cut_into_cells(spark_
     assert recall(found, expected) >= 0.95 and found[:10] == expected[:10]
 
 
+def test_a_flood_of_copies_leaves_few_contenders_and_the_same_results(either_spark):
+    others = list(enumerate(np.random.default_rng(7).normal(size=(40, 3)).tolist(), 1000))
+    rows = [*[(0, [5.0, 5.0, 5.0])] * 5, *((number, [5.0, 5.0, 5.0]) for number in range(1, 500)), *others]
+    table = embeddings(either_spark, rows)
+    remaining = contenders(table.toDF("id", "vector"), 3)
+    assert_same_rows(rows_of(remaining.select("id")), [(key,) for key, _ in rows if not 3 < key < 1000])
+    assert_same_rows(rows_of(top_inner_products(table, table, 3)), brute_force(rows, rows, 3))
+    found = NeighbourIndex.build(table).search(table, 3, probes=100)
+    assert_same_rows(rows_of(found), brute_force(rows, rows, 3, distance=True))
+
+
 def test_the_scan_abandons_by_partial_distance_and_keeps_what_is_near():
     rng, query = np.random.default_rng(3), np.zeros((1, 64))
     near = rng.normal(size=(2000, 64))
