@@ -15,7 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +47,8 @@ TARGET_RECALL = 0.98
 
 _SAMPLE_ROWS_PER_LIST = 8
 _LLOYD_STEPS = 10
+# Queries times rows times dimensions.
+_SCANNED_AT_ONCE = 4 << 20
 # Rotating rounds a little. This share of a squared length keeps the tests from abandoning exact ties over it.
 _SLACK = 1e-12
 _FOUND = "query_id bigint, vec_id bigint, score double"
@@ -241,8 +243,11 @@ def _search_cell(
 
     best_ids, best_scores = np.zeros((len(queries), k), np.int64), np.full((len(queries), k), np.nan)
     for number in np.unique(lists):
-        members, asking = np.flatnonzero(lists == number), askers[wanted == number]
-        for some in np.array_split(asking, len(asking) * len(members) * width // (4 << 20) + 1):
+        listed, asking = np.flatnonzero(lists == number), askers[wanted == number]
+        # Without a radius no test can abandon anything, so the first few rows are scanned by themselves to give one.
+        cuts = [cut for cut in (4 * k, 32 * k) if cut < len(listed) and np.isinf(radii[asking]).any()]
+        groups = np.array_split(asking, len(asking) * len(listed) * width // _SCANNED_AT_ONCE + 1)
+        for some, members in product(groups, np.split(listed, cuts)):
             query, row = scan.survivors(turned[some], radii[some], rotated[members])
             others = query_ids[some[query]] != ids[members[row]]
             query, row = some[query[others]], members[row[others]]

@@ -167,6 +167,19 @@ def test_a_flood_of_copies_leaves_few_contenders_and_the_same_results(either_spa
     assert_same_rows(rows_of(found), brute_force(rows, rows, 3, distance=True))
 
 
+def test_the_first_list_of_a_query_is_scanned_within_a_radius_too(spark):
+    class WatchedScan(DimensionScan):
+        def survivors(self, queries, radii, rows):
+            if len(rows) > 20 and np.isinf(radii).any():
+                raise ValueError(f"{len(rows)} rows were scanned without a radius")
+            return super().survivors(queries, radii, rows)
+
+    rows = list(enumerate(np.random.default_rng(8).normal(size=(400, 8)).tolist()))
+    table = embeddings(spark, rows)
+    found = NeighbourIndex.build(table, sample_bytes=64).search(table, 5, scan=WatchedScan())
+    assert_same_rows(rows_of(found), brute_force(rows, rows, 5, distance=True))
+
+
 def test_the_scan_abandons_by_partial_distance_and_keeps_what_is_near():
     rng, query = np.random.default_rng(3), np.zeros((1, 64))
     near = rng.normal(size=(2000, 64))
