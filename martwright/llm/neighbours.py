@@ -108,13 +108,11 @@ class DimensionScan:
 
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """Every usable row with its `list`, and some of the rows to tune searches with."""
+    """Every usable row with its `list`."""
 
     rows: DataFrame
     quantiser: Quantiser
     layout: Cells
-    tuning_ids: np.ndarray
-    tuning_vectors: np.ndarray
 
     @classmethod
     def build(
@@ -132,7 +130,7 @@ class NeighbourIndex:
         """
         stored = Vectors.staged(_usable(rows, id_column, vector))
         dimensions = stored.dimensions
-        ids, sample = stored.sample(max(sample_bytes // (8 * dimensions), 1))
+        _, sample = stored.sample(max(sample_bytes // (8 * dimensions), 1))
         sample = sample.astype(float)
         quantiser = Quantiser.fit(sample, min(math.isqrt(stored.size), len(sample) // _SAMPLE_ROWS_PER_LIST + 1))
         centroids = ship(rows.sparkSession, quantiser.centroids)
@@ -144,13 +142,12 @@ class NeighbourIndex:
 
         placed = stage(stored.rows.mapInArrow(place, f"{stored.rows.schema.toDDL()}, list bigint"))
         layout = _lay_out(placed, quantiser, max(cell_bytes // (16 * dimensions), 1))
-        return cls(placed, quantiser, layout, ids[:TUNING_QUERIES], sample[:TUNING_QUERIES])
+        return cls(placed, quantiser, layout)
 
     def save(self, path: str) -> None:
         """Write the index to a new folder, from which other applications can search it."""
         self.rows.write.parquet(f"{path}/rows")
-        tuning = {"tuning_ids": self.tuning_ids, "tuning_vectors": self.tuning_vectors}
-        save_arrays(self.rows.sparkSession, f"{path}/lists", **vars(self.quantiser), **self.layout._asdict(), **tuning)
+        save_arrays(self.rows.sparkSession, f"{path}/lists", **vars(self.quantiser), **self.layout._asdict())
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> NeighbourIndex:
@@ -158,11 +155,20 @@ class NeighbourIndex:
         rows, saved = spark.read.parquet(f"{path}/rows"), load_arrays(spark, f"{path}/lists")
         quantiser = Quantiser(saved["centroids"], saved["rotation"])
         layout = Cells(saved["bounds"], int(saved["cell_rows"]), int(saved["task_visitors"]))
-        return cls(rows, quantiser, layout, saved["tuning_ids"], saved["tuning_vectors"])
+        return cls(rows, quantiser, layout)
 
-    def probes_for(self, recall: float, k: int) -> int:
-        """How many lists hold that share of the tuning rows' true `k` neighbours, found by one scan of all rows."""
-        tuning = ship(self.rows.sparkSession, (self.tuning_ids, self.tuning_vectors))
+    def probes_for(self, recall: float, k: int, queries: Vectors | None = None) -> int:
+        """How many lists hold that share of the true `k` neighbours of `queries`, by default of the index's own rows.
+
+        One scan of all rows finds the true neighbours of up to `TUNING_QUERIES` of them. They are drawn independently
+        of the quantiser's sample, whose first rows seed the centroids and so need far fewer probes than others do.
+        """
+        dimensions = len(self.quantiser.rotation)
+        queries = queries or Vectors(self.rows, int(self.layout.list_sizes.sum()), dimensions)
+        padded = queries._replace(dimensions=max(dimensions, queries.dimensions))
+        tuning_ids, drawn = padded.sample(TUNING_QUERIES, salt="tuning")
+        tuning_vectors = drawn[:, :dimensions].astype(float)
+        tuning = ship(self.rows.sparkSession, (tuning_ids, tuning_vectors))
 
         def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids, vectors = tuning.value
@@ -174,7 +180,7 @@ class NeighbourIndex:
                 yield _found(query, batch["list"].take(row), squares[query, row])
 
         truth = best_per_query(self.rows.mapInArrow(nearest, _FOUND), k, F.asc("score")).toArrow()
-        places = self.quantiser.ranking(self.tuning_vectors).argsort(axis=1)
+        places = self.quantiser.ranking(tuning_vectors).argsort(axis=1)
         needed = places[truth["query_id"].to_numpy(), truth["vec_id"].to_numpy()] + 1
         return int(np.quantile(needed, recall, method="higher")) if len(needed) else 1
 
@@ -196,8 +202,8 @@ class NeighbourIndex:
         index = self._of_contenders(k)
         dimensions, sizes = len(self.quantiser.rotation), index.layout.list_sizes
         enough = int(np.searchsorted(np.sort(sizes).cumsum(), k + 1)) + 1
-        probes = max(probes or index.probes_for(TARGET_RECALL, k), enough)
         asked = Vectors.staged(_usable(queries, id_column, vector).groupBy("id").agg(F.min("vector").alias("vector")))
+        probes = max(probes or index.probes_for(TARGET_RECALL, k, asked), enough)
         width = max(dimensions, asked.dimensions)
         quantiser = ship(queries.sparkSession, self.quantiser)
 

@@ -29,9 +29,9 @@ class Vectors(NamedTuple):
         rows, seen = materialize_measured(rows, stage, size=F.count("*"), dimensions=longest)
         return cls(rows, **seen)
 
-    def sample(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and the matrix of at most `size` rows, chosen and ordered by a hash of the row."""
-        draw = F.shiftrightunsigned(F.xxhash64("id", "vector"), 1)
+    def sample(self, size: int, salt: str | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and the matrix of at most `size` rows, chosen and ordered by a hash of the row and any `salt`."""
+        draw = F.shiftrightunsigned(F.xxhash64("id", "vector", *([F.lit(salt)] if salt else [])), 1)
         likely = self.rows.where(draw <= 2.0**63 * (2 * size + 100) / max(self.size, 1))
         drawn = likely.orderBy(draw).limit(size).toArrow()
         return drawn["id"].to_numpy(), matrix_of(drawn["vector"], self.dimensions)

@@ -140,6 +140,17 @@ def test_the_sample_is_searched_with_high_recall_and_exact_distances(spark, larg
     assert all(score == pytest.approx(math.dist(vectors[a], vectors[b]), rel=1e-14) for a, _, b, score in found)
 
 
+@pytest.mark.parametrize("own_rows", [True, False], ids=["rows of the table", "queries from elsewhere"])
+def test_recall_holds_on_a_table_many_times_the_fitted_sample(spark, own_rows):
+    rng = np.random.default_rng(9)
+    vectors = rng.normal(size=(1000, 32))[rng.integers(1000, size=40_000)] + 0.6 * rng.normal(size=(40_000, 32))
+    rows = list(enumerate(vectors.tolist()))
+    queries = rows[::100] if own_rows else list(enumerate(rng.normal(size=(400, 32)).tolist(), len(rows)))
+    index = NeighbourIndex.build(embeddings(spark, rows), sample_bytes=vectors.nbytes // 25)
+    found = rows_of(index.search(embeddings(spark, queries), 10))
+    assert recall(found, brute_force(queries, rows, 10, distance=True)) >= 0.96
+
+
 def test_clusters_need_few_probes_and_a_flood_of_copies_is_cut_into_cells(spark_at_scale):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(30, 40))[rng.integers(30, size=3000)] + 0.2 * rng.normal(size=(3000, 40))
