@@ -8,9 +8,10 @@ from collections.abc import Iterable
 
 import pytest
 
+from martwright.operators.tiles import join_tiled
 from martwright.plans.identity.firms import DETAILS, MIN_SCORE, match_firms
 from martwright.plans.identity.queries import fuzzy_firm_matching
-from tests.comparing import rows_of, run_sql
+from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.tables import frame
 
 # Each firm's records, as name, address, city and perhaps country.
@@ -80,6 +81,42 @@ def test_precision_and_recall_on_firms_with_known_truth(request, session, firms)
     assert all(record.score is None if record.firm_size == 1 else MIN_SCORE <= record.score <= 1 for record in found)
 
 
+def crowded_listings() -> list[tuple]:
+    """Mentions that share few words, buildings and towns, with up to two slips anywhere in a text."""
+    rng = random.Random(1)
+    words = ["".join(rng.choices("abdeiklmnorstu", k=rng.randint(3, 12))) for _ in range(40)]
+
+    def typed(text: str) -> str:
+        for _ in range(rng.randrange(3)):
+            place = rng.randrange(len(text))
+            text = text[:place] + rng.choice(["", "x", " ", text[place] * 2]) + text[place + 1 :]
+        return text
+
+    def listing() -> tuple:
+        name = rng.sample(words, rng.randrange(3)) + rng.sample(["pets", "corner", "supplies"], rng.randint(1, 2))
+        address = f"{rng.choice(['', 1, 2, 3])} {rng.choice(words[:4])} Road"
+        town = typed(rng.choice(["Bergen", "Lisbon", "Tallinn"]))
+        return typed(" ".join(name)), rng.choice([address, typed(address), None]), rng.choice([town, town, None]), None
+
+    return [listing() for _ in range(300)]
+
+
+def test_firms_and_scores_are_those_of_comparing_all_pairs(spark, monkeypatch):
+    def all_pairs(profiles, *_):
+        left, right = (profiles.selectExpr(f"node AS {end}") for end in "ab")
+        return left.crossJoin(right).where("a < b").repartition(8)
+
+    records = frame(spark, crowded_listings(), "name string, address string, city string, country string")
+    found = rows_of(match_firms(records))
+    monkeypatch.setattr("martwright.plans.identity.firms._candidates", all_pairs)
+    assert_same_rows(found, rows_of(match_firms(records)))
+
+
+def test_tiles_give_every_pair_once(spark_at_scale):
+    left, right = (spark_at_scale.range(40).selectExpr("greatest(id, 30) AS key", f"id AS {end}") for end in "ab")
+    assert_same_rows(rows_of(join_tiled(left, right, "key", tile_rows=7)), rows_of(left.join(right, "key")))
+
+
 def test_matches_agree_with_phones_that_the_matching_never_sees(spark, sample_dir):
     records = fuzzy_firm_matching(spark, sample_dir).collect()
     keys = "SELECT 'store', store_key FROM dim_store UNION ALL SELECT 'supplier', supplier_key FROM dim_supplier"
