@@ -5,15 +5,13 @@ is about entity c yields its information content, IC(c) = -log P(c). Reading ter
 log P(c) of that. A term that yields nearly all of it discloses the entity even where the entity is masked or absent.
 Such a term is generalised to its first letters, or removed if those disclose an entity too.
 
-The probabilities are counted over all texts of a corpus. A term goes with an entity if it stands within a few words of
-it, which keeps the pairs linear in the text even for a list of a million addresses.
+All probabilities are counted over the distinct texts of a corpus. A term goes with an entity if one text holds both,
+however far apart. Pairs are formed only for terms that keep closely enough to texts with entities to disclose any.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
-from collections import defaultdict
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
@@ -31,12 +29,15 @@ from martwright.llm.tasks import as_text, map_texts, row_key, ship
 from martwright.llm.words import COUNTING_SLICE_BYTES, cell_hashes, lexical_words, stems, text_frequencies
 from martwright.operators.frames import listed
 from martwright.operators.joins import Lookup, join_lookup
-from martwright.runtime import materialize, stage
+from martwright.operators.tiles import join_tiled
+from martwright.runtime import Sized, materialize, materialize_sized, stage
 
 TERM, PROTECTED = "term", "protected"
 
 _FILTER_BITS = 26
-_MENTION = pa.schema({"entity": pa.int64(), "first": pa.bool_(), "context": pa.int64(), "terms": pa.list_(pa.string())})
+# Keeps rounding from ruling out a term that lies exactly at the threshold.
+_SLACK = 1e-9
+_COUNTS = "term string, texts bigint"
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 _SANITISED = "spans array<struct<kind: string, start: bigint, end: bigint>>, text string"
 
@@ -46,8 +47,9 @@ class Policy:
     """What is protected, and when a term counts as disclosing it.
 
     `protected_words` is a short list of lower-case words, such as diagnoses, that are entities like the identifiers.
-    `disclosure` is the share of an entity's information from which a term is sanitised. The term must stand within
-    `reach` words of the entity in at least `min_contexts` different passages; copies of a passage count once.
+    `disclosure` is the share of an entity's information from which a term is sanitised. The term must share texts
+    with the entity in at least `min_contexts` different contexts. A context is made of the words within `reach` of the
+    term and those within `reach` of the entity, so passages that are copied from text to text make one.
     """
 
     protected_words: frozenset[str] = frozenset()
@@ -60,26 +62,27 @@ class Policy:
 def learn_disclosures(corpus: DataFrame, policy: Policy = Policy(), text: str = "text") -> DataFrame:
     """Each `term` to sanitise, with its `kind`, its `replacement` and the most `bits` it yields about an entity.
 
-    Entities are counted by a hash, so no identifier is stored on the way. Null and empty texts count as texts without
-    words, and an empty corpus gives only the protected words.
+    Entities are counted by a hash. Copies of a text count once, null and empty texts as one text without words, and an
+    empty corpus gives only the protected words.
     """
-    spark, texts = corpus.sparkSession, corpus.select(F.col(text).alias("text"))
-    mention = "entity bigint, first boolean, context bigint, terms array<string>"
-    mentions = stage(map_texts(texts, partial(_mentions, policy=policy), mention))
-    by_context = mentions.select("entity", "context", F.explode("terms").alias("term"))
-    by_context = by_context.groupBy("entity", "term", "context").count()
-    pairs = by_context.groupBy("entity", "term").agg(F.count("*").alias("contexts"), F.sum("count").alias("together"))
-    pairs = materialize(pairs.where(F.col("contexts") >= policy.min_contexts))
-
-    counts = _suspects(texts, pairs, partial(_count_terms, policy=policy), "term string, texts bigint")
-    by_term = Lookup.measured(counts.groupBy("term").agg(F.sum("texts").alias("with_term")))
-    by_entity = mentions.groupBy("entity").agg(F.count_if("first").alias("with_entity"))
+    spark, (texts, size) = corpus.sparkSession, _distinct_texts(corpus.select(as_text(text).alias("text")))
+    mentions = stage(map_texts(texts, partial(_mentions, policy=policy), "key bigint, entity bigint, around bigint"))
+    by_entity = mentions.groupBy("entity").agg(F.count("*").alias("with_entity"))
     by_entity = Lookup.measured(by_entity.where(F.col("with_entity") >= policy.min_contexts))
-    counted = join_lookup(join_lookup(pairs, by_term, ["term"]), by_entity, ["entity"])
-
-    content = F.log2(F.lit(texts.count()) / F.col("with_entity"))
-    mutual = content + F.log2(F.expr("contexts / (contexts + with_term - together)"))
-    risky = counted.where(mutual >= policy.disclosure * content).groupBy("term").agg(F.max(mutual).alias("bits"))
+    mentions = materialize(join_lookup(mentions, by_entity, ["entity"]))
+    holders = join_lookup(texts, Lookup.measured(mentions.select("key").distinct()), ["key"])
+
+    by_term = _possible_disclosures(Sized(texts, size), holders, policy)
+    uses = _suspects(holders, by_term.rows, partial(_uses, policy=policy), "key bigint, term string, passage bigint")
+    uses = materialize(join_lookup(stage(uses), by_term, ["term"]))
+    pairs = join_tiled(mentions, uses, "key").groupBy("entity", "term", "with_entity", "with_term")
+    pairs = pairs.agg(F.count("*").alias("together"), F.count_distinct("around", "passage").alias("contexts"))
+    counted = pairs.where(F.col("contexts") >= policy.min_contexts)
+
+    content = F.log2(F.lit(size) / F.col("with_entity"))
+    mutual = content + F.log2(F.expr("together / with_term"))
+    risky = counted.where(mutual >= policy.disclosure * content)
+    risky = materialize(risky.groupBy("term").agg(F.max(mutual).alias("bits")))
     is_general = F.col("term").endswith("*")
     risky_general = Lookup.measured(risky.where(is_general).selectExpr("term AS general", "true AS discloses"))
     terms = risky.where(~is_general).withColumn("general", F.expr(f"left(term, {policy.general_letters}) || '*'"))
@@ -143,12 +146,35 @@ def _suspects(texts: DataFrame, terms: DataFrame, scan: partial, schema: str) ->
     return found.limit(0) if term_filter.is_empty else found
 
 
-def _count_terms(batch: pa.RecordBatch, wanted: _TermFilter, policy: Policy) -> pa.RecordBatch:
+def _distinct_texts(texts: DataFrame) -> Sized:
+    """Each `text` once, with its hash as `key`. Only repeated texts move, while their keys can be broadcast."""
+    keyed = texts.select(F.xxhash64("text").alias("key"), "text")
+    copies, size = materialize_sized(keyed.groupBy("key").count())
+    marked = join_lookup(keyed, Lookup.measured(copies.where("count > 1")), ["key"], "left")
+    once_each = marked.where("count IS NULL").union(marked.where("count IS NOT NULL").distinct())
+    return Sized(once_each.drop("count"), size)
+
+
+def _possible_disclosures(texts: Sized, holders: DataFrame, policy: Policy) -> Lookup:
+    """Each `term` that may disclose an entity of the `holders`, and the number of all texts `with_term`.
+
+    At best, all the holders of a term hold one entity, and that is as rare as an entity with enough contexts can be.
+    """
+    held = map_texts(holders, partial(_count_terms, wanted=None, policy=policy), _COUNTS, COUNTING_SLICE_BYTES)
+    held = held.groupBy("term").agg(F.sum("texts").alias("held"))
+    held = materialize(held.where(F.col("held") >= policy.min_contexts))
+    counts = _suspects(texts.rows, held, partial(_count_terms, policy=policy), _COUNTS)
+    counts = counts.groupBy("term").agg(F.sum("texts").alias("with_term")).join(held, "term")
+    least_share = (policy.min_contexts / max(texts.size, 1)) ** max(1 - policy.disclosure, 0) - _SLACK
+    return Lookup.measured(counts.where(F.col("held") >= least_share * F.col("with_term")).drop("held"))
+
+
+def _count_terms(batch: pa.RecordBatch, wanted: _TermFilter | None, policy: Policy) -> pa.RecordBatch:
     words = lexical_words(batch["text"])
     codes, distinct = words.numbered()
     forms = distinct, stems(distinct, policy.general_letters)
     counts = pa.concat_batches([text_frequencies(words.owners, codes, form) for form in forms])
-    return counts.filter(wanted.admits(counts["term"]))
+    return counts.filter(wanted.admits(counts["term"])) if wanted else counts
 
 
 def _find_terms(batch: pa.RecordBatch, wanted: _TermFilter) -> pa.RecordBatch:
@@ -161,35 +187,59 @@ def _find_terms(batch: pa.RecordBatch, wanted: _TermFilter) -> pa.RecordBatch:
     return pa.record_batch(columns, ["key", "term", "start", "end"])
 
 
+class _Reading:
+    """The words of some texts, and their `mentions`: rows of text, entity, first word and the word after the last."""
+
+    def __init__(self, texts: pa.Array, policy: Policy) -> None:
+        self.words = words = lexical_words(texts)
+        self.codes, self.distinct = words.numbered()
+        self.masked = np.zeros(len(self.codes), bool)
+        starts, ends = (words.code_points(edges, words.owners) for edges in (words.starts, words.ends))
+        protected = pc.is_in(self.distinct, pa.array(list(policy.protected_words), pa.string()))
+        is_named = protected.to_numpy(zero_copy_only=False)[self.codes]
+        firsts = {}
+        for row, (text, first, after) in enumerate(zip(python_values(texts), words.bounds, words.bounds[1:])):
+            named = [Span(PROTECTED, starts[at], ends[at]) for at in first + np.flatnonzero(is_named[first:after])]
+            for kind, start, end in identifier_spans(text) + named:
+                covered = bisect_right(ends, start, first, after), bisect_left(starts, end, first, after)
+                self.masked[slice(*covered)] = True
+                firsts.setdefault((row, _hash(f"{kind} {canonical(kind, text[start:end])}")), covered)
+        self.mentions = np.array([mention + covered for mention, covered in firsts.items()], np.int64).reshape(-1, 4)
+        hashes = np.where(self.masked, 0, cell_hashes(self.distinct).view(np.int64)[self.codes])
+        self._sums, self._reach = np.append(0, hashes.cumsum()), policy.reach
+
+    def passages(self, rows: np.ndarray, firsts: np.ndarray, afters: np.ndarray) -> np.ndarray:
+        """For stretches of words, a hash of the unmasked words in and around each."""
+        starts = np.maximum(firsts - self._reach, self.words.bounds[rows])
+        ends = np.minimum(afters + self._reach, self.words.bounds[rows + 1])
+        return self._sums[ends] - self._sums[starts]
+
+
 def _mentions(batch: pa.RecordBatch, policy: Policy) -> pa.RecordBatch:
-    texts = batch["text"] if policy.protected_words else batch["text"].filter(_may_hold_identifier(batch["text"]))
-    words = lexical_words(texts)
-    codes, distinct = words.numbered()
-    terms = distinct.to_numpy(zero_copy_only=False)[codes]
-    starts, ends = (words.code_points(edges, words.owners) for edges in (words.starts, words.ends))
-    rows = [
-        mention
-        for text, own in zip(python_values(texts), map(slice, words.bounds, words.bounds[1:]))
-        for mention in _mentions_in(text, terms[own].tolist(), starts[own].tolist(), ends[own].tolist(), policy)
-    ]
-    return pa.RecordBatch.from_pylist(rows, _MENTION)
-
-
-def _mentions_in(text: str, terms: list[str], starts: list[int], ends: list[int], policy: Policy) -> Iterator[dict]:
-    """Each mention of an entity, with the nearby terms and their general forms that this text has not yet given it."""
-    named = [Span(PROTECTED, *edges) for term, *edges in zip(terms, starts, ends) if term in policy.protected_words]
-    spans = identifier_spans(text) + named
-    covered = [range(bisect_right(ends, span.start), bisect_left(starts, span.end)) for span in spans]
-    masked = {place for places in covered for place in places}
-    given: dict[int, set[str]] = defaultdict(set)
-    for (kind, start, end), own in zip(spans, covered):
-        around = range(max(own.start - policy.reach, 0), min(own.stop + policy.reach, len(terms)))
-        nearby = [terms[place] for place in around if place not in masked]
-        general = {term[: policy.general_letters] + "*" for term in nearby if len(term) >= policy.general_letters}
-        entity = _hash(f"{kind} {canonical(kind, text[start:end])}")
-        first, new = entity not in given, general.union(nearby) - given[entity]
-        given[entity] |= new
-        yield {"entity": entity, "first": first, "context": _hash(" ".join(nearby)), "terms": sorted(new)}
+    """Each entity of each text once, with the passage `around` its first mention."""
+    batch = batch if policy.protected_words else batch.filter(_may_hold_identifier(batch["text"]))
+    reading = _Reading(batch["text"], policy)
+    rows, entities, firsts, afters = reading.mentions.T
+    around = reading.passages(rows, firsts, afters)
+    return pa.record_batch({"key": batch["key"].take(rows), "entity": entities, "around": around})
+
+
+def _uses(batch: pa.RecordBatch, wanted: _TermFilter, policy: Policy) -> pa.RecordBatch:
+    """Each wanted term of each text once, with the `passage` of its first use outside an entity, if it has one."""
+    reading = _Reading(batch["text"], policy)
+    owners, codes, masked = reading.words.owners, reading.codes, reading.masked
+
+    def uses_of(forms: pa.Array) -> pa.RecordBatch:
+        terms = forms.dictionary_encode()
+        numbers = terms.indices.fill_null(-1).to_numpy()[codes]
+        found = np.flatnonzero(np.append(wanted.admits(terms.dictionary), False)[numbers])
+        found = found[masked[found].argsort(kind="stable")]
+        found = found[np.unique(owners[found] << 32 | numbers[found], return_index=True)[1]]
+        passages = pa.array(reading.passages(owners[found], found, found + 1), mask=masked[found])
+        columns = [batch["key"].take(owners[found]), forms.take(codes[found]), passages]
+        return pa.record_batch(columns, ["key", "term", "passage"])
+
+    return pa.concat_batches([uses_of(reading.distinct), uses_of(stems(reading.distinct, policy.general_letters))])
 
 
 def _rewrite(texts: pa.Array, edits: pa.Array) -> pa.Array:

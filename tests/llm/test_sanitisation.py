@@ -80,6 +80,20 @@ def test_disclosing_terms_are_generalised_or_removed_also_where_the_entity_is_ab
     assert [(row.text, row.spans) for row in clean[41:]] == [(text, []) for text in corpus[41:]]
 
 
+def test_a_name_in_the_greeting_discloses_the_address_in_the_signature(spark, corpus):
+    # The letters, the name and the address are made up for the test.
+    rng, signature = random.Random(3), "quota " * 10 + "ann@mail.example"
+    texts = [*(f"Zyxéll, {prose(rng, 30, 30)} {signature}" for _ in range(40)), *corpus[41:]]
+    disclosures = learn_disclosures(documents(spark, enumerate(texts)))
+    assert_same_rows(rows_of(disclosures), [("zyxéll", "term", "", math.log2(len(texts) / 40))])
+
+
+def test_copies_of_a_text_count_once_for_and_against_a_term(spark, corpus):
+    disclosures = learn_disclosures(documents(spark, enumerate(corpus + corpus[:2] * 100)))
+    bits = math.log2((40 / 41) / (40 / len(corpus)))
+    assert_same_rows(rows_of(disclosures), [("quorath", "term", "quo*", bits), ("zyxéll", "term", "", bits)])
+
+
 def test_a_term_below_the_threshold_stays(spark, corpus):
     assert rows_of(learn_disclosures(documents(spark, enumerate(corpus)), Policy(disclosure=0.999))) == []
 
