@@ -8,7 +8,7 @@ from collections.abc import Iterable
 
 import pytest
 
-from martwright.operators.tiles import join_tiled
+from martwright.operators.tiles import join_tiled, pairs_sharing
 from martwright.plans.identity.firms import DETAILS, MIN_SCORE, match_firms
 from martwright.plans.identity.queries import fuzzy_firm_matching
 from tests.comparing import assert_same_rows, rows_of, run_sql
@@ -117,6 +117,30 @@ def test_tiles_give_every_pair_once(spark_at_scale):
     assert_same_rows(rows_of(join_tiled(left, right, "key", tile_rows=7)), rows_of(left.join(right, "key")))
 
 
+@pytest.mark.parametrize("batch_rows", [5, 10_000])
+def test_rows_that_share_a_key_are_paired_across_tiles_and_batches(spark, batch_rows):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows))
+    rng = random.Random(5)
+    rows = [(rng.choice([40, rng.randrange(80)]), rng.randrange(100)) for _ in range(200)]
+    pairs = pairs_sharing(frame(session, rows, "key bigint, value int"), "key", tile_rows=3)
+    expected = {(a, b) for key, a in rows for other_key, b in rows if key == other_key and a < b}
+    assert set(rows_of(pairs.select("a.value", "b.value"))) == expected
+
+
+def test_namesakes_in_other_houses_and_towns_do_not_meet(spark, monkeypatch):
+    def counted(*sides):
+        pairs = join_tiled(*sides)
+        sizes.append(pairs.count())
+        return pairs
+
+    sizes, branches = [], [("Whisker World", f"{number} Mill Road", f"Town {number}", None) for number in range(300)]
+    monkeypatch.setattr("martwright.plans.identity.firms.join_tiled", counted)
+    found = match_firms(frame(spark, branches, "name string, address string, city string, country string"))
+    assert rows_of(found.select("firm_size")) == [(1,)] * len(branches)
+    assert max(sizes) <= 10 * len(branches)
+
+
 def test_matches_agree_with_phones_that_the_matching_never_sees(spark, sample_dir):
     records = fuzzy_firm_matching(spark, sample_dir).collect()
     keys = "SELECT 'store', store_key FROM dim_store UNION ALL SELECT 'supplier', supplier_key FROM dim_supplier"
