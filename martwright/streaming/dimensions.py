@@ -20,7 +20,6 @@ from martwright.plans.star.lookup import MEMBER, KeyIndex, look_up_keys, member_
 from martwright.plans.star.stored import Star
 from martwright.runtime import (
     map_concurrently,
-    materialize,
     materialize_measured,
     materialize_sized,
     run_concurrently,
@@ -77,19 +76,22 @@ def key_sales(sales: Feed, star: Star, warehouse: Warehouse) -> StreamingQuery:
 def sort_out_sales(batch: DataFrame, indexes: Sequence[KeyIndex]) -> dict[str, DataFrame]:
     """The rows that a batch of conformed sales adds to the keyed and to the pending table.
 
-    Indexes that are too large to broadcast are first cut down to the batch's members. If a lookup still has to shuffle,
-    it moves row numbers and fingerprints only, and just the pending sales are joined to their attributes afterwards.
+    Indexes that are too large to broadcast are first cut down to the batch's members, which reads the batch once for
+    each. If they all fit then, no sale is shuffled. If a lookup still has to shuffle, it moves row numbers and
+    fingerprints only, and the attributes move once, unsorted, to meet the keys of the pending sales.
     """
     complete = F.expr(" AND ".join(f"{key} IS NOT NULL" for key in _KEYS))
+    indexes = run_concurrently(batch.sparkSession, *(partial(index.narrowed, batch) for index in indexes))
     if all(index.lookup.fits_broadcast for index in indexes):
-        keyed = materialize(look_up_keys(batch, indexes, keep=["*"]))
+        keyed = stage(look_up_keys(batch, indexes, keep=["*"]))
         pending = keyed.where(~complete)
     else:
         batch = stage(batch.withColumn(_ROW, F.monotonically_increasing_id()))
-        narrowed = run_concurrently(batch.sparkSession, *(partial(index.narrowed, batch) for index in indexes))
         carried = [name for name in KEYED_SCHEMA.names if name not in _KEYS]
-        keyed = materialize(look_up_keys(batch, narrowed, keep=[_ROW, *carried]))
-        pending = batch.join(Lookup.measured(keyed.where(~complete).select(_ROW, *_KEYS)).side, _ROW)
+        keyed = stage(look_up_keys(batch, indexes, keep=[_ROW, *carried]))
+        found = Lookup.measured(keyed.where(~complete).select(_ROW, *_KEYS))
+        # Row numbers are unique and a batch is bounded, so each task's share of the keys fits a hash table.
+        pending = batch.join(found.side if found.fits_broadcast else found.rows.hint("shuffle_hash"), _ROW)
     return {
         KEYED_TABLE: keyed.where(complete).select(*KEYED_SCHEMA.names),
         PENDING_TABLE: pending.selectExpr(*PENDING_SCHEMA.names),

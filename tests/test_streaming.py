@@ -12,6 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
+from martwright.operators.joins import BROADCAST_BYTES_SETTING
 from martwright.plans.incremental.reports import read_monthly_report
 from martwright.plans.ingest.deliveries import QUARANTINE_SCHEMA, QUARANTINE_TABLE
 from martwright.plans.ingest.sql import QUARANTINED_RECORDS
@@ -35,7 +36,7 @@ from martwright.sinks.store import ENTRIES
 from martwright.sources.tables import TableFolder, read_raw_sales
 from martwright.streaming import dimensions, ingest, queries, reports, sql
 from martwright.streaming.feed import Feed
-from tests.comparing import assert_matches_sql, executed_plans, rows_of, shuffled_columns
+from tests.comparing import assert_matches_sql, executed_plans, plan_of, rows_of, shuffled_columns
 from tests.tables import add_file, odd_tables
 
 
@@ -122,6 +123,23 @@ def test_no_lookup_of_a_batch_shuffles_text(spark_at_scale, odd_dir):
     assert "customer_key" in shuffled and not shuffled & {"product_description", "customer_email", "store_name"}
 
 
+def test_a_batch_whose_own_members_can_be_broadcast_is_not_joined_to_itself(spark, sample_dir):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES_SETTING, "2000")
+    indexes = Star.in_folder(session, sample_dir).key_indexes([each for each in DIMENSIONS if each is not DATE])
+    batch = conform(read_raw_sales(session, sample_dir)).where("original_id = 1").limit(20).localCheckpoint()
+    tables = dimensions.sort_out_sales(batch, indexes).values()
+    assert not all(index.lookup.fits_broadcast for index in indexes)
+    assert not any(re.search("Join|Exchange", plan_of(rows)) for rows in tables)
+    assert sum(rows.count() for rows in tables) == batch.count() > 0
+
+
+def test_pending_sales_meet_their_keys_without_being_sorted(spark_at_scale, odd_dir):
+    indexes = Star.in_folder(spark_at_scale, odd_dir).key_indexes([each for each in DIMENSIONS if each is not DATE])
+    tables = dimensions.sort_out_sales(conform(read_raw_sales(spark_at_scale, odd_dir)), indexes)
+    assert "Sort" not in plan_of(tables[dimensions.PENDING_TABLE])
+
+
 def test_customer_keys_outlive_restarts(run_in_fits, warehouse, odd_dir):
     first, last = run_in_fits(
         RAW_TABLE,
