@@ -11,6 +11,7 @@ from martwright.operators.joins import spark_would_broadcast, with_group_totals
 from martwright.operators.ordering import rank_rows
 from martwright.plans.reports.figures import BY_REVENUE, Ranking, trade_figures
 from martwright.plans.star.stored import Star
+from martwright.runtime import spread
 from martwright.schema import CUSTOMER, DATE, PRODUCT, SELLER, STORE, TOTAL
 
 SELLER_RANK = Ranking("seller_revenue_rank", SELLER, BY_REVENUE)
@@ -49,9 +50,11 @@ def sales_cube(star: Star) -> DataFrame:
     sales = star.linked_sales(checked_later=[PRODUCT, STORE, DATE])
     sales = star.join_members(sales, PRODUCT, star.linked_members(PRODUCT, "product_category"))
     sales = star.describe_sales(star.describe_sales(sales, DATE, "year"), STORE, "store_country")
-    cells = sales.groupBy(*CUBE_AXES, CUSTOMER.key).agg(*measure_sales()).repartition(CUSTOMER.key)
+    cells = sales.groupBy(*CUBE_AXES, CUSTOMER.key).agg(*measure_sales())
+    subsets = 2 ** len(CUBE_AXES)
+    cells = spread(cells, star.fact.count() * subsets, CUSTOMER.key)
 
-    levels = cells.withColumn("level", F.explode(F.lit(list(range(2 ** len(CUBE_AXES))))))
+    levels = cells.withColumn("level", F.explode(F.lit(list(range(subsets)))))
     axes = [F.when(F.col("level").bitwiseAND(bit) == 0, F.col(axis)).alias(axis) for axis, bit in CUBE_AXES.items()]
     customers = levels.groupBy("level", *axes, CUSTOMER.key).agg(*add_up_measures())
     return customers.groupBy("level", *CUBE_AXES).agg(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import threading
 import uuid
@@ -36,6 +37,9 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# A hash table of this many narrow groups takes about a hundred megabytes.
+_GROUPS_PER_TASK = 1_000_000
+
 _checkpoint_setup = threading.Lock()
 
 
@@ -64,6 +68,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return max(int(initial or 1), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def spread(rows: DataFrame, groups: int, *keys: str) -> DataFrame:
+    """Shuffle rows by `keys` over enough tasks for an aggregation that makes up to `groups` groups of them.
+
+    Spark sizes a shuffle by its compressed bytes and never beyond its configured partitions, so left to itself it lets
+    each task's hash table grow with the table.
+    """
+    cores = min(rows.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(rows.sparkSession))
+    return rows.repartition(max(cores, math.ceil(groups / _GROUPS_PER_TASK)), *keys)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`, which every executor can reach."""
     context = spark.sparkContext

@@ -124,3 +124,9 @@ def test_best_sellers_are_cut_before_their_category_is_shuffled(spark_at_scale,
 def test_the_cube_does_not_shuffle_customers_once_per_subtotal(spark, sample_dir):
     shuffles = re.findall(r"hashpartitioning\((.*)\)", plan_of(sales_cube(spark, sample_dir)))
     assert shuffles and not any("level" in keys and "customer_key" in keys for keys in shuffles)
+
+
+def test_the_cube_takes_more_tasks_for_more_sales(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr("martwright.runtime._GROUPS_PER_TASK", 10_000)
+    (tasks,) = re.findall(r"hashpartitioning\(customer_key#\w+, (\d+)\)", plan_of(sales_cube(spark, sample_dir)))
+    assert int(tasks) * 10_000 >= 8 * Star.in_folder(spark, sample_dir).fact.count()
