@@ -26,19 +26,21 @@ MART_ATTRIBUTES = {
 def flat_mart(star: Star) -> DataFrame:
     """One row per linked sale with the attributes of all its members.
 
-    Customers, the most numerous, are joined first, so that sales are still narrow if that takes a shuffle. Suppliers
-    that are too many to broadcast are joined to the products, which spares the sales one more.
+    Dimensions that take a shuffle are joined first, and the products, the widest, last among them. Those that can be
+    broadcast follow, so their attributes are never shuffled. Suppliers that are too many to broadcast are joined to the
+    products, which spares the sales one more shuffle.
     """
-    sales = star.known(star.fact, SELLER)
-    for dimension in (CUSTOMER, STORE):
-        sales = star.describe_sales(sales, dimension, *MART_ATTRIBUTES[dimension])
+    members = {each: star.dimension(each, *MART_ATTRIBUTES[each]) for each in (DATE, STORE, CUSTOMER)}
     products = star.dimension(PRODUCT, *MART_ATTRIBUTES[PRODUCT], SUPPLIER.key)
     suppliers = star.dimension(SUPPLIER, *MART_ATTRIBUTES[SUPPLIER])
-    if spark_would_broadcast(suppliers):
-        sales = star.join_members(sales, PRODUCT, products).join(suppliers, SUPPLIER.key)
-    else:
-        sales = star.join_members(sales, PRODUCT, star.join_members(products, SUPPLIER, suppliers))
-    sales = star.describe_sales(sales, DATE, *MART_ATTRIBUTES[DATE])
+    few_suppliers = spark_would_broadcast(suppliers)
+    members[PRODUCT] = products if few_suppliers else star.join_members(products, SUPPLIER, suppliers)
+
+    sales = star.known(star.fact, SELLER)
+    for dimension in sorted(members, key=lambda each: spark_would_broadcast(members[each])):
+        sales = star.join_members(sales, dimension, members[dimension])
+    if few_suppliers:
+        sales = sales.join(suppliers, SUPPLIER.key)
     shown = [name for dimension, attributes in MART_ATTRIBUTES.items() for name in (dimension.key, *attributes)]
     return sales.select(FACT_KEY, "sale_quantity", "sale_total_price", *shown)
 

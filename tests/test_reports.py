@@ -103,6 +103,14 @@ def test_sales_are_summed_before_they_meet_a_large_dimension(spark, larger_dir,
     assert shuffled_columns(plans) and per_sale not in shuffled_columns(plans)
 
 
+def test_the_mart_shuffles_no_attributes_that_can_be_broadcast(spark, larger_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "64k")
+    shuffled = shuffled_columns([plan_of(queries.sales_mart(session, larger_dir))])
+    assert {"customer_country", "product_name"} <= shuffled
+    assert not shuffled & {"store_name", "supplier_name", "sale_date"}
+
+
 def test_sales_that_the_reports_never_saw_do_not_reconcile(spark, tmp_path, monkeypatch):
     star = Star.in_folder(spark, write_tables(tmp_path, **star_of([sale("2", store_key=1), sale("3", store_key=2)])))
     monkeypatch.setattr(star, "linked_sales", lambda **_: star.fact.where("store_key = 1"))
