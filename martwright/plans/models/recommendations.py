@@ -19,7 +19,7 @@ from martwright.operators.frames import union_all
 from martwright.operators.joins import Lookup, join_lookup
 from martwright.operators.ordering import POSITION, number_rows
 from martwright.plans.star.stored import Star
-from martwright.runtime import materialize, materialize_measured, shuffle_partitions
+from martwright.runtime import materialize_measured, materialize_sized, shuffle_partitions, spread
 from martwright.schema import CUSTOMER, PRODUCT
 
 TASTE_ATTRIBUTES = ("pet_category", "product_category", "product_brand")
@@ -54,20 +54,24 @@ def recommend(
         buyers.join(products.select(PRODUCT.key, *shelves), PRODUCT.key), size=F.count("*"), purchases=F.sum("buyers")
     )
     owned = join_lookup(history, Lookup(catalogue, seen["size"]), [PRODUCT.key])
-    attribute, prior = _learn_taste(owned, catalogue, attributes)
+    purchases = seen["purchases"] or 0
+    attribute, prior = _learn_taste(owned, purchases, catalogue, attributes)
 
     # Each product stands on its group's shelf and on that of the whole range, most popular first.
     on_shelf = F.explode(F.array(attribute, F.lit(_WHOLE_RANGE))).alias("shelf")
     shelved = catalogue.select(PRODUCT.key, "buyers", on_shelf)
     slots = Lookup(*number_rows(shelved, ["shelf", F.desc("buyers"), PRODUCT.key], "slot"))
     tastes = owned.select(CUSTOMER.key, on_shelf).groupBy(CUSTOMER.key, "shelf").agg(F.count("*").alias("own"))
-    reached = join_lookup(_leading_slots(materialize(tastes), slots, count), slots, ["slot"])
-    score = F.col("buyers") * (F.col("liking") + prior / (seen["purchases"] or 1))
+    tastes, taste_count = materialize_sized(tastes)
+    reached = join_lookup(_leading_slots(tastes, slots, count), slots, ["slot"])
+    score = F.col("buyers") * (F.col("liking") + prior / (purchases or 1))
     candidates = reached.select(CUSTOMER.key, PRODUCT.key, score.alias("score"))
 
+    # Each purchase is a row of the history, and adds a slot on each of its two shelves.
+    listed = 3 * purchases + count * taste_count
     # A row of the history has no score, and so vetoes its product.
     new = (
-        union_all([candidates, history])
+        spread(union_all([candidates, history]), listed, CUSTOMER.key, PRODUCT.key)
         .groupBy(CUSTOMER.key, PRODUCT.key)
         .agg(F.max("score").alias("score"), F.bool_and(F.isnotnull("score")).alias("is_new"))
         .where("is_new")
@@ -98,14 +102,15 @@ def _leading_slots(tastes: DataFrame, slots: Lookup, count: int) -> DataFrame:
     )
 
 
-def _learn_taste(owned: DataFrame, catalogue: DataFrame, attributes: Sequence[str]) -> tuple[str, float]:
+def _learn_taste(owned: DataFrame, size: int, catalogue: DataFrame, attributes: Sequence[str]) -> tuple[str, float]:
     """The attribute that customers are most loyal to, and the prior's weight in purchases, by the method of moments.
 
     Loyalty is how much more often than by chance two purchases of one customer fall into the same group.
     """
     own = owned.unpivot(CUSTOMER.key, list(attributes), "attribute", "shelf")
     agreement = (
-        own.groupBy("attribute", CUSTOMER.key, "shelf")
+        spread(own, size * len(attributes), "attribute", CUSTOMER.key, "shelf")
+        .groupBy("attribute", CUSTOMER.key, "shelf")
         .agg(F.count("*").cast("double").alias("n"))
         .groupBy("attribute", CUSTOMER.key)
         .agg(F.expr("try_divide(sum(n * (n - 1)), sum(n) * (sum(n) - 1)) AS agreement"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 from datetime import date
 from decimal import Decimal
@@ -13,7 +14,7 @@ import pytest
 from martwright.plans.models import queries
 from martwright.plans.models.recommendations import recommend
 from martwright.schema import PRODUCT
-from tests.comparing import assert_same_rows, rows_of, run_sql
+from tests.comparing import assert_same_rows, plan_of, rows_of, run_sql
 from tests.tables import frame, star_of, write_tables
 
 DATED_SALES = "fact_sales JOIN dim_date USING (date_key)"
@@ -145,6 +146,17 @@ def test_recommendations_are_new_ordered_and_beat_best_sellers(spark, data_dir):
     assert len(judged) < 300 or hits > usual_hits
 
 
+def test_recommendations_take_more_tasks_for_more_candidates(spark, monkeypatch):
+    history = spark.range(2000).selectExpr("id div 10 AS customer_key", "id % 97 AS product_key")
+    products = frame(spark, [{"product_key": key, "pet_category": "ab"[key % 2]} for key in range(97)], PRODUCT.schema)
+    expected = rows_of(recommend(history, products))
+    monkeypatch.setattr("martwright.runtime._GROUPS_PER_TASK", 500)
+    suggested = recommend(history, products)
+    (tasks,) = re.findall(r"hashpartitioning\(customer_key#\w+, product_key#\w+, (\d+)\)", plan_of(suggested))
+    assert int(tasks) * 500 >= 3 * history.count()
+    assert_same_rows(rows_of(suggested), expected)
+
+
 def test_a_customer_who_owns_nearly_everything_gets_the_rest(spark_at_scale):
     history = spark_at_scale.range(2500).selectExpr("explode(array(1L, 2L)) AS customer_key", "id AS product_key")
     history = history.where("customer_key = 1 OR product_key NOT IN (999, 1000, 2499)")
