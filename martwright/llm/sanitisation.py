@@ -35,6 +35,8 @@ from martwright.runtime import Sized, materialize, materialize_sized, stage
 TERM, PROTECTED = "term", "protected"
 
 _FILTER_BITS = 26
+# One text in this many is enough to tell that a word is ordinary. No result depends on it.
+_SCREENING_PARTS = 16
 # Keeps rounding from ruling out a term that lies exactly at the threshold.
 _SLACK = 1e-9
 _COUNTS = "term string, texts bigint"
@@ -70,9 +72,10 @@ def learn_disclosures(corpus: DataFrame, policy: Policy = Policy(), text: str =
     by_entity = mentions.groupBy("entity").agg(F.count("*").alias("with_entity"))
     by_entity = Lookup.measured(by_entity.where(F.col("with_entity") >= policy.min_contexts))
     mentions = materialize(join_lookup(mentions, by_entity, ["entity"]))
-    holders = join_lookup(texts, Lookup.measured(mentions.select("key").distinct()), ["key"])
+    holder_keys = Lookup.measured(mentions.select("key").distinct())
+    holders = join_lookup(texts, holder_keys, ["key"])
 
-    by_term = _possible_disclosures(Sized(texts, size), holders, policy)
+    by_term = _possible_disclosures(Sized(texts, size), holder_keys, policy)
     uses = _suspects(holders, by_term.rows, partial(_uses, policy=policy), "key bigint, term string, passage bigint")
     uses = materialize(join_lookup(stage(uses), by_term, ["term"]))
     pairs = join_tiled(mentions, uses, "key").groupBy("entity", "term", "with_entity", "with_term")
@@ -155,18 +158,35 @@ def _distinct_texts(texts: DataFrame) -> Sized:
     return Sized(once_each.drop("count"), size)
 
 
-def _possible_disclosures(texts: Sized, holders: DataFrame, policy: Policy) -> Lookup:
-    """Each `term` that may disclose an entity of the `holders`, and the number of all texts `with_term`.
+def _possible_disclosures(texts: Sized, holder_keys: Lookup, policy: Policy) -> Lookup:
+    """Each `term` that may disclose an entity of the texts with `holder_keys`, and the number of all texts `with_term`.
 
     At best, all the holders of a term hold one entity, and that is as rare as an entity with enough contexts can be.
+    A term that is too frequent for that in part of the corpus is so in the whole. So one part is read along with the
+    holders, which rules out the ordinary words without loss, and only the rest are counted in every text.
     """
-    held = map_texts(holders, partial(_count_terms, wanted=None, policy=policy), _COUNTS, COUNTING_SLICE_BYTES)
-    held = held.groupBy("term").agg(F.sum("texts").alias("held"))
-    held = materialize(held.where(F.col("held") >= policy.min_contexts))
+    least_share = (policy.min_contexts / max(texts.size, 1)) ** max(1 - policy.disclosure, 0) - _SLACK
+    marks = Lookup(holder_keys.rows.withColumn("holds", F.lit(True)), holder_keys.size)
+    marked = join_lookup(texts.rows, marks, ["key"], "left").fillna(False, "holds")
+    part = marked.where(F.col("holds") | (F.col("key") % _SCREENING_PARTS == 0))
+    held = map_texts(part, partial(_count_held, policy=policy), f"{_COUNTS}, holds boolean", COUNTING_SLICE_BYTES)
+    held = held.groupBy("term").agg(F.expr("sum(if(holds, texts, 0)) AS held"), F.sum("texts").alias("with_term"))
+    may_disclose = (F.col("held") >= policy.min_contexts) & (F.col("held") >= least_share * F.col("with_term"))
+    held = materialize(held.where(may_disclose).drop("with_term"))
+
     counts = _suspects(texts.rows, held, partial(_count_terms, policy=policy), _COUNTS)
     counts = counts.groupBy("term").agg(F.sum("texts").alias("with_term")).join(held, "term")
-    least_share = (policy.min_contexts / max(texts.size, 1)) ** max(1 - policy.disclosure, 0) - _SLACK
-    return Lookup.measured(counts.where(F.col("held") >= least_share * F.col("with_term")).drop("held"))
+    return Lookup.measured(counts.where(may_disclose).drop("held"))
+
+
+def _count_held(batch: pa.RecordBatch, policy: Policy) -> pa.RecordBatch:
+    """The counts of all terms, apart for the texts that hold an entity and for the others."""
+
+    def among(holds: bool) -> pa.RecordBatch:
+        counts = _count_terms(batch.filter(pc.equal(batch["holds"], holds)), None, policy)
+        return counts.append_column("holds", pa.repeat(holds, len(counts)))
+
+    return pa.concat_batches([among(holds) for holds in batch["holds"].unique().to_pylist()])
 
 
 def _count_terms(batch: pa.RecordBatch, wanted: _TermFilter | None, policy: Policy) -> pa.RecordBatch:

@@ -69,6 +69,28 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
     plans += [execution.physicalPlanDescription() for execution in executions() if execution.executionId() > before]
 
 
+@contextmanager
+def rows_made(spark: SparkSession, node: str) -> Iterator[list[int]]:
+    """A list that, once the block has ended, holds the rows put out by each plan node that matches the pattern."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def each(sequence) -> list:
+        return [sequence.apply(place) for place in range(sequence.size())]
+
+    def executions() -> set[int]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return {execution.executionId() for execution in each(store.executionsList().takeRight(100))}
+
+    counts, before = [], executions()
+    yield counts
+    for execution in executions() - before:
+        values = dict(re.findall(r"^(\d+) -> ([\d,]+)$", store.executionMetrics(execution).mkString("\n"), re.M))
+        for step in each(store.planGraph(execution).allNodes()):
+            for metric in each(step.metrics()) if re.search(node, step.desc()) else []:
+                if metric.name() == "number of output rows":
+                    counts.append(int(values.get(str(metric.accumulatorId()), "0").replace(",", "")))
+
+
 def shuffled_columns(plans: list[str]) -> set[str]:
     """The names of the columns that go into any shuffle of the formatted plans."""
     return set(re.findall(r"(\w+)#", "".join(re.findall(r"\) Exchange\nInput (.*)", "".join(plans)))))

@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from martwright.llm.identifiers import IDENTIFIER_KINDS, identifier_spans
 from martwright.llm.queries import personal_data_spans
 from martwright.llm.sanitisation import Policy, learn_disclosures, sanitise
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, rows_made, rows_of
 from tests.llm.corpora import ODD_ROWS, documents, prose, stored_rows, with_clashing_columns
 
 PLAIN_PATTERNS = {
@@ -94,6 +94,18 @@ def test_copies_of_a_text_count_once_for_and_against_a_term(spark, corpus):
     assert_same_rows(rows_of(disclosures), [("quorath", "term", "quo*", bits), ("zyxéll", "term", "", bits)])
 
 
+def test_ordinary_words_are_not_counted_in_every_slice_of_the_corpus(spark, monkeypatch):
+    # The words, the name and the address are made up for the test.
+    monkeypatch.setattr("martwright.llm.sanitisation.COUNTING_SLICE_BYTES", 1000)
+    rng, words = random.Random(4), [f"{first}{second}" for first in "bcdfghjklm" for second in "aeiouy"]
+    texts = [" ".join(rng.sample(words, 30)) for _ in range(3000)]
+    texts[:60] = [f"{text} zyxell ann@mail.example" for text in texts[:60]]
+    with rows_made(spark, r"MapInArrow.*texts#") as counted:
+        disclosures = learn_disclosures(documents(spark, enumerate(texts)))
+    assert_same_rows(rows_of(disclosures), [("zyxell", "term", "", math.log2(len(texts) / 60))])
+    assert 0 < sum(counted) < len(texts)
+
+
 def test_a_term_below_the_threshold_stays(spark, corpus):
     assert rows_of(learn_disclosures(documents(spark, enumerate(corpus)), Policy(disclosure=0.999))) == []
 
