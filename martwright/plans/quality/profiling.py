@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DecimalType, NumericType, StringType
 
-from martwright.functions.text import ascii_lower, quoted, trim_strings
+from martwright.functions.text import ascii_lower, quoted, trim_strings, tuple_hash
 from martwright.operators.frames import listed, union_all, union_labelled
-from martwright.operators.joins import with_group_totals
+from martwright.operators.joins import Lookup, with_group_totals
 from martwright.plans.star.dimensions import conform
 from martwright.runtime import materialize
 from martwright.schema import CUSTOMER, PRODUCT, SELLER, TOTAL, Dimension
@@ -26,6 +26,10 @@ GROUPING_COLUMNS = (
     "product_category",
 )
 
+# Narrow columns, untouched by trimming, in which copies always agree and different sales seldom do.
+_TELLING_COLUMNS = ("id", "sale_date", "sale_customer_id", "sale_product_id", "sale_total_price")
+_MARK = "_mark"
+
 _NUMBER = DecimalType(21, 2)
 _WHITE_SPACE = " \t\r\n\N{NO-BREAK SPACE}"
 
@@ -89,9 +93,14 @@ def spelling_variants(raw: DataFrame, names: tuple[str, ...] = GROUPING_COLUMNS)
 
 
 def remove_repeated_sales(raw: DataFrame, target: Tables) -> DataFrame:
-    """Write each distinct trimmed sale once; return the groups of copies with the revenue that they overstate."""
-    groups = materialize(trim_strings(raw).groupBy(*raw.columns).agg(F.count("*").alias("copies")))
-    target.replace(DISTINCT_SALES_TABLE, groups.drop("copies"))
+    """Write each distinct trimmed sale once; return the groups of copies with the revenue that they overstate.
+
+    Only sales that may have a copy are shuffled and compared in full. The others go straight from the scan to the
+    target. `raw` is read more than once, so it should be a table or a checkpoint.
+    """
+    suspects, singles = _split_off_singles(raw)
+    groups = materialize(trim_strings(suspects).groupBy(*raw.columns).agg(F.count("*").alias("copies")))
+    target.replace(DISTINCT_SALES_TABLE, union_all([trim_strings(singles), groups.drop("copies")]))
     excess = (F.col("sale_total_price") * (F.col("copies") - 1)).cast(TOTAL)
     return groups.where("copies > 1").select(
         "id",
@@ -105,6 +114,19 @@ def remove_repeated_sales(raw: DataFrame, target: Tables) -> DataFrame:
     )
 
 
+def _split_off_singles(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sales that may have a copy, and those that cannot because no other sale has their telling columns' hash.
+
+    If the shared hashes are too many to broadcast, every sale is a suspect: joining them would shuffle all sales too.
+    """
+    marked = raw.withColumn(_MARK, tuple_hash(_TELLING_COLUMNS))
+    shared = Lookup.measured(marked.groupBy(_MARK).count().where("count > 1").select(_MARK))
+    if not shared.fits_broadcast:
+        return raw, raw.limit(0)
+    suspects, singles = (marked.join(shared.side, _MARK, how).drop(_MARK) for how in ("left_semi", "left_anti"))
+    return suspects, singles
+
+
 def _cells(rows: DataFrame, *kept: str) -> DataFrame:
     """One row per cell outside the `kept` columns, with its `column_name` and its `value` as text."""
     names = [name for name in rows.columns if name not in kept]
