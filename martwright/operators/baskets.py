products_bought_together: gather each basket in one shuffle

Symptom: Counting product pairs shuffled about five times the fact table.
Evidence: The basket keys crossed three exchanges before any pair was formed: to drop repeats (49 MB), to size the baskets (37 MB) and to collect them as lists of structs (65 MB).
Fix: One shuffle by basket now does all three, and pairs are formed from plain item lists. A large basket sends only enough rows to be recognised and is then read whole on its own, so it still never gathers in one task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 661 -> 455 s, shuffle 2.16 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.42 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 302 -> 236 MB; at 6 GB of input CPU 2801 -> 1536 s, shuffle 17.11 -> 5.51 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 2.54 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 537 -> 445 MB; with hot keys, at 1 GB of input CPU 680 -> 442 s, shuffle 2.18 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.42 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 302 -> 210 MB.

@@ -1,8 +1,8 @@
 """Exact counts of the pairs of items that share several baskets, however large a basket is.
 
-Items that are in too few baskets go first. What is left of a small basket fits in one row, where its pairs are formed.
-A large basket never comes together anywhere. Each pair is counted by one of its items, which may *skip* large baskets
-and then only probes them for the partners that it found elsewhere:
+A small basket is shuffled once, into one row, where its pairs are formed. A large basket never comes together anywhere,
+and first loses the items that are in too few baskets. Each pair is counted by one of its items, which may *skip* large
+baskets and then only probes them for the partners that it found elsewhere:
 
 - An item in few large baskets skips them all. A frequent partner that it meets in no small basket shares `min_baskets`
   of the large ones, so items meet under each such choice of their baskets, and every meeting there is a result.
@@ -14,12 +14,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.operators.frames import union_all
-from martwright.operators.joins import Lookup, join_lookup
+from martwright.operators.joins import HotKeys, Lookup, hot_keys_by_count, join_lookup
 from martwright.runtime import materialize, materialize_measured, run_concurrently, shuffle_partitions
 
 TILE_ITEMS = 64
@@ -27,6 +28,8 @@ TILE_ITEMS = 64
 _PROBE_COST = 4
 # The most large baskets of an item that are held in one row, to be skipped and to be chosen from.
 _FEW_BASKETS = 16
+# Looking up both items of every pair pays only if rare items fill at least this share of the baskets.
+_RARE_SHARE = 0.05
 
 
 def frequent_pairs(
@@ -34,23 +37,36 @@ def frequent_pairs(
 ) -> DataFrame:
     """Each pair of items `a` < `b` in at least `min_baskets` baskets: `pair_baskets`, `baskets_a`, `baskets_b`, `lift`.
 
-    The columns `basket` identify a basket, and an item counts once in it. None of them may be null.
+    The columns `basket` identify a basket, with null matching null. An item counts once in it, and a null item is in no
+    pair. If there are large baskets, `rows` is read again for their items, so it should be a table or a checkpoint.
     """
-    items = materialize(rows.select(*basket, F.col(item).alias("item")).distinct())
-    sizes = items.groupBy(*basket).agg(F.count("*").alias("size"))
-    support = items.groupBy("item").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_baskets)
-    (sizes, seen), frequent = run_concurrently(
+    held = rows.select(*basket, F.col(item).alias("item"))
+    baskets, seen = materialize_measured(
+        _gather(held, basket, tile_items), baskets=F.count("*"), large=F.count("large")
+    )
+    small = baskets.where(F.isnull("large")).select("items")
+    if seen["large"]:
+        in_large = _large_items(held, baskets, basket)
+    else:
+        in_large = held.selectExpr("0L AS basket", "item").limit(0)
+
+    items = small.select(F.explode("items").alias("item")).union(in_large.select("item"))
+    sizes, (frequent, rare_share) = run_concurrently(
         rows.sparkSession,
-        lambda: materialize_measured(sizes, baskets=F.count("*"), large=F.count_if(F.col("size") > tile_items)),
-        lambda: Lookup.measured(support),
+        lambda: Lookup.measured(in_large.groupBy("basket").agg(F.count("*").alias("size"))),
+        lambda: _frequent_items(items, min_baskets),
     )
-    items = join_lookup(items, frequent, ["item"], "left_semi")
 
-    if seen["large"]:
-        large = Lookup(sizes.where(F.col("size") > tile_items), seen["large"])
-        counts = _count_with_large_baskets(join_lookup(items, large, basket, "left"), basket, min_baskets, tile_items)
+    met = _meet_in_one_row(small)
+    if rare_share >= _RARE_SHARE and frequent.fits_broadcast:
+        for end in ("a", "b"):
+            met = join_lookup(met, frequent.renamed(end, "baskets"), [end], "left_semi")
+    if sizes.size:
+        in_large = join_lookup(join_lookup(in_large, frequent, ["item"], "left_semi"), sizes, ["basket"])
+        hot = cache(partial(hot_keys_by_count, frequent.rows, ["item"], "baskets"))
+        counts = _count_with_large_baskets(met, in_large, hot, min_baskets, tile_items)
     else:
-        counts = _count_pairs(_meet_in_one_row(items.withColumns({"skips": F.lit(0), "turn": F.lit(0)}), basket))
+        counts = _count_pairs(met)
 
     pairs = materialize(counts.where(F.col("pair_baskets") >= min_baskets))
     for end in ("a", "b"):
@@ -59,10 +75,42 @@ def frequent_pairs(
     return pairs.select("a", "b", "pair_baskets", "baskets_a", "baskets_b", lift.alias("lift"))
 
 
-def _meet_in_one_row(items: DataFrame, basket: Sequence[str]) -> DataFrame:
-    """Each `item` of a small basket, with the whole basket as its `partners`."""
-    whole = items.groupBy(*basket).agg(F.collect_list(F.struct("turn", "item", "skips")).alias("partners"))
-    return whole.select(F.inline("partners"), "partners")
+def _gather(held: DataFrame, basket: Sequence[str], tile_items: int) -> DataFrame:
+    """One row per basket: its distinct `items` if it has up to `tile_items` rows, or else just its key as `large`.
+
+    One row too many shows that a basket is large, and Spark leaves out the rest in every task before the shuffle. The
+    items are collected by a window, because an aggregation would hold all rows in a second sort.
+    """
+    in_basket = Window.partitionBy(*basket)
+    placed = held.withColumn("_place", F.row_number().over(in_basket.orderBy("item")))
+    whole = placed.where(F.col("_place") <= tile_items + 1).withColumns(
+        {"_items": F.collect_set("item").over(in_basket), "_rows": F.count("*").over(in_basket)}
+    )
+    is_large = F.col("_rows") > tile_items
+    return whole.where("_place = 1").select(
+        F.when(~is_large, F.col("_items")).alias("items"), F.when(is_large, F.struct(*basket)).alias("large")
+    )
+
+
+def _large_items(held: DataFrame, baskets: DataFrame, basket: Sequence[str]) -> DataFrame:
+    """Every distinct `item` of the large ones among the gathered `baskets`, with a number for its `basket`."""
+    large = baskets.where(F.isnotnull("large")).select("large", F.monotonically_increasing_id().alias("basket"))
+    keyed = held.select(F.struct(*basket).alias("large"), "item")
+    return materialize(join_lookup(keyed, Lookup.measured(large), ["large"]).select("basket", "item").distinct())
+
+
+def _frequent_items(items: DataFrame, min_baskets: int) -> tuple[Lookup, float]:
+    """Each `item` that is in enough `baskets`, and the share of the rows that the other items have."""
+    support, is_frequent = items.groupBy("item").agg(F.count("*").alias("baskets")), F.col("baskets") >= min_baskets
+    rare_share = F.zeroifnull(F.sum(F.when(~is_frequent, F.col("baskets"))) / F.sum("baskets"))
+    support, seen = materialize_measured(support, rare_share=rare_share)
+    return Lookup.measured(support.where(is_frequent)), seen["rare_share"]
+
+
+def _meet_in_one_row(small: DataFrame) -> DataFrame:
+    """Each two `items` of each small basket, as `a` < `b`."""
+    each = small.where("size(items) > 1").selectExpr("explode(items) AS a", "items")
+    return each.selectExpr("a", "explode(items) AS b").where("a < b")
 
 
 def _meet_tile_by_tile(seekers: DataFrame, items: DataFrame, basket: Sequence[str], tile_items: int) -> DataFrame:
@@ -80,35 +128,48 @@ def _meet_tile_by_tile(seekers: DataFrame, items: DataFrame, basket: Sequence[st
     return visits.join(tiles.hint("merge"), place).drop(*place)
 
 
-def _count_pairs(meetings: DataFrame) -> DataFrame:
-    """How often each item `a` met each item `b` whose turn comes later, beside the baskets that `a` `skips`."""
+def _with_later_partners(meetings: DataFrame) -> DataFrame:
+    """Each item `a` with each of its partners `b` whose turn comes later, beside the baskets that `a` `skips`."""
     pairs = meetings.selectExpr("*", "explode(partners) AS other")
     later = pairs.where("turn < other.turn OR turn = other.turn AND item < other.item")
-    by_pair = later.selectExpr("item AS a", "other.item AS b", "skips").groupBy("a", "b", "skips")
-    return by_pair.agg(F.count("*").alias("pair_baskets"))
+    return later.selectExpr("item AS a", "other.item AS b", "skips")
 
 
-def _count_with_large_baskets(items: DataFrame, basket: Sequence[str], min_baskets: int, tile_items: int) -> DataFrame:
-    """`pair_baskets` of at least all frequent pairs. In `items`, a small basket's `size` is null."""
-    is_large = F.isnotnull("size")
-    items, seen = materialize_measured(items, in_large=F.count("size"))
-    plans = Lookup.measured(_plan_skips(items.where(is_large), basket, min_baskets))
-    planned = join_lookup(items, plans, ["item"], "left").withColumns(
-        {"skips": F.zeroifnull(F.array_size("skipped")), "turn": F.coalesce("turn", F.lit(1.0))}
+def _in_turn(pairs: DataFrame, turns: Lookup, hot: HotKeys) -> DataFrame:
+    """Pairs `a` < `b` in the form of `_with_later_partners`. An item without a turn has turn 1 and skips nothing."""
+    for end in ("a", "b"):
+        pairs = join_lookup(pairs, turns.renamed(end, f"turn_{end}", f"skips_{end}"), [end], "left", hot)
+    pairs = pairs.withColumn("stays", F.expr("ifnull(turn_a, 1) <= ifnull(turn_b, 1)"))
+    return pairs.selectExpr(
+        "if(stays, a, b) AS a", "if(stays, b, a) AS b", "zeroifnull(if(stays, skips_a, skips_b)) AS skips"
     )
-    in_large = planned.where(is_large)
-    seekers = in_large.where(~F.array_contains("skipped", F.struct(*basket)))
+
+
+def _count_pairs(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy(*pairs.columns).agg(F.count("*").alias("pair_baskets"))
+
+
+def _count_with_large_baskets(
+    in_small: DataFrame, in_large: DataFrame, hot: HotKeys, min_baskets: int, tile_items: int
+) -> DataFrame:
+    """`pair_baskets` of at least all frequent pairs, from pairs `in_small` baskets and items `in_large` ones."""
+    basket = ["basket"]
+    in_large, seen = materialize_measured(in_large, size=F.count("*"))
+    plans = Lookup.measured(_plan_skips(in_large, basket, min_baskets))
+    skips = F.array_size("skipped").alias("skips")
+    planned = join_lookup(in_large, plans, ["item"]).select("*", skips)
+    seekers = planned.where(~F.array_contains("skipped", F.struct(*basket)))
     meetings = [
-        _meet_in_one_row(planned.where(~is_large), basket),
-        _meet_tile_by_tile(seekers, in_large, basket, tile_items),
+        _in_turn(in_small, Lookup.measured(plans.rows.select("item", "turn", skips)), hot),
+        _with_later_partners(_meet_tile_by_tile(seekers, planned, basket, tile_items)),
     ]
     met = _count_pairs(union_all(meetings)).where(F.expr("pair_baskets + skips") >= min_baskets)
-    chosen = _count_pairs(_meet_by_choice(plans.rows, min_baskets, tile_items)).withColumn("pair_baskets", F.lit(0))
+    chosen = _count_pairs(_with_later_partners(_meet_by_choice(plans.rows, min_baskets, tile_items)))
     summed = F.sum("pair_baskets").alias("pair_baskets")
-    hopeful = materialize(union_all([met, chosen]).groupBy("a", "b").agg(summed))
+    hopeful = materialize(union_all([met, chosen.withColumn("pair_baskets", F.lit(0))]).groupBy("a", "b").agg(summed))
 
     probes = join_lookup(hopeful, plans.renamed("a", "skipped", "turn"), ["a"]).select("a", "b", F.inline("skipped"))
-    holdings = Lookup(items.where(is_large).select(*basket, F.col("item").alias("b")), seen["in_large"])
+    holdings = Lookup(in_large.select(*basket, F.col("item").alias("b")), seen["size"])
     hits = join_lookup(probes, holdings, [*basket, "b"], "left_semi")
     counts = union_all([hopeful, hits.select("a", "b", F.lit(1).alias("pair_baskets"))])
     return counts.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(summed)

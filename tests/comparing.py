@@ -70,7 +70,7 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
 
 
 @contextmanager
-def rows_made(spark: SparkSession, node: str) -> Iterator[list[int]]:
+def rows_made(spark: SparkSession, node: str, counter: str = "number of output rows") -> Iterator[list[int]]:
     """A list that, once the block has ended, holds the rows put out by each plan node that matches the pattern."""
     store = spark._jsparkSession.sharedState().statusStore()
 
@@ -87,7 +87,7 @@ def rows_made(spark: SparkSession, node: str) -> Iterator[list[int]]:
         values = dict(re.findall(r"^(\d+) -> ([\d,]+)$", store.executionMetrics(execution).mkString("\n"), re.M))
         for step in each(store.planGraph(execution).allNodes()):
             for metric in each(step.metrics()) if re.search(node, step.desc()) else []:
-                if metric.name() == "number of output rows":
+                if metric.name() == counter:
                     counts.append(int(values.get(str(metric.accumulatorId()), "0").replace(",", "")))
 
 

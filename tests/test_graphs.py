@@ -13,7 +13,7 @@ from martwright.operators.baskets import frequent_pairs
 from martwright.operators.components import connected_components, linked_groups
 from martwright.operators.pagerank import page_rank
 from martwright.plans.analytics.queries import product_centrality
-from tests.comparing import assert_same_rows, rows_of, run_sql
+from tests.comparing import assert_same_rows, rows_made, rows_of, run_sql
 from tests.tables import frame
 
 
@@ -80,6 +80,40 @@ def test_a_giant_basket_is_not_paired_up(spark):
     assert rows_of(pairs.groupBy(pairs.b - pairs.a, pairs.a % 2, "pair_baskets").count()) == [(1, 0, 3, 50_000)]
 
 
+def test_small_baskets_are_shuffled_once_and_a_giant_one_is_not_gathered(spark):
+    small = spark.range(0, 20_000, 1, 4).selectExpr("id % 10000 AS basket", "id div 10000 AS item")
+    giant = spark.range(0, 20_000, 1, 4).selectExpr("-1L AS basket", "id % 100 AS item")
+    with rows_made(spark, "^Exchange", "shuffle records written") as shuffled:
+        pairs = rows_of(frequent_pairs(small.union(giant), ["basket"], "item", 3))
+    assert pairs == [(0, 1, 10_001, 10_001, 10_001, 1.0)]
+    assert 20_000 <= sum(shuffled) < 22_000
+
+
+def test_pairs_of_rare_items_are_not_shuffled(spark):
+    rows = spark.range(4000).selectExpr("id div 40 AS basket", "if(id % 40 < 2, id % 40, id) AS item")
+    with rows_made(spark, "^Exchange", "shuffle records written") as shuffled:
+        pairs = rows_of(frequent_pairs(rows, ["basket"], "item", 3))
+    assert pairs == [(0, 1, 100, 100, 100, 1.0)]
+    assert max(shuffled) == 4000
+
+
+@pytest.mark.parametrize("session, tile_items", [("spark", 64), ("spark", 3), ("spark_at_scale", 3)])
+def test_null_basket_keys_match_and_null_or_repeated_items_add_no_pair(request, session, tile_items):
+    contents = {
+        (None, None): [1, 2, 3, 4, 5, None],
+        (None, 1): [1, 2, 4, 5],
+        (1, None): [1, 2, None],
+        (1, 1): [1, 1, 1, 1, 1, 5],
+        (2, 1): [4, 5, 5],
+        (3, 1): [None],
+        (4, 1): [None] * 5,
+    }
+    held = [(*key, item) for key, items in contents.items() for item in items]
+    rows = frame(request.getfixturevalue(session), held, "shop int, day int, product bigint")
+    found = frequent_pairs(rows, ["shop", "day"], "product", 2, tile_items)
+    assert_same_rows(rows_of(found), brute_force_pairs([set(items) - {None} for items in contents.values()], 2))
+
+
 @pytest.mark.parametrize("session, remainder_edges", [("spark", 0), ("spark", 10_000), ("spark_at_scale", 100)])
 def test_components_of_a_chain_a_hub_and_loose_edges(request, session, remainder_edges):
     rng = random.Random(3)
