@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from martwright.plans.star.dimensions import conform, index_dimensions, number_members
 from martwright.plans.star.facts import dated, fact_rows, undated
@@ -40,10 +39,10 @@ def append_extract(raw: DataFrame, star: Warehouse, extract_id: str) -> DataFram
     again, whether it finished or stopped halfway, appends nothing twice.
     """
     if not star.has_load(FACT_TABLE, extract_id):
-        indexes, (last_key,), _ = run_concurrently(
+        indexes, last_key, _ = run_concurrently(
             star.spark,
             lambda: merge_dimensions(raw, star),
-            lambda: star.read(FACT_TABLE).agg(F.zeroifnull(F.max(FACT_KEY))).first(),
+            lambda: star.greatest(FACT_TABLE, FACT_KEY) or 0,
             lambda: star.append(REJECTED_TABLE, undated(raw), extract_id),
         )
         star.append(FACT_TABLE, fact_rows(conform(dated(raw)), indexes, after=last_key), extract_id)

@@ -45,10 +45,11 @@ def number_members(
     if dimension is DATE:
         members = _with_calendar(members.dropna())
     if known:
-        members = members.join(known.lookup.side, MEMBER, "left_anti")
+        # Numbering reads its rows twice, which would repeat the aggregation and the join.
+        members = materialize(members.join(known.lookup.side, MEMBER, "left_anti"))
     if dimension.parent:
         # A lookup that is not broadcast reads its rows twice.
-        members = members if parent.lookup.fits_broadcast else materialize(members)
+        members = members if known or parent.lookup.fits_broadcast else materialize(members)
         members = look_up_keys(members, [parent], keep=(MEMBER, "count", *dimension.attributes))
 
     order = [F.asc_nulls_last(name) for name in dimension.identity]

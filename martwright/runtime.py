@@ -56,6 +56,11 @@ def build_session(name: str, master: str | None = None, settings: Mapping[str, s
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of the session with other SQL settings, which jobs that run in `spark` meanwhile do not see."""
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), dict(settings))
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the executors run inside the application's own process."""
     master = spark.sparkContext.master

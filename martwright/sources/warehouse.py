@@ -10,11 +10,12 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martwright.runtime import count_written, scratch_folder
+from martwright.runtime import count_written, scratch_folder, with_settings
 from martwright.schema import SCHEMAS
 from martwright.sources.file_system import bytes_under, exists, list_markers, set_marker
 from martwright.sources.tables import Options, Tables
@@ -27,6 +28,8 @@ PAGE_MARKERS = 100
 _LOAD_ID = re.compile(r"[A-Za-z0-9_.-]+")
 # The kind `from12` is a load that stands in for all from number 12 up to itself.
 _FULL, _PART, _CLEARED, _MERGED = "full", "part", "cleared", "from"
+# Only Spark's newer Parquet source can answer an aggregate from the statistics in the files' footers.
+_FROM_FOOTERS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
 
 
 class _Load(NamedTuple):
@@ -87,6 +90,15 @@ class Warehouse(Tables):
         """A table that takes upserts: the most recently written row of every key."""
         return self._latest(self._current_loads(name), schema, key)
 
+    def greatest(self, name: str, column: str) -> int | None:
+        """The greatest value of an integer column, if it has any. No row is read as long as the footers state it."""
+        footers = Warehouse(with_settings(self.spark, _FROM_FOOTERS), self.root, self.must_exist)
+        try:
+            return footers.read(name).agg(F.max(column)).first()[0]
+        except Py4JJavaError:
+            # A row group states none if it holds only nulls or was written without statistics.
+            return self.read(name).agg(F.max(column)).first()[0]
+
     def replace(self, name: str, rows: DataFrame, options: Options | None = None, load_id: str | None = None) -> int:
         """Make `rows` the table's whole content; with a `load_id`, only if the table has not seen that load."""
         return self._commit(name, rows, _FULL, load_id, options)

@@ -7,13 +7,14 @@ from decimal import Decimal
 
 import pytest
 
+from martwright.errors import MissingKeysError
 from martwright.plans.incremental import changing, reports, sql
 from martwright.plans.incremental.star import append_extract, merge_dimensions
-from martwright.schema import DATE, FACT_TABLE, PRODUCT, REJECTED_TABLE, STAR_SCHEMAS, SUPPLIER
+from martwright.schema import DATE, FACT_SCHEMA, FACT_TABLE, PRODUCT, REJECTED_TABLE, STAR_SCHEMAS, STORE, SUPPLIER
 from martwright.sources.tables import TableFolder, copy_tables, read_raw_sales
-from tests.comparing import assert_matches_sql, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_made, rows_of
 from tests.fakes import Stopped
-from tests.tables import frame
+from tests.tables import frame, write_tables
 
 
 def test_an_extract_is_appended_once_however_often_the_job_runs(spark, odd_dir, warehouse, stop_before_commit):
@@ -31,6 +32,39 @@ def test_an_extract_is_appended_once_however_often_the_job_runs(spark, odd_dir,
     assert rows_of(leap_day) == [(102, date(2024, 2, 29), 2024, 2, 29, 1, "Thursday")]
 
 
+def test_an_append_reads_no_stored_sale_and_finds_new_members_once(spark, warehouse, tmp_path):
+    warehouse.replace(FACT_TABLE, frame(spark, [{"sales_key": key} for key in range(5000)], FACT_SCHEMA))
+    sales = [{"id": number, "sale_date": date(2024, 1, 1), "store_name": str(number)} for number in range(100)]
+    raw = read_raw_sales(spark, write_tables(tmp_path, raw_sales=sales))
+    with rows_made(spark, "FileScan|BatchScan") as scanned, rows_made(spark, r"keys=\[store_name") as grouped:
+        added = append_extract(raw, warehouse, "january")
+    assert sorted(rows_of(added.select("sales_key", "original_id"))) == [(5000 + id_, id_) for id_ in range(100)]
+    assert max(grouped) == len(sales)
+    assert max(scanned) < 5000
+
+
+@pytest.mark.parametrize("loads", [[], [[]], [[None]], [[7, None], [None], [3]], [[-5], [], [-9]]])
+def test_the_greatest_stored_key_passes_over_nulls_and_empty_loads(spark, warehouse, loads):
+    for keys in loads:
+        warehouse.append(FACT_TABLE, frame(spark, [{"sales_key": key} for key in keys], FACT_SCHEMA))
+    settings = spark.conf.getAll
+    expected = max((key for keys in loads for key in keys if key is not None), default=None)
+    assert warehouse.greatest(FACT_TABLE, "sales_key") == expected
+    assert spark.conf.getAll == settings
+
+
+def test_null_and_repeated_tuples_are_added_once_and_a_member_without_a_key_fails_the_append(spark, warehouse):
+    stores = [{"store_key": None, "store_name": "keyless"}, {"store_key": 4, "store_name": "known"}]
+    warehouse.replace(STORE.table, frame(spark, stores * 2, STORE.schema))
+    sales = [{"sale_date": date(2024, 1, 1), "store_name": name} for name in ("keyless", " known", "", None)]
+    with pytest.raises(MissingKeysError, match="2 of 8"):
+        append_extract(frame(spark, [*sales, *sales, {}]), warehouse, "january")
+    merged = rows_of(warehouse.read(STORE.table).select("store_key", "store_name"))
+    assert_same_rows(merged, [(None, "keyless"), (4, "known")] * 2 + [(5, ""), (6, None)])
+    assert rows_of(warehouse.read(DATE.table).select("date_key", "sale_date")) == [(1, date(2024, 1, 1))]
+    assert not warehouse.has(FACT_TABLE)
+
+
 def test_merged_keys_count_on_and_never_change(spark, warehouse):
     for suppliers in (["m", None], ["z", " m ", "a"], ["z", " m ", "a"]):
         merge_dimensions(frame(spark, [{"supplier_name": name} for name in suppliers]), warehouse, [SUPPLIER, PRODUCT])
